@@ -1,0 +1,21 @@
+WITH spans AS (
+    SELECT payload_id, conversation_pos, min(sent_at) AS first_message_at,
+           max(sent_at) AS last_message_at
+    FROM {{raw_history_messages}} GROUP BY ALL
+), versions AS (
+    FROM chat_threads
+    UNION ALL BY NAME
+    SELECT *, customer.id AS psid, false AS is_new_contact, received_at AS created_at
+    FROM {{raw_conversations}} LEFT JOIN spans USING (payload_id, conversation_pos)
+    WHERE conversation_id IS NOT NULL
+), numbered AS (
+    SELECT *, count(*) OVER (PARTITION BY conversation_id) AS copies,
+           row_number() OVER (
+               PARTITION BY conversation_id
+               ORDER BY received_at NULLS FIRST, payload_id, conversation_pos) AS place
+    FROM versions
+)
+SELECT conversation_id, oldest.psid, oldest.page_id, oldest.platform, oldest.first_message_at,
+       newest.last_message_at, newest.message_count, oldest.is_new_contact, oldest.created_at
+FROM numbered oldest JOIN numbered newest USING (conversation_id)
+WHERE oldest.place = 1 AND newest.place = newest.copies
