@@ -22,8 +22,8 @@ def refresh_and_report_roas(
     spark: SparkSession, feeds: FeedFolders, store_dir: str, export_dir: str, period: Period
 ) -> DataFrame:
     """Bring all six tables up to date from the four feeds, then export return on ad spend."""
-    _refresh_customer_data(spark, feeds.chat, feeds.crm, feeds.history, store_dir)
-    sync_spend(spark, feeds.insights, store_dir)
+    _refresh_customer_data(spark, feeds.chat_dir, feeds.crm_dir, feeds.history_dir, store_dir)
+    sync_spend(spark, feeds.insights_dir, store_dir)
     return export_ad_attribution(
         spark, store_dir, export_dir, period.since, period.until, period.tz
     )

@@ -51,11 +51,11 @@ def replay_order_phones(spark: SparkSession, crm_dir: str, store_dir: str) -> Da
 
 def validate_feeds(spark: SparkSession, feeds: FeedFolders, store_dir: str) -> None:
     """Quarantine all that the four feeds hold which cannot be stored, and store nothing else."""
-    crm_payloads = read_feed(spark, CRM_PAYLOADS, feeds.crm)
-    insight_pages = read_feed(spark, INSIGHT_PAGES, feeds.insights)
-    history_pages = read_feed(spark, HISTORY_PAGES, feeds.history)
+    crm_payloads = read_feed(spark, CRM_PAYLOADS, feeds.crm_dir)
+    insight_pages = read_feed(spark, INSIGHT_PAGES, feeds.insights_dir)
+    history_pages = read_feed(spark, HISTORY_PAGES, feeds.history_dir)
     rejects = stack(
-        chat.chat_rejects(chat.parse_chat(read_feed(spark, CHAT_PAYLOADS, feeds.chat))),
+        chat.chat_rejects(chat.parse_chat(read_feed(spark, CHAT_PAYLOADS, feeds.chat_dir))),
         crm.order_rejects(crm.parse_orders(crm_payloads)),
         crm.link_rejects(crm.parse_links(crm_payloads)),
         insights.insight_rejects(insights.parse_insights(insight_pages)),

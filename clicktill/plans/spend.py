@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def upgrade_spend_table(spark: SparkSession, store_dir: str, at: datetime | None
         if missing:
             rows = tx.read(SPEND)
             if "synced_at" in missing:
-                upgraded_at = F.lit(at or datetime.now(timezone.utc))
+                upgraded_at = F.lit(at or datetime.now(UTC))
                 rows = rows.withColumn("synced_at", F.coalesce("synced_at", upgraded_at))
             tx.replace(SPEND, rows)
     return bool(missing)

@@ -1,6 +1,6 @@
 """The periods and clocks that the ready-made queries use unless they are given others."""
 
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 from clicktill.period import Period
 
@@ -8,10 +8,10 @@ ATTRIBUTION_PERIOD = Period(date(2026, 5, 1), date(2026, 6, 21))
 CONTACT_PERIOD = Period(date(2026, 6, 1), date(2026, 6, 21))
 REFRESHED_PERIOD = Period(date(2026, 6, 1), date(2026, 7, 21))
 
-AS_OF = datetime(2026, 6, 24, tzinfo=timezone.utc)
+AS_OF = datetime(2026, 6, 24, tzinfo=UTC)
 
-TOPICS_TRAIN_BEFORE = datetime(2026, 6, 1, tzinfo=timezone.utc)
-FORECAST_CUTOFF = datetime(2026, 5, 20, tzinfo=timezone.utc)
+TOPICS_TRAIN_BEFORE = datetime(2026, 6, 1, tzinfo=UTC)
+FORECAST_CUTOFF = datetime(2026, 5, 20, tzinfo=UTC)
 
 # Two weeks apart, so that every training outcome is known before the test period begins.
 PROPENSITY_TRAIN_BEFORE = date(2026, 5, 1)

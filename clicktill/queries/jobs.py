@@ -41,28 +41,28 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_customers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, after adding the people found in conversation history."""
     store_dir = working_store(spark, data_dir)
-    load_history(spark, feed_folders(data_dir).history, store_dir, tables=[CUSTOMERS])
+    load_history(spark, feed_folders(data_dir).history_dir, store_dir, tables=[CUSTOMERS])
     return table_of(spark, store_dir, CUSTOMERS)
 
 
 def messages_merge_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages, after adding those of the live and history feeds."""
     store_dir, feeds = working_store(spark, data_dir), feed_folders(data_dir)
-    replay.replay_messages(spark, feeds.chat, feeds.history, store_dir)
+    replay.replay_messages(spark, feeds.chat_dir, feeds.history_dir, store_dir)
     return table_of(spark, store_dir, MESSAGES)
 
 
 def referrals_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The referrals, after appending those of the chat feed."""
     store_dir = working_store(spark, data_dir)
-    replay.replay_referrals(spark, feed_folders(data_dir).chat, store_dir)
+    replay.replay_referrals(spark, feed_folders(data_dir).chat_dir, store_dir)
     return table_of(spark, store_dir, REFERRALS)
 
 
 def phones_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's phone after filling blanks from incoming orders, and whether it was filled."""
     store_dir = working_store(spark, data_dir)
-    changed = replay.replay_order_phones(spark, feed_folders(data_dir).crm, store_dir)
+    changed = replay.replay_order_phones(spark, feed_folders(data_dir).crm_dir, store_dir)
     phones = table_of(spark, store_dir, CUSTOMERS).select("psid", "phone")
     return _flag_changed(phones, changed, "psid", "updated")
 
@@ -90,8 +90,8 @@ def late_data_restatement(
 ) -> DataFrame:
     """The ads whose figures for a closed period change once the landed feeds are merged."""
     store_dir, feeds = working_store(spark, data_dir), feed_folders(data_dir)
-    ingest_live_feeds(spark, feeds.chat, feeds.crm, store_dir)
-    sync_spend(spark, feeds.insights, store_dir, since=period.since, until=period.until)
+    ingest_live_feeds(spark, feeds.chat_dir, feeds.crm_dir, store_dir)
+    sync_spend(spark, feeds.insights_dir, store_dir, since=period.since, until=period.until)
     return restatement(stored(spark, data_dir), stored(spark, store_dir), period)
 
 
@@ -109,7 +109,7 @@ def feeds_to_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     store_dir, export_dir = new_folder(spark, "store"), new_folder(spark, "export")
     feeds = feed_folders(data_dir)
     return end_to_end.refresh_and_report_clv(
-        spark, feeds.chat, feeds.crm, feeds.history, store_dir, export_dir
+        spark, feeds.chat_dir, feeds.crm_dir, feeds.history_dir, store_dir, export_dir
     )
 
 

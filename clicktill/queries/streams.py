@@ -21,7 +21,7 @@ from clicktill.streaming.revenue import track_revenue_by_ad
 def chat_webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer with their number of messages and referrals, after ingesting the chat feed."""
     store_dir = working_store(spark, data_dir)
-    receiver.ingest_chat(spark, feed_folders(data_dir).chat, store_dir)
+    receiver.ingest_chat(spark, feed_folders(data_dir).chat_dir, store_dir)
     tables = stored(spark, store_dir)
     customers = tables.customers.select("psid", "platform", "page_id", "phone", "first_seen")
     for name, rows in (("messages", tables.messages), ("referrals", tables.referrals)):
@@ -33,62 +33,62 @@ def chat_webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, after ingesting the tills' orders and corrections."""
     store_dir = working_store(spark, data_dir)
-    receiver.ingest_orders(spark, feed_folders(data_dir).crm, store_dir)
+    receiver.ingest_orders(spark, feed_folders(data_dir).crm_dir, store_dir)
     return table_of(spark, store_dir, ORDERS)
 
 
 def identity_link_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, after ingesting the links made by staff."""
     store_dir = working_store(spark, data_dir)
-    receiver.ingest_links(spark, feed_folders(data_dir).crm, store_dir)
+    receiver.ingest_links(spark, feed_folders(data_dir).crm_dir, store_dir)
     return table_of(spark, store_dir, CUSTOMERS)
 
 
 def live_feeds_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, after ingesting chat events, orders and links together."""
     store_dir, feeds = working_store(spark, data_dir), feed_folders(data_dir)
-    receiver.ingest_live_feeds(spark, feeds.chat, feeds.crm, store_dir)
+    receiver.ingest_live_feeds(spark, feeds.chat_dir, feeds.crm_dir, store_dir)
     return table_of(spark, store_dir, CUSTOMERS)
 
 
 def ad_spend_daily_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend table, after the scheduled refresh has taken in all landed pages."""
     store_dir = working_store(spark, data_dir)
-    receiver.refresh_spend(spark, feed_folders(data_dir).insights, store_dir)
+    receiver.refresh_spend(spark, feed_folders(data_dir).insights_dir, store_dir)
     return table_of(spark, store_dir, SPEND)
 
 
 def payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw chat payloads, and describe each day of the archive."""
     archive_dir = new_folder(spark, "archive")
-    archive.archive_payloads(spark, feed_folders(data_dir).chat, archive_dir)
+    archive.archive_payloads(spark, feed_folders(data_dir).chat_dir, archive_dir)
     return archive.describe_archive(archive.read_archive(spark, archive_dir))
 
 
 def stream_message_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of each message in the chat feed."""
-    return track_unique_messages(spark, feed_folders(data_dir).chat, new_folder(spark, "view"))
+    return track_unique_messages(spark, feed_folders(data_dir).chat_dir, new_folder(spark, "view"))
 
 
 def stream_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact's last touch, kept current from the chat feed."""
-    return track_last_touch(spark, feed_folders(data_dir).chat, data_dir, new_folder(spark, "view"))
+    return track_last_touch(spark, feed_folders(data_dir).chat_dir, data_dir, new_folder(spark, "view"))
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPIs, kept current from the chat feed."""
-    return track_daily_kpis(spark, feed_folders(data_dir).chat, data_dir, new_folder(spark, "view"))
+    return track_daily_kpis(spark, feed_folders(data_dir).chat_dir, data_dir, new_folder(spark, "view"))
 
 
 def stream_new_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who write for the first time in the chat feed."""
-    chat_dir = feed_folders(data_dir).chat
+    chat_dir = feed_folders(data_dir).chat_dir
     return track_new_contacts(spark, chat_dir, data_dir, new_folder(spark, "view"))
 
 
 def stream_revenue_by_ad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per last-touch ad, kept current from the tills' feed."""
-    crm_dir = feed_folders(data_dir).crm
+    crm_dir = feed_folders(data_dir).crm_dir
     return track_revenue_by_ad(spark, crm_dir, data_dir, new_folder(spark, "view"))
 
 

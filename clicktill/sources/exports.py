@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ def export_json(export_dir: str, details: Mapping[str, DataFrame], summary: Data
     ``summary`` is written last, so an export is complete once ``summary/_SUCCESS`` exists. Folder
     names sort by time, and earlier exports are left alone.
     """
-    started = datetime.now(timezone.utc)
+    started = datetime.now(UTC)
     folder = f"{export_dir.rstrip('/')}/{started:%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
     for name, rows in {**details, "summary": summary}.items():
         rows.write.option("timeZone", "UTC").json(

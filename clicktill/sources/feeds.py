@@ -23,10 +23,10 @@ JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 class FeedFolders(NamedTuple):
     """Where the four raw feeds land."""
 
-    chat: str
-    crm: str
-    history: str
-    insights: str
+    chat_dir: str
+    crm_dir: str
+    history_dir: str
+    insights_dir: str
 
 
 def read_feed(spark: SparkSession, feed: Feed | Table, path: str) -> DataFrame:
