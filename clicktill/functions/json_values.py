@@ -1,7 +1,7 @@
-"""Reading loosely typed JSON, held in Spark's ``variant`` type.
+"""Reading loosely typed JSON values, held in Spark's ``variant`` type.
 
 Senders disagree on types, and the rules tell the number ``0`` from the text ``"0"`` and ``{}``
-from an object of unknown fields. ``from_json`` hides both differences; variants keep them.
+from an object of unknown fields. Strings and structs hide both differences; variants keep them.
 """
 
 from __future__ import annotations
@@ -9,37 +9,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The JSON values that count as "not given", as Spark prints them.
-_EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
-_END_MARK = "end of body"
+# Besides null and "", the JSON values that count as "not given", as Spark prints them.
+_EMPTY_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
 
-def parse_document(text: str) -> Column:
-    """Parse a text column that must be one JSON value and nothing else; null if it is not.
-
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the head of an array whose second element must be our own end mark.
-    """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+def as_text(value: Column) -> Column:
+    """A string as it is, JSON null as null, and anything else in its JSON spelling."""
+    return value.try_cast("string")
 
 
 def is_given(value: Column) -> Column:
-    """True unless the value is null, false, zero, ``""``, ``[]`` or ``{}``; null if missing."""
-    return ~F.to_json(value).isin(*_EMPTY_VALUES)
+    """False for false, zero, ``""``, ``[]`` and ``{}``; null for null; true for all else."""
+    text = as_text(value)
+    is_string = F.schema_of_variant(value) == "STRING"
+    return F.when(text.isin(*_EMPTY_VALUES), is_string).otherwise(text != "")
 
 
 def first_given(*values: Column) -> Column:
     """The first of the values that :func:`is_given`, else null."""
-    return F.coalesce(*(F.when(is_given(value), value) for value in values))
+    return F.get(F.filter(F.array(*values), is_given), 0)
 
 
 def is_scalar(value: Column) -> Column:
     """Whether the value is neither an array nor an object."""
-    return ~F.substring(F.to_json(value), 1, 1).isin("[", "{")
-
-
-def as_text(value: Column) -> Column:
-    """A string as it is, JSON null as null, and anything else in its JSON spelling."""
-    return value.try_cast("string")
+    return ~F.schema_of_variant(value).rlike("^(ARRAY|OBJECT)")

@@ -19,12 +19,13 @@ def normalize_phone(text: Column) -> Column:
     return F.regexp_replace(digits, "^(84|0)?", "0")
 
 
-def find_mobile(text: Column | str) -> Column:
-    """The first valid mobile number in free text, in national spelling; null if there is none.
+def find_mobile(text: str) -> Column:
+    """The first valid mobile number in a free text column, in national spelling; null if there is none.
 
     A match is greedy and is not retried shorter, so a number that runs on into other digits is
     passed over rather than guessed at.
     """
     typed = F.regexp_extract_all(text, F.lit(_TYPED_PHONE), 0)
     mobiles = F.filter(F.transform(typed, normalize_phone), lambda phone: phone.rlike(_MOBILE))
-    return F.get(mobiles, 0)
+    # Most texts have no number at all, and a plain search rules them out faster than the pattern.
+    return F.when(F.col(text).contains("0") | F.col(text).contains("84"), F.get(mobiles, 0))

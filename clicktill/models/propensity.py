@@ -17,7 +17,7 @@ from clicktill.operators.credits import under_both_owners
 from clicktill.operators.frames import stack, with_computed
 from clicktill.operators.messages import first_inbound, timed_inbound
 from clicktill.operators.sequences import as_of_join
-from clicktill.operators.skew import lookup_join
+from clicktill.operators.skew import lookup_join, over_all_cores
 from clicktill.operators.touches import AD_SOURCE
 from clicktill.period import Period
 from clicktill.reports.topics import TOPIC_KEYWORDS
@@ -55,7 +55,7 @@ def purchase_propensity(tables: Tables, train_before: date, test: Period) -> Sco
 
 def _first_day_signals(tables: Tables, firsts: DataFrame) -> DataFrame:
     """Per psid, numbers that describe what it did up to a day after its first message."""
-    messages = with_computed(timed_inbound(tables.messages), text=F.lower("body"))
+    messages = with_computed(over_all_cores(timed_inbound(tables.messages)), text=F.lower("body"))
     flags = {
         "gave_phone": find_mobile("body").isNotNull(),
         **{f"on_{topic}": contains_any(F.col("text"), cues) for topic, cues in TOPIC_KEYWORDS.items()},

@@ -6,7 +6,7 @@ import json
 import logging
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from clicktill.functions.text import is_filled, without_accents, word_pairs, wor
 from clicktill.models.chance import Scored
 from clicktill.operators.frames import with_computed
 from clicktill.operators.messages import inbound
+from clicktill.operators.skew import over_all_cores
 from clicktill.sources.files import Folder
 from clicktill.sources.scratch import cut_lineage
 
@@ -41,7 +42,7 @@ def classify_messages(
         .otherwise("test")
     )
     texts = (
-        inbound(messages)
+        over_all_cores(inbound(messages))
         .where(is_filled("body"))
         .join(labels, "message_id", "left")
         .select("message_id", "body", "topic", split.alias("split"))
@@ -66,7 +67,7 @@ def train_topic_model(examples: DataFrame, model_dir: str) -> None:
     if len(topics) > 1:
         label = F.array_position(F.lit(topics), F.col("topic")) - 1
         vectors = _with_features(examples).select("features", label.alias("label"))
-        learner = LogisticRegression(family="multinomial", regParam=0.01, maxIter=15, standardization=False)
+        learner = NaiveBayes(smoothing=0.5, rawPredictionCol="", probabilityCol="")
         learner.fit(vectors).save(folder.resolve(_WEIGHTS))
     if not folder.create_text(_TOPICS_FILE, json.dumps(topics or [FALLBACK_TOPIC])):
         raise FileExistsError(f"{model_dir} already holds a model")
@@ -78,7 +79,7 @@ class TopicModel:
     def __init__(self, folder: Folder) -> None:
         self.topics: list[str] = json.loads(folder.read_text(_TOPICS_FILE))
         has_choice = len(self.topics) > 1
-        self._weights = LogisticRegressionModel.load(folder.resolve(_WEIGHTS)) if has_choice else None
+        self._weights = NaiveBayesModel.load(folder.resolve(_WEIGHTS)) if has_choice else None
 
     def predict(self, messages: DataFrame) -> DataFrame:
         """Add ``predicted_topic`` to rows with a non-null ``body``."""

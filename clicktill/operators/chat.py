@@ -6,19 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktill.functions.arrival import arrival
-from clicktill.functions.json_values import as_text, first_given, is_given, parse_document
+from clicktill.functions.json_values import as_text, first_given, is_given
+from clicktill.functions.text import contains_any
 from clicktill.functions.times import from_epoch_millis
+from clicktill.operators.bodies import with_body
 from clicktill.operators.frames import with_computed
-from clicktill.operators.quarantine import accepted, rejected, unreadable_line
+from clicktill.operators.quarantine import accepted, rejected
 from clicktill.schemas import CHAT_PAYLOADS
 
 DEFAULT_PLATFORM = "facebook"
 REFERRAL_FIELDS = ("ad_id", "ref", "source", "type", "ctwa_clid")
 
-_BODY = "struct<object: string, entry: array<struct<id: string, messaging: array<variant>>>>"
 _EVENT = """struct<
     sender: struct<id: string>, recipient: struct<id: string>, timestamp: bigint,
     referral: variant, message: map<string, variant>, postback: struct<referral: variant>>"""
+_BODY = f"struct<object: string, entry: array<struct<id: string, messaging: array<{_EVENT}>>>>"
 _PLACE = ("payload_id", "entry_pos", "event_pos")
 
 
@@ -28,46 +30,42 @@ def parse_chat(payloads: DataFrame) -> DataFrame:
     An event's ``referral`` is the first non-empty one of the three places where the platform puts
     it, taken whole. Its ``message`` is null for receipts and the like.
     """
-    line = unreadable_line(payloads)
-    body = F.when(line.isNull(), parse_document("payload").try_cast(_BODY))
-    is_broken = F.col("body").isNull()
-    entries = with_computed(payloads, body=body).select(
+    is_instagram = F.col("body.object") == "instagram"
+    entries = with_body(payloads, _BODY).select(
         "payload_id",
         "received_at",
-        is_broken.alias("is_broken"),
-        F.when(is_broken, F.coalesce(line, "payload")).alias("broken_body"),
-        F.when(F.col("body.object") == "instagram", "instagram")
-        .otherwise(DEFAULT_PLATFORM)
-        .alias("platform"),
+        "payload",
+        F.col("body").isNull().alias("is_broken"),
+        F.when(is_instagram, "instagram").otherwise(DEFAULT_PLATFORM).alias("platform"),
         F.posexplode_outer("body.entry").alias("entry_pos", "entry"),
     )
-    typed_events = F.col("entry.messaging").try_cast(f"array<{_EVENT}>")
-    events = entries.select("*", F.posexplode_outer(typed_events).alias("event_pos", "event")).where(
-        F.col("is_broken") | F.col("event").isNotNull()
-    )
+    events = entries.select("*", F.posexplode_outer("entry.messaging").alias("event_pos", "event"))
+    events = events.where(F.col("is_broken") | F.col("event").isNotNull())
 
-    message = F.col("event.message")
-    click = first_given(
-        F.col("event.referral"), message["referral"], F.col("event.postback.referral")
-    )
     fault = (
         F.when(F.col("is_broken"), "body is not a JSON object")
         .when(F.col("event.sender.id").isNull(), "event has no sender")
         .when(F.col("entry.id").isNull(), "event has no page id")
     )
-    raw = F.coalesce("broken_body", F.to_json(F.get("entry.messaging", "event_pos")))
-    return with_computed(events, click=click).select(
+    path = F.format_string("$.entry[%d].messaging[%d]", "entry_pos", "event_pos")
+    raw = F.coalesce(F.call_function("get_json_object", F.col("payload"), path), "payload")
+    events = with_computed(
+        events, page_id=F.col("entry.id"), fault=fault, raw=F.when(fault.isNotNull(), raw)
+    )
+
+    clicks = F.array("event.referral", "event.message.referral", "event.postback.referral")
+    return events.select(
         *_PLACE,
         "received_at",
         "platform",
-        F.col("entry.id").alias("page_id"),
+        "page_id",
         F.col("event.sender.id").alias("psid"),
         F.col("event.recipient.id").alias("recipient_id"),
         F.coalesce(from_epoch_millis(F.col("event.timestamp")), "received_at").alias("event_at"),
-        _referral(F.col("click")).alias("referral"),
-        _message(message).alias("message"),
-        fault.alias("fault"),
-        F.when(fault.isNotNull(), raw).alias("raw"),
+        F.get(F.transform(F.filter(clicks, is_given), _referral), 0).alias("referral"),
+        _message(F.col("event.message")).alias("message"),
+        "fault",
+        "raw",
     )
 
 
@@ -127,6 +125,13 @@ def chat_referrals(items: DataFrame) -> DataFrame:
     )
 
 
+def referrals_in(payloads: DataFrame) -> DataFrame:
+    """:func:`chat_referrals` straight from payloads, without parsing the many that have none."""
+    # A body with a referral spells that word out, or else escapes one of its letters.
+    may_have_one = contains_any(F.col("payload"), ("referral", r"\u006", r"\u007"))
+    return chat_referrals(parse_chat(payloads.where(may_have_one)))
+
+
 def chat_rejects(items: DataFrame) -> DataFrame:
     """Broken bodies, and events that lack a sender or a page."""
     return rejected(items, CHAT_PAYLOADS, "entry_pos", "event_pos")
@@ -166,9 +171,9 @@ def _referral(click: Column) -> Column:
 
 def _message(fields: Column) -> Column:
     message = F.struct(
-        as_text(first_given(fields["mid"])).alias("mid"),
+        F.when(is_given(fields["mid"]), as_text(fields["mid"])).alias("mid"),
         as_text(fields["text"]).alias("text"),
         is_given(fields["text"]).alias("has_text"),
-        first_given(fields["is_echo"]).isNotNull().alias("is_echo"),
+        is_given(fields["is_echo"]).eqNullSafe(True).alias("is_echo"),
     )
     return F.when(F.size(fields) > 0, message)

@@ -6,11 +6,11 @@ adds edges, and a chain of n nodes takes about log n passes rather than n.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from clicktill.operators.skew import lookup_join
-from clicktill.sources.scratch import scratch_table
+from clicktill.operators.skew import lookup_join, rows_per_task
+from clicktill.sources.scratch import cut_lineage, scratch_table
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -18,31 +18,42 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     pointers = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
     )
-    pointers = scratch_table(pointers.distinct())
-    while not _is_settled(pointers):
-        pointers = scratch_table(_small_star(_large_star(pointers)))
-    return pointers
+    pointers = cut_lineage(pointers)
+    while True:
+        unsettled, most_edges = _inspect(pointers)
+        if not unsettled:
+            return pointers
+        has_hub = most_edges > rows_per_task(pointers)
+        pointers = _small_star(_large_star(pointers, has_hub), has_hub)
+        pointers = scratch_table(pointers) if has_hub else cut_lineage(pointers)
 
 
-def _lowest_neighbours(pointers: DataFrame, name: str) -> DataFrame:
-    return pointers.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest"))
+def _large_star(pointers: DataFrame, has_hub: bool) -> DataFrame:
+    """Have each node's higher neighbours point at the lowest of it and its neighbours."""
+    neighbours = _with_lowest(_both_ways(pointers), has_hub)
+    return neighbours.where("root > node").selectExpr("root AS node", "least(node, lowest) AS root")
 
 
-def _large_star(pointers: DataFrame) -> DataFrame:
-    """Point past each node, at the lowest node that it points at itself."""
-    onward = lookup_join(pointers, _lowest_neighbours(pointers, "root"), "root", "left")
-    return onward.select("node", F.coalesce("lowest", "root").alias("root"))
+def _small_star(pointers: DataFrame, has_hub: bool) -> DataFrame:
+    """Where a node points at several, keep the lowest and have the others point at that one."""
+    ranked = _with_lowest(pointers, has_hub)
+    return ranked.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
-def _small_star(pointers: DataFrame) -> DataFrame:
-    """Where a node points at several, keep the lowest and have the others point at that one."""
-    ranked = lookup_join(pointers, _lowest_neighbours(pointers, "node"), "node")
-    follower = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return ranked.select(follower.alias("node"), F.col("lowest").alias("root")).distinct()
+def _with_lowest(pointers: DataFrame, has_hub: bool) -> DataFrame:
+    """Add the ``lowest`` root of each node. A window is quicker, but would give a hub one task."""
+    if has_hub:
+        lowest = pointers.groupBy("node").agg(F.min("root").alias("lowest"))
+        return lookup_join(pointers, lowest, "node")
+    return pointers.withColumn("lowest", F.min("root").over(Window.partitionBy("node")))
+
+
+def _both_ways(pointers: DataFrame) -> DataFrame:
+    return pointers.selectExpr("stack(2, node, root, root, node) AS (node, root)")
 
 
-def _is_settled(pointers: DataFrame) -> bool:
-    """Whether every component is a star: a node that points does so once and is not pointed at."""
-    ends = pointers.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
-    roles = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
-    return roles.where((F.col("points") == 1) & (F.col("edges") > 1)).isEmpty()
+def _inspect(pointers: DataFrame) -> Row:
+    """How many nodes are neither the centre nor a tip of a star, and the most edges a node has."""
+    nodes = _both_ways(pointers).groupBy("node")
+    nodes = nodes.agg(F.count("*").alias("edges"), F.min("root").alias("lowest"))
+    return nodes.selectExpr("count_if(lowest < node AND edges > 1)", "max(edges)").first()

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktill.functions.arrival import arrival
-from clicktill.functions.json_values import as_text, first_given, is_scalar, parse_document
+from clicktill.functions.json_values import as_text, first_given, is_scalar
 from clicktill.functions.numbers import fits_money, or_zero, parse_money
 from clicktill.functions.phones import normalize_phone
 from clicktill.functions.text import is_filled
 from clicktill.functions.times import parse_instant
+from clicktill.operators.bodies import with_body
 from clicktill.operators.frames import with_computed
-from clicktill.operators.quarantine import rejected, unreadable_line
+from clicktill.operators.quarantine import rejected
 from clicktill.schemas import CRM_PAYLOADS
 
 ORDER_ROUTE, LINK_ROUTE = "orders", "link"
@@ -32,10 +33,10 @@ def parse_orders(payloads: DataFrame) -> DataFrame:
     converted, so an unreadable ``revenue`` counts as 0 and does not fall back on ``total``.
     """
     elements = F.coalesce(F.col("body").try_cast("array<variant>"), F.array("body"))
-    items = _bodies(payloads, ORDER_ROUTE).select(
+    items = with_body(_of_route(payloads, ORDER_ROUTE), "variant").select(
         "payload_id",
         "received_at",
-        F.when(F.col("body").isNull(), F.col("text")).alias("broken_body"),
+        F.when(F.col("body").isNull(), F.col("payload")).alias("broken_body"),
         F.posexplode(elements).alias("pos", "element"),
     )
     items = with_computed(items, order=F.col("element").try_cast(_ORDER))
@@ -80,7 +81,7 @@ def parse_orders(payloads: DataFrame) -> DataFrame:
 
 def parse_links(payloads: DataFrame) -> DataFrame:
     """One item per ``link`` payload, in which staff tie a chat id to a phone and perhaps a name."""
-    items = with_computed(_bodies(payloads, LINK_ROUTE), link=F.col("body").try_cast(_LINK))
+    items = with_body(_of_route(payloads, LINK_ROUTE), _LINK).withColumnRenamed("body", "link")
     stated_phone = F.col("link.phone")
     phone_text = F.when(is_scalar(stated_phone), as_text(first_given(stated_phone)))
     fault = (
@@ -96,7 +97,7 @@ def parse_links(payloads: DataFrame) -> DataFrame:
         "link.name",
         arrival(CRM_PAYLOADS),
         fault.alias("fault"),
-        F.when(fault.isNotNull(), F.col("text")).alias("raw"),
+        F.when(fault.isNotNull(), F.col("payload")).alias("raw"),
     )
 
 
@@ -110,12 +111,6 @@ def link_rejects(items: DataFrame) -> DataFrame:
     return rejected(items, CRM_PAYLOADS)
 
 
-def _bodies(payloads: DataFrame, route: str) -> DataFrame:
-    """The payloads of one route, with their ``text`` and, if that is valid JSON, their ``body``."""
-    line = unreadable_line(payloads)
-    # A line too damaged to show its route is reported once, along with the orders.
-    routed = payloads.where(F.coalesce("route", F.lit(ORDER_ROUTE)) == route)
-    return with_computed(
-        routed.withColumn("text", F.coalesce(line, "payload")),
-        body=F.when(line.isNull(), parse_document("payload")),
-    )
+def _of_route(payloads: DataFrame, route: str) -> DataFrame:
+    # A landed line too damaged to show its route is reported once, along with the orders.
+    return payloads.where(F.coalesce("route", F.lit(ORDER_ROUTE)) == route)

@@ -21,7 +21,7 @@ from clicktill.operators.frames import stack, with_computed
 from clicktill.operators.merge import change_mark, matching
 from clicktill.operators.messages import by_sending_time, inbound
 from clicktill.operators.ranking import first_per_key
-from clicktill.operators.skew import lookup_join
+from clicktill.operators.skew import lookup_join, over_all_cores
 from clicktill.schemas import CUSTOMERS
 
 _ORIGIN = ("platform", "page_id", "first_seen", "created_at", "first_arrival")
@@ -104,7 +104,8 @@ def merge_customers(stored: DataFrame, claims: DataFrame, phones: DataFrame | No
 
 def message_phones(messages: DataFrame) -> DataFrame:
     """The messages whose body holds a mobile number, with the first such number as ``phone``."""
-    return with_computed(messages, phone=find_mobile("body")).where(F.col("phone").isNotNull())
+    searched = with_computed(over_all_cores(messages), phone=find_mobile("body"))
+    return searched.where(F.col("phone").isNotNull())
 
 
 def phones_from_chat(customers: DataFrame, messages: DataFrame) -> DataFrame:

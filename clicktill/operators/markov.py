@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clicktill.operators.frames import stack
-from clicktill.operators.skew import has_hot_key, lookup_join
+from clicktill.operators.skew import lookup_join, repeated_lookup
 from clicktill.sources.scratch import scratch_table
 
 _STEPS = 8
@@ -32,12 +32,12 @@ def absorption_chance(
     visits ended in failure.
     """
     matrix = scratch_table(_matrix(states, moves))
-    join = lookup_join if has_hot_key(matrix, ["next"]) else DataFrame.join
+    with_matrix = repeated_lookup(matrix, "next")
     estimate = matrix.where("is_own").select("state", F.col("direct").alias("x0"))
     for _ in range(max_passes):
         trail = estimate.select("state", *(F.col("x0").alias(f"x{i}") for i in range(_STEPS + 1)))
         for _ in range(_STEPS):
-            trail = _step(join(matrix, trail.withColumnRenamed("state", "next"), "next"))
+            trail = _step(with_matrix(trail.withColumnRenamed("state", "next")))
         trail = scratch_table(trail)
         changes = _measure_changes(trail)
         if (changes["largest"] or 0) <= tolerance:

@@ -9,11 +9,13 @@ not, so these joins salt their keys themselves. Salting only moves rows; results
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktill.sources.scratch import scratch_table
+
 ROWS_PER_TASK_SETTING = "spark.clicktill.hotKeyRows"
 _DEFAULT_ROWS_PER_TASK = 200_000
 
@@ -21,6 +23,9 @@ _DEFAULT_ROWS_PER_TASK = 200_000
 # than a ten-thousandth of the rows, and is joined like any other.
 _MAX_HOT_KEYS = 10_000
 
+# Spark splits files no finer than about 4 MB, which is a lot of compressed text for one core.
+_TINY_BYTES, _SPLIT_BYTES = 2**19, 2**21
+
 
 def rows_per_task(rows: DataFrame) -> int:
     """How many rows of one key a single task may be given."""
@@ -32,19 +37,44 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not rows.groupBy(*keys).count().where(F.col("count") > rows_per_task(rows)).isEmpty()
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, deal out an input that Spark would read in only a few tasks.
+
+    An input with enough splits for every core, or too tiny to repay a shuffle, is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not _TINY_BYTES < _input_bytes(rows) < cores * _SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores)
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``facts``, where a key may be hot, with ``lookup``, which has about one row per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If Spark finds the lookup small
-    enough to broadcast, the facts do not move and nothing needs doing. Otherwise the facts of a
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Nothing needs doing if the
+    facts are few, or if Spark finds the lookup small enough to broadcast. Otherwise the facts of a
     hot key are dealt over several tasks, and only that key's lookup row is copied to each of them.
     Facts are dealt by content, so they should not all be identical.
     """
-    if _will_broadcast(lookup):
+    small = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if _input_bytes(facts) <= small or _estimated_bytes(lookup) <= small:
         return facts.join(lookup, key, how)
-    hot = _hot_keys(facts, key, rows_per_task(facts))
-    dealt, copied = _deal(facts, hot, key, "_salt"), _copy(lookup, hot, key, "_salt")
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return _salted_join(facts, lookup, _hot_keys(facts, key, rows_per_task(facts)), key, how)
+
+
+def repeated_lookup(facts: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """An inner :func:`lookup_join` for a loop: the keys are counted once, not at every turn.
+
+    Each lookup given to the returned function must have just one row per key of ``facts``.
+    """
+    share = rows_per_task(facts)
+    keys, most_rows = facts.groupBy(key).count().agg(F.count("*"), F.max("count")).first()
+    if keys <= share:
+        return lambda lookup: facts.join(F.broadcast(lookup), key)
+    if most_rows <= share:
+        return lambda lookup: facts.join(lookup, key)
+    hot = scratch_table(_hot_keys(facts, key, share))
+    return lambda lookup: _salted_join(facts, lookup, hot, key, "inner")
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -63,10 +93,15 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return tiles.drop("_row", "_column")
 
 
-def _will_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within its automatic broadcast limit."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all the files and caches that the rows are computed from."""
+    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size()))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows, from file sizes; nothing is read to get it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _hot_keys(rows: DataFrame, key: str, share: int) -> DataFrame:
@@ -74,7 +109,14 @@ def _hot_keys(rows: DataFrame, key: str, share: int) -> DataFrame:
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
     hottest = counts.where(F.col("count") > share).orderBy(F.desc("count"), key)
     shares = F.ceil(F.col("count") / share).alias("_shares")
-    return F.broadcast(hottest.limit(_MAX_HOT_KEYS).select(key, shares))
+    return hottest.limit(_MAX_HOT_KEYS).select(key, shares)
+
+
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, hot: DataFrame, key: str, how: str
+) -> DataFrame:
+    dealt, copied = _deal(facts, hot, key, "_salt"), _copy(lookup, hot, key, "_salt")
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def _shares() -> Column:
@@ -86,10 +128,10 @@ def _deal(rows: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFrame:
     content = F.xxhash64(*rows.columns)
     # Null keys match nothing, so they can go anywhere.
     share = F.when(F.col(key).isNull(), content).otherwise(F.pmod(content, _shares()))
-    return rows.join(hot, key, "left").withColumn(salt, share).drop("_shares")
+    return rows.join(F.broadcast(hot), key, "left").withColumn(salt, share).drop("_shares")
 
 
 def _copy(rows: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFrame:
     """Put each row in every share of its key."""
     every_share = F.explode(F.sequence(F.lit(0), _shares() - 1))
-    return rows.join(hot, key, "left").withColumn(salt, every_share).drop("_shares")
+    return rows.join(F.broadcast(hot), key, "left").withColumn(salt, every_share).drop("_shares")

@@ -11,6 +11,7 @@ from clicktill.operators.merge import insert_missing, upsert_threads
 from clicktill.plans.receive import quarantine
 from clicktill.schemas import CUSTOMERS, HISTORY_PAGES, MESSAGES, THREADS, Table
 from clicktill.sources.feeds import read_feed
+from clicktill.sources.scratch import cut_lineage
 from clicktill.sources.store import Store
 
 
@@ -24,7 +25,7 @@ def load_history(
 
     ``tables`` narrows the load to some of the three. Bad items always go to the quarantine.
     """
-    items = history.parse_history(read_feed(spark, HISTORY_PAGES, history_dir))
+    items = cut_lineage(history.parse_history(read_feed(spark, HISTORY_PAGES, history_dir)))
     additions = {CUSTOMERS: history.history_customers, MESSAGES: history.history_messages}
     with Store(spark, store_dir).transaction() as tx:
         if THREADS in tables:

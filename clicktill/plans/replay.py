@@ -30,13 +30,15 @@ def replay_messages(spark: SparkSession, chat_dir: str, history_dir: str, store_
     live = chat.chat_messages(chat.parse_chat(read_feed(spark, CHAT_PAYLOADS, chat_dir)))
     pages = read_feed(spark, HISTORY_PAGES, history_dir)
     offers = stack(live, history.history_messages(history.parse_history(pages)))
+    needed = (*MESSAGES.columns, "received_at", "arrival")
+    offers = cut_lineage(offers.select(*(name for name in offers.columns if name in needed)))
     with Store(spark, store_dir).transaction() as tx:
-        tx.merge(MESSAGES, merge_messages(tx.read(MESSAGES), cut_lineage(offers)))
+        tx.merge(MESSAGES, merge_messages(tx.read(MESSAGES), offers))
 
 
 def replay_referrals(spark: SparkSession, chat_dir: str, store_dir: str) -> None:
     """Append the chat feed's referrals, except for deliveries that have been appended before."""
-    referrals = chat.chat_referrals(chat.parse_chat(read_feed(spark, CHAT_PAYLOADS, chat_dir)))
+    referrals = chat.referrals_in(read_feed(spark, CHAT_PAYLOADS, chat_dir))
     with Store(spark, store_dir).transaction() as tx:
         tx.merge(REFERRALS, append_referrals(tx.read(REFERRALS), cut_lineage(referrals)))
 

@@ -12,8 +12,10 @@ from clicktill.functions.numbers import total, totals
 from clicktill.functions.text import contains_any, word_pairs, words
 from clicktill.operators.frames import with_computed
 from clicktill.operators.messages import inbound
+from clicktill.operators.skew import over_all_cores
 from clicktill.operators.touches import last_ads
 from clicktill.period import Period
+from clicktill.sources.scratch import cut_lineage
 from clicktill.sources.tables import Tables
 
 Keywords = Mapping[str, Sequence[str]]
@@ -28,7 +30,7 @@ TOPIC_KEYWORDS: Keywords = {
     "loyalty": ("khách cũ", "ưu đãi", "thành viên"),
 }
 
-# The tasks' sketches are merged in this many groups first, so that no task merges them all.
+# The tasks' sketches are merged in this many groups, so that no task merges them all.
 _SKETCH_GROUPS = 256
 
 
@@ -70,22 +72,21 @@ def frequent_phrases(tables: Tables, support: float = 0.002) -> DataFrame:
     listed, and one below half of it never is.
     """
     counters = F.lit(math.ceil(20 / support))
-    texts = with_computed(inbound(tables.messages), words=words(F.lower("body")))
-    partial = (
+    texts = with_computed(over_all_cores(inbound(tables.messages)), words=words(F.lower("body")))
+    sketches = cut_lineage(
         texts.select(F.explode(word_pairs("words")).alias("phrase"))
         .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
         .agg(
-            F.call_function("approx_top_k_accumulate", F.col("phrase"), counters).alias("sketch"),
-            F.count("*").alias("total_phrases"),
+            F.call_function("approx_top_k", F.col("phrase"), counters, counters).alias("top"),
+            F.count("*").alias("phrases"),
         )
     )
-    sketch = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
-    # No more than 2 / support phrases can each hold half of the support.
-    top = F.call_function("approx_top_k_estimate", sketch, F.lit(math.ceil(2 / support)))
+    (all_phrases,) = sketches.agg(total("phrases")).first()
     return (
-        partial.agg(top.alias("top"), *totals("total_phrases"))
-        .select(F.inline("top").alias("phrase", "occurrences"), "total_phrases")
-        .where(F.col("occurrences") >= F.col("total_phrases") * support * 0.75)
+        sketches.select(F.inline("top").alias("phrase", "occurrences"))
+        .groupBy("phrase")
+        .agg(*totals("occurrences"), F.lit(all_phrases).cast("bigint").alias("total_phrases"))
+        .where(F.col("occurrences") >= all_phrases * support * 0.75)
     )
 
 

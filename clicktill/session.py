@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Read a JSON key that is given twice by its last value, rather than refusing the payload.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Message ids are remembered for good, which is more state than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down planning each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktill.functions.numbers import totals
-from clicktill.operators.chat import chat_referrals, parse_chat
+from clicktill.operators.chat import referrals_in
 from clicktill.operators.frames import stack
 from clicktill.operators.merge import change_mark, matching, unseen
 from clicktill.operators.touches import recency, touches
@@ -44,7 +44,7 @@ def track_last_touch(
         if not tx.has_table(LAST_TOUCHES):
             tx.insert(LAST_TOUCHES, _from_stored(tx.read(REFERRALS)))
     payloads = stream_feed(spark, CHAT_PAYLOADS, chat_dir, pace.max_files)
-    run_stream(touches(chat_referrals(parse_chat(payloads))), view, LAST_TOUCHES.name, _apply, pace)
+    run_stream(touches(referrals_in(payloads)), view, LAST_TOUCHES.name, _apply, pace)
     return view.read(LAST_TOUCHES)
 
 
