@@ -20,7 +20,7 @@ def normalize_phone(text: Column) -> Column:
 
 
 def find_mobile(text: str) -> Column:
-    """The first valid mobile number in a free text column, in national spelling; null if there is none.
+    """The first valid mobile number in a column of free text, in national spelling, or else null.
 
     A match is greedy and is not retried shorter, so a number that runs on into other digits is
     passed over rather than guessed at.

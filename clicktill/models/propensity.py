@@ -43,12 +43,14 @@ def purchase_propensity(tables: Tables, train_before: date, test: Period) -> Sco
         .when(test.contains("first_inbound_at"), "test")
         .otherwise("other")
     )
-    contacts = cut_lineage(_outcomes(tables, firsts).join(signals, "psid").withColumn("split", split))
+    outcomes = _outcomes(tables, firsts).withColumn("split", split)
+    contacts = cut_lineage(outcomes.join(signals, "psid"))
     features = [name for name in signals.columns if name != "psid"]
     score = learn_chance(contacts.where(F.col("split") == "train"), features, "bought")
     scored = contacts.select("psid", "first_inbound_at", "split", "bought", score.alias("score"))
 
-    quality = {"test_auc": area_under_roc(scored.where(F.col("split") == "test"), "score", "bought")}
+    held_out = scored.where(F.col("split") == "test")
+    quality = {"test_auc": area_under_roc(held_out, "score", "bought")}
     log.info("purchase propensity: %s", quality)
     return Scored(scored, quality)
 
@@ -56,10 +58,8 @@ def purchase_propensity(tables: Tables, train_before: date, test: Period) -> Sco
 def _first_day_signals(tables: Tables, firsts: DataFrame) -> DataFrame:
     """Per psid, numbers that describe what it did up to a day after its first message."""
     messages = with_computed(over_all_cores(timed_inbound(tables.messages)), text=F.lower("body"))
-    flags = {
-        "gave_phone": find_mobile("body").isNotNull(),
-        **{f"on_{topic}": contains_any(F.col("text"), cues) for topic, cues in TOPIC_KEYWORDS.items()},
-    }
+    flags = {topic: contains_any(F.col("text"), cues) for topic, cues in TOPIC_KEYWORDS.items()}
+    flags["gave_phone"] = find_mobile("body").isNotNull()
     # Texts are reduced to numbers before anything is shuffled.
     events = stack(
         messages.select(

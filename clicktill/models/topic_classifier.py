@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktill.functions.text import is_filled, without_accents, word_pairs, words
@@ -25,7 +25,7 @@ FALLBACK_TOPIC = "other"
 
 _HASH_BUCKETS = 2**14
 _MAX_TOPICS = 1000
-_TOPICS_FILE, _WEIGHTS = "topics.json", "weights"
+_TOPICS_FILE, _QUALITY_FILE, _WEIGHTS = "topics.json", "quality.json", "weights"
 
 
 def classify_messages(
@@ -49,12 +49,13 @@ def classify_messages(
     )
     labelled = cut_lineage(texts.where(F.col("topic").isNotNull()))
     train_topic_model(labelled.where(F.col("split") == "train"), model_dir)
-    model = TopicModel(Folder(messages.sparkSession, model_dir))
+    model = TopicModel(messages.sparkSession, model_dir)
 
     is_right = (F.col("predicted_topic") == F.col("topic")).cast("int")
     tested = model.predict(labelled.where(F.col("split") == "test"))
     quality = tested.agg(F.avg(is_right).alias("test_accuracy")).first().asDict()
     log.info("topic classifier: %s", quality)
+    Folder(messages.sparkSession, model_dir).create_text(_QUALITY_FILE, json.dumps(quality))
     return Scored(model.predict(texts).select("message_id", "split", "predicted_topic"), quality)
 
 
@@ -76,7 +77,8 @@ def train_topic_model(examples: DataFrame, model_dir: str) -> None:
 class TopicModel:
     """A saved classifier. Scoring needs no shuffle, and works on streams as well."""
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, spark: SparkSession, model_dir: str) -> None:
+        folder = Folder(spark, model_dir)
         self.topics: list[str] = json.loads(folder.read_text(_TOPICS_FILE))
         has_choice = len(self.topics) > 1
         self._weights = NaiveBayesModel.load(folder.resolve(_WEIGHTS)) if has_choice else None
@@ -91,8 +93,8 @@ class TopicModel:
 
 
 def _with_features(messages: DataFrame) -> DataFrame:
-    """Add ``features``: which words and word pairs the body has, whether typed with accents or not."""
+    """Add ``features``: which words and word pairs the body has, with or without accents."""
     tokens = with_computed(messages, words=words(without_accents("body")))
     terms = tokens.withColumn("terms", F.concat("words", word_pairs("words")))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
-    return hashing.transform(terms)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS)
+    return hashing.setBinary(True).transform(terms)

@@ -24,7 +24,7 @@ _FEATURES = ("idle", "log_idle", "log_tenure", "log_orders", "log_recent_orders"
 def customer_value_forecast(
     orders: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON
 ) -> Scored:
-    """Forecast each phone's revenue in the ``horizon`` after ``cutoff``, next to what it really was.
+    """Forecast each phone's revenue in the ``horizon`` after ``cutoff``, next to the real one.
 
     The forecast is the chance of buying times the phone's typical order, scaled to what buyers
     spend in a horizon. Both are learned by standing one horizon before the cutoff and looking

@@ -67,7 +67,7 @@ def credit_totals(
 
 
 def shared_credit_pairs(orders: DataFrame, customers: DataFrame, referrals: DataFrame) -> DataFrame:
-    """Each pair of an order and a customer that :func:`shared_credit` adds up, null ads included."""
+    """Each order and customer pair that :func:`shared_credit` adds up, null ads included."""
     ads = last_ads(referrals).withColumnRenamed("psid", "credited_psid")
     holders = _holders(customers).withColumnRenamed("psid", "customer_psid")
     orders = orders.select(
@@ -86,7 +86,7 @@ def shared_credit_pairs(orders: DataFrame, customers: DataFrame, referrals: Data
 
 
 def any_key_credit(orders: DataFrame, customers: DataFrame, referrals: DataFrame) -> DataFrame:
-    """``contacts``, distinct matched ``orders`` and matched ``revenue`` per last-touch ``ad_id``."""
+    """``contacts``, distinct matched ``orders`` and matched ``revenue`` per last-touch ad."""
     contacts = _touched_with_phone(customers, referrals)
     # Matches by psid alone. An order that also has the contact's phone is counted with the phone.
     direct = lookup_join(

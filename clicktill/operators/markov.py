@@ -32,7 +32,8 @@ def absorption_chance(
     visits ended in failure.
     """
     matrix = scratch_table(_matrix(states, moves))
-    with_matrix = repeated_lookup(matrix, "next")
+    # Partitioned by state, a step needs no shuffle as long as the vector can be broadcast.
+    with_matrix = repeated_lookup(matrix.repartition("state"), "next")
     estimate = matrix.where("is_own").select("state", F.col("direct").alias("x0"))
     for _ in range(max_passes):
         trail = estimate.select("state", *(F.col("x0").alias(f"x{i}") for i in range(_STEPS + 1)))

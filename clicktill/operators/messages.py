@@ -1,4 +1,4 @@
-"""Reducing the messages table, by far the largest, to one row per contact before anything joins it."""
+"""Reducing the messages, by far the largest table, to a row per contact ahead of any join."""
 
 from __future__ import annotations
 

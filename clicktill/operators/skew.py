@@ -23,8 +23,9 @@ _DEFAULT_ROWS_PER_TASK = 200_000
 # than a ten-thousandth of the rows, and is joined like any other.
 _MAX_HOT_KEYS = 10_000
 
-# Spark splits files no finer than about 4 MB, which is a lot of compressed text for one core.
-_TINY_BYTES, _SPLIT_BYTES = 2**19, 2**21
+# Spark splits files no finer than about 4 MB, so with under 2 MB per core half the cores are idle.
+_BYTES_PER_CORE = 2 * 2**20
+_TINY_BYTES = 2**19
 
 
 def rows_per_task(rows: DataFrame) -> int:
@@ -43,7 +44,7 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     An input with enough splits for every core, or too tiny to repay a shuffle, is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not _TINY_BYTES < _input_bytes(rows) < cores * _SPLIT_BYTES:
+    if rows.isStreaming or not _TINY_BYTES < _input_bytes(rows) < cores * _BYTES_PER_CORE:
         return rows
     return rows.repartition(cores)
 
@@ -87,12 +88,15 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     hot_left, hot_right = _hot_keys(left, key, side), _hot_keys(right, key, side)
     left = _copy(_deal(left, hot_left, key, "_row"), hot_right, key, "_column")
     right = _copy(_deal(right, hot_right, key, "_column"), hot_left, key, "_row")
-    tile = [key, "_row", "_column"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile, tasks = [key, "_row", "_column"], _tasks(left)
     tiles = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile)
     return tiles.drop("_row", "_column")
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of all the files and caches that the rows are computed from."""
     leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
@@ -108,7 +112,8 @@ def _hot_keys(rows: DataFrame, key: str, share: int) -> DataFrame:
     """The keys with more than ``share`` rows, and into how many ``_shares`` each is to be split."""
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
     hottest = counts.where(F.col("count") > share).orderBy(F.desc("count"), key)
-    shares = F.ceil(F.col("count") / share).alias("_shares")
+    # A few shares per task spread a key as evenly as any larger number would, with fewer copies.
+    shares = F.least(F.ceil(F.col("count") / share), F.lit(16 * _tasks(rows))).alias("_shares")
     return hottest.limit(_MAX_HOT_KEYS).select(key, shares)
 
 

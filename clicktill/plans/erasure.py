@@ -47,10 +47,14 @@ def erase_customers(spark: SparkSession, store_dir: str, requests: DataFrame) ->
 def _census(snapshot: Snapshot, requested: DataFrame) -> DataFrame:
     """For each table: its name, its rows, and those of them that belong to a requested psid."""
     tables = [t for t in _PERSONAL_TABLES if t is not ORDER_PHONES or snapshot.has_table(t)]
-    counts = (
-        lookup_join(snapshot.read(table).select(*{"psid", *table.key}), requested, "psid", "left")
-        .agg(F.lit(table.name), F.count("*"), F.count("is_requested"))
-        .toDF("table_name", "rows", "requested_rows")
-        for table in tables
-    )
+    counts = []
+    for table in tables:
+        rows = snapshot.read(table).select("psid", F.xxhash64(*table.key).alias("row"))
+        counts.append(
+            lookup_join(rows, requested, "psid", "left").agg(
+                F.lit(table.name).alias("table_name"),
+                F.count("*").alias("rows"),
+                F.count("is_requested").alias("requested_rows"),
+            )
+        )
     return stack(*counts)

@@ -24,8 +24,9 @@ def export_contact_metrics(
 ) -> DataFrame:
     """Export how many people wrote in a period, and their split by ad, largest first."""
     tables, period = Store(spark, store_dir).tables(), Period(since, until, tz)
-    metrics = cut_lineage(contacts.contact_metrics(tables, period))
-    by_ad = contacts.conversations_by_ad(tables, period).orderBy(F.desc("conversations"), "ad_id")
+    counts = cut_lineage(contacts.period_contacts(tables, period))
+    metrics = contacts.contact_metrics(counts, period)
+    by_ad = contacts.conversations_by_ad(counts).orderBy(F.desc("conversations"), "ad_id")
     export_json(export_dir, {"by_ad": by_ad}, metrics)
     return metrics
 

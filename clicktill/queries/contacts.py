@@ -31,7 +31,7 @@ def conversations_by_ad(
     spark: SparkSession, data_dir: str, period: Period = CONTACT_PERIOD
 ) -> DataFrame:
     """The people who wrote in the period, per last-touch ad."""
-    return contacts.conversations_by_ad(stored(spark, data_dir), period)
+    return contacts.conversations_by_ad(contacts.period_contacts(stored(spark, data_dir), period))
 
 
 def contact_profile(

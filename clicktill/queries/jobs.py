@@ -60,7 +60,7 @@ def referrals_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phones_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's phone after filling blanks from incoming orders, and whether it was filled."""
+    """Each customer's phone after filling blanks from incoming orders, and whether it is new."""
     store_dir = working_store(spark, data_dir)
     changed = replay.replay_order_phones(spark, feed_folders(data_dir).crm_dir, store_dir)
     phones = table_of(spark, store_dir, CUSTOMERS).select("psid", "phone")

@@ -7,6 +7,7 @@ WITH sums AS (
     FROM sums
 )
 SELECT cost::BIGINT AS spend, earned::BIGINT AS revenue,
-       sign(earned) * sign(cost) * (cents + (doubled_rest + cents % 2 > abs(cost))::INT) / 100 AS roas,
+       sign(earned) * sign(cost) * (cents + (doubled_rest + cents % 2 > abs(cost))::INT) / 100
+           AS roas,
        ads AS ads_count
 FROM divided

@@ -1,7 +1,8 @@
 -- Everything in the live feeds that bears on a customer, numbered in arrival order.
 SELECT kind, psid, platform, page_id, name, phone, seen_at, received_at,
        row_number() OVER (
-           ORDER BY received_at, payload_id, entry_pos NULLS LAST, event_pos, pos, kind DESC) AS turn
+           ORDER BY received_at, payload_id, entry_pos NULLS LAST, event_pos, pos, kind DESC
+       ) AS turn
 FROM (
     SELECT 'referral' AS kind, referred_at AS seen_at, * REPLACE ('facebook' AS platform)
     FROM {{received_referrals}}

@@ -15,5 +15,6 @@ WITH everyone AS (
     GROUP BY psid
 )
 SELECT psid, platform, page_id, coalesce(linked_name, name) AS name,
-       coalesce(linked_phone, nullif(phone, ''), first_phone, phone) AS phone, first_seen, created_at
+       coalesce(linked_phone, nullif(phone, ''), first_phone, phone) AS phone,
+       first_seen, created_at
 FROM everyone LEFT JOIN learned USING (psid)

@@ -1,7 +1,8 @@
 WITH ads AS (
     SELECT ad_id, count(DISTINCT psid) AS contacts, count(DISTINCT order_id) AS orders,
            coalesce(sum(revenue), 0)::BIGINT AS revenue,
-           (SELECT coalesce(sum(spend), 0)::BIGINT FROM ad_spend WHERE ad_id = matches.ad_id) AS spend
+           (SELECT coalesce(sum(spend), 0)::BIGINT FROM ad_spend WHERE ad_id = matches.ad_id)
+               AS spend
     FROM {{order_matches_any_key}} matches GROUP BY ad_id
 )
 SELECT *,

@@ -72,12 +72,14 @@ def stream_message_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact's last touch, kept current from the chat feed."""
-    return track_last_touch(spark, feed_folders(data_dir).chat_dir, data_dir, new_folder(spark, "view"))
+    chat_dir = feed_folders(data_dir).chat_dir
+    return track_last_touch(spark, chat_dir, data_dir, new_folder(spark, "view"))
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPIs, kept current from the chat feed."""
-    return track_daily_kpis(spark, feed_folders(data_dir).chat_dir, data_dir, new_folder(spark, "view"))
+    chat_dir = feed_folders(data_dir).chat_dir
+    return track_daily_kpis(spark, chat_dir, data_dir, new_folder(spark, "view"))
 
 
 def stream_new_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from clicktill.operators import credits
 from clicktill.operators.frames import stack
 from clicktill.operators.touches import last_touch
 from clicktill.period import BUSINESS_TZ, Period
-from clicktill.reports.contacts import conversations_by_ad
+from clicktill.reports.contacts import conversations_by_ad, period_contacts
 from clicktill.sources.tables import Tables
 
 _RESTATED = ("spend", "conversations", "orders", "revenue")
@@ -35,10 +35,10 @@ def revenue_by_ad(tables: Tables, period: Period, *, single_credit: bool = False
 
 
 def ad_attribution(tables: Tables, period: Period, *, single_credit: bool = False) -> DataFrame:
-    """The flagship: spend, conversations, orders, revenue and return for each ad with any of them."""
+    """The flagship: spend, conversations, orders, revenue and return per ad with any of them."""
     return _side_by_side(
         spend_by_ad(tables.spend, period).drop("impressions"),
-        conversations_by_ad(tables, period),
+        conversations_by_ad(period_contacts(tables, period)),
         revenue_by_ad(tables, period, single_credit=single_credit),
     ).withColumn("roas", roas())
 

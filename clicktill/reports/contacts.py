@@ -27,38 +27,38 @@ from clicktill.operators.touches import (
     touches,
 )
 from clicktill.period import BUSINESS_TZ, Period
+from clicktill.sources.scratch import cut_lineage
 from clicktill.sources.tables import Tables
 
 
-def contact_metrics(tables: Tables, period: Period) -> DataFrame:
-    """One row: how many people wrote in the period, and how many were new, or new from an ad.
+def period_contacts(tables: Tables, period: Period) -> DataFrame:
+    """The period's ``conversations`` and ``new_contacts`` per ``is_touched`` and last-touch ad.
 
     Messages without a psid count as one new contact at most, but never as a conversation.
     """
-    contacts = active_contacts(tables.messages, period)
-    counts = contacts.join(touched_contacts(tables.referrals), "psid", "left").agg(
-        F.count("psid").alias("total_conversations"),
-        F.count_if("is_new").alias("new_contacts"),
-        F.count_if(F.col("is_new") & F.col("is_touched")).alias("new_contacts_from_ads"),
+    return (
+        active_contacts(tables.messages, period)
+        .join(flag_touched(last_ads(tables.referrals)), "psid", "left")
+        .groupBy("is_touched", "ad_id")
+        .agg(F.count("psid").alias("conversations"), F.count_if("is_new").alias("new_contacts"))
     )
-    returning = F.greatest(F.col("total_conversations") - F.col("new_contacts"), F.lit(0))
-    return counts.select(
+
+
+def contact_metrics(counts: DataFrame, period: Period) -> DataFrame:
+    """One row from :func:`period_contacts`: all who wrote, and the new and the returning ones."""
+    returning = F.greatest(total("conversations") - total("new_contacts"), F.lit(0))
+    return counts.agg(
         *period.labels(),
-        "total_conversations",
-        "new_contacts",
+        total("conversations").alias("total_conversations"),
+        total("new_contacts").alias("new_contacts"),
         returning.alias("returning_contacts"),
-        "new_contacts_from_ads",
+        total(F.when(F.col("is_touched"), F.col("new_contacts"))).alias("new_contacts_from_ads"),
     )
 
 
-def conversations_by_ad(tables: Tables, period: Period) -> DataFrame:
-    """The people who wrote in the period, and the new ones among them, per last-touch ad."""
-    return (
-        active_contacts(tables.messages, period)
-        .join(last_ads(tables.referrals), "psid")
-        .groupBy("ad_id")
-        .agg(F.count("*").alias("conversations"), F.count_if("is_new").alias("new_contacts"))
-    )
+def conversations_by_ad(counts: DataFrame) -> DataFrame:
+    """The rows of :func:`period_contacts` that an ad brought, even an ad whose id is unknown."""
+    return counts.where("is_touched").drop("is_touched")
 
 
 def contacts_by_ad(tables: Tables) -> DataFrame:
@@ -122,15 +122,16 @@ def latest_conversations(tables: Tables, limit: int = 5, tz: str = BUSINESS_TZ)
     """The contacts who wrote last, with their first message and whether an ad brought them."""
     messages = timed_inbound(tables.messages)
     newest_first = [F.desc("last_inbound_at"), F.asc("psid")]
-    latest = (
+    latest = cut_lineage(
         messages.groupBy("psid")
         .agg(F.max("sent_at").alias("last_inbound_at"))
         .orderBy(*newest_first)
         .limit(limit)
     )
-    # Spark knows the size of a limit, so it filters the big tables by broadcast.
-    openers = first_message(messages.join(latest, "psid", "left_semi"))
-    touched = touched_contacts(tables.referrals.join(latest, "psid", "left_semi"))
+    # As constants the few psids reach the Parquet scans, which can then skip most row groups.
+    is_listed = F.col("psid").isin([row.psid for row in latest.collect()])
+    openers = first_message(messages.where(is_listed))
+    touched = touched_contacts(tables.referrals.where(is_listed))
     return (
         latest.join(openers, "psid")
         .join(touched, "psid", "left")

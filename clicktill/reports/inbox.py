@@ -1,4 +1,4 @@
-"""Health of the inbox: whether every message is being captured, and how fast people are answered."""
+"""Health of the inbox: whether every message is captured, and how fast people are answered."""
 
 from __future__ import annotations
 

@@ -35,7 +35,7 @@ _SKETCH_GROUPS = 256
 
 
 def demand_topics(tables: Tables, period: Period, keywords: Keywords = TOPIC_KEYWORDS) -> DataFrame:
-    """Every topic, even one nobody raised, ranked by the period's customer messages that have it."""
+    """Every topic, even one nobody raised, ranked by the period's customer messages on it."""
     mentions = _mentions(tables.messages.where(period.contains("sent_at")), keywords)
     figures = (
         F.struct(

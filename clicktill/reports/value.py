@@ -80,7 +80,8 @@ def person_clv_by_ad(tables: Tables) -> DataFrame:
 
 def acquisition_cohorts(tables: Tables, tz: str = BUSINESS_TZ) -> DataFrame:
     """How revenue builds up month by month after the first order, for ad and organic customers."""
-    months = order_totals(_dated_orders(tables, tz), "phone", F.trunc("day", "month").alias("month"))
+    month = F.trunc("day", "month").alias("month")
+    months = order_totals(_dated_orders(tables, tz), "phone", month)
     cohort_month = F.min("month").over(Window.partitionBy("phone"))
     cells = (
         months.withColumn("cohort_month", cohort_month)

@@ -54,7 +54,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions share for the length of a block. Lost blocks are recomputed."""
+    """Cache rows for the length of a ``with`` block. What an executor loses is computed again."""
     rows.persist()
     try:
         yield rows

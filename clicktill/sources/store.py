@@ -85,16 +85,10 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with their lineage. A table that is absent is empty."""
-        parts = self.parts(table)
-        rows = self._scan([part for part in parts if part.change == INSERT], table.stored_columns)
-        updates = [part for part in parts if part.change == UPDATE]
-        if not updates:
+        rows, updates = self._inserts_and_updates(table, self.parts(table))
+        if updates is None:
             return rows
-        newer = self._scan(updates, {**table.stored_columns, _WRITE_NUMBER: "int"})
-        unchanged = rows.join(newer, list(table.key), "left_anti")
-        if len(updates) > 1:
-            newer = last_per_key(newer, table.key, _WRITE_NUMBER)
-        return newer.select(*table.stored_columns).unionByName(unchanged)
+        return updates.unionByName(rows.join(updates, list(table.key), "left_anti"))
 
     def tables(self) -> Tables:
         return Tables(lambda table: self.read(table).select(*table.columns))
@@ -107,6 +101,19 @@ class Snapshot:
         present = self.spark.read.parquet(self._folder.resolve(parts[0].path)).columns
         return [name for name in table.columns if name not in present]
 
+    def _inserts_and_updates(
+        self, table: Table, parts: list[Part]
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The rows that the parts insert, and the latest update of each key if they hold any."""
+        rows = self._scan([part for part in parts if part.change == INSERT], table.stored_columns)
+        update_parts = [part for part in parts if part.change == UPDATE]
+        if not update_parts:
+            return rows, None
+        updates = self._scan(update_parts, {**table.stored_columns, _WRITE_NUMBER: "int"})
+        if len(update_parts) > 1:
+            updates = last_per_key(updates, table.key, _WRITE_NUMBER)
+        return rows, updates.select(*table.stored_columns)
+
     def _scan(self, parts: list[Part], columns: dict[str, str]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, columns)
@@ -146,6 +153,14 @@ class Transaction(Snapshot):
         """Make the rows the whole of the table."""
         self._write(table, [], rows, INSERT)
 
+    def fold(self, table: Table) -> None:
+        """Rewrite all but the table's first write as one of inserts and one of updates."""
+        oldest, *recent = self.parts(table)
+        inserts, updates = self._inserts_and_updates(table, recent)
+        self._write(table, [oldest], inserts.hint("rebalance"), INSERT)
+        if updates is not None:
+            self.update(table, updates)
+
     def written(self, table: Table) -> DataFrame:
         """The rows of the last write to a table, read back from its files."""
         return self._scan(self._writes[table][1].result(), table.stored_columns)
@@ -245,9 +260,10 @@ class Store:
         _watchers[name] = self.folder.uri, callback
 
     def unused_paths(self, tables: Iterable[Table]) -> list[str]:
-        """Data that the current tables no longer need, for the owner of the storage to purge.
+        """What the current tables no longer need, for the owner of the storage to purge.
 
-        The library deletes nothing itself: a fork or a running job may still be reading it.
+        The library deletes nothing itself: a fork may still read these paths, and a running job may
+        be reading them or be about to publish them.
         """
         snapshot, unused = self.snapshot(), []
         for table in tables:
@@ -255,7 +271,8 @@ class Store:
             found = [f"{table.name}/{name}" for name in self.folder.names(f"{table.name}/*")]
             found += self.folder.names(f"{table.name}.parquet")
             unused += [self.folder.resolve(path) for path in found if path not in used]
-        return unused
+        old_commits = self.folder.names(f"{_COMMITS}/*.json")[:-1]
+        return unused + [self.folder.resolve(f"{_COMMITS}/{name}") for name in old_commits]
 
     def _latest(self) -> _Commit:
         name = self.folder.last_name(f"{_COMMITS}/*.json")

@@ -1,7 +1,7 @@
 """Matching each ad click with the first message that follows it, as both stream in.
 
 A stream-to-stream join would pair every click of a contact with every message, and its watermark
-would drop late rows. Here each batch redoes an as-of join for just the contacts and days it touches.
+would drop late rows. Here each batch redoes an as-of join for just its own contacts and days.
 """
 
 from __future__ import annotations

@@ -41,16 +41,17 @@ def track_revenue_by_ad(
 
 
 def _apply(tx: Transaction, batch: DataFrame) -> None:
-    """Withdraw the credit of the order versions that the batch replaces, and credit the new ones."""
+    """Withdraw the credit of the versions that the batch replaces, and credit the new ones."""
     earlier = tx.read(ORDERS)
     with cached(batch) as orders:
         tx.merge(ORDERS, upsert_orders(earlier, orders))
         new = tx.written(ORDERS)
     replaced = matching(earlier, new, ORDERS.key)
+    net_revenue = total(F.col("revenue") * F.col("sign"))
     net_sales = (
         stack(new.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1)))
         .groupBy("psid", "phone")
-        .agg(total("sign").alias("orders"), total(F.col("revenue") * F.col("sign")).alias("revenue"))
+        .agg(total("sign").alias("orders"), net_revenue.alias("revenue"))
     )
     tables = tx.tables()
     net_credit = credit_totals(net_sales, tables.customers, tables.referrals)

@@ -226,7 +226,8 @@ class _Dice(Random):
     def insight_page(self, payload_id: int) -> dict:
         def action() -> dict | None:
             kind = self.of(CONVERSATION_STARTED, "link_click", "", None)
-            return self.mostly({"action_type": kind, "value": self.of("3.9", "-2.5", "8", "x", None)}, None)
+            value = self.of("3.9", "-2.5", "8", "x", None)
+            return self.mostly({"action_type": kind, "value": value}, None)
 
         def record() -> dict | None:
             figures = given(

@@ -45,7 +45,7 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) -
 
 @pytest.fixture
 def all_keys_hot(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the paths meant for big data: no broadcasts, and salted or sliced keys."""
+    """Make small data take the paths meant for big data: no broadcasts, and keys split up."""
     changes = {
         ROWS_PER_TASK_SETTING: "4",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

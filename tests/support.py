@@ -27,7 +27,8 @@ def utc(text: str) -> datetime:
 
 def arrow_table(shape: Table | Feed | str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows given as tuples, or as dicts that may leave columns out, under a declared schema."""
-    schema = to_arrow_schema(StructType.fromDDL(shape if isinstance(shape, str) else ddl(shape.columns)))
+    declared = shape if isinstance(shape, str) else ddl(shape.columns)
+    schema = to_arrow_schema(StructType.fromDDL(declared))
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, schema)
 
@@ -81,7 +82,8 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(path.stem)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -90,7 +92,8 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     found, wanted = bag(actual), bag(expected)
     assert len(found) == len(wanted)
     for row, model in zip(found, wanted):
-        assert row == tuple(pytest.approx(v, rel=1e-12) if isinstance(v, float) else v for v in model)
+        nearly = (pytest.approx(v, rel=1e-12) if isinstance(v, float) else v for v in model)
+        assert row == tuple(nearly)
 
 
 @contextmanager

@@ -41,9 +41,12 @@ def test_rolling_contacts(spark, data_dir):
 
 def test_sketches_can_be_refreshed_a_period_at_a_time(spark, awkward_dir):
     store_dir = working_store(spark, awkward_dir)
-    for since, until in ((date(2026, 1, 1), date(2026, 6, 8)), (date(2026, 6, 1), date(2026, 7, 1))):
-        sketches = refresh_contact_sketches(spark, store_dir, Period(since, until))
-    assert bag(rolling_contacts(sketches)) == bag(contacts.approx_rolling_contacts(spark, store_dir))
+    spring = Period(date(2026, 1, 1), date(2026, 6, 8))
+    summer = Period(date(2026, 6, 1), date(2026, 7, 1))
+    for period in (spring, summer):
+        sketches = refresh_contact_sketches(spark, store_dir, period)
+    all_at_once = contacts.approx_rolling_contacts(spark, store_dir)
+    assert bag(rolling_contacts(sketches)) == bag(all_at_once)
 
 
 def assert_frequent(rows, bodies):
@@ -80,7 +83,8 @@ def test_time_to_order(spark, data_dir):
         FROM ({statement("customer_value")}) v
         JOIN ({statement("first_touch_by_phone")}) USING (phone)
         WHERE v.first_ad IS NOT NULL AND referred_at <= first_order GROUP BY 1"""
-    expected, rows = bag(run_sql(data_dir, exact)), bag(revenue.approx_time_to_order(spark, data_dir))
+    expected = bag(run_sql(data_dir, exact))
+    rows = bag(revenue.approx_time_to_order(spark, data_dir))
     assert [row[:2] for row in rows] == [(ad, len(hours)) for ad, hours, _ in expected]
     for (_, count, *estimates), (_, hours, values) in zip(rows, expected):
         for estimate, share, sample in zip(estimates, (0.5, 0.9, 0.5), (hours, hours, values)):

@@ -110,7 +110,8 @@ def test_unusable_epoch_times_are_null_rather_than_errors(spark):
 
 def test_empty_json_values_are_told_from_their_spellings(spark):
     cases = dict.fromkeys(["false", "0", "0.0", "0e0", '""', "[]", "{ }", "null"], False)
-    cases |= dict.fromkeys(['"0"', '" "', '"false"', '"{}"', '{"x":null}', "[0]", "true", "1"], True)
+    cases |= dict.fromkeys(['"0"', '" "', '"false"', '"{}"'], True)
+    cases |= dict.fromkeys(['{"x":null}', "[0]", "true", "1"], True)
     assert_maps(spark, is_given(F.parse_json("value")).eqNullSafe(True), cases)
 
 

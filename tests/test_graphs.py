@@ -42,7 +42,7 @@ def test_a_phone_with_too_many_psids_joins_nobody(spark):
 
 
 def journey_tables(spark, journeys):
-    """Tables in which contact n clicks the ads of journey n, and then orders if that one says so."""
+    """Tables in which contact n clicks the ads of journey n, and orders if the journey says so."""
     clicks = [
         {"psid": f"u{n}", "ad_id": ad, "referred_at": RECEIVED + timedelta(hours=step // 2)}
         for n, (ads, _) in enumerate(journeys)
@@ -74,7 +74,9 @@ def solve_directly(journeys):
 
 def test_conversion_chances_solve_the_chain(spark, either_path):
     dice = Random(1)
-    journeys = [(dice.choices("ABCDEFG", k=dice.randint(1, 4)), dice.random() < 0.3) for _ in range(60)]
+    journeys = [
+        (dice.choices("ABCDEFG", k=dice.randint(1, 4)), dice.random() < 0.3) for _ in range(60)
+    ]
     journeys.append(("XYXY", False))
     chances = bag(journey_conversion_chance(journey_tables(spark, journeys)))
     assert chances == solve_directly(journeys)

@@ -20,7 +20,6 @@ from clicktill.schemas import (
     CUSTOMERS,
     MESSAGES,
     ORDER_PHONES,
-    ORDERS,
     REFERRALS,
     SPEND,
     STORE_TABLES,

@@ -61,8 +61,9 @@ def test_topics_come_from_training_labels_alone(spark, tmp_path, taught, predict
         ("f", "in", None, early),
         ("g", "out", "giá", early),
     ]
+    shape = "message_id string, direction string, body string, sent_at timestamp"
     rows, _ = classify_messages(
-        frame(spark, "message_id string, direction string, body string, sent_at timestamp", messages),
+        frame(spark, shape, messages),
         frame(spark, TOPIC_LABELS, {**taught, **dict.fromkeys("cdefg", "unseen")}.items()),
         TOPICS_TRAIN_BEFORE,
         str(tmp_path),

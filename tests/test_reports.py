@@ -75,9 +75,10 @@ def tables(spark):
 
 
 def test_contact_metrics(tables):
-    metrics = contacts.contact_metrics(tables, PERIOD)
+    counts = contacts.period_contacts(tables, PERIOD)
+    metrics = contacts.contact_metrics(counts, PERIOD)
     assert tuples(metrics) == [(PERIOD.since, PERIOD.until, PERIOD.tz, 5, 4, 1, 3)]
-    by_ad = contacts.conversations_by_ad(tables, PERIOD)
+    by_ad = contacts.conversations_by_ad(counts)
     assert bag(by_ad) == [("A", 2, 2), ("B", 1, 0), (None, 1, 1)]
 
 

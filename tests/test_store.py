@@ -73,11 +73,18 @@ def test_a_fork_goes_its_own_way_and_is_made_only_once(spark, store, tmp_path):
     assert names_in(store) == [("a", "old")]
 
 
-def test_compaction_keeps_the_rows_and_names_what_can_go(spark, store, tmp_path):
-    for name in ("one", "two"):
+@pytest.mark.parametrize(("full", "parts_left"), [(False, 3), (True, 1)])
+def test_compaction_keeps_the_rows_and_names_what_can_go(spark, store, tmp_path, full, parts_left):
+    for name in "bc":
         with store.transaction() as tx:
+            tx.insert(CUSTOMERS, named(spark, **{name: "new"}))
             tx.update(CUSTOMERS, named(spark, a=name, b=name))
-    unused = {path.rpartition("/")[2] for path in compact_store(spark, store.folder.uri)}
-    assert len(unused) == 3
+    unused = {path.rpartition("/")[2] for path in compact_store(spark, store.folder.uri, full=full)}
+    assert len(store.snapshot().parts(CUSTOMERS)) == parts_left
+    assert ("chat_customers.parquet" in unused) == full
+
     shutil.copytree(tmp_path / "a store", tmp_path / "purged", ignore=lambda *_: unused)
-    assert names_in(Store(spark, str(tmp_path / "purged"))) == [("a", "two"), ("b", "two")]
+    purged = Store(spark, str(tmp_path / "purged"))
+    with purged.transaction() as tx:
+        tx.update(CUSTOMERS, named(spark, a="later"))
+    assert names_in(purged) == [("a", "later"), ("b", "c"), ("c", "new")]

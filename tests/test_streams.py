@@ -134,7 +134,8 @@ def test_views_across_batches_and_a_restart(spark, landing, view_dir, track, fee
 
 def test_clicks_and_messages_match_whichever_comes_first(spark, landing, view_dir):
     folders = landing.path(REFERRALS), landing.path(MESSAGES)
-    for table, thirds in ((MESSAGES, [0]), (REFERRALS, [0, 1]), (MESSAGES, [1, 2]), (REFERRALS, [2])):
+    arrivals = (MESSAGES, [0]), (REFERRALS, [0, 1]), (MESSAGES, [1, 2]), (REFERRALS, [2])
+    for table, thirds in arrivals:
         landing.land(table, *thirds)
         matches = track_click_matches(spark, *folders, view_dir)
     assert_same_rows(matches, landing.expected("stream_click_to_message"))
@@ -151,7 +152,7 @@ def test_archive_keeps_every_payload_once_and_can_be_replayed(spark, landing, vi
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
-def test_a_crash_neither_loses_nor_doubles_a_batch(spark, landing, tmp_path, monkeypatch, committed):
+def test_a_crash_loses_and_doubles_nothing(spark, landing, tmp_path, monkeypatch, committed):
     chat_dir, publish = landing.land(CHAT_PAYLOADS, 0), Store._publish
     jobs = {
         "stream_last_touch": lambda: track_last_touch(
