@@ -6,9 +6,7 @@ order of batches, so the same code replays an archive.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Literal
 
@@ -44,31 +42,34 @@ class ChatRules:
     """Whether a customer first seen through a referral gets that event's platform."""
 
 
-def apply_payloads(
-    tx: Transaction, payloads: Mapping[Route, DataFrame], rules: ChatRules | None = None
-) -> None:
-    """Merge the payloads of each route, counting ``<route>_ingested`` and ``<route>_rejected``."""
-    rules = rules or ChatRules()
+def parse_routes(payloads: Mapping[Route, DataFrame], rules: ChatRules) -> DataFrame:
+    """The parsed items of every route's payloads as one table or stream, tagged by ``route``."""
     items = {route: _PARSERS[route](rows) for route, rows in payloads.items()}
     if "events" in items and rules.echo_key == "recipient":
         items["events"] = chat.key_echoes_by_recipient(items["events"])
-
-    with ExitStack() as caches:
-        for rows in items.values():
-            caches.enter_context(cached(rows))
-        counts = _count_outcomes(items)
-        tx.counts.update(counts)
-
-        rejects = [_REJECTS[r](rows) for r, rows in items.items() if counts[f"{r}_rejected"]]
+    return stack(*(rows.withColumn("route", F.lit(route)) for route, rows in items.items()))
+
+
+def apply_items(tx: Transaction, batch: DataFrame, rules: ChatRules) -> None:
+    """Merge a batch of :func:`parse_routes`, counting each route's ingested and rejected items."""
+    good, rejects = {}, []
+    with cached(batch):
+        for route, is_bad, count in batch.groupBy("route", F.isnotnull("fault")).count().collect():
+            tx.counts[f"{route}_{'rejected' if is_bad else 'ingested'}"] += count
+            items = batch.where(F.col("route") == route)
+            if is_bad:
+                rejects.append(_REJECTS[route](items))
+            else:
+                good[route] = items
+
+        if good:
+            _merge_customers(tx, good, rules)
+        if "orders" in good:
+            tx.merge(ORDERS, upsert_orders(tx.read(ORDERS), accepted(good["orders"])))
         if rejects:
             quarantine(tx, stack(*rejects))
-        live = {route: rows for route, rows in items.items() if counts[f"{route}_ingested"]}
-        if live:
-            _merge_customers(tx, live, rules)
-        if "orders" in live:
-            tx.merge(ORDERS, upsert_orders(tx.read(ORDERS), accepted(live["orders"])))
-        if "events" in live:
-            store_chat(tx, live["events"])
+        if "events" in good:
+            store_chat(tx, good["events"])
         tx.wait()
 
 
@@ -84,16 +85,6 @@ def quarantine(tx: Transaction, rejects: DataFrame) -> None:
     tx.merge(QUARANTINE, unseen(tx.read(QUARANTINE), rejects, QUARANTINE.key))
 
 
-def _count_outcomes(items: Mapping[Route, DataFrame]) -> Counter[str]:
-    """Count all routes in one job, which also fills their caches."""
-    is_good = F.col("fault").isNull()
-    outcomes = (
-        rows.select(F.when(is_good, f"{route}_ingested").otherwise(f"{route}_rejected").alias("as"))
-        for route, rows in items.items()
-    )
-    return Counter(dict(stack(*outcomes).groupBy("as").count().collect()))
-
-
 def _merge_customers(tx: Transaction, items: Mapping[Route, DataFrame], rules: ChatRules) -> None:
     claims = no_rows(tx.spark, CUSTOMERS.stored_columns)
     if "events" in items:

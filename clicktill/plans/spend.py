@@ -55,16 +55,16 @@ def sync_spend(
     pages = read_feed(spark, INSIGHT_PAGES, insights_dir)
     if accounts is not None:
         pages = pages.where(F.col("account_id").isin(list(accounts)))
-    day = F.col("date")
+    in_range = F.col("date").between(since or F.col("date"), until or F.col("date"))
     with Store(spark, store_dir).transaction() as tx:
-        upserted = apply_pages(tx, pages, day.between(since or day, until or day))
+        upserted = apply_insights(tx, parse_insights(pages), in_range)
     log.info("upserted %d spend records, by account: %s", upserted.total(), dict(upserted))
     return upserted
 
 
-def apply_pages(tx: Transaction, pages: DataFrame, is_wanted: Column) -> Counter[str]:
-    """Upsert the pages' wanted records and quarantine the bad ones. Returns counts per account."""
-    with cached(parse_insights(pages).drop("actions")) as items:
+def apply_insights(tx: Transaction, batch: DataFrame, is_wanted: Column) -> Counter[str]:
+    """Upsert the wanted parsed records and quarantine the bad. Returns counts per account."""
+    with cached(batch.drop("actions")) as items:
         records = accepted(items).where(is_wanted)
         upserted = Counter(dict(records.groupBy("account_id").count().collect()))
         tx.merge(SPEND, upsert_spend(tx.read(SPEND), records))

@@ -6,18 +6,17 @@ Each returns how many items it ingested and rejected, and picks up where it left
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from clicktill.operators.frames import stack
-from clicktill.operators.insights import in_refresh_window
-from clicktill.plans.receive import ChatRules, Route, apply_payloads
-from clicktill.plans.spend import apply_pages, upgrade_spend_table
+from clicktill.operators.insights import in_refresh_window, parse_insights
+from clicktill.plans.receive import ChatRules, Route, apply_items, parse_routes
+from clicktill.plans.spend import apply_insights, upgrade_spend_table
 from clicktill.schemas import CHAT_PAYLOADS, CRM_PAYLOADS, INSIGHT_PAGES, Feed
 from clicktill.sources.feeds import stream_feed
-from clicktill.sources.store import Store, Transaction
+from clicktill.sources.store import Store
 from clicktill.streaming.runner import CATCH_UP, Pace, run_stream
 
 _FEEDS: dict[Route, Feed] = {"events": CHAT_PAYLOADS, "orders": CRM_PAYLOADS, "links": CRM_PAYLOADS}
@@ -32,8 +31,8 @@ def ingest_live_feeds(
     rules: ChatRules | None = None,
 ) -> Counter[str]:
     """Run chat events, orders and links as one stream, so that customers have a single writer."""
-    folders = {CHAT_PAYLOADS: chat_dir, CRM_PAYLOADS: crm_dir}
-    return _ingest(spark, folders, list(_FEEDS), store_dir, pace, rules)
+    folders = {"events": chat_dir, "orders": crm_dir, "links": crm_dir}
+    return _ingest(spark, folders, store_dir, pace, rules)
 
 
 def ingest_chat(
@@ -44,21 +43,21 @@ def ingest_chat(
     rules: ChatRules | None = None,
 ) -> Counter[str]:
     """Store referrals, messages and their senders, picking up the phones that customers type."""
-    return _ingest(spark, {CHAT_PAYLOADS: chat_dir}, ["events"], store_dir, pace, rules)
+    return _ingest(spark, {"events": chat_dir}, store_dir, pace, rules)
 
 
 def ingest_orders(
     spark: SparkSession, crm_dir: str, store_dir: str, pace: Pace = CATCH_UP
 ) -> Counter[str]:
     """Upsert till orders and their corrections, passing phones on to known customers."""
-    return _ingest(spark, {CRM_PAYLOADS: crm_dir}, ["orders"], store_dir, pace)
+    return _ingest(spark, {"orders": crm_dir}, store_dir, pace)
 
 
 def ingest_links(
     spark: SparkSession, crm_dir: str, store_dir: str, pace: Pace = CATCH_UP
 ) -> Counter[str]:
     """Apply the links that staff make between chat ids and phones."""
-    return _ingest(spark, {CRM_PAYLOADS: crm_dir}, ["links"], store_dir, pace)
+    return _ingest(spark, {"links": crm_dir}, store_dir, pace)
 
 
 def refresh_spend(
@@ -67,29 +66,25 @@ def refresh_spend(
     """From each newly landed page, restate the three days before the day on which it arrived."""
     upgrade_spend_table(spark, store_dir)
     return run_stream(
-        stream_feed(spark, INSIGHT_PAGES, insights_dir, pace.max_files),
+        parse_insights(stream_feed(spark, INSIGHT_PAGES, insights_dir, pace.max_files)),
         Store(spark, store_dir),
         "spend",
-        lambda tx, pages: apply_pages(tx, pages, in_refresh_window()),
+        partial(apply_insights, is_wanted=in_refresh_window()),
         pace,
     )
 
 
 def _ingest(
     spark: SparkSession,
-    folders: Mapping[Feed, str],
-    routes: Sequence[Route],
+    folders: Mapping[Route, str],
     store_dir: str,
     pace: Pace,
     rules: ChatRules | None = None,
 ) -> Counter[str]:
-    feeds = (
-        stream_feed(spark, feed, folder, pace.max_files).withColumn("feed", F.lit(feed.name))
-        for feed, folder in folders.items()
-    )
-
-    def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        payloads = {route: batch.where(F.col("feed") == _FEEDS[route].name) for route in routes}
-        apply_payloads(tx, payloads, rules)
-
-    return run_stream(stack(*feeds), Store(spark, store_dir), "-".join(routes), apply_batch, pace)
+    rules = rules or ChatRules()
+    payloads = {
+        route: stream_feed(spark, _FEEDS[route], folder, pace.max_files)
+        for route, folder in folders.items()
+    }
+    items, store = parse_routes(payloads, rules), Store(spark, store_dir)
+    return run_stream(items, store, "-".join(folders), partial(apply_items, rules=rules), pace)
