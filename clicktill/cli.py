@@ -69,6 +69,8 @@ JOBS: dict[str, Callable[..., object]] = {
     "repair-conversations": maintenance.repair_conversation_ids,
     "erase": erase_listed,
     "compact": maintenance.compact_store,
+    "list-unused": maintenance.list_unused,
+    "report-dashboard": reporting.export_dashboard,
     "report-contacts": reporting.export_contact_metrics,
     "report-roas": reporting.export_ad_attribution,
     "report-top-customers": reporting.export_top_customers,
@@ -109,7 +111,6 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "accounts": {"nargs": "+", "help": "ad account ids (default: all)"},
     "tables": {"nargs": "+", "type": table},
     "single_credit": {"action": "store_true", "help": "count no order twice"},
-    "full": {"action": "store_true", "help": "rewrite and sort whole tables"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "max_files": {"type": int, "help": "files per batch and feed"},
     "echo_key": {"choices": ["sender", "recipient"]},

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from clicktill.functions.arrival import stored_first
 from clicktill.operators.frames import stack
 from clicktill.operators.ranking import first_per_key
-from clicktill.schemas import MESSAGES, ORDERS, SPEND, THREADS, Table
-
-CHANGE, INSERT, UPDATE = "change", "insert", "update"
+from clicktill.schemas import CHANGE, INSERT, MESSAGES, ORDERS, SPEND, THREADS, UPDATE, Table
 
 
 def change_mark(is_update: Column) -> Column:

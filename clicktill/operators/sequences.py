@@ -34,13 +34,14 @@ def with_previous(
 
     sliced = _even_slices(rows, [*keys, *order])
     group = [*keys, _SLICE]
-    closing = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
-    # Only a key that straddles a boundary inherits a value: at most one row per slice.
+    # One row per slice: the last value before it, which only that value's own key will join.
+    carried = F.struct(*keys, F.col(value).alias("_inherited"))
+    place = F.when(F.col(value).isNotNull(), F.struct(*keys, *order))
     inherited = (
-        sliced.groupBy(*group)
-        .agg(closing.alias(value))
-        .select(*group, latest.over(_earlier(keys, [_SLICE])).alias("_inherited"))
-        .where(F.col("_inherited").isNotNull())
+        sliced.groupBy(_SLICE)
+        .agg(F.max_by(carried, place).alias("closing"))
+        .select(_SLICE, F.last("closing", True).over(_earlier([], [_SLICE])).alias("carried"))
+        .select(_SLICE, "carried.*")
     )
     return (
         sliced.join(F.broadcast(inherited), group, "left")
@@ -95,7 +96,8 @@ def as_of_join(
         ),
     )
     # An event's `_probe` is null, so it sorts ahead of the probes of the same instant.
-    matched = with_previous(timeline, ["_line"], ["_time", "_probe"], "_event", "_match")
+    order = ["_time", "_probe"]
+    matched = with_previous(cut_lineage(timeline), ["_line"], order, "_event", "_match")
     return matched.where(F.col("_probe").isNotNull()).select(*probes.columns, "_match.*")
 
 

@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from clicktill.operators.frames import stack
 from clicktill.operators.skew import lookup_join
-from clicktill.schemas import CUSTOMERS, MESSAGES, ORDER_PHONES, ORDERS, REFERRALS, THREADS
+from clicktill.schemas import (
+    CUSTOMERS,
+    MESSAGES,
+    ORDER_PHONES,
+    ORDERS,
+    QUARANTINE,
+    REFERRALS,
+    THREADS,
+    Table,
+)
 from clicktill.sources.scratch import cut_lineage, scratch_table
 from clicktill.sources.store import Snapshot, Store
 
-_PERSONAL_TABLES = (CUSTOMERS, THREADS, MESSAGES, REFERRALS, ORDERS, ORDER_PHONES)
+_PERSONAL_TABLES = (CUSTOMERS, THREADS, MESSAGES, REFERRALS, ORDERS)
+_SIDE_TABLES = (ORDER_PHONES, QUARANTINE)
 
 
 def erase_customers(spark: SparkSession, store_dir: str, requests: DataFrame) -> DataFrame:
@@ -26,35 +36,41 @@ def erase_customers(spark: SparkSession, store_dir: str, requests: DataFrame) ->
     requested = scratch_table(
         requests.select("psid").dropna().distinct().withColumn("is_requested", F.lit(True))
     )
+    stays = F.col("is_requested").isNull()
     with Store(spark, store_dir).transaction() as tx:
-        before = _census(tx, requested)
-        for table in filter(tx.has_table, _PERSONAL_TABLES):
-            rows = lookup_join(tx.read(table), requested, "psid", "left")
-            stays = F.col("is_requested").isNull()
+        tables = [*_PERSONAL_TABLES, *filter(tx.has_table, _SIDE_TABLES)]
+        before = {table: _flag_requested(tx, table, requested) for table in tables}
+        for table, rows in before.items():
             if table is ORDERS:
                 identity = {name: F.when(stays, F.col(name)) for name in ("psid", "phone")}
                 tx.replace(table, rows.withColumns(identity))
             else:
                 tx.replace(table, rows.where(stays))
-        before = before.toDF("table_name", "rows_before", "rows_affected")
-        after = _census(tx, requested).toDF("table_name", "rows_after", "remaining")
-        report = cut_lineage(before.join(after, "table_name"))
+
+        after = {table: _flag_requested(tx, table, requested) for table in tables}
+        report = cut_lineage(
+            _census(before, "rows_before", "rows_affected").join(
+                _census(after, "rows_after", "remaining"), "table_name"
+            )
+        )
         if not report.where(F.col("remaining") > 0).isEmpty():
             raise RuntimeError("requested psids remain in the rewritten tables; nothing published")
     return report.drop("remaining")
 
 
-def _census(snapshot: Snapshot, requested: DataFrame) -> DataFrame:
-    """For each table: its name, its rows, and those of them that belong to a requested psid."""
-    tables = [t for t in _PERSONAL_TABLES if t is not ORDER_PHONES or snapshot.has_table(t)]
-    counts = []
-    for table in tables:
-        rows = snapshot.read(table).select("psid", F.xxhash64(*table.key).alias("row"))
-        counts.append(
-            lookup_join(rows, requested, "psid", "left").agg(
-                F.lit(table.name).alias("table_name"),
-                F.count("*").alias("rows"),
-                F.count("is_requested").alias("requested_rows"),
-            )
-        )
-    return stack(*counts)
+def _flag_requested(snapshot: Snapshot, table: Table, requested: DataFrame) -> DataFrame:
+    """The table with ``is_requested``, which is null on the rows that concern no requested psid."""
+    rows = snapshot.read(table)
+    if table is not QUARANTINE:
+        return lookup_join(rows, requested, "psid", "left")
+    # A rejected item may be too broken to parse, so any text between quotes may be its psid.
+    quoted = rows.select("item_id", F.explode(F.array_distinct(F.split("raw", '"'))).alias("psid"))
+    mentions = lookup_join(quoted, requested, "psid").drop("psid").distinct()
+    return rows.join(mentions, "item_id", "left")
+
+
+def _census(flagged: dict[Table, DataFrame], all_rows: str, requested_rows: str) -> DataFrame:
+    counts = F.count("*").alias(all_rows), F.count("is_requested").alias(requested_rows)
+    return stack(
+        *(rows.agg(F.lit(t.name).alias("table_name"), *counts) for t, rows in flagged.items())
+    )

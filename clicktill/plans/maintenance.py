@@ -29,8 +29,6 @@ from clicktill.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-_WRITES_AFTER_FOLDING = 3
-
 
 class Repair(NamedTuple):
     """The rows that a repair changed, and the figures it reports."""
@@ -93,25 +91,17 @@ def refresh_contact_sketches(
 
 
 def compact_store(
-    spark: SparkSession,
-    store_dir: str,
-    tables: Sequence[Table] = STORE_TABLES,
-    *,
-    full: bool = False,
-) -> list[str]:
-    """Fold the many small writes of each table into few, and return the paths that can be purged.
-
-    That costs only as much as was written since the last ``full`` compaction, which rewrites the
-    whole table, sorted so that filters on time skip files, and leaves no updates to apply on read.
-    """
-    store = Store(spark, store_dir)
+    spark: SparkSession, store_dir: str, tables: Sequence[Table] = STORE_TABLES
+) -> None:
+    """Rewrite tables with their updates applied, and sorted so that filters on time skip files."""
     for table in tables:
-        with store.transaction() as tx:
-            writes = len(tx.parts(table))
-            if full and writes:
+        with Store(spark, store_dir).transaction() as tx:
+            if len(tx.parts(table)) > 1:
                 order = [name for name in (table.sort_by, *table.key) if name]
                 rows = tx.read(table).repartitionByRange(*order).sortWithinPartitions(*order)
                 tx.replace(table, rows)
-            elif writes > _WRITES_AFTER_FOLDING:
-                tx.fold(table)
-    return store.unused_paths(tables)
+
+
+def list_unused(spark: SparkSession, store_dir: str) -> list[str]:
+    """The paths in a store, or a live view, that its current tables no longer need."""
+    return Store(spark, store_dir).unused_paths()

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktill.period import BUSINESS_TZ, Period
-from clicktill.reports import attribution, contacts, value
+from clicktill.reports import attribution, contacts, coverage, topics, value
+from clicktill.schemas import MESSAGES, REFERRALS, SPEND
 from clicktill.sources.exports import export_json
 from clicktill.sources.scratch import cut_lineage
 from clicktill.sources.store import Store
+from clicktill.sources.tables import Tables
 
 
 def export_contact_metrics(
@@ -64,6 +66,31 @@ def export_clv_by_ad(spark: SparkSession, store_dir: str, export_dir: str) -> Da
     return _export_with_count(export_dir, "by_ad", by_ad.orderBy(F.desc("clv"), "first_ad"))
 
 
+def export_dashboard(
+    spark: SparkSession,
+    store_dir: str,
+    export_dir: str,
+    since: date,
+    until: date,
+    tz: str = BUSINESS_TZ,
+) -> DataFrame:
+    """Export every panel of the inbox dashboard for a period, all from one state of the store."""
+    tables, period = Store(spark, store_dir).tables(), Period(since, until, tz)
+    by_ad = cut_lineage(attribution.ad_attribution(tables, period))
+    sent = tables.messages.where(period.contains("sent_at"))
+    recent = Tables.of(spark, {MESSAGES: sent, REFERRALS: tables.referrals, SPEND: tables.spend})
+    panels = {
+        "kpis": contacts.daily_kpis(recent, tz).orderBy("day"),
+        "fidelity": coverage.capture_fidelity(recent, tz).orderBy("day"),
+        "topics": topics.demand_topics(recent, period),
+        "ads": attribution.cost_per_acquisition(by_ad).orderBy(F.desc("conversations"), "ad_id"),
+        "latest": contacts.latest_conversations(tables, tz=tz),
+    }
+    summary = attribution.attribution_summary(by_ad).select(*period.labels(), "*")
+    export_json(export_dir, panels, summary)
+    return summary
+
+
 def _export_with_count(export_dir: str, name: str, rows: DataFrame) -> DataFrame:
     rows = cut_lineage(rows)
     export_json(export_dir, {name: rows}, rows.groupBy().count())

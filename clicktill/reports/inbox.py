@@ -100,21 +100,19 @@ def reply_times(live: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     contact = F.when(is_reply, F.col("recipient_id")).otherwise(F.col("psid")).alias("contact")
     copies = live.withColumn("chat", F.struct("page_id", contact))
     messages = first_per_key(copies, ["message_id"], "arrival", ["chat", "direction", "sent_at"])
-    turns = cut_lineage(
-        messages.where(F.col("chat.contact").isNotNull()).drop("message_id").distinct()
-    )
-    replies = turns.where(is_reply).select("chat", F.col("sent_at").alias("replied_at"))
+    turns = messages.where(F.col("chat.contact").isNotNull())
+    replies = turns.where(is_reply).select("chat", F.col("sent_at").alias("replied_at")).distinct()
     waits = (
         as_of_join(turns.where(~is_reply), replies, "chat", "sent_at", "replied_at", "forward")
         .groupBy("chat", "replied_at")
         .agg(F.min("sent_at").alias("asked_at"))
     )
-    seconds = micros_between("asked_at", "replied_at") / _SECOND
+    wait = micros_between("asked_at", "replied_at")
     return waits.groupBy("chat.page_id", local_date("asked_at", tz).alias("day")).agg(
         F.count("*").alias("waits"),
         F.count("replied_at").alias("answered"),
-        F.avg(seconds).alias("mean_seconds"),
-        F.max(seconds).alias("max_seconds"),
+        (F.avg(wait) / _SECOND).alias("mean_seconds"),
+        (F.max(wait) / _SECOND).alias("max_seconds"),
     )
 
 

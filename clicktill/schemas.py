@@ -16,6 +16,9 @@ from dataclasses import dataclass
 MONEY = "decimal(14,0)"
 ARRIVAL = "struct<received_at:timestamp,payload_id:bigint,feed:int,outer_pos:int,inner_pos:int>"
 
+# The column in which a merge says what each of its rows does to the table, and its two values.
+CHANGE, INSERT, UPDATE = "change", "insert", "update"
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Spell a name-to-type mapping as a Spark schema string."""

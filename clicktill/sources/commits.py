@@ -1,0 +1,52 @@
+"""The numbered lists that say which Parquet folders make up each table of a store."""
+
+from __future__ import annotations
+
+import json
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+
+from clicktill.schemas import BUSINESS_TABLES, INSERT
+from clicktill.sources.files import Folder
+
+_COMMITS = "_commits"
+
+
+class Part(NamedTuple):
+    """A Parquet folder of a table, and whether its ``change`` is to insert or to update rows."""
+
+    path: str
+    change: str
+    is_small: bool = False
+
+
+@dataclass
+class Commit:
+    """One state of a store."""
+
+    number: int = 0
+    writes: int = 0
+    parts: dict[str, list[Part]] = field(default_factory=dict)
+    last_batches: dict[str, int] = field(default_factory=dict)
+    counters: dict[str, int] = field(default_factory=dict)
+
+
+def latest(folder: Folder) -> Commit:
+    """The current state. Before the first commit, that is any ``<table>.parquet`` in the folder."""
+    name = folder.last_name(f"{_COMMITS}/*.json")
+    if name is None:
+        plain = {table.name: Part(f"{table.name}.parquet", INSERT) for table in BUSINESS_TABLES}
+        return Commit(parts={table: [p] for table, p in plain.items() if folder.exists(p.path)})
+    commit = Commit(**json.loads(folder.read_text(f"{_COMMITS}/{name}")))
+    commit.parts = {table: [Part(*p) for p in parts] for table, parts in commit.parts.items()}
+    return commit
+
+
+def publish(folder: Folder, commit: Commit) -> bool:
+    """Make a commit the current state. False if another job has taken its number."""
+    return folder.create_text(f"{_COMMITS}/{commit.number:010d}.json", json.dumps(asdict(commit)))
+
+
+def superseded(folder: Folder) -> list[str]:
+    """The paths of all commits but the latest."""
+    return [f"{_COMMITS}/{name}" for name in folder.names(f"{_COMMITS}/*.json")[:-1]]

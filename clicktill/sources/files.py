@@ -24,9 +24,13 @@ class Folder:
         """Whether the path is in fact a single file."""
         return self._files.isFile(self._root)
 
-    def exists(self, name: str = ".") -> bool:
+    def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The base names of the entries that match a glob, sorted."""
         matches = self._files.globStatus(self._child(pattern)) or []

@@ -14,27 +14,29 @@ A job that stops before publishing leaves nothing that a reader can see. A folde
 
 from __future__ import annotations
 
-import json
 import threading
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktill.operators.merge import CHANGE, INSERT, UPDATE
-from clicktill.operators.ranking import last_per_key
-from clicktill.schemas import BUSINESS_TABLES, Table, ddl
+from clicktill.schemas import CHANGE, INSERT, UPDATE, Table, ddl
+from clicktill.sources import commits
+from clicktill.sources.commits import Commit, Part
 from clicktill.sources.files import Folder
 from clicktill.sources.tables import Tables, conform, no_rows
 
-_COMMITS = "_commits"
+# A table's small parts are rewritten together once there are this many, so that a stream can run
+# for ever without leaving its readers ever more folders to open.
+MAX_SMALL_PARTS = 32
+_SMALL_PART_BYTES = 256 * 2**20
+
+# Of several updates to one key, that with the highest number in this column counts.
 _WRITE_NUMBER = "write_number"
 
 _commit_lock = threading.Lock()
@@ -45,28 +47,13 @@ class ConcurrentWriteError(RuntimeError):
     """Another job changed a table while this one was changing it. Run the job again."""
 
 
-class Part(NamedTuple):
-    """A Parquet folder of a table, and whether it inserts or updates rows."""
-
-    path: str
-    change: str
-
-
-@dataclass
-class _Commit:
-    number: int = 0
-    parts: dict[str, list[Part]] = field(default_factory=dict)
-    last_batches: dict[str, int] = field(default_factory=dict)
-    counters: dict[str, int] = field(default_factory=dict)
-
-
 class Snapshot:
     """All tables as of one commit. Later commits do not change what it reads."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, commit: _Commit) -> None:
+    def __init__(self, spark: SparkSession, folder: Folder) -> None:
         self.spark = spark
         self._folder = folder
-        self._commit = commit
+        self._commit = commits.latest(folder)
 
     @property
     def counters(self) -> Counter[str]:
@@ -85,10 +72,12 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with their lineage. A table that is absent is empty."""
-        rows, updates = self._inserts_and_updates(table, self.parts(table))
-        if updates is None:
+        inserts, updates = _by_change(self.parts(table))
+        rows = self._scan(inserts, table.stored_columns)
+        if not updates:
             return rows
-        return updates.unionByName(rows.join(updates, list(table.key), "left_anti"))
+        newer = self._latest_updates(table, updates).select(*table.stored_columns)
+        return newer.unionByName(rows.join(newer, list(table.key), "left_anti"))
 
     def tables(self) -> Tables:
         return Tables(lambda table: self.read(table).select(*table.columns))
@@ -101,20 +90,14 @@ class Snapshot:
         present = self.spark.read.parquet(self._folder.resolve(parts[0].path)).columns
         return [name for name in table.columns if name not in present]
 
-    def _inserts_and_updates(
-        self, table: Table, parts: list[Part]
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """The rows that the parts insert, and the latest update of each key if they hold any."""
-        rows = self._scan([part for part in parts if part.change == INSERT], table.stored_columns)
-        update_parts = [part for part in parts if part.change == UPDATE]
-        if not update_parts:
-            return rows, None
-        updates = self._scan(update_parts, {**table.stored_columns, _WRITE_NUMBER: "int"})
-        if len(update_parts) > 1:
-            updates = last_per_key(updates, table.key, _WRITE_NUMBER)
-        return rows, updates.select(*table.stored_columns)
-
-    def _scan(self, parts: list[Part], columns: dict[str, str]) -> DataFrame:
+    def _latest_updates(self, table: Table, parts: list[Part]) -> DataFrame:
+        updates = self._scan(parts, {**table.stored_columns, _WRITE_NUMBER: "bigint"})
+        if len(parts) == 1:
+            return updates
+        latest = F.max_by(F.struct(*updates.drop(*table.key).columns), _WRITE_NUMBER)
+        return updates.groupBy(*table.key).agg(latest.alias("row")).select(*table.key, "row.*")
+
+    def _scan(self, parts: list[Part], columns: Mapping[str, str]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, columns)
         paths = [self._folder.resolve(part.path) for part in parts]
@@ -128,14 +111,14 @@ class Transaction(Snapshot):
     with its rows.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: Folder, commit: _Commit, pool: ThreadPoolExecutor
-    ) -> None:
-        super().__init__(spark, folder, commit)
+    def __init__(self, spark: SparkSession, folder: Folder, pool: ThreadPoolExecutor) -> None:
+        super().__init__(spark, folder)
+        self.counts: Counter[str] = Counter()
         self._pool = pool
-        self._writes: dict[Table, tuple[list[Part], Future[list[Part]]]] = {}
+        self._write_number = self._commit.writes
+        self._kept: dict[Table, list[Part]] = {}
+        self._writing: dict[Table, Future[list[Part]]] = {}
         self._batches: dict[str, int] = {}
-        self.counts: Counter[str] = Counter()
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys the table does not hold."""
@@ -153,21 +136,13 @@ class Transaction(Snapshot):
         """Make the rows the whole of the table."""
         self._write(table, [], rows, INSERT)
 
-    def fold(self, table: Table) -> None:
-        """Rewrite all but the table's first write as one of inserts and one of updates."""
-        oldest, *recent = self.parts(table)
-        inserts, updates = self._inserts_and_updates(table, recent)
-        self._write(table, [oldest], inserts.hint("rebalance"), INSERT)
-        if updates is not None:
-            self.update(table, updates)
-
     def written(self, table: Table) -> DataFrame:
         """The rows of the last write to a table, read back from its files."""
-        return self._scan(self._writes[table][1].result(), table.stored_columns)
+        return self._scan(self._writing[table].result(), table.stored_columns)
 
     def wait(self) -> None:
         """Block until the writes have finished, for instance before releasing their input."""
-        for _, write in self._writes.values():
+        for write in self._writing.values():
             write.result()
 
     def mark_batch(self, stream_id: str, batch_id: int) -> None:
@@ -175,39 +150,61 @@ class Transaction(Snapshot):
         self._batches[stream_id] = batch_id
 
     def parts(self, table: Table) -> list[Part]:
-        if table not in self._writes:
+        if table not in self._writing:
             return super().parts(table)
-        kept, write = self._writes[table]
-        return kept + write.result()
+        return self._kept[table] + self._writing[table].result()
 
     def _write(self, table: Table, kept: list[Part], rows: DataFrame, change: str | None) -> None:
+        self._write_number += 1
+        rows = conform(rows, {**table.stored_columns, **({} if change else {CHANGE: "string"})})
+        rows = rows.withColumn(_WRITE_NUMBER, F.lit(self._write_number).cast("bigint"))
+        in_background = inheritable_thread_target(self.spark)(self._save)
+        self._kept[table] = kept
+        self._writing[table] = self._pool.submit(in_background, table, rows, change)
+
+    def _save(self, table: Table, rows: DataFrame, change: str | None) -> list[Part]:
         path = f"{table.name}/{uuid4().hex}"
-        columns = {**table.stored_columns, **({} if change else {CHANGE: "string"})}
-        writer = conform(rows, columns).withColumn(_WRITE_NUMBER, F.lit(len(kept))).write
-
-        def write() -> list[Part]:
-            if change:
-                writer.parquet(self._folder.resolve(path))
-                return [Part(path, change)]
-            writer.partitionBy(CHANGE).parquet(self._folder.resolve(path))
-            parts = (Part(f"{path}/{CHANGE}={kind}", kind) for kind in (INSERT, UPDATE))
-            return [part for part in parts if self._folder.exists(part.path)]
-
-        self._writes[table] = kept, self._pool.submit(inheritable_thread_target(self.spark)(write))
-
-    def _on_top_of(self, latest: _Commit) -> _Commit | None:
-        """The commit that follows ``latest``, or None if this transaction changed nothing."""
-        if not (self._writes or self._batches or self.counts):
-            return None
-        for table in self._writes:
-            if latest.parts.get(table.name) != self._commit.parts.get(table.name):
-                raise ConcurrentWriteError(f"{table.name} was changed by another job")
-        return _Commit(
-            latest.number + 1,
-            {**latest.parts, **{table.name: self.parts(table) for table in self._writes}},
-            {**latest.last_batches, **self._batches},
-            dict(Counter(latest.counters) + self.counts),
-        )
+        rows.write.parquet(self._folder.resolve(path), partitionBy=None if change else CHANGE)
+        paths = {change: path} if change else {c: f"{path}/{CHANGE}={c}" for c in (INSERT, UPDATE)}
+        return [
+            Part(path, change, self._folder.size(path) < _SMALL_PART_BYTES)
+            for change, path in paths.items()
+            if self._folder.exists(path)
+        ]
+
+    def _with_small_parts_folded(self, table: Table) -> list[Part]:
+        small = [part for part in self.parts(table) if part.is_small]
+        if len(small) < MAX_SMALL_PARTS:
+            return self.parts(table)
+        inserts, updates = _by_change(small)
+        parts = [part for part in self.parts(table) if not part.is_small]
+        if inserts:
+            rows = self._scan(inserts, table.stored_columns)
+            parts += self._save(table, rows.hint("rebalance"), INSERT)
+        if updates:
+            parts += self._save(table, self._latest_updates(table, updates), UPDATE)
+        return parts
+
+    def _publish(self) -> bool:
+        """Commit on top of whatever is latest. False if there was nothing to commit."""
+        changed = {table.name: self._with_small_parts_folded(table) for table in self._writing}
+        if not (changed or self._batches):
+            return False
+        with _commit_lock:
+            while True:
+                latest = commits.latest(self._folder)
+                for name in changed:
+                    if latest.parts.get(name, []) != self._commit.parts.get(name, []):
+                        raise ConcurrentWriteError(f"{name} was changed by another job")
+                following = Commit(
+                    number=latest.number + 1,
+                    writes=max(latest.writes, self._write_number),
+                    parts=latest.parts | changed,
+                    last_batches=latest.last_batches | self._batches,
+                    counters=dict(Counter(latest.counters) + self.counts),
+                )
+                if commits.publish(self._folder, following):
+                    return True
 
 
 class Store:
@@ -218,7 +215,7 @@ class Store:
         self.folder = Folder(spark, folder)
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.folder, self._latest())
+        return Snapshot(self.spark, self.folder)
 
     def tables(self) -> Tables:
         """The business tables, all as of the same commit."""
@@ -232,63 +229,45 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Publish the changes made in the block together, unless the block raises."""
         with ThreadPoolExecutor(thread_name_prefix="store-write") as pool:
-            transaction = Transaction(self.spark, self.folder, self._latest(), pool)
+            transaction = Transaction(self.spark, self.folder, pool)
             yield transaction
-        with _commit_lock:
-            while (commit := transaction._on_top_of(self._latest())) and not self._publish(commit):
-                pass
-        for uri, callback in list(_watchers.values()):
-            if commit and uri == self.folder.uri:
-                callback()
+        if transaction._publish():
+            for uri, callback in list(_watchers.values()):
+                if uri == self.folder.uri:
+                    callback()
 
     def fork(self, folder: str) -> Store:
         """A store in ``folder`` that starts from this one's tables, without copying a row.
 
         If that store has been started before, it is returned as it is.
         """
-        fork = Store(self.spark, folder)
-        if fork._latest().number == 0:
+        fork, source = Store(self.spark, folder), commits.latest(self.folder)
+        if commits.latest(fork.folder).number == 0:
             shared = {
                 name: [Part(self.folder.resolve(part.path), part.change) for part in parts]
-                for name, parts in self._latest().parts.items()
+                for name, parts in source.parts.items()
             }
-            fork._publish(_Commit(1, shared))
+            commits.publish(fork.folder, Commit(number=1, writes=source.writes, parts=shared))
         return fork
 
     def watch(self, name: str, callback: Callable[[], None]) -> None:
         """Call back after each commit this process makes here, in place of any other ``name``."""
         _watchers[name] = self.folder.uri, callback
 
-    def unused_paths(self, tables: Iterable[Table]) -> list[str]:
+    def unused_paths(self) -> list[str]:
         """What the current tables no longer need, for the owner of the storage to purge.
 
         The library deletes nothing itself: a fork may still read these paths, and a running job may
         be reading them or be about to publish them.
         """
-        snapshot, unused = self.snapshot(), []
-        for table in tables:
-            used = {part.path.split(f"/{CHANGE}=")[0] for part in snapshot.parts(table)}
-            found = [f"{table.name}/{name}" for name in self.folder.names(f"{table.name}/*")]
-            found += self.folder.names(f"{table.name}.parquet")
-            unused += [self.folder.resolve(path) for path in found if path not in used]
-        old_commits = self.folder.names(f"{_COMMITS}/*.json")[:-1]
-        return unused + [self.folder.resolve(f"{_COMMITS}/{name}") for name in old_commits]
-
-    def _latest(self) -> _Commit:
-        name = self.folder.last_name(f"{_COMMITS}/*.json")
-        if name is None:
-            plain = {table.name: f"{table.name}.parquet" for table in BUSINESS_TABLES}
-            return _Commit(
-                parts={
-                    table: [Part(path, INSERT)]
-                    for table, path in plain.items()
-                    if self.folder.exists(path)
-                }
-            )
-        commit = _Commit(**json.loads(self.folder.read_text(f"{_COMMITS}/{name}")))
-        commit.parts = {name: [Part(*p) for p in parts] for name, parts in commit.parts.items()}
-        return commit
-
-    def _publish(self, commit: _Commit) -> bool:
-        name = f"{_COMMITS}/{commit.number:010d}.json"
-        return self.folder.create_text(name, json.dumps(asdict(commit)))
+        unused = commits.superseded(self.folder)
+        for table, parts in commits.latest(self.folder).parts.items():
+            used = {part.path.split(f"/{CHANGE}=")[0] for part in parts}
+            found = [f"{table}/{name}" for name in self.folder.names(f"{table}/*")]
+            found += self.folder.names(f"{table}.parquet")
+            unused += [path for path in found if path not in used]
+        return [self.folder.resolve(path) for path in unused]
+
+
+def _by_change(parts: list[Part]) -> tuple[list[Part], list[Part]]:
+    return [p for p in parts if p.change == INSERT], [p for p in parts if p.change == UPDATE]

@@ -43,6 +43,17 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) -
     return str(folder)
 
 
+@pytest.fixture
+def interpreted(spark: SparkSession) -> Iterator[None]:
+    """Skip code generation, which on a few hundred rows takes far longer than it saves."""
+    changes = {
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    }
+    with settings(spark, changes):
+        yield
+
+
 @pytest.fixture
 def all_keys_hot(spark: SparkSession) -> Iterator[None]:
     """Make small data take the paths meant for big data: no broadcasts, and keys split up."""

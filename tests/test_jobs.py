@@ -20,6 +20,7 @@ from clicktill.schemas import (
     CUSTOMERS,
     MESSAGES,
     ORDER_PHONES,
+    QUARANTINE,
     REFERRALS,
     SPEND,
     STORE_TABLES,
@@ -29,6 +30,8 @@ from clicktill.schemas import (
 from clicktill.streaming.receiver import ingest_orders
 from tests.support import assert_same_rows, bag, frame, run_sql, tuples, write_table
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 
 @pytest.fixture
 def store_dir(spark, awkward_dir):
@@ -115,6 +118,9 @@ def test_erasure_removes_the_people_and_keeps_the_revenue(spark, feeds, store_di
         kept, total = bag(before.read(table).where(stays), "psid"), before.read(table).count()
         assert bag(after.read(table), "psid") == kept
         assert report[table.name][1:] == (total, total - len(kept), len(kept))
+    mentions = F.col("raw").rlike('"u[07]"').eqNullSafe(True)
+    assert bag(after.read(QUARANTINE)) == bag(before.read(QUARANTINE).where(~mentions))
+    assert report[QUARANTINE.name].rows_affected > 0
     stripped = {name: F.when(stays, F.col(name)) for name in ("psid", "phone")}
     assert bag(after.tables().orders) == bag(before.tables().orders.withColumns(stripped))
     assert set(tuples(erase_customers(spark, store_dir, requests), "rows_affected")) == {(0,)}
@@ -149,6 +155,22 @@ def test_contacts_export_lists_the_largest_ad_first(spark, awkward_dir, tmp_path
     assert exported(tmp_path, "summary")[0]["until"] == "2026-06-21"
 
 
+def test_dashboard_panels_cover_just_the_period(spark, awkward_dir, tmp_path):
+    folders = ["--store-dir", awkward_dir, "--export-dir", str(tmp_path)]
+    main(["report-dashboard", *folders, "--since", "2026-06-01", "--until", "2026-06-21"])
+    in_june = """SELECT * REPLACE (day::VARCHAR AS day) FROM ({})
+                 WHERE day BETWEEN '2026-06-01' AND '2026-06-21' ORDER BY day"""
+    for panel, sql in {
+        "kpis": in_june.format(statement("daily_kpis")),
+        "fidelity": in_june.format(statement("capture_fidelity")),
+        "topics": f"{statement('demand_topics')} ORDER BY topic_rank",
+        "latest": f"SELECT list_rank, origin FROM ({statement('latest_conversations')}) ORDER BY 1",
+    }.items():
+        expected = run_sql(awkward_dir, sql)
+        rows = [{c: row[c] for c in expected.column_names} for row in exported(tmp_path, panel)]
+        assert rows == expected.to_pylist()
+
+
 def test_a_second_export_leaves_the_first_alone(spark, awkward_dir, tmp_path):
     folders = ["--store-dir", awkward_dir, "--export-dir", str(tmp_path)]
     for limit in ("5", "2"):

@@ -42,7 +42,7 @@ def empty_dir(awkward_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables(spark, empty_dir, interpreted, name):
     rows = QUERIES[name](spark, empty_dir)
     if has_statement(name):
         assert_same_rows(rows, run_sql(empty_dir, statement(name)))

@@ -67,24 +67,37 @@ def test_jobs_may_overlap_unless_they_change_the_same_table(spark, store):
 
 
 def test_a_fork_goes_its_own_way_and_is_made_only_once(spark, store, tmp_path):
+    for name in ("older", "old"):
+        with store.transaction() as tx:
+            tx.update(CUSTOMERS, named(spark, a=name))
     with store.fork(str(tmp_path / "fork")).transaction() as tx:
         tx.update(CUSTOMERS, named(spark, a="forked"))
     assert names_in(store.fork(str(tmp_path / "fork"))) == [("a", "forked")]
     assert names_in(store) == [("a", "old")]
 
 
-@pytest.mark.parametrize(("full", "parts_left"), [(False, 3), (True, 1)])
-def test_compaction_keeps_the_rows_and_names_what_can_go(spark, store, tmp_path, full, parts_left):
-    for name in "bc":
+def purged_copy(spark, store, tmp_path):
+    """A copy of the store without the paths that it calls unused."""
+    unused = {path.rpartition("/")[2] for path in store.unused_paths()}
+    shutil.copytree(tmp_path / "a store", tmp_path / "purged", ignore=lambda *_: unused)
+    return Store(spark, str(tmp_path / "purged"))
+
+
+def test_small_writes_are_folded_as_they_pile_up(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("clicktill.sources.store.MAX_SMALL_PARTS", 5)
+    for name in "bcde":
         with store.transaction() as tx:
             tx.insert(CUSTOMERS, named(spark, **{name: "new"}))
-            tx.update(CUSTOMERS, named(spark, a=name, b=name))
-    unused = {path.rpartition("/")[2] for path in compact_store(spark, store.folder.uri, full=full)}
-    assert len(store.snapshot().parts(CUSTOMERS)) == parts_left
-    assert ("chat_customers.parquet" in unused) == full
+            tx.update(CUSTOMERS, named(spark, **dict.fromkeys("a" if name == "e" else "ab", name)))
+    assert len(store.snapshot().parts(CUSTOMERS)) == 5
+    expected = [("a", "e"), ("b", "d"), ("c", "new"), ("d", "new"), ("e", "new")]
+    assert names_in(purged_copy(spark, store, tmp_path)) == expected
 
-    shutil.copytree(tmp_path / "a store", tmp_path / "purged", ignore=lambda *_: unused)
-    purged = Store(spark, str(tmp_path / "purged"))
-    with purged.transaction() as tx:
-        tx.update(CUSTOMERS, named(spark, a="later"))
-    assert names_in(purged) == [("a", "later"), ("b", "c"), ("c", "new")]
+
+def test_compaction_leaves_one_part_and_frees_the_rest(spark, store, tmp_path):
+    with store.transaction() as tx:
+        tx.update(CUSTOMERS, named(spark, a="changed", b="new"))
+    compact_store(spark, store.folder.uri)
+    assert len(store.snapshot().parts(CUSTOMERS)) == 1
+    assert store.folder.resolve("chat_customers.parquet") in store.unused_paths()
+    assert names_in(purged_copy(spark, store, tmp_path)) == [("a", "changed"), ("b", "new")]

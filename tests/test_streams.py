@@ -3,6 +3,8 @@
 The chats and phones are made up for the tests.
 """
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -24,6 +26,8 @@ from clicktill.schemas import (
     REFERRALS,
     SPEND,
 )
+from clicktill.sources import commits
+from clicktill.sources.feeds import stream_feed
 from clicktill.streaming import archive, receiver
 from clicktill.streaming.click_matches import track_click_matches
 from clicktill.streaming.daily_kpis import track_daily_kpis
@@ -31,18 +35,21 @@ from clicktill.streaming.dedupe import UNIQUE_MESSAGES, track_unique_messages
 from clicktill.streaming.last_touch import track_last_touch
 from clicktill.streaming.new_contacts import track_new_contacts
 from clicktill.streaming.revenue import track_revenue_by_ad
-from clicktill.streaming.runner import Pace
+from clicktill.streaming.runner import Pace, run_stream
 from tests.support import (
     arrow_table,
     assert_same_rows,
     bag,
     chat_body,
+    frame,
     payloads,
     run_sql,
     tuples,
     write_table,
 )
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 
 class Landing:
     """Folders that receive the odd data in thirds, which are in no particular order of arrival."""
@@ -153,7 +160,7 @@ def test_archive_keeps_every_payload_once_and_can_be_replayed(spark, landing, vi
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
 def test_a_crash_loses_and_doubles_nothing(spark, landing, tmp_path, monkeypatch, committed):
-    chat_dir, publish = landing.land(CHAT_PAYLOADS, 0), Store._publish
+    chat_dir, publish = landing.land(CHAT_PAYLOADS, 0), commits.publish
     jobs = {
         "stream_last_touch": lambda: track_last_touch(
             spark, chat_dir, landing.source_dir, str(tmp_path / "touches")
@@ -163,15 +170,15 @@ def test_a_crash_loses_and_doubles_nothing(spark, landing, tmp_path, monkeypatch
         ),
     }
 
-    def crash_on_a_batch(store, commit):
+    def crash_on_a_batch(folder, commit):
         if not commit.last_batches:
-            return publish(store, commit)
+            return publish(folder, commit)
         if committed:
-            publish(store, commit)
+            publish(folder, commit)
         raise OSError("power cut")
 
     with monkeypatch.context() as patch:
-        patch.setattr(Store, "_publish", crash_on_a_batch)
+        patch.setattr(commits, "publish", crash_on_a_batch)
         for job in jobs.values():
             with pytest.raises(StreamingQueryException, match="power cut"):
                 job()
@@ -214,3 +221,39 @@ def test_chat_rules(spark, tmp_path, view_dir, rules, customers):
     chat_dir = write_table(tmp_path, CHAT_PAYLOADS, payloads(body))
     assert receiver.ingest_chat(spark, chat_dir, view_dir, rules=rules) == {"events_ingested": 2}
     assert bag(Store(spark, view_dir).read(CUSTOMERS), "psid", "platform") == customers
+
+
+def test_a_continuous_stream_takes_files_as_they_land(spark, landing, view_dir):
+    crm_dir, store = landing.path(CRM_PAYLOADS), Store(spark, view_dir)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(receiver.ingest_links, spark, crm_dir, view_dir, Pace(every="1 second"))
+        try:
+            for number in (1, 2):
+                rows = payloads({"psid": "u1", "phone": number}, route="link", first_id=number)
+                draft = Path(write_table(landing.folder, CRM_PAYLOADS, rows))
+                draft.rename(f"{crm_dir}/{number}.parquet")
+                deadline = time.monotonic() + 120
+                while store.snapshot().counters["links_ingested"] < number:
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert job.result() == {"links_ingested": 2}
+    assert tuples(store.read(CUSTOMERS), "psid", "phone") == [("u1", "02")]
+
+
+def test_a_batch_starts_over_when_another_job_gets_in_first(spark, tmp_path, view_dir):
+    store, attempts = Store(spark, view_dir), []
+
+    def apply_batch(tx, batch):
+        attempts.append(tx.read(CUSTOMERS).count())
+        tx.insert(CUSTOMERS, batch)
+        if len(attempts) == 1:
+            with store.transaction() as rival:
+                rival.insert(CUSTOMERS, frame(spark, "psid string", [("rival",)]))
+
+    stream = stream_feed(spark, CUSTOMERS, write_table(tmp_path, CUSTOMERS, [{"psid": "stream"}]))
+    run_stream(stream, store, "customers", apply_batch, Pace())
+    assert (attempts, bag(store.read(CUSTOMERS), "psid")) == ([0, 1], [("rival",), ("stream",)])
