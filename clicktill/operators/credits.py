@@ -51,12 +51,15 @@ def credit_totals(
     holders = _holders(customers)
 
     sharers = holders.groupBy("phone").agg(F.count("*").alias("pairs")).where(F.col("pairs") > 1)
-    own = lookup_join(sales.where(F.col("psid").isNotNull()), ads, "psid")
-    own = lookup_join(own, sharers, "phone", "left")
+    own = sales.where(F.col("psid").isNotNull())
+    own = lookup_join(lookup_join(own, ads, "psid"), sharers, "phone", "left", counted_in=own)
 
     phone_ads = holders.join(ads, "psid").groupBy("phone", "ad_id").agg(F.count("*").alias("pairs"))
     phone_sales = sales.where(F.col("psid").isNull())
-    through_phone = (fan_out_join if by else lookup_join)(phone_ads, phone_sales, "phone")
+    if by:
+        through_phone = fan_out_join(phone_ads, phone_sales, "phone")
+    else:
+        through_phone = lookup_join(phone_ads, phone_sales, "phone", counted_in=holders)
 
     paired_revenue = total(F.col("revenue") * F.coalesce("pairs", F.lit(1)))
     return (
@@ -101,7 +104,8 @@ def any_key_credit(orders: DataFrame, customers: DataFrame, referrals: DataFrame
             total("revenue").alias("direct_revenue"),
         )
     )
-    matched = lookup_join(per_phone, order_totals(orders, "phone"), "phone", "left")
+    phones, sales = stack(customers.select("phone"), orders), order_totals(orders, "phone")
+    matched = lookup_join(per_phone, sales, "phone", "left", counted_in=phones)
     # If one of the ad's contacts holds the phone, its orders include those matched directly.
     distinct_orders = F.coalesce(F.when(F.col("contacts") > 0, F.col("orders")), "direct_orders")
     return matched.groupBy("ad_id").agg(
@@ -127,7 +131,8 @@ def any_key_pairs(orders: DataFrame, customers: DataFrame, referrals: DataFrame)
         .withColumn("matched_on", F.lit("phone"))
     )
     unmatched = contacts.join(orders.select("psid").distinct(), "psid", "left_anti")
-    unmatched = lookup_join(unmatched, orders.select("phone").distinct(), "phone", "left_anti")
+    paying = orders.select("phone").distinct()
+    unmatched = lookup_join(unmatched, paying, "phone", "left_anti", counted_in=customers)
     return stack(by_psid, by_phone_alone, unmatched).select(
         "psid", "order_id", "ad_id", "matched_on", "revenue"
     )
@@ -155,16 +160,16 @@ def owned_touches(touch_rows: DataFrame, customers: DataFrame) -> DataFrame:
     return under_both_owners(with_phone).drop("phone")
 
 
-def single_credit(orders: DataFrame, customers: DataFrame, referrals: DataFrame) -> DataFrame:
-    """``orders`` and ``revenue`` per ``ad_id``, each order going once to its owner's last touch."""
-    candidates = owned_touches(last_touch(referrals, ["ad_id", "referred_at", "id"]), customers)
-    winners = last_per_key(candidates, ["owner"], recency(), ["ad_id"])
-    return (
-        order_totals(orders, owner())
-        .join(winners.where(F.col("ad_id").isNotNull()), "owner")
-        .groupBy("ad_id")
-        .agg(*totals("orders", "revenue"))
-    )
+def single_credit(
+    orders: DataFrame, customers: DataFrame, referrals: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`shared_credit`, but each order goes just once, to its owner's last touch."""
+    latest = last_touch(referrals, ["ad_id", "referred_at", "id"])
+    candidates = under_both_owners(latest.join(_holders(customers), "psid", "left"))
+    winners = last_per_key(candidates, ["owner"], recency(), ["ad_id"]).dropna(subset="ad_id")
+    join = lookup_join if by else DataFrame.join
+    credited = join(order_totals(orders, owner(), *by), winners, "owner")
+    return credited.groupBy("ad_id", *by).agg(*totals("orders", "revenue"))
 
 
 def touch_before_order(orders: DataFrame, customers: DataFrame, referrals: DataFrame) -> DataFrame:

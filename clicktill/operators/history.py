@@ -52,6 +52,8 @@ def parse_history(pages: DataFrame) -> DataFrame:
 def history_threads(items: DataFrame) -> DataFrame:
     """One row per copy of a conversation. Its times span the messages that the copy embeds."""
     return accepted(items).select(
+        "payload_id",
+        "conversation_pos",
         "conversation_id",
         "psid",
         "page_id",

@@ -49,18 +49,29 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    counted_in: DataFrame | None = None,
+) -> DataFrame:
     """Join ``facts``, where a key may be hot, with ``lookup``, which has about one row per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Nothing needs doing if the
     facts are few, or if Spark finds the lookup small enough to broadcast. Otherwise the facts of a
     hot key are dealt over several tasks, and only that key's lookup row is copied to each of them.
     Facts are dealt by content, so they should not all be identical.
+
+    Finding the hot keys takes a pass over the facts. If they are costly to compute, name a cheaper
+    table as ``counted_in``, in which every key has at least as many rows.
     """
     small = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
     if _input_bytes(facts) <= small or _estimated_bytes(lookup) <= small:
         return facts.join(lookup, key, how)
-    return _salted_join(facts, lookup, _hot_keys(facts, key, rows_per_task(facts)), key, how)
+    hot = _hot_keys(facts if counted_in is None else counted_in, key, rows_per_task(facts))
+    return _salted_join(facts, lookup, hot, key, how)
 
 
 def repeated_lookup(facts: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

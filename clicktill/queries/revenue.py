@@ -9,7 +9,7 @@ from clicktill.period import Period
 from clicktill.plans import reporting
 from clicktill.queries.defaults import ATTRIBUTION_PERIOD
 from clicktill.queries.inputs import stored
-from clicktill.reports import attribution, budget, journeys, reconciliation, value
+from clicktill.reports import ad_figures, attribution, budget, journeys, reconciliation, value
 from clicktill.sources.scratch import new_folder
 
 
@@ -53,6 +53,20 @@ def products_by_ad(
     return attribution.products_by_ad(stored(spark, data_dir), period)
 
 
+def items_by_ad(
+    spark: SparkSession, data_dir: str, period: Period = ATTRIBUTION_PERIOD
+) -> DataFrame:
+    """The single services and goods that each ad's customers bought."""
+    return attribution.items_by_ad(stored(spark, data_dir), period)
+
+
+def ad_delivery(
+    spark: SparkSession, data_dir: str, period: Period = ATTRIBUTION_PERIOD
+) -> DataFrame:
+    """What each ad's views, clicks and started conversations cost, by the platform's own count."""
+    return ad_figures.ad_delivery(stored(spark, data_dir).spend, period)
+
+
 def budget_advice(
     spark: SparkSession, data_dir: str, period: Period = ATTRIBUTION_PERIOD
 ) -> DataFrame:

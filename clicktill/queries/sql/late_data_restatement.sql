@@ -3,7 +3,7 @@ WITH old AS {{ad_attribution_report}}, new AS (
          chat_messages AS {{messages_after_chat}},
          ad_referrals AS {{referrals_append}},
          pos_orders AS {{order_webhook_ingest}},
-         ad_spend AS {{ad_spend_range_sync}}
+         ad_spend AS {{spend_after_range_sync}}
     FROM {{ad_attribution_report}}
 )
 SELECT ad_id,

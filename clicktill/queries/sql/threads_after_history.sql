@@ -1,13 +1,7 @@
-WITH spans AS (
-    SELECT payload_id, conversation_pos, min(sent_at) AS first_message_at,
-           max(sent_at) AS last_message_at
-    FROM {{raw_history_messages}} GROUP BY ALL
-), versions AS (
+WITH versions AS (
     FROM chat_threads
     UNION ALL BY NAME
-    SELECT *, customer.id AS psid, false AS is_new_contact, received_at AS created_at
-    FROM {{raw_conversations}} LEFT JOIN spans USING (payload_id, conversation_pos)
-    WHERE conversation_id IS NOT NULL
+    SELECT *, false AS is_new_contact, received_at AS created_at FROM {{history_threads_extract}}
 ), numbered AS (
     SELECT *, count(*) OVER (PARTITION BY conversation_id) AS copies,
            row_number() OVER (

@@ -18,10 +18,10 @@ _RESTATED = ("spend", "conversations", "orders", "revenue")
 
 
 def spend_by_ad(spend: DataFrame, period: Period | None = None) -> DataFrame:
-    """What each ad cost and what the platform says it achieved, in a period or ever."""
+    """What each ad cost and the conversations the platform credits it with, in a period or ever."""
     if period:
         spend = spend.where(period.contains_date("date"))
-    return spend.groupBy("ad_id").agg(*totals("spend", "impressions", "results_msg"))
+    return spend.groupBy("ad_id").agg(*totals("spend", "results_msg"))
 
 
 def revenue_by_ad(tables: Tables, period: Period, *, single_credit: bool = False) -> DataFrame:
@@ -37,7 +37,7 @@ def revenue_by_ad(tables: Tables, period: Period, *, single_credit: bool = False
 def ad_attribution(tables: Tables, period: Period, *, single_credit: bool = False) -> DataFrame:
     """The flagship: spend, conversations, orders, revenue and return per ad with any of them."""
     return _side_by_side(
-        spend_by_ad(tables.spend, period).drop("impressions"),
+        spend_by_ad(tables.spend, period),
         conversations_by_ad(period_contacts(tables, period)),
         revenue_by_ad(tables, period, single_credit=single_credit),
     ).withColumn("roas", roas())
@@ -98,6 +98,25 @@ def products_by_ad(tables: Tables, period: Period) -> DataFrame:
     return credits.shared_credit(orders, tables.customers, tables.referrals, by=["products"])
 
 
+def items_by_ad(tables: Tables, period: Period) -> DataFrame:
+    """What each ad's customers bought in the period, item by item, each order credited once.
+
+    An order lists its items between commas, in any case and spacing. Tills send no price per item,
+    so its revenue is split evenly. Orders that name nothing count under a null item.
+    """
+    text = F.regexp_replace(F.lower("products"), r"(?U)\s+", " ")
+    named = F.array_remove(F.array_distinct(F.split(F.trim(text), " ?, ?")), "")
+    share = F.col("revenue").cast("decimal(20,0)") / F.greatest(F.size("items"), F.lit(1))
+    orders = tables.orders.where(period.contains("ordered_at"))
+    return (
+        credits.single_credit(orders, tables.customers, tables.referrals, by=["products"])
+        .withColumn("items", named)
+        .withColumn("item", F.explode_outer("items"))
+        .groupBy("ad_id", "item")
+        .agg(*totals("orders"), F.sum(share).cast("double").alias("revenue"))
+    )
+
+
 def daily_roas_trend(tables: Tables, tz: str = BUSINESS_TZ) -> DataFrame:
     """Each ad's daily spend and revenue, and its return over the seven days ending on that day."""
     orders = tables.orders.where(F.col("ordered_at").isNotNull())

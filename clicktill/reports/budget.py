@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktill.functions.numbers import ratio, totals
@@ -48,30 +48,15 @@ def budget_advice(tables: Tables, period: Period, policy: BudgetPolicy | None =
     adjusted = (F.col("revenue") + trial_spend * usual_roas) / (F.col("spend") + trial_spend)
     is_untested = (F.col("orders") < policy.evidence_orders) & (F.col("spend") < trial_spend)
     is_cheap = F.col("spend") <= F.col("orders") * usual_cost
-    rules = (
-        (is_untested, "wait", "too little spend and too few orders to judge", 1.0),
-        (F.col("orders") == 0, "stop", "spent the cost of several orders and won none", 0.0),
-        (
-            adjusted < target * (1 - policy.margin),
-            "cut",
-            "return is well below target",
-            1 - policy.cut_step,
-        ),
-        (
-            (adjusted > target * (1 + policy.margin)) & is_cheap,
-            "scale",
-            "return is well above target at no more than the usual cost per order",
-            1 + policy.scale_step,
-        ),
-        (F.lit(True), "keep", "return and cost per order give no reason to change", 1.0),
-    )
-    verdict = F.coalesce(
-        *(
-            F.when(applies, F.struct(*map(F.lit, outcome))).cast(
-                "struct<advice: string, reason: string, factor: double>"
-            )
-            for applies, *outcome in rules
-        )
+    is_poor = adjusted < target * (1 - policy.margin)
+    is_strong = adjusted > target * (1 + policy.margin)
+    verdict = (
+        F.when(is_untested, _verdict("wait", 0, "too little spend and too few orders to tell"))
+        .when(F.col("orders") == 0, _verdict("stop", -1, "no order for the cost of several"))
+        .when(is_poor, _verdict("cut", -policy.cut_step, "return is well below target"))
+        .when(is_strong & is_cheap, _verdict("scale", policy.scale_step, "high return, low cost"))
+        .when(is_strong, _verdict("keep", 0, "high return, but orders cost more than usual"))
+        .otherwise(_verdict("keep", 0, "return is near target"))
     )
     return ads.withColumn("verdict", verdict).select(
         "ad_id",
@@ -88,3 +73,8 @@ def budget_advice(tables: Tables, period: Period, policy: BudgetPolicy | None =
         "verdict.reason",
         F.round(F.col("spend") * F.col("verdict.factor")).cast("bigint").alias("suggested_spend"),
     )
+
+
+def _verdict(advice: str, budget_change: float, reason: str) -> Column:
+    values = {"advice": advice, "factor": 1.0 + budget_change, "reason": reason}
+    return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))

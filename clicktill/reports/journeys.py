@@ -14,7 +14,7 @@ from clicktill.operators.messages import inbound
 from clicktill.operators.sequences import with_previous
 from clicktill.operators.skew import lookup_join
 from clicktill.operators.touches import last_ads, recency, seniority, touches
-from clicktill.sources.scratch import scratch_table
+from clicktill.sources.scratch import cut_lineage, scratch_table
 from clicktill.sources.tables import Tables
 
 
@@ -39,7 +39,7 @@ def ad_funnel(tables: Tables) -> DataFrame:
 def touch_model_comparison(tables: Tables) -> DataFrame:
     """Each ad's revenue if an order goes to its first ad, to its last, or evenly to all of them."""
     clicks = _ad_clicks(tables).select("psid", "ad_id", "referred_at", "id")
-    owner_ads = (
+    owner_ads = cut_lineage(
         owned_touches(clicks, tables.customers)
         .groupBy("owner", "ad_id")
         .agg(F.min(seniority()).alias("earliest"), F.max(recency()).alias("latest"))
@@ -115,6 +115,6 @@ def _with_order_count(contacts: DataFrame, tables: Tables) -> DataFrame:
     )
     by_phone = tables.orders.groupBy("phone").agg(F.count("*").alias("by_phone"))
     known = contacts.join(phones, "psid", "left").join(by_psid_alone, "psid", "left")
-    return lookup_join(known, by_phone, "phone", "left").select(
+    return lookup_join(known, by_phone, "phone", "left", counted_in=phones).select(
         *contacts.columns, "phone", (or_zero("by_psid") + or_zero("by_phone")).alias("orders")
     )

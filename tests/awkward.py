@@ -139,15 +139,16 @@ class _Dice(Random):
             phone=self.phone(),
             psid=self.of(None, self.psid(), self.choice(PSIDS)),
             revenue=self.money(),
-            products=self.of(None, "", "wax", "Wax"),
+            products=self.of(None, "", "wax", "Wax", " wax,Ủ  trắng ,, WAX", " , "),
             branch=self.of(None, "", "north"),
             ordered_at=self.time(),
             created_at=self.of(None, self.instant(), utc("2027-01-01")),
         )
 
     def spend(self, ad_id: str, day: date) -> dict:
-        results = self.of(None, 0, 3)
-        return given(ad_id=ad_id, date=day, spend=self.money(), results_msg=results, ad_name="Old")
+        counts = {name: self.of(None, 0, 3) for name in ("impressions", "clicks", "results_msg")}
+        ad_name = self.of(None, f"Name of {day}")
+        return given(ad_id=ad_id, date=day, spend=self.money(), ad_name=ad_name, **counts)
 
     def payload(self, payload_id: int, body: object) -> dict:
         text = json.dumps(body, ensure_ascii=self.of(True, False), indent=self.of(None, 1))

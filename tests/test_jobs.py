@@ -63,7 +63,7 @@ def test_loads_are_right_and_write_nothing_the_second_time(spark, awkward_dir, f
         return all_parts(spark, store_dir)
 
     assert load() == load()
-    for table, name in ((THREADS, "history_backfill"), (SPEND, "ad_spend_range_sync")):
+    for table, name in ((THREADS, "threads_after_history"), (SPEND, "spend_after_range_sync")):
         assert_same_rows(table_of(spark, store_dir, table), run_sql(awkward_dir, statement(name)))
 
 
