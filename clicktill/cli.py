@@ -43,6 +43,8 @@ def run_query(
 ) -> DataFrame | None:
     """Run a ready-made query, and show its first rows or write all of them as Parquet."""
     period = {"period": Period(since or until, until or since)} if since or until else {}
+    if period and "period" not in inspect.signature(QUERIES[name]).parameters:
+        raise SystemExit(f"{name} does not take a period")
     rows = QUERIES[name](spark, data_dir, **period)
     return rows.write.parquet(output_dir) if output_dir else rows
 
@@ -104,7 +106,7 @@ def table(name: str) -> Table:
 _OPTIONS: dict[str, dict[str, Any]] = {
     "since": {"type": date.fromisoformat, "help": "first day, YYYY-MM-DD"},
     "until": {"type": date.fromisoformat, "help": "last day, included"},
-    "as_of": {"type": instant, "help": "the time to look back from"},
+    "as_of": {"type": instant, "help": "the time to look back from (default: now)"},
     "at": {"type": instant, "help": "the time to record for old rows"},
     "lookback_days": {"type": int},
     "limit": {"type": int},
@@ -132,7 +134,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    options = vars(parser.parse_args(argv))
+    if (options.get("until") or date.max) < (options.get("since") or date.min):
+        parser.error("--until is before --since")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("clicktill").setLevel(logging.INFO)
     result = _call(JOBS[options["job"]], {**options, "spark": build_session()})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,14 +51,14 @@ def repair_conversation_ids(
     spark: SparkSession,
     lookups_dir: str,
     store_dir: str,
-    as_of: datetime,
+    as_of: datetime | None = None,
     lookback_days: int = threads.LOOKBACK_DAYS,
 ) -> Repair:
     """Fill in the conversation ids of lately active contacts from the landed lookups."""
     lookups = read_feed(spark, THREAD_LOOKUPS, lookups_dir)
     with Store(spark, store_dir).transaction() as tx:
         messages = tx.read(MESSAGES)
-        pending = threads.pending_contacts(messages, as_of, lookback_days)
+        pending = threads.pending_contacts(messages, as_of or datetime.now(UTC), lookback_days)
         contacts = scratch_table(threads.resolve_contacts(pending, lookups))
         tx.update(MESSAGES, threads.fill_conversation_ids(messages, contacts))
 

@@ -190,16 +190,17 @@ CONTACT_SKETCHES = Table(
 
 STORE_TABLES = (*BUSINESS_TABLES, ORDER_PHONES, QUARANTINE, CONTACT_SKETCHES)
 
-_RECEIPT = {"payload_id": "bigint", "received_at": "timestamp"}
+# What whoever lands a payload adds to it.
+RECEIPT = {"payload_id": "bigint", "received_at": "timestamp"}
 
-CHAT_PAYLOADS = Feed("chat_payloads", {**_RECEIPT, "payload": "string"})
+CHAT_PAYLOADS = Feed("chat_payloads", {**RECEIPT, "payload": "string"})
 
-CRM_PAYLOADS = Feed("crm_payloads", {**_RECEIPT, "route": "string", "payload": "string"})
+CRM_PAYLOADS = Feed("crm_payloads", {**RECEIPT, "route": "string", "payload": "string"})
 
 INSIGHT_PAGES = Feed(
     "insight_pages",
     {
-        **_RECEIPT,
+        **RECEIPT,
         "account_id": "string",
         "data": """array<struct<
             ad_id: string, ad_name: string, date_start: string,
@@ -212,7 +213,7 @@ INSIGHT_PAGES = Feed(
 HISTORY_PAGES = Feed(
     "history_pages",
     {
-        **_RECEIPT,
+        **RECEIPT,
         "page_id": "string",
         "platform": "string",
         "data": """array<struct<

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from clicktill.schemas import Feed, Table, ddl
+from clicktill.schemas import RECEIPT, Feed, Table, ddl
 from clicktill.sources.files import Folder
 
 # Holds the text of a JSON line that does not fit the feed's schema. Parquet feeds lack the column.
@@ -69,6 +69,11 @@ def _load(
         return reader.schema(ddl(feed.columns)).parquet(path)
     schema = ddl({**feed.columns, UNREADABLE: "string"})
     rows = reader.schema(schema).json(path, columnNameOfCorruptRecord=UNREADABLE)
+    if set(RECEIPT) <= set(feed.columns):
+        # Without its id and time a payload has no place in the order of arrival.
+        lacks_receipt = F.col("payload_id").isNull() | F.col("received_at").isNull()
+        as_read = F.when(lacks_receipt, F.to_json(F.struct(*feed.columns)))
+        rows = rows.withColumn(UNREADABLE, F.coalesce(UNREADABLE, as_read))
     # A folder name cannot tell '' from null, and these columns are never null.
     folders = feed.folders if isinstance(feed, Feed) else ()
     return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in folders})

@@ -219,6 +219,7 @@ class Store:
 
     def tables(self) -> Tables:
         """The business tables, all as of the same commit."""
+        self._require_folder()
         return self.snapshot().tables()
 
     def read(self, table: Table) -> DataFrame:
@@ -241,6 +242,7 @@ class Store:
 
         If that store has been started before, it is returned as it is.
         """
+        self._require_folder()
         fork, source = Store(self.spark, folder), commits.latest(self.folder)
         if commits.latest(fork.folder).number == 0:
             shared = {
@@ -268,6 +270,11 @@ class Store:
             unused += [path for path in found if path not in used]
         return [self.folder.resolve(path) for path in unused]
 
+    def _require_folder(self) -> None:
+        """Absent tables read as empty, but a mistyped path must not pass for an empty store."""
+        if not self.folder.exists("."):
+            raise FileNotFoundError(f"there is no store at {self.folder.uri}")
+
 
 def _by_change(parts: list[Part]) -> tuple[list[Part], list[Part]]:
     return [p for p in parts if p.change == INSERT], [p for p in parts if p.change == UPDATE]

@@ -20,12 +20,12 @@ _ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs. By default it takes all that has landed in one batch, and stops."""
+    """How a stream runs. By default it takes all that has landed, and stops."""
 
     every: str | None = None
     """Keep running, and look for new files at this interval, such as ``"1 minute"``."""
 
-    max_files: int | None = None
+    max_files: int = 10_000
     """Take at most this many files of a feed per batch, leaving the rest to the next ones."""
 
     def set_trigger(self, writer: DataStreamWriter) -> DataStreamWriter:

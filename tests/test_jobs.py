@@ -182,6 +182,15 @@ def test_a_second_export_leaves_the_first_alone(spark, awkward_dir, tmp_path):
     assert first_order == f"{best['first_order']:%Y-%m-%dT%H:%M:%S.%fZ}"
 
 
+def test_a_query_can_be_written_out_for_another_period(spark, awkward_dir, tmp_path):
+    output_dir, day = str(tmp_path / "out"), ["--data-dir", awkward_dir, "--since", "2026-06-07"]
+    main(["query", "--name", "ad_delivery", *day, "--output-dir", output_dir])
+    spent = "SELECT ad_id, coalesce(spend, 0) FROM ad_spend WHERE date = '2026-06-07'"
+    assert bag(spark.read.parquet(output_dir), "ad_id", "spend") == bag(run_sql(awkward_dir, spent))
+    with pytest.raises(SystemExit, match="does not take a period"):
+        main(["query", "--name", "ad_funnel", *day])
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_every_command_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):

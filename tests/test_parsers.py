@@ -3,6 +3,8 @@
 import json
 from datetime import date
 
+import pytest
+
 from clicktill.operators import chat, crm, history, insights
 from clicktill.operators.quarantine import accepted
 from clicktill.schemas import CHAT_PAYLOADS, CRM_PAYLOADS, HISTORY_PAGES, INSIGHT_PAGES
@@ -168,9 +170,10 @@ def test_pages_survive_being_landed_as_json(spark, awkward_dir, tmp_path):
         assert bag(read_feed(spark, feed, path), *feed.columns) == bag(pages)
 
 
-def test_a_damaged_json_line_is_rejected_whole(spark, tmp_path):
+@pytest.mark.parametrize("line", ['{"payload_id": 1, "data": [{"ad_', '{"payload_id":1}'])
+def test_a_damaged_json_line_is_rejected_whole(spark, tmp_path, line):
     path = tmp_path / "damaged.jsonl"
-    path.write_text('{"payload_id": 1, "data": [{"ad_\n')
+    path.write_text(line)
     for feed, parse, rejects in (
         (CHAT_PAYLOADS, chat.parse_chat, chat.chat_rejects),
         (CRM_PAYLOADS, crm.parse_orders, crm.order_rejects),
@@ -178,4 +181,4 @@ def test_a_damaged_json_line_is_rejected_whole(spark, tmp_path):
         (HISTORY_PAGES, history.parse_history, history.history_rejects),
     ):
         items = parse(read_feed(spark, feed, str(path)))
-        assert tuples(rejects(items), "raw", "position")[0][0] == path.read_text().strip()
+        assert tuples(rejects(items), "raw") == [(line,)]

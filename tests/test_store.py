@@ -31,6 +31,11 @@ def test_plain_files_are_a_store_and_absent_tables_are_empty(store):
     assert store.read(ORDERS).isEmpty()
 
 
+def test_a_mistyped_folder_is_not_an_empty_store(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no store at"):
+        Store(spark, str(tmp_path / "typo")).tables()
+
+
 def test_the_last_update_wins_and_older_snapshots_stand(spark, store):
     before = store.snapshot()
     with store.transaction() as tx:
