@@ -20,9 +20,13 @@ def as_text(value: Column) -> Column:
 
 def is_given(value: Column) -> Column:
     """False for false, zero, ``""``, ``[]`` and ``{}``; null for null; true for all else."""
-    text = as_text(value)
+    return is_given_as(as_text(value), value)
+
+
+def is_given_as(text: Column, value: Column) -> Column:
+    """:func:`is_given` of a value whose text, which is slow to get, is at hand already."""
     is_string = F.schema_of_variant(value) == "STRING"
-    return F.when(text.isin(*_EMPTY_VALUES), is_string).otherwise(text != "")
+    return ~text.isin("", *_EMPTY_VALUES) | (is_string & (text != ""))
 
 
 def first_given(*values: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktill.functions.arrival import arrival
-from clicktill.functions.json_values import as_text, first_given, is_given
+from clicktill.functions.json_values import as_text, first_given, is_given, is_given_as
 from clicktill.functions.text import contains_any
 from clicktill.functions.times import from_epoch_millis
 from clicktill.operators.bodies import with_body
@@ -50,7 +50,12 @@ def parse_chat(payloads: DataFrame) -> DataFrame:
     path = F.format_string("$.entry[%d].messaging[%d]", "entry_pos", "event_pos")
     raw = F.coalesce(F.call_function("get_json_object", F.col("payload"), path), "payload")
     events = with_computed(
-        events, page_id=F.col("entry.id"), fault=fault, raw=F.when(fault.isNotNull(), raw)
+        events,
+        page_id=F.col("entry.id"),
+        mid=as_text(F.col("event.message.mid")),
+        text=as_text(F.col("event.message.text")),
+        fault=fault,
+        raw=F.when(fault.isNotNull(), raw),
     )
 
     clicks = F.array("event.referral", "event.message.referral", "event.postback.referral")
@@ -63,7 +68,7 @@ def parse_chat(payloads: DataFrame) -> DataFrame:
         F.col("event.recipient.id").alias("recipient_id"),
         F.coalesce(from_epoch_millis(F.col("event.timestamp")), "received_at").alias("event_at"),
         F.get(F.transform(F.filter(clicks, is_given), _referral), 0).alias("referral"),
-        _message(F.col("event.message")).alias("message"),
+        _message(F.col("event.message"), F.col("mid"), F.col("text")).alias("message"),
         "fault",
         "raw",
     )
@@ -169,11 +174,11 @@ def _referral(click: Column) -> Column:
     return F.when(click.isNotNull(), referral)
 
 
-def _message(fields: Column) -> Column:
+def _message(fields: Column, mid: Column, text: Column) -> Column:
     message = F.struct(
-        F.when(is_given(fields["mid"]), as_text(fields["mid"])).alias("mid"),
-        as_text(fields["text"]).alias("text"),
-        is_given(fields["text"]).alias("has_text"),
+        F.when(is_given_as(mid, fields["mid"]), mid).alias("mid"),
+        text.alias("text"),
+        is_given_as(text, fields["text"]).alias("has_text"),
         is_given(fields["is_echo"]).eqNullSafe(True).alias("is_echo"),
     )
     return F.when(F.size(fields) > 0, message)
