@@ -14,7 +14,7 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Read a JSON key that is given twice by its last value, rather than refusing the payload.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Message ids are remembered for good, which is more state than fits on the heap.
+    # A row of streaming state per contact is more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

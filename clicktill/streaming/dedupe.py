@@ -1,15 +1,15 @@
-"""Removing redelivered messages from the chat stream, by way of Spark's state store."""
+"""Removing redelivered messages from the chat stream."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktill.operators.chat import chat_messages, parse_chat
-from clicktill.operators.merge import change_mark
+from clicktill.operators.merge import keep_first
 from clicktill.schemas import CHAT_PAYLOADS, Table
 from clicktill.sources.feeds import stream_feed
-from clicktill.sources.store import Store
+from clicktill.sources.scratch import cached
+from clicktill.sources.store import Store, Transaction
 from clicktill.streaming.runner import CATCH_UP, Pace, run_stream
 
 UNIQUE_MESSAGES = Table(
@@ -23,6 +23,7 @@ UNIQUE_MESSAGES = Table(
         "received_at": "timestamp",
     },
     key=("message_id",),
+    lineage=("first_arrival",),
     sort_by="sent_at",
 )
 
@@ -36,40 +37,30 @@ def track_unique_messages(
 ) -> DataFrame:
     """Keep a table with the first delivery of every message, and return it.
 
-    Ids are remembered for good, so the state grows with the feed, but a batch costs only its own
-    size and never reads the table. ``forget_after``, such as ``"30 days"``, bounds the state at a
-    price: payloads that land later than that are lost, and any one of a batch's copies may win.
+    A copy may come any time later, and all ids ever are too many for executors to hold as state.
+    So the table itself is the memory, and each batch reads its ids.
+
+    ``forget_after``, such as ``"30 days"``, keeps just the recent ids in Spark's state store and
+    never reads the table. The price: payloads that land later than that are lost, and of copies
+    that differ, the first to be read wins rather than the first to arrive.
     """
     payloads = stream_feed(spark, CHAT_PAYLOADS, chat_dir, pace.max_files)
-    messages = chat_messages(parse_chat(payloads))
+    messages = chat_messages(parse_chat(payloads)).select(*UNIQUE_MESSAGES.columns, "arrival")
+    apply_batch = _merge_first_deliveries
     if forget_after:
         recent = messages.withWatermark("received_at", forget_after)
-        changes = recent.dropDuplicatesWithinWatermark(["message_id"])
-        changes = changes.select("*", change_mark(F.lit(True)))
-    else:
-        changes = first_deliveries(messages)
+        messages, apply_batch = recent.dropDuplicatesWithinWatermark(["message_id"]), _write_all
     view = Store(spark, view_dir)
-    run_stream(
-        changes, view, UNIQUE_MESSAGES.name, lambda tx, rows: tx.merge(UNIQUE_MESSAGES, rows), pace
-    )
+    run_stream(messages, view, UNIQUE_MESSAGES.name, apply_batch, pace)
     return view.read(UNIQUE_MESSAGES)
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """A stream that inserts each new message, and updates it if an earlier delivery turns up.
+def _merge_first_deliveries(tx: Transaction, batch: DataFrame) -> None:
+    with cached(batch) as offers:
+        tx.merge(UNIQUE_MESSAGES, keep_first(tx.read(UNIQUE_MESSAGES), offers, UNIQUE_MESSAGES))
+        tx.wait()
 
-    ``dropDuplicates`` would keep whichever copy a task met first, and copies can differ. In a
-    stream the current time is that of the micro-batch, and so tells which batch a row came in.
-    """
-    content = [name for name in UNIQUE_MESSAGES.columns if name != "message_id"]
-    return (
-        messages.withColumn("batch", F.current_timestamp())
-        .groupBy("message_id")
-        .agg(
-            F.min_by(F.struct(*content, "batch"), "arrival").alias("winner"),
-            F.min("batch").alias("first_batch"),
-            F.max("batch").alias("this_batch"),
-        )
-        .where(F.col("winner.batch") == F.col("this_batch"))
-        .select("message_id", "winner.*", change_mark(F.col("first_batch") < F.col("this_batch")))
-    )
+
+def _write_all(tx: Transaction, batch: DataFrame) -> None:
+    # As updates, because an id that has been forgotten can come by again.
+    tx.update(UNIQUE_MESSAGES, batch)

@@ -1,14 +1,18 @@
-"""Keeping every contact's last-touch ad current as clicks stream in, in any order."""
+"""Keeping every contact's last-touch ad current as clicks stream in, in any order.
+
+Spark's state store holds one small row per contact who has clicked since the view began. It has no
+watermark, as no click is too late to count.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktill.functions.numbers import totals
+from clicktill.functions.numbers import total
 from clicktill.operators.chat import referrals_in
 from clicktill.operators.frames import stack
-from clicktill.operators.merge import change_mark, matching, unseen
+from clicktill.operators.merge import change_mark, matching
 from clicktill.operators.touches import recency, touches
 from clicktill.schemas import CHAT_PAYLOADS, REFERRALS, Table
 from clicktill.sources.feeds import stream_feed
@@ -24,51 +28,63 @@ LAST_TOUCHES = Table(
         "ref": "string",
         "referred_at": "timestamp",
         "touches": "bigint",
+        "stored_touches": "bigint",
     },
     key=("psid",),
     lineage=("first_arrival",),
 )
 
-_TOUCH = ("ad_id", "ref", "referred_at", "first_arrival")
-
 
 def track_last_touch(
     spark: SparkSession, chat_dir: str, store_dir: str, view_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each psid's latest touch and number of touches in ``view_dir``, and return them.
 
-    The view starts from the referrals that ``store_dir`` holds when it first runs.
+    The view starts from the referrals that ``store_dir`` holds when it first runs, and skips
+    whatever part of the feed those already include.
     """
     view = Store(spark, store_dir).fork(view_dir)
     with view.transaction() as tx:
+        stored = touches(tx.read(REFERRALS)).where(F.col("psid").isNotNull())
         if not tx.has_table(LAST_TOUCHES):
-            tx.insert(LAST_TOUCHES, _from_stored(tx.read(REFERRALS)))
-    payloads = stream_feed(spark, CHAT_PAYLOADS, chat_dir, pace.max_files)
-    run_stream(touches(referrals_in(payloads)), view, LAST_TOUCHES.name, _apply, pace)
-    return view.read(LAST_TOUCHES)
-
-
-def _from_stored(referrals: DataFrame) -> DataFrame:
-    return (
-        touches(referrals)
-        .where(F.col("psid").isNotNull())
-        .groupBy("psid")
-        .agg(F.max_by(F.struct(*_TOUCH), recency()).alias("last"), F.count("*").alias("touches"))
-        .select("psid", "last.*", "touches")
+            start = _latest_and_count(stored, recency(), "stored_touches")
+            tx.insert(LAST_TOUCHES, start.withColumn("touches", F.col("stored_touches")))
+
+    clicks = (
+        touches(referrals_in(stream_feed(spark, CHAT_PAYLOADS, chat_dir, pace.max_files)))
+        .withColumnRenamed("arrival", "first_arrival")
+        .join(stored, "first_arrival", "left_anti")
     )
+    contacts = _latest_and_count(clicks, _by_time_then_arrival(), "streamed_touches")
+    run_stream(contacts, view, LAST_TOUCHES.name, _apply, pace)
+    return view.read(LAST_TOUCHES).drop("stored_touches")
+
+
+def _by_time_then_arrival() -> Column:
+    return F.struct("referred_at", "first_arrival")
+
+
+def _latest(order: Column) -> Column:
+    return F.max_by(F.struct("ad_id", "ref", "referred_at", "first_arrival"), order).alias("latest")
+
+
+def _latest_and_count(clicks: DataFrame, order: Column, count: str) -> DataFrame:
+    contacts = clicks.groupBy("psid").agg(_latest(order), F.count("*").alias(count))
+    return contacts.select("psid", "latest.*", count)
 
 
 def _apply(tx: Transaction, batch: DataFrame) -> None:
-    with cached(batch.withColumnRenamed("arrival", "first_arrival")) as clicks:
-        # The referrals that the view started from may already hold the beginning of the feed.
-        new = unseen(tx.read(REFERRALS), clicks, ["first_arrival"])
-        candidates = stack(
-            matching(tx.read(LAST_TOUCHES), clicks, ["psid"]).withColumn("is_known", F.lit(True)),
-            new.select("psid", *_TOUCH, F.lit(1).alias("touches")),
-        )
-        latest = F.max_by(F.struct(*_TOUCH), F.struct("referred_at", "first_arrival"))
-        changes = candidates.groupBy("psid").agg(
-            latest.alias("last"), *totals("touches"), change_mark(F.max("is_known"))
+    """Combine the stream's totals for the contacts who just clicked with their rows so far."""
+    with cached(batch) as streamed:
+        changes = (
+            stack(matching(tx.read(LAST_TOUCHES), streamed, ["psid"]), streamed)
+            .groupBy("psid")
+            .agg(
+                _latest(_by_time_then_arrival()),
+                total("stored_touches").alias("stored_touches"),
+                (total("stored_touches") + total("streamed_touches")).alias("touches"),
+                change_mark(F.count("touches") > 0),
+            )
         )
-        tx.merge(LAST_TOUCHES, changes.select("*", "last.*"))
+        tx.merge(LAST_TOUCHES, changes.select("*", "latest.*"))
         tx.wait()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clicktill.schemas import Feed, Table, ddl
+from clicktill.sources import commits
 
 RECEIVED = datetime(2026, 6, 25, 3, tzinfo=UTC)
 
@@ -110,3 +111,20 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def power_cut(strikes: Callable[[commits.Commit], object], *, committed: bool) -> Iterator[None]:
+    """Expect the block to fail just before, or just after, the first commit that ``strikes``."""
+    publish = commits.publish
+
+    def publish_or_fail(folder, commit):
+        if not strikes(commit):
+            return publish(folder, commit)
+        if committed:
+            publish(folder, commit)
+        raise OSError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(commits, "publish", publish_or_fail)
+        yield

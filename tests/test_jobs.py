@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from clicktill import Store
 from clicktill.cli import JOBS, main
 from clicktill.plans import bootstrap, maintenance, replay
+from clicktill.plans.end_to_end import refresh_and_report_roas
 from clicktill.plans.erasure import erase_customers
 from clicktill.plans.history import load_history
 from clicktill.plans.spend import sync_spend, upgrade_spend_table
-from clicktill.queries.defaults import AS_OF, ATTRIBUTION_PERIOD
+from clicktill.queries.defaults import AS_OF, ATTRIBUTION_PERIOD, REFRESHED_PERIOD
 from clicktill.queries.inputs import feed_folders, path_of, table_of, working_store
 from clicktill.queries.sql import statement
 from clicktill.schemas import (
@@ -28,7 +29,7 @@ from clicktill.schemas import (
     THREADS,
 )
 from clicktill.streaming.receiver import ingest_orders
-from tests.support import assert_same_rows, bag, frame, run_sql, tuples, write_table
+from tests.support import assert_same_rows, bag, frame, power_cut, run_sql, tuples, write_table
 
 pytestmark = pytest.mark.usefixtures("interpreted")
 
@@ -67,6 +68,14 @@ def test_loads_are_right_and_write_nothing_the_second_time(spark, awkward_dir, f
         assert_same_rows(table_of(spark, store_dir, table), run_sql(awkward_dir, statement(name)))
 
 
+def test_a_stopped_refresh_carries_on(spark, awkward_dir, feeds, store_dir, tmp_path):
+    arguments = spark, feeds, store_dir, str(tmp_path), REFRESHED_PERIOD
+    with power_cut(lambda commit: "spend_records_upserted" in commit.counters, committed=False):
+        refresh_and_report_roas(*arguments)
+    report = refresh_and_report_roas(*arguments)
+    assert_same_rows(report, run_sql(awkward_dir, statement("feeds_to_roas")))
+
+
 def test_spend_sync_reports_on_the_chosen_accounts(spark, awkward_dir, feeds, store_dir):
     accounts = run_sql(awkward_dir, statement("insight_records"))["account_id"].to_pylist()
     upserted = sync_spend(spark, feeds.insights_dir, store_dir, accounts=["007", ""])

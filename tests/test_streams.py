@@ -5,14 +5,15 @@ The chats and phones are made up for the tests.
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from clicktill import Store
 from clicktill.plans.receive import ChatRules
+from clicktill.plans.replay import replay_referrals
 from clicktill.queries.inputs import table_of, working_store
 from clicktill.queries.sql import statement
 from clicktill.schemas import (
@@ -26,7 +27,6 @@ from clicktill.schemas import (
     REFERRALS,
     SPEND,
 )
-from clicktill.sources import commits
 from clicktill.sources.feeds import stream_feed
 from clicktill.streaming import archive, receiver
 from clicktill.streaming.click_matches import track_click_matches
@@ -43,6 +43,7 @@ from tests.support import (
     chat_body,
     frame,
     payloads,
+    power_cut,
     run_sql,
     tuples,
     write_table,
@@ -139,6 +140,13 @@ def test_views_across_batches_and_a_restart(spark, landing, view_dir, track, fee
     assert_same_rows(view, landing.expected(name))
 
 
+def test_last_touch_skips_what_the_store_had_ingested_already(spark, landing, view_dir):
+    store_dir = working_store(spark, landing.source_dir)
+    replay_referrals(spark, landing.land(CHAT_PAYLOADS, 0), store_dir)
+    view = track_last_touch(spark, landing.land(CHAT_PAYLOADS, 1, 2), store_dir, view_dir)
+    assert_same_rows(view, landing.expected("stream_last_touch"))
+
+
 def test_clicks_and_messages_match_whichever_comes_first(spark, landing, view_dir):
     folders = landing.path(REFERRALS), landing.path(MESSAGES)
     arrivals = (MESSAGES, [0]), (REFERRALS, [0, 1]), (MESSAGES, [1, 2]), (REFERRALS, [2])
@@ -159,32 +167,20 @@ def test_archive_keeps_every_payload_once_and_can_be_replayed(spark, landing, vi
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
-def test_a_crash_loses_and_doubles_nothing(spark, landing, tmp_path, monkeypatch, committed):
-    chat_dir, publish = landing.land(CHAT_PAYLOADS, 0), commits.publish
+def test_a_crash_loses_and_doubles_nothing(spark, landing, tmp_path, committed):
+    sources = CHAT_PAYLOADS, REFERRALS, MESSAGES
+    chat_dir, *table_dirs = (landing.land(source, 0) for source in sources)
     jobs = {
-        "stream_last_touch": lambda: track_last_touch(
-            spark, chat_dir, landing.source_dir, str(tmp_path / "touches")
-        ),
-        "stream_message_dedupe": lambda: track_unique_messages(
-            spark, chat_dir, str(tmp_path / "messages")
-        ),
+        "stream_last_touch": partial(track_last_touch, spark, chat_dir, landing.source_dir),
+        "stream_click_to_message": partial(track_click_matches, spark, *table_dirs),
     }
-
-    def crash_on_a_batch(folder, commit):
-        if not commit.last_batches:
-            return publish(folder, commit)
-        if committed:
-            publish(folder, commit)
-        raise OSError("power cut")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(commits, "publish", crash_on_a_batch)
-        for job in jobs.values():
-            with pytest.raises(StreamingQueryException, match="power cut"):
-                job()
-    landing.land(CHAT_PAYLOADS, 1, 2)
     for name, job in jobs.items():
-        assert_same_rows(job(), landing.expected(name))
+        with power_cut(lambda commit: commit.last_batches, committed=committed):
+            job(str(tmp_path / name))
+    for source in sources:
+        landing.land(source, 1, 2)
+    for name, job in jobs.items():
+        assert_same_rows(job(str(tmp_path / name)), landing.expected(name))
 
 
 @pytest.mark.parametrize("forget_after", [None, "30 days"])
