@@ -93,7 +93,8 @@ def chat_events(items: DataFrame) -> DataFrame:
 
 def chat_messages(items: DataFrame) -> DataFrame:
     """One row per delivery of a message. One without an id is named by its sender and second."""
-    made_up_id = F.concat_ws("_", F.lit("nomid"), "psid", F.unix_seconds("event_at"))
+    whole_seconds = F.expr("unix_millis(event_at) div 1000")
+    made_up_id = F.concat_ws("_", F.lit("nomid"), "psid", whole_seconds)
     return (
         accepted(items)
         .where(F.col("message").isNotNull())

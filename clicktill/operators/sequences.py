@@ -1,19 +1,20 @@
 """Work that depends on the order of rows, without ever giving one task an unbounded group.
 
-A plain window sends all rows of a key to one task. These operators first check that every key is
-small enough for that. If one is not, they range-partition the rows into even slices, so that a hot
-key spans many slices, run the window per slice, and pass one value on from slice to slice.
+A plain window sends all rows of a key to one task. Unless a count shows that every key is small
+enough for that, these operators range-partition the rows into even slices, so that a hot key spans
+many slices, run the window per slice, and pass one value on from slice to slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import Literal
 
+import numpy as np
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktill.functions.numbers import or_zero
 from clicktill.operators.frames import stack
 from clicktill.operators.skew import has_hot_key
 from clicktill.sources.scratch import cut_lineage
@@ -52,16 +53,12 @@ def with_previous(
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: 1, 2, 3 and so on over all rows, by ascending ``order``, which is unique."""
-    if not has_hot_key(rows, []):
-        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-
     sliced = _even_slices(rows, order)
-    rows_before = or_zero(F.sum("count").over(_earlier([], [_SLICE])))
-    one_per_slice = sliced.groupBy(_SLICE).count().select(_SLICE, rows_before.alias("_before"))
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    start = F.get(F.lit(np.fromiter(starts, np.int64)), F.col(_SLICE))
     within_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
-    return sliced.join(F.broadcast(one_per_slice), _SLICE).select(
-        *rows.columns, (F.col("_before") + within_slice).alias(name)
-    )
+    return sliced.select(*rows.columns, (start + within_slice).alias(name))
 
 
 def as_of_join(

@@ -1,12 +1,14 @@
 """Commits are all or nothing, and no file is ever harmed."""
 
 import shutil
+from types import SimpleNamespace
 
 import pytest
 
 from clicktill import Store
 from clicktill.plans.maintenance import compact_store
 from clicktill.schemas import CUSTOMERS, ORDERS
+from clicktill.sources.scratch import new_folder
 from clicktill.sources.store import ConcurrentWriteError
 from tests.support import bag, frame, write_table
 
@@ -106,3 +108,12 @@ def test_compaction_leaves_one_part_and_frees_the_rest(spark, store, tmp_path):
     assert len(store.snapshot().parts(CUSTOMERS)) == 1
     assert store.folder.resolve("chat_customers.parquet") in store.unused_paths()
     assert names_in(purged_copy(spark, store, tmp_path)) == [("a", "changed"), ("b", "new")]
+
+
+def test_a_cluster_gets_no_scratch_space_but_the_folder_it_names():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(cluster, "export")
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert new_folder(cluster, "export").startswith("hdfs:///shared/export-")
