@@ -41,9 +41,5 @@ def words(text: Column | str) -> Column:
 
 def word_pairs(tokens: str) -> Column:
     """Every two consecutive words of an array column, joined by a space."""
-    count = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(tokens, 1, count),
-        F.slice(tokens, 2, count),
-        lambda first, second: F.concat_ws(" ", first, second),
-    )
+    pairs = F.transform(tokens, lambda word, i: F.concat(word, F.lit(" "), F.get(tokens, i + 1)))
+    return F.array_compact(pairs)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +23,6 @@ from clicktill.reports.topics import TOPIC_KEYWORDS
 from clicktill.sources.scratch import cut_lineage, scratch_table
 from clicktill.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 FIRST_DAY = timedelta(hours=24)
 BUYING_WINDOW = timedelta(days=14)
 
@@ -51,7 +48,6 @@ def purchase_propensity(tables: Tables, train_before: date, test: Period) -> Sco
 
     held_out = scored.where(F.col("split") == "test")
     quality = {"test_auc": area_under_roc(held_out, "score", "bought")}
-    log.info("purchase propensity: %s", quality)
     return Scored(scored, quality)
 
 

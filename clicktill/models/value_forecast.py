@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +13,6 @@ from clicktill.functions.times import micros, micros_between
 from clicktill.models.chance import Scored, area_under_roc, learn_chance
 from clicktill.sources.scratch import cut_lineage
 
-log = logging.getLogger(__name__)
-
 HORIZON = timedelta(days=30)
 
 _FEATURES = ("idle", "log_idle", "log_tenure", "log_orders", "log_recent_orders", "is_repeat")
@@ -55,7 +52,6 @@ def customer_value_forecast(
         F.try_divide(F.sum(predicted), F.sum(actual)).alias("forecast_to_actual"),
     )
     quality = {"auc": area_under_roc(scored, "forecast_revenue", "buys"), **errors.first().asDict()}
-    log.info("customer value forecast: %s", quality)
     return Scored(scored.drop("buys"), quality)
 
 

@@ -72,7 +72,8 @@ def merge_customers(stored: DataFrame, claims: DataFrame, phones: DataFrame | No
     """The changes that ``claims`` and the :func:`order_phones` ``phones`` make to the customers.
 
     An order creates nobody, and its phone counts only if the customer existed when it arrived. As a
-    claim can move that moment back, ``phones`` must include the claimed psids' earlier orders.
+    claim can move that moment back, ``phones`` must also hold the claimed psids' orders of
+    earlier batches, told apart by ``is_new``.
     """
     mentioned = claims if phones is None else stack(claims.select("psid"), phones.select("psid"))
     whole_row = F.struct(*CUSTOMERS.stored_columns)
@@ -135,5 +136,7 @@ def _order_claims(phones: DataFrame, claims: DataFrame) -> DataFrame:
     return (
         lookup_join(phones, created, "psid")
         .where(stored_first("arrival") > F.col("created"))
+        # A customer whom the feeds did not create, but history did, was not there for old orders.
+        .where(F.col("is_new") | F.col("created.arrival").isNotNull())
         .withColumns(dict.fromkeys(("first_arrival", "fill_arrival"), F.col("arrival")))
     )

@@ -95,9 +95,11 @@ def _merge_customers(tx: Transaction, items: Mapping[Route, DataFrame], rules: C
 
     phones, earlier = [], tx.read(ORDER_PHONES)
     if tx.parts(ORDER_PHONES):
-        phones.append(lookup_join(earlier, claims.select("psid").distinct(), "psid", "left_semi"))
+        theirs = lookup_join(earlier, claims.select("psid").distinct(), "psid", "left_semi")
+        phones.append(theirs.withColumn("is_new", F.lit(False)))
     if "orders" in items:
-        phones.append(order_phones(accepted(items["orders"])))
-        tx.merge(ORDER_PHONES, unseen(earlier, phones[-1], ORDER_PHONES.key))
+        new = order_phones(accepted(items["orders"]))
+        tx.merge(ORDER_PHONES, unseen(earlier, new, ORDER_PHONES.key))
+        phones.append(new.withColumn("is_new", F.lit(True)))
     changes = merge_customers(tx.read(CUSTOMERS), claims, stack(*phones) if phones else None)
     tx.merge(CUSTOMERS, changes)

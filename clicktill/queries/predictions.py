@@ -1,32 +1,54 @@
-"""Queries that train a model and return its predictions. The model's quality is logged."""
+"""Queries that train a model, export its quality on held-out rows, and return its predictions."""
 
 from __future__ import annotations
 
+import json
+import logging
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktill.models import propensity, value_forecast
+from clicktill.models.chance import Scored
 from clicktill.models.topic_classifier import classify_messages
+from clicktill.period import Period
 from clicktill.queries import defaults
 from clicktill.queries.inputs import landed, stored
 from clicktill.schemas import TOPIC_LABELS
+from clicktill.sources.files import Folder
 from clicktill.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 
-def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_classifier(
+    spark: SparkSession, data_dir: str, train_before: datetime = defaults.TOPICS_TRAIN_BEFORE
+) -> DataFrame:
     """The main topic of every customer message, learned from staff labels."""
     messages, labels = stored(spark, data_dir).messages, landed(spark, data_dir, TOPIC_LABELS)
-    model_dir = new_folder(spark, "model")
-    return classify_messages(messages, labels, defaults.TOPICS_TRAIN_BEFORE, model_dir).rows
+    return _reported(classify_messages(messages, labels, train_before, new_folder(spark, "model")))
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each contact's chance of buying within two weeks, judged from their first day of chat."""
-    return propensity.purchase_propensity(
-        stored(spark, data_dir), defaults.PROPENSITY_TRAIN_BEFORE, defaults.PROPENSITY_TEST_PERIOD
-    ).rows
+def purchase_propensity(
+    spark: SparkSession,
+    data_dir: str,
+    train_before: date = defaults.PROPENSITY_TRAIN_BEFORE,
+    test: Period = defaults.PROPENSITY_TEST_PERIOD,
+) -> DataFrame:
+    """Each contact's chance of buying within two weeks, going by their first day of chat."""
+    return _reported(propensity.purchase_propensity(stored(spark, data_dir), train_before, test))
 
 
-def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = defaults.FORECAST_CUTOFF
+) -> DataFrame:
     """Each paying phone's expected revenue in the 30 days after the cutoff."""
-    orders = stored(spark, data_dir).orders
-    return value_forecast.customer_value_forecast(orders, defaults.FORECAST_CUTOFF).rows
+    return _reported(value_forecast.customer_value_forecast(stored(spark, data_dir).orders, cutoff))
+
+
+def _reported(scored: Scored) -> DataFrame:
+    spark = scored.rows.sparkSession
+    export = Folder(spark, new_folder(spark, "export"))
+    export.create_text("quality.json", json.dumps(scored.quality))
+    log.info("model quality %s, exported to %s", scored.quality, export.uri)
+    return scored.rows

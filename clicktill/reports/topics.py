@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktill.functions.numbers import total, totals
-from clicktill.functions.text import contains_any, word_pairs, words
+from clicktill.functions.text import contains_any, words
 from clicktill.operators.frames import with_computed
 from clicktill.operators.messages import inbound
 from clicktill.operators.skew import over_all_cores
@@ -73,11 +73,14 @@ def frequent_phrases(tables: Tables, support: float = 0.002) -> DataFrame:
     """
     counters = F.lit(math.ceil(20 / support))
     texts = with_computed(over_all_cores(inbound(tables.messages)), words=words(F.lower("body")))
+    # Pairing words after exploding them stays in generated code, which array lambdas do not.
+    phrase = F.concat_ws(" ", F.get("words", F.col("place") - 1), "word")
     sketches = cut_lineage(
-        texts.select(F.explode(word_pairs("words")).alias("phrase"))
+        texts.select("words", F.posexplode("words").alias("place", "word"))
+        .where(F.col("place") > 0)
         .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
         .agg(
-            F.call_function("approx_top_k", F.col("phrase"), counters, counters).alias("top"),
+            F.call_function("approx_top_k", phrase, counters, counters).alias("top"),
             F.count("*").alias("phrases"),
         )
     )

@@ -21,6 +21,7 @@ from clicktill.operators.skew import lookup_join
 from clicktill.operators.touches import touches
 from clicktill.schemas import MESSAGES, REFERRALS, Table
 from clicktill.sources.feeds import stream_feed
+from clicktill.sources.scratch import cached
 from clicktill.sources.store import Store, Transaction
 from clicktill.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -77,21 +78,22 @@ def _apply(tx: Transaction, batch: DataFrame, window: int) -> None:
     first, last = new.agg(F.min(time), F.max(time)).first()
     if first is None:
         return
-    psids = new.select("psid").distinct()
 
-    def within_reach(table: Table, end: int) -> DataFrame:
+    def within_reach(table: Table, end: int, contacts: DataFrame) -> DataFrame:
         span = (F.timestamp_micros(F.lit(edge)) for edge in (first - window, end))
         rows = tx.read(table).where(F.col(table.sort_by).between(*span))
-        return lookup_join(rows, psids, "psid", "left_semi")
-
-    messages = (
-        within_reach(INBOUND_TIMES, last + window)
-        .groupBy("psid", "sent_at")
-        .agg(F.min("message_id").alias("message_id"))
-    )
-    matches = as_of_join(
-        within_reach(CLICKS, last), messages, "psid", "referred_at", "sent_at", "forward"
-    ).where(micros_between("referred_at", "sent_at") <= window)
-    held = within_reach(CLICK_MATCHES, last).select("id", F.col("message_id").alias("held"))
+        return lookup_join(rows, contacts.select("psid").distinct(), "psid", "left_semi")
+
+    with cached(within_reach(CLICKS, last, new)) as clicks:
+        if not clicks.count():
+            return
+        messages = (
+            within_reach(INBOUND_TIMES, last + window, clicks)
+            .groupBy("psid", "sent_at")
+            .agg(F.min("message_id").alias("message_id"))
+        )
+        nearest = as_of_join(clicks, messages, "psid", "referred_at", "sent_at", "forward")
+    matches = nearest.where(micros_between("referred_at", "sent_at") <= window)
+    held = within_reach(CLICK_MATCHES, last, new).select("id", F.col("message_id").alias("held"))
     changed = matches.join(held, "id", "left").where(~F.col("held").eqNullSafe(F.col("message_id")))
     tx.merge(CLICK_MATCHES, changed.select("*", change_mark(F.col("held").isNotNull())))

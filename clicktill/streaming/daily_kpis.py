@@ -69,17 +69,15 @@ def track_daily_kpis(
 
 def _apply(tx: Transaction, batch: DataFrame, tz: str) -> None:
     with cached(batch) as items, cached(_concerned(tx, items)) as psids:
-        if psids.count():
-            before = _counts_of(tx, psids, tz).withColumn("contacts", -F.col("contacts"))
-            store_chat(tx, items)
-            counts = (
-                stack(tx.read(DAILY_AD_CONTACTS), before, _counts_of(tx, psids, tz))
-                .groupBy(*DAILY_AD_CONTACTS.key)
-                .agg(*totals("contacts"))
-            )
-            _publish(tx, counts.where(F.col("contacts") > 0))
-        else:
-            store_chat(tx, items)
+        tx.counts["contacts_restated"] += psids.count()
+        before = _counts_of(tx, psids, tz).withColumn("contacts", -F.col("contacts"))
+        store_chat(tx, items)
+        counts = (
+            stack(tx.read(DAILY_AD_CONTACTS), before, _counts_of(tx, psids, tz))
+            .groupBy(*DAILY_AD_CONTACTS.key)
+            .agg(*totals("contacts"))
+        )
+        _publish(tx, counts.where(F.col("contacts") > 0))
         tx.wait()
 
 

@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,14 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) -
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory, awkward_dir: str) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward_dir).iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture
 def interpreted(spark: SparkSession) -> Iterator[None]:
     """Skip code generation, which on a few hundred rows takes far longer than it saves."""

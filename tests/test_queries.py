@@ -1,8 +1,5 @@
 """Every query with an exact result equals its DuckDB statement."""
 
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
 
 from clicktill.queries.catalog import QUERIES
@@ -33,14 +30,6 @@ def test_quarantine_counts_every_bad_item_once(spark, samples, awkward_dir):
         assert_same_rows(payloads.where("reasons <> ''").drop("reasons"), expected)
 
 
-@pytest.fixture(scope="module")
-def empty_dir(awkward_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for path in Path(awkward_dir).iterdir():
-        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
-    return str(folder)
-
-
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, interpreted, name):
     rows = QUERIES[name](spark, empty_dir)

@@ -116,6 +116,16 @@ def test_routes_run_as_separate_streams_agree_with_one_stream(spark, landing):
     assert_same_rows(table_of(spark, store_dir, CUSTOMERS), landing.expected("live_feeds_ingest"))
 
 
+def test_an_order_gives_no_phone_to_a_customer_who_was_added_after_it(spark, tmp_path, view_dir):
+    order = payloads({"id": "o1", "psid": "u1", "phone": "0900000001"}, route="orders")
+    receiver.ingest_orders(spark, write_table(tmp_path, CRM_PAYLOADS, order), view_dir)
+    with Store(spark, view_dir).transaction() as tx:
+        tx.insert(CUSTOMERS, frame(spark, "psid string", [("u1",)]))
+    greeting = payloads(chat_body({"message": {"text": "alo"}}), first_id=1)
+    receiver.ingest_chat(spark, write_table(tmp_path, CHAT_PAYLOADS, greeting), view_dir)
+    assert tuples(Store(spark, view_dir).read(CUSTOMERS), "psid", "phone") == [("u1", None)]
+
+
 def test_spend_refresh_reads_each_page_once(spark, landing):
     store_dir = working_store(spark, landing.source_dir)
     for thirds in ([1], [0, 2]):
