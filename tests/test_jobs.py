@@ -117,6 +117,10 @@ def test_repair_changes_only_conversation_ids_and_only_once(spark, awkward_dir,
 
 def test_erasure_removes_the_people_and_keeps_the_revenue(spark, feeds, store_dir, either_path):
     ingest_orders(spark, feeds.crm_dir, store_dir)
+    # Made-up payloads that were cut off: one of a requested psid, and one of a longer psid.
+    cut_off = [("theirs", '{"psid": "u0", "pho'), ("another's", '{"psid": "u00", "pho')]
+    with Store(spark, store_dir).transaction() as tx:
+        tx.insert(QUARANTINE, frame(spark, "item_id string, raw string", cut_off))
     requests = frame(spark, "psid string", [("u0",), ("u0",), ("u7",), ("nobody",), (None,)])
     stays = ~F.coalesce(F.col("psid").isin("u0", "u7"), F.lit(False))
     before = Store(spark, store_dir).snapshot()
