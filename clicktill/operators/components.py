@@ -1,59 +1,48 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by hooking and pointer jumping.
 
-The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never
-adds edges, and a chain of n nodes takes about log n passes rather than n.
+The method follows Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components"
+(2019). It never adds edges, and a chain of n nodes takes about log n passes rather than n.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktill.operators.skew import lookup_join, rows_per_task
-from clicktill.sources.scratch import cut_lineage, scratch_table
+from clicktill.sources.scratch import scratch_table
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """Each ``node`` with its ``root``, the lowest node of its component. Roots get no row."""
-    pointers = edges.where(F.col(left) != F.col(right)).select(
-        F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
+    """Each ``node`` with its ``root``, the lowest node of its component. Roots get no row.
+
+    A hub never meets in one task: minima combine before the shuffle, and both sides of each join
+    come straight from files, which lets adaptive execution split a skewed key.
+    """
+    pointers = scratch_table(
+        edges.where(F.col(left) != F.col(right)).select(
+            F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
+        )
     )
-    pointers = cut_lineage(pointers)
     while True:
-        unsettled, most_edges = _inspect(pointers)
-        if not unsettled:
-            return pointers
-        has_hub = most_edges > rows_per_task(pointers)
-        pointers = _small_star(_large_star(pointers, has_hub), has_hub)
-        pointers = scratch_table(pointers) if has_hub else cut_lineage(pointers)
-
-
-def _large_star(pointers: DataFrame, has_hub: bool) -> DataFrame:
-    """Have each node's higher neighbours point at the lowest of it and its neighbours."""
-    neighbours = _with_lowest(_both_ways(pointers), has_hub)
-    return neighbours.where("root > node").selectExpr("root AS node", "least(node, lowest) AS root")
-
-
-def _small_star(pointers: DataFrame, has_hub: bool) -> DataFrame:
-    """Where a node points at several, keep the lowest and have the others point at that one."""
-    ranked = _with_lowest(pointers, has_hub)
-    return ranked.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
-
-
-def _with_lowest(pointers: DataFrame, has_hub: bool) -> DataFrame:
-    """Add the ``lowest`` root of each node. A window is quicker, but would give a hub one task."""
-    if has_hub:
-        lowest = pointers.groupBy("node").agg(F.min("root").alias("lowest"))
-        return lookup_join(pointers, lowest, "node")
-    return pointers.withColumn("lowest", F.min("root").over(Window.partitionBy("node")))
-
-
-def _both_ways(pointers: DataFrame) -> DataFrame:
-    return pointers.selectExpr("stack(2, node, root, root, node) AS (node, root)")
-
-
-def _inspect(pointers: DataFrame) -> Row:
-    """How many nodes are neither the centre nor a tip of a star, and the most edges a node has."""
-    nodes = _both_ways(pointers).groupBy("node")
-    nodes = nodes.agg(F.count("*").alias("edges"), F.min("root").alias("lowest"))
-    return nodes.selectExpr("count_if(lowest < node AND edges > 1)", "max(edges)").first()
+        pointers = scratch_table(_move_down(pointers))
+        if not pointers.agg(F.bool_or("moved")).first()[0]:
+            return pointers.select("node", "root")
+
+
+def _move_down(pointers: DataFrame) -> DataFrame:
+    """Point each node at its parent's parent, and hand its other edges over to its parent."""
+    parents = scratch_table(pointers.groupBy("node").agg(F.min("root").alias("parent")))
+    ends = (
+        pointers.join(parents, "node")
+        .join(parents.toDF("root", "beyond"), "root", "left")
+        .selectExpr(
+            "if(root = parent, node, parent) AS one",
+            "coalesce(beyond, root) AS other",
+            "root != parent OR beyond IS NOT NULL AS moved",
+        )
+    )
+    return (
+        ends.where("one != other")
+        .groupBy(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
+        .agg(F.bool_or("moved").alias("moved"))
+    )
