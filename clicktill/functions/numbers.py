@@ -18,7 +18,10 @@ def parse_number(text: Column) -> Column:
 
 def parse_money(text: Column) -> Column:
     """:func:`parse_number`, rounded half-even to whole dong. Check it with :func:`fits_money`."""
-    return F.rint(parse_number(text))
+    rough = parse_number(text)
+    # A double has rounded once already. It serves only where the size alone settles the matter.
+    exact = F.bround(F.regexp_replace(text, r"\s", "").try_cast("decimal(38,23)")).cast("double")
+    return F.when(F.abs(rough).between(0.25, _MONEY_LIMIT), exact).otherwise(F.rint(rough))
 
 
 def fits_money(amount: Column) -> Column:

@@ -7,14 +7,24 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The parts of an ISO 8601 date-time in extended format.
+# The parts of an ISO 8601 date-time in extended format. The basic format has no - and no :.
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
+_TIME = r"[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?"
 _OFFSET = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
 
-# Epoch milliseconds at the start of the year 1 and at the end of the year 9999.
-_EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+# Replacements that turn any of those into YYYY-MM-DDThh:mm:ss[.f] with an offset, step by step.
+_SPELLING_OUT = (
+    ("^(.{4})-?(..)-?(..)", "$1-$2-$3"),
+    ("^(.{10})$", "$1T0000"),
+    ("^(.{13}):?(..)(?::?([0-9]{2}))?", "$1:$2:0$3"),
+    ("^(.{17})0([0-9]{2})", "$1$2"),
+    (",", "."),
+    ("^(.{11}[0-9:.]*)$", "$1Z"),
+)
+
 _SECONDS_PER_DAY = 86_400
+# Spark counts microseconds in 64 bits. One day is left free, for shifting into a time zone.
+_MAX_EPOCH_MILLIS = (2**63 - 1) // 1000 - 1000 * _SECONDS_PER_DAY
 
 
 def local_date(instant: Column | str, tz: str) -> Column:
@@ -30,8 +40,9 @@ def local_clock(instant: Column | str, tz: str) -> Column:
 
 
 def from_epoch_millis(millis: Column) -> Column:
-    """The instant of an epoch time; null for 0, which senders use for "unknown", or nonsense."""
-    return F.when((millis != 0) & millis.between(*_EPOCH_MILLIS_RANGE), F.timestamp_millis(millis))
+    """The instant of an epoch time; null for 0, meaning "unknown", or if Spark cannot hold it."""
+    fits = millis.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS)
+    return F.when((millis != 0) & fits, F.timestamp_millis(millis))
 
 
 def parse_date(text: Column) -> Column:
@@ -45,14 +56,12 @@ def parse_instant(text: Column, *, allow_date: bool = False) -> Column:
     With ``allow_date``, a bare date stands for its midnight. Spark's cast is too forgiving (it
     takes ``2026`` or a bare time) and yet needs seconds before an offset, hence the patterns.
     """
-    with_seconds = F.regexp_replace(text, "^(.{16})(?!:)", "$1:00")
-    spelled_out = F.when(text.rlike(rf"^{_DATE}{_TIME}{_OFFSET}\z"), with_seconds).when(
-        text.rlike(rf"^{_DATE}{_TIME}\z"), F.concat(with_seconds, F.lit("Z"))
-    )
-    if allow_date:
-        midnight = F.concat(text, F.lit("T00:00:00Z"))
-        spelled_out = spelled_out.when(text.rlike(rf"^{_DATE}\z"), midnight)
-    return spelled_out.try_cast("timestamp_ltz")
+    clock = f"({_TIME}{_OFFSET}?){'?' if allow_date else ''}"
+    basic = (_DATE + clock).replace("}-", "}").replace(":[", "[")
+    is_iso = text.rlike(rf"^({_DATE}{clock}|{basic})\z")
+    for short_form, long_form in _SPELLING_OUT:
+        text = F.regexp_replace(text, short_form, long_form)
+    return F.when(is_iso, text.try_cast("timestamp_ltz"))
 
 
 def micros(span: timedelta) -> int:
@@ -62,4 +71,4 @@ def micros(span: timedelta) -> int:
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed microseconds, unaffected by daylight saving in the session's time zone."""
-    return F.unix_micros(end) - F.unix_micros(start)
+    return F.try_subtract(F.unix_micros(end), F.unix_micros(start))

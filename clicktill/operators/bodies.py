@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktill.operators.frames import with_computed
@@ -15,27 +15,41 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+_LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 
-def with_body(payloads: DataFrame, shape: str) -> DataFrame:
-    """Add ``body``: the ``payload`` as type ``shape``, or null unless it is exactly one JSON value.
 
-    Spark's parsers ignore whatever follows the first value, so the text is parsed inside a frame
-    that must close properly. ``from_json`` is the quick one, but gives up on a whole list when one
-    element has the wrong type; just those texts are parsed again, nulling only what does not fit.
+def with_body(payloads: DataFrame, fields: str | None = None) -> DataFrame:
+    """Add ``body``: the ``payload`` parsed, or null unless it is exactly one JSON value.
+
+    The body is a struct of ``fields``, or without them a variant. A key that is given twice has its
+    last value. Spark's variant parser takes that rule only from the session, so it is set there.
+
+    Spark's parsers ignore whatever follows the first value, so the text is parsed in a list between
+    two seals, which hold its hash and so cannot be forged by it. ``from_json`` is the quick parser,
+    but gives up on a whole list when one element has the wrong type; just those texts are parsed
+    again, nulling only what does not fit.
     """
+    payloads.sparkSession.conf.set(_LAST_KEY_WINS, "true")
     line = unreadable_line(payloads)
-    text = F.when(line.isNull(), F.col("payload"))
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    frame = f"struct<values: array<{shape}>, closed: boolean, misfit: string>"
-
-    rows = with_computed(over_all_cores(payloads), quick=F.from_json(framed, frame, _STANDARD_JSON))
+    rows = with_computed(over_all_cores(payloads), seal=F.when(line.isNull(), F.md5("payload")))
+    seal = F.concat(F.lit('{"seal":"'), "seal", F.lit('"}'))
+    values = F.concat(seal, F.lit(","), "payload", F.lit(","), seal)
+    framed = F.concat(F.lit('{"values":['), values, F.lit("]}"))
+    shape = f"struct<seal: string, {fields}>" if fields else "variant"
+    frame = f"struct<values: array<{shape}>, misfit: string>"
+
+    def is_sealed_at(index: int) -> Column:
+        value = F.get("frame.values", index)
+        found = value["seal"] if fields else F.try_variant_get(value, "$.seal", "string")
+        return found == F.col("seal")
+
+    rows = with_computed(rows, quick=F.from_json(framed, frame, _STANDARD_JSON))
     careful = F.try_variant_get(F.try_parse_json(framed), "$", frame)
     fits = F.col("quick.misfit").isNull()
     rows = with_computed(rows, frame=F.when(fits, F.col("quick")).otherwise(careful))
-    is_whole = F.col("frame.closed") & (F.size("frame.values") == 1)
+    is_whole = (F.size("frame.values") == 3) & is_sealed_at(0) & is_sealed_at(2)
     return rows.select(
-        "payload_id",
-        "received_at",
+        *(name for name in payloads.columns if name != "payload"),
         F.coalesce(line, "payload").alias("payload"),
-        F.when(is_whole, F.get("frame.values", 0)).alias("body"),
+        F.when(is_whole, F.get("frame.values", 1)).alias("body"),
     )

@@ -20,7 +20,7 @@ REFERRAL_FIELDS = ("ad_id", "ref", "source", "type", "ctwa_clid")
 _EVENT = """struct<
     sender: struct<id: string>, recipient: struct<id: string>, timestamp: bigint,
     referral: variant, message: map<string, variant>, postback: struct<referral: variant>>"""
-_BODY = f"struct<object: string, entry: array<struct<id: string, messaging: array<{_EVENT}>>>>"
+_BODY = f"object: string, entry: array<struct<id: string, messaging: array<{_EVENT}>>>"
 _PLACE = ("payload_id", "entry_pos", "event_pos")
 
 
@@ -52,13 +52,15 @@ def parse_chat(payloads: DataFrame) -> DataFrame:
     events = with_computed(
         events,
         page_id=F.col("entry.id"),
-        mid=as_text(F.col("event.message.mid")),
-        text=as_text(F.col("event.message.text")),
+        mid=as_text(_message_field("mid")),
+        text=as_text(_message_field("text")),
         fault=fault,
         raw=F.when(fault.isNotNull(), raw),
     )
 
-    clicks = F.array("event.referral", "event.message.referral", "event.postback.referral")
+    millis = F.col("event.timestamp")
+    event_at = F.when(millis != 0, from_epoch_millis(millis)).otherwise(F.col("received_at"))
+    clicks = F.array("event.referral", _message_field("referral"), "event.postback.referral")
     return events.select(
         *_PLACE,
         "received_at",
@@ -66,9 +68,9 @@ def parse_chat(payloads: DataFrame) -> DataFrame:
         "page_id",
         F.col("event.sender.id").alias("psid"),
         F.col("event.recipient.id").alias("recipient_id"),
-        F.coalesce(from_epoch_millis(F.col("event.timestamp")), "received_at").alias("event_at"),
+        event_at.alias("event_at"),
         F.get(F.transform(F.filter(clicks, is_given), _referral), 0).alias("referral"),
-        _message(F.col("event.message"), F.col("mid"), F.col("text")).alias("message"),
+        _message(F.col("mid"), F.col("text")).alias("message"),
         "fault",
         "raw",
     )
@@ -175,11 +177,17 @@ def _referral(click: Column) -> Column:
     return F.when(click.isNotNull(), referral)
 
 
-def _message(fields: Column, mid: Column, text: Column) -> Column:
+def _message_field(name: str) -> Column:
+    """A field of the event's message. A map keeps a repeated key, and would give its first value."""
+    from_last = F.array_position(F.reverse(F.map_keys("event.message")), name)
+    return F.get(F.map_values("event.message"), (F.size("event.message") - from_last).cast("int"))
+
+
+def _message(mid: Column, text: Column) -> Column:
     message = F.struct(
-        F.when(is_given_as(mid, fields["mid"]), mid).alias("mid"),
+        F.when(is_given_as(mid, _message_field("mid")), mid).alias("mid"),
         text.alias("text"),
-        is_given_as(text, fields["text"]).alias("has_text"),
-        is_given(fields["is_echo"]).eqNullSafe(True).alias("is_echo"),
+        is_given_as(text, _message_field("text")).alias("has_text"),
+        is_given(_message_field("is_echo")).eqNullSafe(True).alias("is_echo"),
     )
-    return F.when(F.size(fields) > 0, message)
+    return F.when(F.size("event.message") > 0, message)

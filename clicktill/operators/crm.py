@@ -22,7 +22,7 @@ _ORDER = """struct<
     order_id: variant, id: variant, phone: variant, psid: string, revenue: variant, total: variant,
     products: variant, items_text: string, branch: string,
     ordered_at: variant, created_at: variant>"""
-_LINK = "struct<psid: string, phone: variant, name: string>"
+_LINK = "psid: string, phone: variant, name: string"
 _PADDING = r"(?U)^\s+|\s+\z"
 
 
@@ -33,7 +33,7 @@ def parse_orders(payloads: DataFrame) -> DataFrame:
     converted, so an unreadable ``revenue`` counts as 0 and does not fall back on ``total``.
     """
     elements = F.coalesce(F.col("body").try_cast("array<variant>"), F.array("body"))
-    items = with_body(_of_route(payloads, ORDER_ROUTE), "variant").select(
+    items = with_body(_of_route(payloads, ORDER_ROUTE)).select(
         "payload_id",
         "received_at",
         F.when(F.col("body").isNull(), F.col("payload")).alias("broken_body"),

@@ -58,6 +58,7 @@ def test_phones_are_normalised_but_not_validated(spark):
 
 def test_money_rounds_half_even_and_refuses_what_only_java_reads(spark):
     cases = {"2.5": 2, "3.5": 4, "-2.5": -2, " 7 ": 7, "5.000": 5, "48e3": 48000, ".5": 0}
+    cases |= {"9999999999999.4999": 9999999999999, "2.50000000000000000001": 3, "1e-999999999": 0}
     cases |= dict.fromkeys(["5,000", "90d", "1f", "NaN", "Infinity", "0x10", "", "1e"])
     assert_maps(spark, numbers.parse_money(F.col("value")), cases)
 
@@ -89,7 +90,12 @@ def test_times_do_not_depend_on_the_session_zone(spark, session_zone):
         "2026-03-02T08:15:00+07:00": utc("2026-03-02T01:15"),
         "2026-03-02T08:15:00.25+0000": utc("2026-03-02T08:15:00.250"),
         "2026-03-02": utc("2026-03-02"),
+        "2026-06-21T10:30:00,5Z": utc("2026-06-21T10:30:00.500"),
+        "20260621T103007Z": utc("2026-06-21T10:30:07"),
+        "20260621T1030-0130": utc("2026-06-21T12:00"),
+        "20260621": utc("2026-06-21"),
     }
+    instants |= dict.fromkeys(["2026-0621", "20260621T10:30", "1782012600", "2026-06-21Z"])
     instants |= dict.fromkeys(["2026", "08:15:00", "2026-02-30", "2026-03-02T25:00", "now", ""])
     # The zone is seven hours ahead of UTC today, but was eight hours ahead in 1969.
     edge, before_epoch = utc("2026-06-19T17:00"), utc("1969-12-31T15:59:59.5")
@@ -108,6 +114,11 @@ def test_unusable_epoch_times_are_null_rather_than_errors(spark):
     assert_maps(spark, times.from_epoch_millis(F.col("value")), cases, "bigint")
 
 
+def test_every_epoch_time_that_spark_can_hold_is_kept(spark):
+    cases = {millis: millis for millis in (10**15, -(10**15), 9 * 10**15)}
+    assert_maps(spark, F.unix_millis(times.from_epoch_millis(F.col("value"))), cases, "bigint")
+
+
 def test_empty_json_values_are_told_from_their_spellings(spark):
     cases = dict.fromkeys(["false", "0", "0.0", "0e0", '""', "[]", "{ }", "null"], False)
     cases |= dict.fromkeys(['"0"', '" "', '"false"', '"{}"'], True)

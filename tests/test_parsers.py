@@ -96,6 +96,23 @@ def test_an_order_field_is_chosen_before_it_is_converted(spark):
     ]
 
 
+def test_a_body_cannot_pass_for_valid_by_closing_the_frame_around_it(spark):
+    tails = '],"closed":true}xx', "]}", ",{}]}", '],"other":[1', '],"values":[{},{"id":"b"}', ",{}"
+    orders = order_items(spark, *('{"id":"a","revenue":5}' + tail for tail in tails))
+    assert tuples(orders, "fault") == [("body is not valid JSON",)] * len(tails)
+    events = chat_items(spark, *(json.dumps(chat_body({})) + tail for tail in tails))
+    assert tuples(events, "fault") == [("body is not a JSON object",)] * len(tails)
+
+
+def test_a_repeated_key_has_its_last_value_whatever_the_session(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    orders = order_items(spark, '[{"id":"j"},{"id":"x","note":1,"note":2,"id":"k"}]')
+    assert tuples(accepted(orders), "order_id") == [("j",), ("k",)]
+    body = json.dumps(chat_body({"message": {"text": "first", "again": "last"}}))
+    messages = chat.chat_messages(chat_items(spark, body.replace("again", "text")))
+    assert tuples(messages, "body") == [("last",)]
+
+
 def test_bad_orders_are_rejected_one_by_one(spark):
     orders = [3, {}, {"id": "a", "ordered_at": "soon"}, {"id": "b", "total": 1e14}, {"id": "c"}]
     items = order_items(spark, '{"id": "cut', [], orders)
