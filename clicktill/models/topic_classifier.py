@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import json
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +15,12 @@ from clicktill.models.chance import Scored
 from clicktill.operators.frames import with_computed
 from clicktill.operators.messages import inbound
 from clicktill.operators.skew import over_all_cores
-from clicktill.sources.files import Folder
 from clicktill.sources.scratch import cut_lineage
 
 FALLBACK_TOPIC = "other"
 
 _HASH_BUCKETS = 2**14
-_MAX_TOPICS = 1000
-_TOPICS_FILE, _WEIGHTS = "topics.json", "weights"
+_STAGES = "pipeline"
 
 
 def classify_messages(
@@ -56,35 +54,29 @@ def classify_messages(
 
 def train_topic_model(examples: DataFrame, model_dir: str) -> None:
     """Learn ``topic`` from ``body`` and save the result in the new folder ``model_dir``."""
-    folder = Folder(examples.sparkSession, model_dir)
-    topics = sorted(row.topic for row in examples.select("topic").distinct().take(_MAX_TOPICS + 1))
-    if len(topics) > _MAX_TOPICS:
-        raise ValueError(f"the labels name more than {_MAX_TOPICS} topics; are they free text?")
-    if len(topics) > 1:
-        label = F.array_position(F.lit(topics), F.col("topic")) - 1
-        vectors = _with_features(examples).select("features", label.alias("label"))
+    if examples.isEmpty():
+        fallback = f"SELECT *, '{FALLBACK_TOPIC}' AS predicted_topic FROM __THIS__"
+        stages = [SQLTransformer(statement=fallback)]
+    else:
+        indexer = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc")
+        topics = indexer.fit(examples)
         learner = NaiveBayes(smoothing=0.5, rawPredictionCol="", probabilityCol="")
-        learner.fit(vectors).save(folder.resolve(_WEIGHTS))
-    if not folder.create_text(_TOPICS_FILE, json.dumps(topics or [FALLBACK_TOPIC])):
-        raise FileExistsError(f"{model_dir} already holds a model")
+        naming = IndexToString(inputCol="prediction", outputCol="predicted_topic")
+        vectors = _with_features(topics.transform(examples))
+        stages = [learner.fit(vectors), naming.setLabels(topics.labels)]
+    PipelineModel(stages).save(f"{model_dir}/{_STAGES}")
 
 
 class TopicModel:
     """A saved classifier. Scoring needs no shuffle, and works on streams as well."""
 
     def __init__(self, spark: SparkSession, model_dir: str) -> None:
-        folder = Folder(spark, model_dir)
-        self.topics: list[str] = json.loads(folder.read_text(_TOPICS_FILE))
-        has_choice = len(self.topics) > 1
-        self._weights = NaiveBayesModel.load(folder.resolve(_WEIGHTS)) if has_choice else None
+        self._model = PipelineModel.read().session(spark).load(f"{model_dir}/{_STAGES}")
 
     def predict(self, messages: DataFrame) -> DataFrame:
         """Add ``predicted_topic`` to rows with a non-null ``body``."""
-        if self._weights is None:
-            return messages.withColumn("predicted_topic", F.lit(self.topics[0]))
-        topic = F.get(F.lit(self.topics), F.col("prediction").cast("int"))
-        scored = self._weights.transform(_with_features(messages))
-        return scored.select(*messages.columns, topic.alias("predicted_topic"))
+        scored = self._model.transform(_with_features(messages))
+        return scored.select(*messages.columns, "predicted_topic")
 
 
 def _with_features(messages: DataFrame) -> DataFrame:

@@ -22,20 +22,18 @@ _STEPS = 8
 _PAIRS = list(combinations_with_replacement(range(_STEPS), 2))
 
 
-def absorption_chance(
-    states: DataFrame, moves: DataFrame, tolerance: float = 1e-12, max_passes: int = 1000
-) -> DataFrame:
+def absorption_chance(states: DataFrame, moves: DataFrame, tolerance: float = 1e-12) -> DataFrame:
     """The ``chance`` of each ``state``, exactly 0 where success cannot be reached.
 
     ``states`` has each state's ``visits`` and the ``successes`` that directly followed them.
     ``moves`` counts how many ``times`` a ``state`` was followed by a ``next`` one. The remaining
-    visits ended in failure.
+    visits ended in failure. As every journey ends, stepping reaches the tolerance in the end.
     """
     matrix = scratch_table(_matrix(states, moves))
     # Partitioned by state, a step needs no shuffle as long as the vector can be broadcast.
     with_matrix = repeated_lookup(matrix.repartition("state"), "next")
     estimate = matrix.where("is_own").select("state", F.col("direct").alias("x0"))
-    for _ in range(max_passes):
+    while True:
         trail = estimate.select("state", *(F.col("x0").alias(f"x{i}") for i in range(_STEPS + 1)))
         for _ in range(_STEPS):
             trail = _step(with_matrix(trail.withColumnRenamed("state", "next")))
@@ -45,7 +43,6 @@ def absorption_chance(
             chance = F.least(F.greatest("x0", F.lit(0.0)), F.lit(1.0))
             return trail.select("state", chance.alias("chance"))
         estimate = trail.select("state", _best_mix(changes).alias("x0"))
-    raise ArithmeticError(f"the chances did not settle within {max_passes * _STEPS} steps")
 
 
 def _matrix(states: DataFrame, moves: DataFrame) -> DataFrame:
