@@ -53,16 +53,12 @@ def products_by_ad(
     return attribution.products_by_ad(stored(spark, data_dir), period)
 
 
-def items_by_ad(
-    spark: SparkSession, data_dir: str, period: Period = ATTRIBUTION_PERIOD
-) -> DataFrame:
+def items_by_ad(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The single services and goods that each ad's customers bought."""
     return attribution.items_by_ad(stored(spark, data_dir), period)
 
 
-def ad_delivery(
-    spark: SparkSession, data_dir: str, period: Period = ATTRIBUTION_PERIOD
-) -> DataFrame:
+def ad_delivery(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """What each ad's views, clicks and started conversations cost, by the platform's own count."""
     return ad_figures.ad_delivery(stored(spark, data_dir).spend, period)
 

@@ -7,7 +7,7 @@ WITH ads AS (
            sum(spend::BIGINT) FILTER (impressions IS NOT NULL) AS on_impressions,
            sum(spend::BIGINT) FILTER (clicks IS NOT NULL) AS on_clicks,
            sum(spend::BIGINT) FILTER (results_msg IS NOT NULL) AS on_results
-    FROM ad_spend WHERE date BETWEEN DATE '2026-05-01' AND DATE '2026-06-21' GROUP BY ad_id
+    FROM ad_spend GROUP BY ad_id
 )
 SELECT ad_id, ad_name, spend, impressions, clicks, results_msg,
        (sign(on_impressions) * ((2000 * abs(on_impressions) + impressions)

@@ -5,11 +5,10 @@ WITH credited AS (
 ), listed AS (
     SELECT ad_id, coalesce(revenue, 0) AS revenue,
            list_distinct([nullif(trim(regexp_replace(piece, '[\t-\r\pZ]+', ' ', 'g')), '')
-                          FOR piece IN string_split(lower(products), ',')]) AS named,
+                          FOR piece IN regexp_split_to_array(lower(products), '[,;]')]) AS named,
            if(len(named) > 0, named, [NULL]) AS items
     FROM credited JOIN pos_orders USING (order_id)
-    WHERE ad_id IS NOT NULL AND (ordered_at AT TIME ZONE 'Asia/Ho_Chi_Minh')::DATE
-          BETWEEN DATE '2026-05-01' AND DATE '2026-06-21'
+    WHERE ad_id IS NOT NULL
 )
 SELECT ad_id, item, count(*) AS orders, sum(revenue::DOUBLE / len(items)) AS revenue
 FROM (SELECT *, unnest(items) AS item FROM listed)

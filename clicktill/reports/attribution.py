@@ -98,16 +98,16 @@ def products_by_ad(tables: Tables, period: Period) -> DataFrame:
     return credits.shared_credit(orders, tables.customers, tables.referrals, by=["products"])
 
 
-def items_by_ad(tables: Tables, period: Period) -> DataFrame:
-    """What each ad's customers bought in the period, item by item, each order credited once.
+def items_by_ad(tables: Tables, period: Period | None = None) -> DataFrame:
+    """What each ad's customers bought, ever or in a period, by item, each order credited once.
 
-    An order lists its items between commas, in any case and spacing. Tills send no price per item,
-    so its revenue is split evenly. Orders that name nothing count under a null item.
+    An order lists its items between commas or semicolons, in any case and spacing. Tills send no
+    price per item, so its revenue is split evenly. Orders that name nothing count under null.
     """
     text = F.regexp_replace(F.lower("products"), r"(?U)\s+", " ")
-    named = F.array_remove(F.array_distinct(F.split(F.trim(text), " ?, ?")), "")
+    named = F.array_remove(F.array_distinct(F.split(F.trim(text), " ?[,;] ?")), "")
     share = F.col("revenue").cast("decimal(20,0)") / F.greatest(F.size("items"), F.lit(1))
-    orders = tables.orders.where(period.contains("ordered_at"))
+    orders = tables.orders.where(period.contains("ordered_at")) if period else tables.orders
     return (
         credits.single_credit(orders, tables.customers, tables.referrals, by=["products"])
         .withColumn("items", named)
