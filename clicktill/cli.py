@@ -16,7 +16,9 @@ from clicktill.period import Period
 from clicktill.plans import bootstrap, end_to_end, maintenance, replay, reporting
 from clicktill.plans.erasure import erase_customers
 from clicktill.plans.history import load_history
+from clicktill.plans.integrity import audit_store
 from clicktill.plans.receive import ChatRules
+from clicktill.plans.scrub import scrub_feeds
 from clicktill.plans.spend import sync_spend, upgrade_spend_table
 from clicktill.queries.catalog import QUERIES
 from clicktill.schemas import STORE_TABLES, Table
@@ -49,13 +51,13 @@ def run_query(
     return rows.write.parquet(output_dir) if output_dir else rows
 
 
-def erase_listed(spark: SparkSession, store_dir: str, requests_dir: str) -> DataFrame:
-    """Erase the chat data of the people in a Parquet table with a column `psid`."""
-    return erase_customers(spark, store_dir, spark.read.parquet(requests_dir))
+def read_requests(spark: SparkSession, requests_dir: str) -> DataFrame:
+    """The people who asked for erasure: a Parquet table with a column ``psid``."""
+    return spark.read.parquet(requests_dir)
 
 
 JOBS: dict[str, Callable[..., object]] = {
-    "create-tables": bootstrap.create_tables,
+    "create-tables": bootstrap.start_store,
     "import-tables": bootstrap.import_tables,
     "ingest": receiver.ingest_live_feeds,
     "ingest-chat": receiver.ingest_chat,
@@ -64,12 +66,16 @@ JOBS: dict[str, Callable[..., object]] = {
     "archive": archive_payloads,
     "validate-feeds": replay.validate_feeds,
     "load-history": load_history,
+    "ingest-history": receiver.ingest_history,
     "sync-spend": sync_spend,
     "refresh-spend": receiver.refresh_spend,
     "upgrade-spend": upgrade_spend_table,
     "backfill-phones": maintenance.backfill_phones,
     "repair-conversations": maintenance.repair_conversation_ids,
-    "erase": erase_listed,
+    "refresh-conversations": maintenance.refresh_conversations,
+    "audit": audit_store,
+    "erase": erase_customers,
+    "scrub-feeds": scrub_feeds,
     "compact": maintenance.compact_store,
     "list-unused": maintenance.list_unused,
     "report-dashboard": reporting.export_dashboard,
@@ -86,6 +92,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "track-revenue": track_revenue_by_ad,
     "track-clicks": track_click_matches,
     "query": run_query,
+    "sql": bootstrap.query_store,
 }
 
 
@@ -107,7 +114,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "since": {"type": date.fromisoformat, "help": "first day, YYYY-MM-DD"},
     "until": {"type": date.fromisoformat, "help": "last day, included"},
     "as_of": {"type": instant, "help": "the time to look back from (default: now)"},
-    "at": {"type": instant, "help": "the time to record for old rows"},
+    "at": {"type": instant, "help": "the time to record (default: now)"},
     "lookback_days": {"type": int},
     "limit": {"type": int},
     "accounts": {"nargs": "+", "help": "ad account ids (default: all)"},
@@ -115,13 +122,22 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "single_credit": {"action": "store_true", "help": "count no order twice"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "max_files": {"type": int, "help": "files per batch and feed"},
+    "backfill": {"action": "store_true", "help": "backfill phones between batches"},
+    "upkeep_batches": {"type": int, "help": "run the other jobs once per this many batches"},
     "echo_key": {"choices": ["sender", "recipient"]},
     "event_platform": {"action": "store_true"},
     "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
 }
 
 # Parameters that are given field by field.
-_GROUPS = {"pace": Pace, "rules": ChatRules, "period": Period, "feeds": FeedFolders}
+_GROUPS = {
+    "pace": Pace,
+    "rules": ChatRules,
+    "upkeep": receiver.Upkeep,
+    "period": Period,
+    "feeds": FeedFolders,
+    "requests": read_requests,
+}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -16,6 +16,7 @@ counts, and pairs are formed only by the two listings that exist to show them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,14 @@ from clicktill.operators.skew import fan_out_join, lookup_join
 from clicktill.operators.touches import last_ads, last_touch, recency, touches
 
 
+class CreditRoutes(NamedTuple):
+    """Each psid's last ad, and as ``pairs`` how many customers hold a phone, in all and per ad."""
+
+    contact_ads: DataFrame
+    shared_phones: DataFrame
+    phone_ads: DataFrame
+
+
 def order_totals(orders: DataFrame, *keys: Column | str) -> DataFrame:
     """The number of ``orders`` and their ``revenue`` per key."""
     return orders.groupBy(*keys).agg(F.count("*").alias("orders"), *totals("revenue"))
@@ -37,29 +46,37 @@ def shared_credit(
     orders: DataFrame, customers: DataFrame, referrals: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """Distinct ``orders`` and paired ``revenue`` per ``ad_id`` and per the order columns ``by``."""
-    return credit_totals(order_totals(orders, "psid", "phone", *by), customers, referrals, by)
+    sales = order_totals(orders, "psid", "phone", *by)
+    return credit_totals(sales, credit_routes(customers, referrals), by, _holders(customers))
+
+
+def credit_routes(customers: DataFrame, referrals: DataFrame) -> CreditRoutes:
+    ads = last_ads(referrals).where(F.col("ad_id").isNotNull())
+    holders, pairs = _holders(customers), F.count("*").alias("pairs")
+    return CreditRoutes(
+        contact_ads=ads,
+        shared_phones=holders.groupBy("phone").agg(pairs).where(F.col("pairs") > 1),
+        phone_ads=holders.join(ads, "psid").groupBy("phone", "ad_id").agg(pairs),
+    )
 
 
 def credit_totals(
-    sales: DataFrame, customers: DataFrame, referrals: DataFrame, by: Sequence[str] = ()
+    sales: DataFrame, routes: CreditRoutes, by: Sequence[str] = (), holders: DataFrame | None = None
 ) -> DataFrame:
     """:func:`shared_credit` of ``sales``: :func:`order_totals` per psid, phone and ``by``.
 
     The result is linear in the totals, so negative ones withdraw credit that was given earlier.
+    Hot phones are cheaper to find among their ``holders`` than in routes not yet computed.
     """
-    ads = last_ads(referrals).where(F.col("ad_id").isNotNull())
-    holders = _holders(customers)
-
-    sharers = holders.groupBy("phone").agg(F.count("*").alias("pairs")).where(F.col("pairs") > 1)
     own = sales.where(F.col("psid").isNotNull())
-    own = lookup_join(lookup_join(own, ads, "psid"), sharers, "phone", "left", counted_in=own)
+    credited = lookup_join(own, routes.contact_ads, "psid")
+    own = lookup_join(credited, routes.shared_phones, "phone", "left", counted_in=own)
 
-    phone_ads = holders.join(ads, "psid").groupBy("phone", "ad_id").agg(F.count("*").alias("pairs"))
     phone_sales = sales.where(F.col("psid").isNull())
     if by:
-        through_phone = fan_out_join(phone_ads, phone_sales, "phone")
+        through_phone = fan_out_join(routes.phone_ads, phone_sales, "phone")
     else:
-        through_phone = lookup_join(phone_ads, phone_sales, "phone", counted_in=holders)
+        through_phone = lookup_join(routes.phone_ads, phone_sales, "phone", counted_in=holders)
 
     paired_revenue = total(F.col("revenue") * F.coalesce("pairs", F.lit(1)))
     return (
@@ -164,7 +181,7 @@ def single_credit(
     orders: DataFrame, customers: DataFrame, referrals: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """Like :func:`shared_credit`, but each order goes just once, to its owner's last touch."""
-    latest = last_touch(referrals, ["ad_id", "referred_at", "id"])
+    latest = last_touch(referrals, ["ad_id", "referred_at", "serial"])
     candidates = under_both_owners(latest.join(_holders(customers), "psid", "left"))
     winners = last_per_key(candidates, ["owner"], recency(), ["ad_id"]).dropna(subset="ad_id")
     join = lookup_join if by else DataFrame.join
@@ -174,9 +191,9 @@ def single_credit(
 
 def touch_before_order(orders: DataFrame, customers: DataFrame, referrals: DataFrame) -> DataFrame:
     """Every order with its owner's last touch at or before it, so later clicks change nothing."""
-    clicks = touches(referrals).select("psid", "ad_id", "referred_at", "id")
+    clicks = touches(referrals).select("psid", "ad_id", "referred_at", "serial")
     latest_per_instant = last_per_key(
-        owned_touches(clicks, customers), ["owner", "referred_at"], "id", ["psid", "ad_id"]
+        owned_touches(clicks, customers), ["owner", "referred_at"], "serial", ["psid", "ad_id"]
     )
     probes = orders.select("order_id", "ordered_at", _revenue(), owner())
     return as_of_join(

@@ -18,13 +18,14 @@ from clicktill.functions.phones import find_mobile
 from clicktill.functions.text import is_filled
 from clicktill.operators.chat import DEFAULT_PLATFORM, event_arrival
 from clicktill.operators.frames import stack, with_computed
-from clicktill.operators.merge import change_mark, matching
+from clicktill.operators.merge import change_mark
 from clicktill.operators.messages import by_sending_time, inbound
 from clicktill.operators.ranking import first_per_key
 from clicktill.operators.skew import lookup_join, over_all_cores
 from clicktill.schemas import CUSTOMERS
 
 _ORIGIN = ("platform", "page_id", "first_seen", "created_at", "first_arrival")
+_MANY_DIGITS = "^(?:[^0-9]*+[0-9]){10}"
 
 
 def chat_claims(events: DataFrame, *, event_platform: bool = False) -> DataFrame:
@@ -75,9 +76,8 @@ def merge_customers(stored: DataFrame, claims: DataFrame, phones: DataFrame | No
     claim can move that moment back, ``phones`` must also hold the claimed psids' orders of
     earlier batches, told apart by ``is_new``.
     """
-    mentioned = claims if phones is None else stack(claims.select("psid"), phones.select("psid"))
     whole_row = F.struct(*CUSTOMERS.stored_columns)
-    claims = stack(matching(stored, mentioned, ["psid"]).withColumn("before", whole_row), claims)
+    claims = stack(stored.withColumn("before", whole_row), claims)
     if phones is not None:
         claims = stack(claims, _order_claims(phones, claims))
 
@@ -111,7 +111,11 @@ def message_phones(messages: DataFrame) -> DataFrame:
 
 def phones_from_chat(customers: DataFrame, messages: DataFrame) -> DataFrame:
     """Customers without a phone, completed from the earliest message in which they typed one."""
-    typed = message_phones(inbound(messages))
+    blank = customers.where(~is_filled("phone")).select("psid")
+    # Few texts have as many digits as a phone. Only those are joined, and then searched properly.
+    hopeful = inbound(messages).where(F.col("body").rlike(_MANY_DIGITS))
+    theirs = hopeful.join(blank, "psid", "left_semi")
+    typed = with_computed(theirs, phone=find_mobile("body")).dropna(subset="phone")
     return _fill_blank(customers, first_per_key(typed, ["psid"], by_sending_time(), ["phone"]))
 
 

@@ -1,8 +1,8 @@
 """The conflict rules by which feed rows enter keyed tables.
 
-Each operator takes the ``stored`` rows and the ``offers`` of a batch, which carry an ``arrival``,
-and returns only the rows that change, marked as inserts or updates. Winners remember their arrival,
-so a batch can be repeated, split or applied out of order and the table ends up the same.
+Each rule takes the ``offers`` of a batch, which carry an ``arrival``, and the ``stored`` rows with
+their keys. It returns only the rows that change, marked as inserts or updates. Winners remember
+their arrival, so a batch can be repeated, split or applied out of order to the same effect.
 """
 
 from __future__ import annotations
@@ -23,30 +23,10 @@ def change_mark(is_update: Column) -> Column:
     return F.when(is_update, UPDATE).otherwise(INSERT).alias(CHANGE)
 
 
-def matching(stored: DataFrame, offers: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is on offer.
-
-    Narrowing the table first lets Spark broadcast a batch that it finds small, and then the table
-    is scanned but not shuffled. An anti or outer join from the batch's side could not do that.
-    """
-    return stored.join(offers.select(*key).distinct(), list(key), "left_semi")
-
-
-def unseen(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Of ``rows``, which have one row per key, those whose key is not stored, as inserts."""
-    known = stored.select(*key).join(rows, list(key), "left_semi")
-    return rows.join(known, list(key), "left_anti").withColumn(CHANGE, F.lit(INSERT))
-
-
-def insert_missing(stored: DataFrame, offers: DataFrame, table: Table) -> DataFrame:
-    """Insert the first offer of each unknown key, for good; stored rows are never displaced."""
-    return unseen(stored, first_per_key(offers, table.key, "arrival"), table.key)
-
-
 def keep_first(stored: DataFrame, offers: DataFrame, table: Table) -> DataFrame:
     """The first arrival of a key wins as a whole, even if a later one was merged before it."""
     key = list(table.key)
-    held = matching(stored, offers, key).select(*key, stored_first("first_arrival").alias("held"))
+    held = stored.select(*key, stored_first("first_arrival").alias("held"))
     values = [name for name in offers.columns if name in table.columns and name not in key]
     return (
         first_per_key(offers, key, "arrival", [*values, "arrival"])
@@ -70,7 +50,7 @@ def keep_last(
     """
     replaced = [name for name in table.columns if name not in (*table.key, *set_once)]
     versions = stack(
-        matching(stored, offers, table.key).withColumn("is_stored", F.lit(True)),
+        stored.withColumn("is_stored", F.lit(True)),
         offers.withColumns(
             {**dict.fromkeys(table.lineage, F.col("arrival")), "is_stored": F.lit(False)}
         ),

@@ -1,40 +1,26 @@
-"""Appending referrals, which have no natural key, under serial ids that survive a replay."""
+"""Giving referrals, which have no natural key, serial ids that survive a replay."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktill.operators.merge import change_mark, unseen
 from clicktill.operators.sequences import with_row_number
 from clicktill.schemas import REFERRALS
 from clicktill.sources.tables import conform
 
 
-def append_referrals(stored: DataFrame, referrals: DataFrame) -> DataFrame:
-    """The changes that append every delivery of a referral that the table does not hold yet.
+def as_deliveries(referrals: DataFrame) -> DataFrame:
+    """The feed's referrals as rows of the table, all but their ids."""
+    renamed = referrals.withColumnsRenamed({"arrival": "first_arrival", "received_at": "created_at"})
+    return conform(renamed, REFERRALS.stored_columns).drop("id")
 
-    A redelivered click is a new row, but reading the same delivery again adds nothing. Ids continue
-    from the highest stored one and rise with arrival, because they break ties between clicks of
-    the same instant. If deliveries are read after others that arrived later, they swap ids with
-    those, so the numbering does not depend on batches.
+
+def number_referrals(stored: DataFrame, deliveries: DataFrame, highest_id: int) -> DataFrame:
+    """The deliveries that are not stored yet, with ids above ``highest_id`` that rise with arrival.
+
+    A redelivered click is a new row, but reading the same delivery again adds nothing. A stored id
+    never changes, so a delivery that is read late gets a higher id than some that arrived after it.
     """
-    highest, merged_before = stored.agg(F.max("id"), F.count("first_arrival")).first()
-    highest = highest or 0
-    new = referrals.withColumnsRenamed({"arrival": "first_arrival", "received_at": "created_at"})
-    if merged_before:
-        new = unseen(stored.where(F.col("first_arrival").isNotNull()), new, ["first_arrival"])
-    new = conform(new, REFERRALS.stored_columns).drop("id")
-    rows = with_row_number(new, ["first_arrival"], "id").withColumn("id", F.col("id") + highest)
-    if merged_before:
-        overtaken = stored.where(F.col("first_arrival") > new.agg(F.min("first_arrival")).scalar())
-        if not overtaken.isEmpty():
-            rows = _ids_in_arrival_order(rows.unionByName(overtaken))
-    return rows.select("*", change_mark(F.col("id") <= highest))
-
-
-def _ids_in_arrival_order(rows: DataFrame) -> DataFrame:
-    """Deal the rows' ids out again, the lowest to the first arrival."""
-    ids = with_row_number(rows.select("id"), ["id"], "place")
-    queue = with_row_number(rows.drop("id"), ["first_arrival"], "place")
-    return queue.join(ids, "place").drop("place")
+    new = deliveries.join(stored, "first_arrival", "left_anti")
+    return with_row_number(new, ["first_arrival"], "id").withColumn("id", F.col("id") + highest_id)

@@ -19,13 +19,8 @@ from clicktill.sources.scratch import scratch_table
 ROWS_PER_TASK_SETTING = "spark.clicktill.hotKeyRows"
 _DEFAULT_ROWS_PER_TASK = 200_000
 
-# The bound on what is broadcast about hot keys. A key outside the most frequent 10,000 holds less
-# than a ten-thousandth of the rows, and is joined like any other.
-_MAX_HOT_KEYS = 10_000
-
-# Spark splits files no finer than about 4 MB, so with under 2 MB per core half the cores are idle.
-_BYTES_PER_CORE = 2 * 2**20
-_TINY_BYTES = 2**19
+# A table of keys is broadcast if it has been counted at no more than this many tasks' rows.
+_BROADCAST_TASKS = 5
 
 
 def rows_per_task(rows: DataFrame) -> int:
@@ -39,16 +34,26 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:
-    """Ahead of costly work per row, deal out an input that Spark would read in only a few tasks.
+    """Ahead of costly work per row, deal out files that Spark would read in only a few tasks.
 
-    An input with enough splits for every core, or too tiny to repay a shuffle, is left as it is.
+    The rows should come straight from a scan. With enough splits, they are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not _TINY_BYTES < _input_bytes(rows) < cores * _BYTES_PER_CORE:
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores or not rows.inputFiles():
         return rows
     return rows.repartition(cores)
 
 
+def key_set(rows: DataFrame, key: Sequence[str], count: int | None = None) -> DataFrame:
+    """The rows' keys, for a semi or anti join that does not shuffle its other side if they are few.
+
+    ``count`` is the number of rows, if the caller knows it.
+    """
+    keys = rows.select(*key)
+    is_few = _may_broadcast(keys, keys.count() if count is None else count)
+    return F.broadcast(keys) if is_few else keys.distinct()
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -59,19 +64,24 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts``, where a key may be hot, with ``lookup``, which has about one row per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Nothing needs doing if the
-    facts are few, or if Spark finds the lookup small enough to broadcast. Otherwise the facts of a
-    hot key are dealt over several tasks, and only that key's lookup row is copied to each of them.
-    Facts are dealt by content, so they should not all be identical.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Without a hot key this is a plain
+    join. Otherwise the facts of a hot key are dealt over several tasks, and only that key's lookup
+    row is copied to each of them. Facts are dealt by content, so they should not all be identical.
 
     Finding the hot keys takes a pass over the facts. If they are costly to compute, name a cheaper
     table as ``counted_in``, in which every key has at least as many rows.
     """
-    small = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if _input_bytes(facts) <= small or _estimated_bytes(lookup) <= small:
+    counted = facts if counted_in is None else counted_in
+    if not has_hot_key(counted, [key]):
         return facts.join(lookup, key, how)
-    hot = _hot_keys(facts if counted_in is None else counted_in, key, rows_per_task(facts))
-    return _salted_join(facts, lookup, hot, key, how)
+    return _salted_join(facts, lookup, _hot_keys(counted, key, rows_per_task(facts)), key, how)
+
+
+def counted_lookup(lookup: DataFrame, key: str, count: int) -> Callable[[DataFrame], DataFrame]:
+    """A left :func:`lookup_join` with a lookup of ``count`` rows, which if few is just broadcast."""
+    if _may_broadcast(lookup, count):
+        return lambda facts: facts.join(F.broadcast(lookup), key, "left")
+    return lambda facts: lookup_join(facts, lookup, key, "left")
 
 
 def repeated_lookup(facts: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
@@ -85,7 +95,7 @@ def repeated_lookup(facts: DataFrame, key: str) -> Callable[[DataFrame], DataFra
         return lambda lookup: facts.join(F.broadcast(lookup), key)
     if most_rows <= share:
         return lambda lookup: facts.join(lookup, key)
-    hot = scratch_table(_hot_keys(facts, key, share))
+    hot = _hot_keys(facts, key, share)
     return lambda lookup: _salted_join(facts, lookup, hot, key, "inner")
 
 
@@ -108,24 +118,19 @@ def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of all the files and caches that the rows are computed from."""
-    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size()))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows, from file sizes; nothing is read to get it."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _may_broadcast(rows: DataFrame, count: int) -> bool:
+    return count <= _BROADCAST_TASKS * rows_per_task(rows)
 
 
 def _hot_keys(rows: DataFrame, key: str, share: int) -> DataFrame:
-    """The keys with more than ``share`` rows, and into how many ``_shares`` each is to be split."""
+    """The keys with more than ``share`` rows, and into how many ``_shares`` each is to be split.
+
+    They are written out, so that Spark knows their size and broadcasts them only if they are few.
+    """
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    hottest = counts.where(F.col("count") > share).orderBy(F.desc("count"), key)
     # A few shares per task spread a key as evenly as any larger number would, with fewer copies.
     shares = F.least(F.ceil(F.col("count") / share), F.lit(16 * _tasks(rows))).alias("_shares")
-    return hottest.limit(_MAX_HOT_KEYS).select(key, shares)
+    return scratch_table(counts.where(F.col("count") > share).select(key, shares))
 
 
 def _salted_join(
@@ -144,10 +149,10 @@ def _deal(rows: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFrame:
     content = F.xxhash64(*rows.columns)
     # Null keys match nothing, so they can go anywhere.
     share = F.when(F.col(key).isNull(), content).otherwise(F.pmod(content, _shares()))
-    return rows.join(F.broadcast(hot), key, "left").withColumn(salt, share).drop("_shares")
+    return rows.join(hot, key, "left").withColumn(salt, share).drop("_shares")
 
 
 def _copy(rows: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFrame:
     """Put each row in every share of its key."""
     every_share = F.explode(F.sequence(F.lit(0), _shares() - 1))
-    return rows.join(F.broadcast(hot), key, "left").withColumn(salt, every_share).drop("_shares")
+    return rows.join(hot, key, "left").withColumn(salt, every_share).drop("_shares")

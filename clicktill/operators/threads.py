@@ -1,4 +1,4 @@
-"""Giving live messages, which arrive without one, the id of their conversation."""
+"""Giving live messages the id of their conversation, and conversations their current figures."""
 
 from __future__ import annotations
 
@@ -7,7 +7,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktill.functions.numbers import or_zero, totals
+from clicktill.operators.frames import stack
+from clicktill.operators.messages import by_sending_time
+from clicktill.operators.ranking import first_per_key
 from clicktill.operators.skew import lookup_join
+from clicktill.sources.scratch import scratch_table
 
 LOOKBACK_DAYS = 7
 
@@ -17,18 +22,20 @@ def unthreaded(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("conversation_id").isNull())
 
 
+def pending_psids(
+    messages: DataFrame, as_of: datetime, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The psids with a recent message that lacks an id. The lookback reaches the scan."""
+    recent = messages.where(F.col("sent_at") >= as_of - timedelta(days=lookback_days))
+    return unthreaded(recent).select("psid").dropna().distinct()
+
+
 def pending_contacts(
     messages: DataFrame, as_of: datetime, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The psids with a recent message that lacks an id, and how many of any age each has."""
-    return (
-        unthreaded(messages)
-        .where(F.col("psid").isNotNull())
-        .groupBy("psid")
-        .agg(F.count("*").alias("missing_messages"), F.max("sent_at").alias("latest"))
-        .where(F.col("latest") >= as_of - timedelta(days=lookback_days))
-        .drop("latest")
-    )
+    """The :func:`pending_psids`, and how many messages of any age each has without an id."""
+    counts = unthreaded(messages).groupBy("psid").agg(F.count("*").alias("missing_messages"))
+    return counts.join(pending_psids(messages, as_of, lookback_days), "psid")
 
 
 def resolve_contacts(pending: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -51,7 +58,50 @@ def resolve_contacts(pending: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
-def fill_conversation_ids(messages: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The messages that gain an id: all that a resolved psid has without one, however old."""
-    found = resolved.where(F.col("conversation_id").isNotNull()).select("psid", "conversation_id")
-    return lookup_join(unthreaded(messages).drop("conversation_id"), found, "psid")
+def fill_conversation_ids(messages: DataFrame) -> DataFrame:
+    """Give each message without an id, however old, the one ``found`` for its psid, if any."""
+    filled = F.col("conversation_id").isNull() & F.col("found").isNotNull()
+    repairs = {"conversation_id": F.coalesce("conversation_id", "found"), "filled": filled}
+    return messages.withColumns(repairs).drop("found")
+
+
+def refreshed_threads(
+    threads: DataFrame, messages: DataFrame, customers: DataFrame, at: datetime
+) -> DataFrame:
+    """The conversations that the stored messages change, and those they reveal, created ``at``.
+
+    Times only widen and counts only rise, as history may be cut short. An unknown id is added if a
+    customer wrote in it. ``is_new_contact`` marks the one that holds its psid's first message.
+    """
+    span = F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
+    opener = F.min(F.when(F.col("direction") == "in", by_sending_time())).alias("opener")
+    writers = scratch_table(
+        messages.withColumns(dict.fromkeys(("earliest", "latest"), F.col("sent_at")))
+        .groupBy("conversation_id", "psid")
+        .agg(*span, F.count("*").alias("messages"), opener)
+    )
+    openers = writers.dropna(subset=["psid", "opener"])
+    owners = customers.select("psid", "page_id", "platform")
+    revealed = first_per_key(
+        lookup_join(openers.dropna(subset="conversation_id"), owners, "psid"),
+        ["conversation_id"],
+        "opener",
+        owners.columns,
+    ).join(threads, "conversation_id", "left_anti")
+    firsts = first_per_key(openers, ["psid"], "opener", ["conversation_id", "opener"])
+    spans = writers.groupBy("conversation_id").agg(*span, *totals("messages"))
+    figures = {
+        "first_message_at": F.least("first_message_at", "earliest"),
+        "last_message_at": F.greatest("last_message_at", "latest"),
+        "message_count": F.greatest(or_zero("message_count"), or_zero("messages")).cast("int"),
+        "is_new_contact": F.col("opener").isNotNull(),
+    }
+    is_same = F.array(*(value.eqNullSafe(F.col(name)) for name, value in figures.items()))
+    return (
+        stack(threads, revealed.withColumn("created_at", F.lit(at)))
+        .join(spans, "conversation_id", "left")
+        .join(firsts, ["conversation_id", "psid"], "left")
+        .where(~F.array_min(is_same))
+        .withColumns(figures)
+        .select(*threads.columns)
+    )

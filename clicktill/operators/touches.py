@@ -7,6 +7,7 @@ takes part, and can win.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +17,26 @@ from clicktill.operators.ranking import first_per_key, last_per_key
 
 AD_SOURCE = "ADS"
 
+# How long after a click the ad platform still counts a conversation as started by it.
+ATTRIBUTION_WINDOW = timedelta(days=7)
+
 
 def touches(referrals: DataFrame) -> DataFrame:
-    return referrals.where(F.col("source") == AD_SOURCE)
+    """The clicks on ads, with a ``serial`` that orders those of one instant as they arrived.
+
+    That is the order of their ids, unless batches were ingested out of turn.
+    """
+    serial = F.struct(*(name for name in ("first_arrival", "id") if name in referrals.columns))
+    return referrals.where(F.col("source") == AD_SOURCE).withColumn("serial", serial)
 
 
 def recency() -> Column:
-    """Highest for the last touch: latest time, those without one last, ties to the highest id."""
-    return F.struct("referred_at", "id")
+    """Highest for the last touch: latest time, those without one last, ties to the later serial."""
+    return F.struct("referred_at", "serial")
 
 
-def seniority(tie_break: str = "id") -> Column:
-    """Lowest for the first touch: earliest time, those without one last, ties to the lowest id."""
+def seniority(tie_break: str = "serial") -> Column:
+    """Lowest for the first touch: earliest time, those without one last, then by ``tie_break``."""
     return F.struct(F.col("referred_at").isNull().alias("is_untimed"), "referred_at", tie_break)
 
 

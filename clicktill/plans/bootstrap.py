@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktill.operators.frames import stack
-from clicktill.operators.merge import unseen
 from clicktill.operators.touches import last_touch
 from clicktill.reports.attribution import lifetime_attribution
 from clicktill.reports.coverage import daily_coverage
 from clicktill.schemas import BUSINESS_TABLES
-from clicktill.sources.store import Store
-from clicktill.sources.tables import Tables, no_rows
+from clicktill.session import side_by_side
+from clicktill.sources.store import Reader, Store
+from clicktill.sources.tables import Tables
 
+TABLES = {table.name: table for table in BUSINESS_TABLES}
 VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
     "last_touch": lambda tables: last_touch(tables.referrals),
     "daily_coverage": daily_coverage,
@@ -23,52 +25,63 @@ VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
-def create_tables(spark: SparkSession, store_dir: str) -> Store:
-    """Create, empty, whichever business tables the store lacks. Existing ones are left alone."""
-    store = Store(spark, store_dir)
-    with store.transaction() as tx:
-        for table in BUSINESS_TABLES:
-            if not tx.has_table(table):
-                tx.insert(table, no_rows(spark, table.columns))
-    return store
+class NamedStore(Store):
+    """A store's :data:`TABLES` and :data:`VIEWS` by name.
 
+    Names are bound anew at each access, so they show the last batch of whichever process wrote it.
+    """
 
-def start_store(spark: SparkSession, store_dir: str) -> Store:
-    """Create missing tables, and name all tables and :data:`VIEWS` in the session, for SQL.
+    def table(self, name: str) -> DataFrame:
+        return _named(self.reader(), name)
+
+    def sql(self, query: str) -> DataFrame:
+        """Run a query that may use any of the names."""
+        reader = self.reader()
+        used = {name: _named(reader, name) for name in (*TABLES, *VIEWS) if name in query.lower()}
+        if not used:
+            return self.spark.sql(query)
+        bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
+        literal = query.replace("{", "{{").replace("}", "}}")
+        return self.spark.sql(f"WITH {bindings} (\n{literal}\n)", **used)
+
+    def row_counts(self) -> DataFrame:
+        """The ``name``, ``kind`` and number of ``rows`` of each table and view."""
+        kinds = dict.fromkeys(TABLES, "table") | dict.fromkeys(VIEWS, "view")
+        return stack(
+            *(
+                self.table(name).agg(
+                    F.lit(name).alias("name"), F.lit(kind).alias("kind"), F.count("*").alias("rows")
+                )
+                for name, kind in kinds.items()
+            )
+        )
 
-    The names follow every commit that this process makes. To see those of another, start again.
-    """
-    store = create_tables(spark, store_dir)
-
-    def name_everything() -> None:
-        snapshot = store.snapshot()
-        frames = {table: snapshot.read(table).select(*table.columns) for table in BUSINESS_TABLES}
-        for table, rows in frames.items():
-            rows.createOrReplaceTempView(table.name)
-        for name, view in VIEWS.items():
-            view(Tables(frames.__getitem__)).createOrReplaceTempView(name)
-
-    name_everything()
-    store.watch(f"views of session {id(spark)}", name_everything)
+
+def start_store(spark: SparkSession, store_dir: str) -> NamedStore:
+    """Create, empty, whichever business tables the store lacks. Existing ones are left alone."""
+    store = NamedStore(spark, store_dir)
+    if not (store.folder.exists(".") and all(map(store.reader().has_table, BUSINESS_TABLES))):
+        with store.batch() as batch:
+            for table in BUSINESS_TABLES:
+                batch.create(table)
     return store
 
 
+def query_store(spark: SparkSession, store_dir: str, sql: str) -> DataFrame:
+    """Run a SQL query over a store's tables and standing views."""
+    return NamedStore(spark, store_dir).sql(sql)
+
+
 def import_tables(spark: SparkSession, source_dir: str, store_dir: str) -> None:
     """Copy a dump of the business tables into the store. Keys that are stored already are kept."""
-    source = Store(spark, source_dir).snapshot()
-    with Store(spark, store_dir).transaction() as tx:
-        for table in BUSINESS_TABLES:
-            tx.merge(table, unseen(tx.read(table), source.read(table), table.key))
-
-
-def row_counts(spark: SparkSession) -> DataFrame:
-    """The ``name``, ``kind`` and number of ``rows`` of all that :func:`start_store` has named."""
-    kinds = {**{table.name: "table" for table in BUSINESS_TABLES}, **dict.fromkeys(VIEWS, "view")}
-    return stack(
-        *(
-            spark.table(name).agg(
-                F.lit(name).alias("name"), F.lit(kind).alias("kind"), F.count("*").alias("rows")
-            )
-            for name, kind in kinds.items()
-        )
-    )
+    source = Store(spark, source_dir).reader()
+    with Store(spark, store_dir).batch() as batch:
+        copies = [partial(batch.append_unseen, t, source.read(t)) for t in BUSINESS_TABLES]
+        side_by_side(spark, copies)
+        batch.marker.highest_referral_id = None
+
+
+def _named(reader: Reader, name: str) -> DataFrame:
+    if name in VIEWS:
+        return VIEWS[name](Tables(reader.read))
+    return reader.read(TABLES[name]).select(*TABLES[name].columns)

@@ -1,7 +1,7 @@
 """From raw feeds to a finished report in one call.
 
-Each stage commits on its own and changes nothing when repeated, so after a stop the same call
-simply carries on.
+Each stage finishes on its own and reads only the files that it has not seen, so after a stop, or
+on the next day, the same call simply carries on.
 """
 
 from __future__ import annotations
@@ -9,13 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktill.period import Period
-from clicktill.plans.bootstrap import create_tables
-from clicktill.plans.history import load_history
+from clicktill.plans.bootstrap import start_store
 from clicktill.plans.maintenance import backfill_phones
 from clicktill.plans.reporting import export_ad_attribution, export_clv_by_ad
-from clicktill.plans.spend import sync_spend
 from clicktill.sources.feeds import FeedFolders
-from clicktill.streaming.receiver import ingest_live_feeds
+from clicktill.streaming.receiver import ingest_history, ingest_live_feeds, ingest_spend
 
 
 def refresh_and_report_roas(
@@ -23,7 +21,7 @@ def refresh_and_report_roas(
 ) -> DataFrame:
     """Bring all six tables up to date from the four feeds, then export return on ad spend."""
     _refresh_customer_data(spark, feeds.chat_dir, feeds.crm_dir, feeds.history_dir, store_dir)
-    sync_spend(spark, feeds.insights_dir, store_dir)
+    ingest_spend(spark, feeds.insights_dir, store_dir)
     return export_ad_attribution(
         spark, store_dir, export_dir, period.since, period.until, period.tz
     )
@@ -45,7 +43,7 @@ def refresh_and_report_clv(
 def _refresh_customer_data(
     spark: SparkSession, chat_dir: str, crm_dir: str, history_dir: str, store_dir: str
 ) -> None:
-    create_tables(spark, store_dir)
+    start_store(spark, store_dir)
     ingest_live_feeds(spark, chat_dir, crm_dir, store_dir)
-    load_history(spark, history_dir, store_dir)
+    ingest_history(spark, history_dir, store_dir)
     backfill_phones(spark, store_dir)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktill.operators.erasure import with_mentions
 from clicktill.operators.frames import stack
 from clicktill.operators.skew import lookup_join
 from clicktill.schemas import (
     CUSTOMERS,
+    ERASURES,
     MESSAGES,
     ORDER_PHONES,
     ORDERS,
@@ -17,60 +22,55 @@ from clicktill.schemas import (
     THREADS,
     Table,
 )
-from clicktill.sources.scratch import cut_lineage, scratch_table
-from clicktill.sources.store import Snapshot, Store
+from clicktill.session import side_by_side
+from clicktill.sources.scratch import scratch_table
+from clicktill.sources.store import Batch, Store
 
 _PERSONAL_TABLES = (CUSTOMERS, THREADS, MESSAGES, REFERRALS, ORDERS)
 _SIDE_TABLES = (ORDER_PHONES, QUARANTINE)
 
 
-def erase_customers(spark: SparkSession, store_dir: str, requests: DataFrame) -> DataFrame:
+def erase_customers(
+    spark: SparkSession, store_dir: str, requests: DataFrame, at: datetime | None = None
+) -> DataFrame:
     """Remove every row of the requested psids; their orders stay, without psid and phone.
 
-    Others who share a phone are not erased, and revenue totals do not change. The tables are
-    rewritten in full and checked before they are published, so that afterwards no current file
+    Others who share a phone are not erased, and revenue totals do not change. The psids are
+    recorded with ``at`` (default: now), and every later load drops what arrived for them up to
+    then. The rewritten partitions are checked before they count, so that afterwards no current file
     holds the data and :meth:`clicktill.Store.unused_paths` lists the files that do.
 
-    Returns ``rows_before``, ``rows_affected`` and ``rows_after`` per ``table_name``.
+    Returns ``rows_before``, ``rows_affected`` and ``rows_after`` of the five personal tables.
     """
-    requested = scratch_table(
-        requests.select("psid").dropna().distinct().withColumn("is_requested", F.lit(True))
-    )
-    stays = F.col("is_requested").isNull()
-    with Store(spark, store_dir).transaction() as tx:
-        tables = [*_PERSONAL_TABLES, *filter(tx.has_table, _SIDE_TABLES)]
-        before = {table: _flag_requested(tx, table, requested) for table in tables}
-        for table, rows in before.items():
-            if table is ORDERS:
-                identity = {name: F.when(stays, F.col(name)) for name in ("psid", "phone")}
-                tx.replace(table, rows.withColumns(identity))
-            else:
-                tx.replace(table, rows.where(stays))
+    erased_at = F.lit(at or datetime.now(UTC)).alias("erased_at")
+    requested = scratch_table(requests.select("psid").dropna().distinct().select("psid", erased_at))
+    with Store(spark, store_dir).batch() as batch:
+        recorded = stack(batch.read(ERASURES), requested).groupBy("psid")
+        batch.replace(ERASURES, recorded.agg(F.max("erased_at").alias("erased_at")))
+        tables = *_PERSONAL_TABLES, *filter(batch.has_table, _SIDE_TABLES)
+        reports = side_by_side(spark, [partial(_erase, batch, table, requested) for table in tables])
+    return stack(*reports[: len(_PERSONAL_TABLES)])
 
-        after = {table: _flag_requested(tx, table, requested) for table in tables}
-        report = cut_lineage(
-            _census(before, "rows_before", "rows_affected").join(
-                _census(after, "rows_after", "remaining"), "table_name"
-            )
-        )
-        if not report.where(F.col("remaining") > 0).isEmpty():
-            raise RuntimeError("requested psids remain in the rewritten tables; nothing published")
-    return report.drop("remaining")
 
-
-def _flag_requested(snapshot: Snapshot, table: Table, requested: DataFrame) -> DataFrame:
-    """The table with ``is_requested``, which is null on the rows that concern no requested psid."""
-    rows = snapshot.read(table)
-    if table is not QUARANTINE:
+def _erase(batch: Batch, table: Table, requested: DataFrame) -> DataFrame:
+    def flagged(rows: DataFrame) -> DataFrame:
+        if table is QUARANTINE:
+            return with_mentions(rows, "item_id", "raw", requested)
         return lookup_join(rows, requested, "psid", "left")
-    # A rejected item may be too broken to parse, so any text between quotes may be its psid.
-    quoted = rows.select("item_id", F.explode(F.array_distinct(F.split("raw", '"'))).alias("psid"))
-    mentions = lookup_join(quoted, requested, "psid").drop("psid").distinct()
-    return rows.join(mentions, "item_id", "left")
-
 
-def _census(flagged: dict[Table, DataFrame], all_rows: str, requested_rows: str) -> DataFrame:
-    counts = F.count("*").alias(all_rows), F.count("is_requested").alias(requested_rows)
-    return stack(
-        *(rows.agg(F.lit(t.name).alias("table_name"), *counts) for t, rows in flagged.items())
+    partitions = flagged(batch.read(table)).groupBy(batch.partition_of(table))
+    census = partitions.agg(F.count("*"), F.count("erased_at")).collect()
+    before, affected = (sum(row[column] for row in census) for column in (1, 2))
+    if stale := {partition for partition, _, theirs in census if theirs}:
+        rows, stays = flagged(batch.read(table, stale)), F.col("erased_at").isNull()
+        if table is ORDERS:
+            rows = rows.withColumns({name: F.when(stays, F.col(name)) for name in ("psid", "phone")})
+        written = batch.replace(table, rows if table is ORDERS else rows.where(stays), stale)
+        if not flagged(written).where(~stays).isEmpty():
+            raise RuntimeError(f"requested psids remain in {table.name}; nothing was changed")
+    return batch.spark.range(1).select(
+        F.lit(table.name).alias("table_name"),
+        F.lit(before).cast("bigint").alias("rows_before"),
+        F.lit(affected).cast("bigint").alias("rows_affected"),
+        F.lit(batch.read(table).count()).cast("bigint").alias("rows_after"),
     )

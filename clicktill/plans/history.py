@@ -3,35 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clicktill.operators import history
-from clicktill.operators.merge import insert_missing, upsert_threads
-from clicktill.plans.receive import quarantine
+from clicktill.operators.merge import upsert_threads
+from clicktill.operators.ranking import first_per_key
+from clicktill.plans.receive import quarantine, unless_erased
 from clicktill.schemas import CUSTOMERS, HISTORY_PAGES, MESSAGES, THREADS, Table
+from clicktill.session import side_by_side
 from clicktill.sources.feeds import read_feed
-from clicktill.sources.scratch import cut_lineage
-from clicktill.sources.store import Store
+from clicktill.sources.scratch import scratch_table
+from clicktill.sources.store import Batch, Store
+
+_TABLES = (THREADS, CUSTOMERS, MESSAGES)
 
 
 def load_history(
-    spark: SparkSession,
-    history_dir: str,
-    store_dir: str,
-    tables: Sequence[Table] = (THREADS, CUSTOMERS, MESSAGES),
+    spark: SparkSession, history_dir: str, store_dir: str, tables: Sequence[Table] = _TABLES
 ) -> None:
-    """Upsert the landed conversations, and add the customers and messages that are still unknown.
+    """Upsert all landed conversations, and add the customers and messages that are still unknown.
 
     ``tables`` narrows the load to some of the three. Bad items always go to the quarantine.
     """
-    items = cut_lineage(history.parse_history(read_feed(spark, HISTORY_PAGES, history_dir)))
-    additions = {CUSTOMERS: history.history_customers, MESSAGES: history.history_messages}
-    with Store(spark, store_dir).transaction() as tx:
-        if THREADS in tables:
-            tx.merge(THREADS, upsert_threads(tx.read(THREADS), history.history_threads(items)))
-        for table, extract in additions.items():
-            if table in tables:
-                offers = extract(items).withColumnRenamed("received_at", "created_at")
-                tx.merge(table, insert_missing(tx.read(table), offers, table))
-        quarantine(tx, history.history_rejects(items))
+    items = history.parse_history(read_feed(spark, HISTORY_PAGES, history_dir))
+    with Store(spark, store_dir).batch() as batch:
+        apply_history(batch, items, tables)
+
+
+def apply_history(batch: Batch, items: DataFrame, tables: Sequence[Table] = _TABLES) -> None:
+    """Merge parsed history. It is staged as Parquet, so each step reads only its own columns."""
+    items = unless_erased(batch, scratch_table(items))
+    batch.counts["conversations_read"] += items.count()
+    steps = {
+        THREADS: partial(batch.merge, THREADS, history.history_threads(items), upsert_threads),
+        CUSTOMERS: partial(_insert_missing, batch, CUSTOMERS, history.history_customers(items)),
+        MESSAGES: partial(_insert_missing, batch, MESSAGES, history.history_messages(items)),
+    }
+    rejects = partial(quarantine, batch, history.history_rejects(items))
+    side_by_side(batch.spark, [*(step for t, step in steps.items() if t in tables), rejects])
+
+
+def _insert_missing(batch: Batch, table: Table, offers: DataFrame) -> None:
+    """Insert the first offer of each unknown key, for good; stored rows are never displaced."""
+    unknown = offers.join(batch.matching(table, offers), list(table.key), "left_anti")
+    first = first_per_key(unknown, table.key, "arrival")
+    batch.append(table, first.withColumnRenamed("received_at", "created_at"))

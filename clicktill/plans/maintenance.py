@@ -10,9 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktill.functions.numbers import total
 from clicktill.operators import threads
 from clicktill.operators.customers import phones_from_chat
+from clicktill.operators.skew import counted_lookup
 from clicktill.period import Period
 from clicktill.reports.reach import daily_contact_sketches
 from clicktill.schemas import (
@@ -21,10 +21,11 @@ from clicktill.schemas import (
     MESSAGES,
     STORE_TABLES,
     THREAD_LOOKUPS,
+    THREADS,
     Table,
 )
 from clicktill.sources.feeds import read_feed
-from clicktill.sources.scratch import scratch_table
+from clicktill.sources.scratch import cut_lineage
 from clicktill.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -39,9 +40,9 @@ class Repair(NamedTuple):
 
 def backfill_phones(spark: SparkSession, store_dir: str) -> Repair:
     """Scan all stored chat for the phones of customers who have none."""
-    with Store(spark, store_dir).transaction() as tx:
-        tx.update(CUSTOMERS, phones_from_chat(tx.read(CUSTOMERS), tx.read(MESSAGES)))
-    updated = tx.written(CUSTOMERS)
+    with Store(spark, store_dir).batch() as batch:
+        completed = phones_from_chat(batch.read(CUSTOMERS), batch.read(MESSAGES))
+        updated = batch.update(CUSTOMERS, completed).new
     figures = {"customers_updated": updated.count()}
     log.info("phone backfill: %s", figures)
     return Repair(updated, figures)
@@ -54,25 +55,44 @@ def repair_conversation_ids(
     as_of: datetime | None = None,
     lookback_days: int = threads.LOOKBACK_DAYS,
 ) -> Repair:
-    """Fill in the conversation ids of lately active contacts from the landed lookups."""
+    """Fill in the conversation ids of lately active contacts from the landed lookups.
+
+    Only recent messages are read to find those contacts, and only the partitions in which one of
+    their messages gains an id are rewritten.
+    """
     lookups = read_feed(spark, THREAD_LOOKUPS, lookups_dir)
-    with Store(spark, store_dir).transaction() as tx:
-        messages = tx.read(MESSAGES)
-        pending = threads.pending_contacts(messages, as_of or datetime.now(UTC), lookback_days)
-        contacts = scratch_table(threads.resolve_contacts(pending, lookups))
-        tx.update(MESSAGES, threads.fill_conversation_ids(messages, contacts))
-
-        gains = F.when(F.col("conversation_id").isNotNull(), F.col("missing_messages"))
-        counts = contacts.agg(F.count("*"), F.count("conversation_id"), total(gains))
-        waiting, resolved, filled = counts.first()
-        figures = {
-            "pending_psids": waiting,
-            "resolved_psids": resolved,
-            "messages_filled": filled,
-            "messages_still_lacking": threads.unthreaded(messages).count() - filled,
-        }
+    with Store(spark, store_dir).batch() as batch:
+        messages = batch.read(MESSAGES)
+        pending = threads.pending_psids(messages, as_of or datetime.now(UTC), lookback_days)
+        contacts = cut_lineage(threads.resolve_contacts(pending, lookups))
+        waiting, resolved = contacts.agg(F.count("*"), F.count("conversation_id")).first()
+        found = contacts.select("psid", F.col("conversation_id").alias("found")).dropna()
+        with_found = counted_lookup(found, "psid", resolved)
+
+        lacking = with_found(threads.unthreaded(messages).select("message_id", "psid", "sent_at"))
+        partitions = lacking.groupBy(batch.partition_of(MESSAGES))
+        census = partitions.agg(F.count("*"), F.count("found")).collect()
+        stale = {partition for partition, _, gains in census if gains}
+        repaired = threads.fill_conversation_ids(with_found(batch.read(MESSAGES, stale)))
+        if stale:
+            batch.replace(MESSAGES, repaired, stale)
+    figures = {
+        "pending_psids": waiting,
+        "resolved_psids": resolved,
+        "messages_filled": sum(gains for _, _, gains in census),
+        "messages_still_lacking": sum(lacks - gains for _, lacks, gains in census),
+    }
     log.info("conversation id repair: %s", figures)
-    return Repair(tx.written(MESSAGES), figures)
+    return Repair(repaired.where("filled").drop("filled"), figures)
+
+
+def refresh_conversations(spark: SparkSession, store_dir: str, at: datetime | None = None) -> Repair:
+    """Bring the conversations, which only history loads write, up to date from stored messages."""
+    with Store(spark, store_dir).batch() as batch:
+        stored = map(batch.read, (THREADS, MESSAGES, CUSTOMERS))
+        changes = threads.refreshed_threads(*stored, at or datetime.now(UTC))
+        changed = batch.update(THREADS, changes).new
+    return Repair(changed, {"conversations_changed": changed.count()})
 
 
 def refresh_contact_sketches(
@@ -80,26 +100,25 @@ def refresh_contact_sketches(
 ) -> DataFrame:
     """Store a sketch of who wrote on each day of a period, or ever. Returns all stored sketches."""
     store = Store(spark, store_dir)
-    with store.transaction() as tx:
-        messages = tx.read(MESSAGES)
+    with store.batch() as batch:
+        messages = batch.read(MESSAGES)
         if period:
             recent = messages.where(period.contains("sent_at"))
-            tx.update(CONTACT_SKETCHES, daily_contact_sketches(recent, period.tz))
+            batch.update(CONTACT_SKETCHES, daily_contact_sketches(recent, period.tz))
         else:
-            tx.replace(CONTACT_SKETCHES, daily_contact_sketches(messages))
+            batch.replace(CONTACT_SKETCHES, daily_contact_sketches(messages))
     return store.read(CONTACT_SKETCHES)
 
 
 def compact_store(
     spark: SparkSession, store_dir: str, tables: Sequence[Table] = STORE_TABLES
 ) -> None:
-    """Rewrite tables with their updates applied, and sorted so that filters on time skip files."""
-    for table in tables:
-        with Store(spark, store_dir).transaction() as tx:
-            if len(tx.parts(table)) > 1:
-                order = [name for name in (table.sort_by, *table.key) if name]
-                rows = tx.read(table).repartitionByRange(*order).sortWithinPartitions(*order)
-                tx.replace(table, rows)
+    """Rewrite as one folder each partition that several batches have appended to."""
+    with Store(spark, store_dir).batch() as batch:
+        for table in filter(batch.has_table, tables):
+            partitions = batch.marker.folders[table.name]
+            if scattered := {name for name, folders in partitions.items() if len(folders) > 1}:
+                batch.replace(table, batch.read(table, scattered), scattered)
 
 
 def list_unused(spark: SparkSession, store_dir: str) -> list[str]:

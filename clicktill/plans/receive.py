@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -15,14 +16,24 @@ from pyspark.sql import functions as F
 
 from clicktill.operators import chat, crm
 from clicktill.operators.customers import chat_claims, link_claims, merge_customers, order_phones
+from clicktill.operators.erasure import with_mentions, without_erased
 from clicktill.operators.frames import stack
-from clicktill.operators.merge import merge_messages, unseen, upsert_orders
+from clicktill.operators.merge import merge_messages, upsert_orders
 from clicktill.operators.quarantine import accepted
-from clicktill.operators.referrals import append_referrals
-from clicktill.operators.skew import lookup_join
-from clicktill.schemas import CUSTOMERS, MESSAGES, ORDER_PHONES, ORDERS, QUARANTINE, REFERRALS
+from clicktill.operators.referrals import as_deliveries, number_referrals
+from clicktill.schemas import (
+    CUSTOMERS,
+    ERASURES,
+    MESSAGES,
+    ORDER_PHONES,
+    ORDERS,
+    QUARANTINE,
+    REFERRAL_DELIVERIES,
+    REFERRALS,
+)
+from clicktill.session import side_by_side
 from clicktill.sources.scratch import cached
-from clicktill.sources.store import Transaction
+from clicktill.sources.store import Batch
 from clicktill.sources.tables import no_rows
 
 Route = Literal["events", "orders", "links"]
@@ -50,56 +61,76 @@ def parse_routes(payloads: Mapping[Route, DataFrame], rules: ChatRules) -> DataF
     return stack(*(rows.withColumn("route", F.lit(route)) for route, rows in items.items()))
 
 
-def apply_items(tx: Transaction, batch: DataFrame, rules: ChatRules) -> None:
-    """Merge a batch of :func:`parse_routes`, counting each route's ingested and rejected items."""
-    good, rejects = {}, []
-    with cached(batch):
-        for route, is_bad, count in batch.groupBy("route", F.isnotnull("fault")).count().collect():
-            tx.counts[f"{route}_{'rejected' if is_bad else 'ingested'}"] += count
-            items = batch.where(F.col("route") == route)
+def apply_items(batch: Batch, rows: DataFrame, rules: ChatRules) -> None:
+    """Merge rows of :func:`parse_routes`, counting each route's ingested and rejected items."""
+    good, rejects, steps = {}, [], []
+    with cached(rows):
+        items = unless_erased(batch, rows)
+        for route, is_bad, count in items.groupBy("route", F.isnotnull("fault")).count().collect():
+            batch.counts[f"{route}_{'rejected' if is_bad else 'ingested'}"] += count
+            of_route = items.where(F.col("route") == route)
             if is_bad:
-                rejects.append(_REJECTS[route](items))
+                rejects.append(_REJECTS[route](of_route))
             else:
-                good[route] = items
+                good[route] = of_route
 
         if good:
-            _merge_customers(tx, good, rules)
+            steps.append(partial(_merge_customers, batch, good, rules))
         if "orders" in good:
-            tx.merge(ORDERS, upsert_orders(tx.read(ORDERS), accepted(good["orders"])))
-        if rejects:
-            quarantine(tx, stack(*rejects))
+            steps.append(partial(batch.merge, ORDERS, accepted(good["orders"]), upsert_orders))
         if "events" in good:
-            store_chat(tx, good["events"])
-        tx.wait()
+            messages = chat.chat_messages(good["events"])
+            steps.append(partial(batch.merge, MESSAGES, messages, merge_messages))
+            steps.append(partial(append_referrals, batch, chat.chat_referrals(good["events"])))
+        if rejects:
+            steps.append(partial(quarantine, batch, stack(*rejects)))
+        side_by_side(batch.spark, steps)
+
+
+def unless_erased(batch: Batch, items: DataFrame) -> DataFrame:
+    """Parsed items without those that the store has erased before. Every load starts with this."""
+    if not batch.has_table(ERASURES):
+        return items
+    is_order = F.col("route") == "orders" if "route" in items.columns else F.lit(False)
+    return without_erased(items, batch.read(ERASURES), is_order)
 
 
-def store_chat(tx: Transaction, items: DataFrame) -> None:
-    """Store the messages and referrals of parsed chat events."""
-    tx.merge(MESSAGES, merge_messages(tx.read(MESSAGES), chat.chat_messages(items)))
-    tx.merge(REFERRALS, append_referrals(tx.read(REFERRALS), chat.chat_referrals(items)))
+def append_referrals(batch: Batch, referrals: DataFrame) -> None:
+    """Append the deliveries that are new. The highest id is carried from batch to batch."""
+    highest = batch.marker.highest_referral_id
+    if highest is None:
+        highest = batch.read(REFERRALS).agg(F.max("id")).first()[0] or 0
+    deliveries = as_deliveries(referrals)
+    stored = batch.matching(REFERRAL_DELIVERIES, deliveries)
+    added = batch.append(REFERRALS, number_referrals(stored, deliveries, highest))
+    batch.marker.highest_referral_id = highest + added.count()
 
 
-def quarantine(tx: Transaction, rejects: DataFrame) -> None:
+def quarantine(batch: Batch, rejects: DataFrame) -> None:
     """Add rejected items to the quarantine table, each once however often it is read."""
-    rejects = rejects.dropDuplicates(list(QUARANTINE.key))
-    tx.merge(QUARANTINE, unseen(tx.read(QUARANTINE), rejects, QUARANTINE.key))
+    new = rejects.join(batch.matching(QUARANTINE, rejects), "item_id", "left_anti")
+    new = new.dropDuplicates(["item_id"])
+    if batch.has_table(ERASURES):
+        new = with_mentions(new, "item_id", "raw", batch.read(ERASURES))
+        new = new.where(F.col("erased_at").isNull() | (F.col("received_at") > F.col("erased_at")))
+    batch.append(QUARANTINE, new)
 
 
-def _merge_customers(tx: Transaction, items: Mapping[Route, DataFrame], rules: ChatRules) -> None:
-    claims = no_rows(tx.spark, CUSTOMERS.stored_columns)
+def _merge_customers(batch: Batch, items: Mapping[Route, DataFrame], rules: ChatRules) -> None:
+    claims = no_rows(batch.spark, CUSTOMERS.stored_columns)
     if "events" in items:
         events = accepted(items["events"])
         claims = stack(claims, chat_claims(events, event_platform=rules.event_platform))
     if "links" in items:
         claims = stack(claims, link_claims(accepted(items["links"])))
 
-    phones, earlier = [], tx.read(ORDER_PHONES)
-    if tx.parts(ORDER_PHONES):
-        theirs = lookup_join(earlier, claims.select("psid").distinct(), "psid", "left_semi")
-        phones.append(theirs.withColumn("is_new", F.lit(False)))
+    mentioned, phones = claims.select("psid"), []
+    if batch.has_table(ORDER_PHONES):
+        earlier = batch.matching(ORDER_PHONES, claims, ["psid"])
+        phones.append(earlier.withColumn("is_new", F.lit(False)))
     if "orders" in items:
-        new = order_phones(accepted(items["orders"]))
-        tx.merge(ORDER_PHONES, unseen(earlier, new, ORDER_PHONES.key))
+        new = batch.append_unseen(ORDER_PHONES, order_phones(accepted(items["orders"])))
+        mentioned = stack(mentioned, new.select("psid"))
         phones.append(new.withColumn("is_new", F.lit(True)))
-    changes = merge_customers(tx.read(CUSTOMERS), claims, stack(*phones) if phones else None)
-    tx.merge(CUSTOMERS, changes)
+    evidence = claims, stack(*phones) if phones else None
+    batch.merge(CUSTOMERS, mentioned, lambda stored, _: merge_customers(stored, *evidence))

@@ -9,8 +9,7 @@ from clicktill.operators.customers import phones_from_orders
 from clicktill.operators.frames import stack
 from clicktill.operators.merge import merge_messages
 from clicktill.operators.quarantine import accepted
-from clicktill.operators.referrals import append_referrals
-from clicktill.plans.receive import quarantine
+from clicktill.plans.receive import append_referrals, quarantine, unless_erased
 from clicktill.schemas import (
     CHAT_PAYLOADS,
     CRM_PAYLOADS,
@@ -18,7 +17,6 @@ from clicktill.schemas import (
     HISTORY_PAGES,
     INSIGHT_PAGES,
     MESSAGES,
-    REFERRALS,
 )
 from clicktill.sources.feeds import FeedFolders, read_feed
 from clicktill.sources.scratch import cut_lineage
@@ -32,23 +30,23 @@ def replay_messages(spark: SparkSession, chat_dir: str, history_dir: str, store_
     offers = stack(live, history.history_messages(history.parse_history(pages)))
     needed = (*MESSAGES.columns, "received_at", "arrival")
     offers = cut_lineage(offers.select(*(name for name in offers.columns if name in needed)))
-    with Store(spark, store_dir).transaction() as tx:
-        tx.merge(MESSAGES, merge_messages(tx.read(MESSAGES), offers))
+    with Store(spark, store_dir).batch() as batch:
+        batch.merge(MESSAGES, unless_erased(batch, offers), merge_messages)
 
 
 def replay_referrals(spark: SparkSession, chat_dir: str, store_dir: str) -> None:
     """Append the chat feed's referrals, except for deliveries that have been appended before."""
     referrals = chat.referrals_in(read_feed(spark, CHAT_PAYLOADS, chat_dir))
-    with Store(spark, store_dir).transaction() as tx:
-        tx.merge(REFERRALS, append_referrals(tx.read(REFERRALS), cut_lineage(referrals)))
+    with Store(spark, store_dir).batch() as batch:
+        append_referrals(batch, unless_erased(batch, cut_lineage(referrals)))
 
 
 def replay_order_phones(spark: SparkSession, crm_dir: str, store_dir: str) -> DataFrame:
     """Fill blank phones from orders that carry a psid too. Returns the customers it updated."""
     orders = accepted(crm.parse_orders(read_feed(spark, CRM_PAYLOADS, crm_dir)))
-    with Store(spark, store_dir).transaction() as tx:
-        tx.update(CUSTOMERS, phones_from_orders(tx.read(CUSTOMERS), orders))
-    return tx.written(CUSTOMERS)
+    with Store(spark, store_dir).batch() as batch:
+        updated = batch.update(CUSTOMERS, phones_from_orders(batch.read(CUSTOMERS), orders))
+    return updated.new
 
 
 def validate_feeds(spark: SparkSession, feeds: FeedFolders, store_dir: str) -> None:
@@ -63,5 +61,5 @@ def validate_feeds(spark: SparkSession, feeds: FeedFolders, store_dir: str) -> N
         insights.insight_rejects(insights.parse_insights(insight_pages)),
         history.history_rejects(history.parse_history(history_pages)),
     )
-    with Store(spark, store_dir).transaction() as tx:
-        quarantine(tx, rejects)
+    with Store(spark, store_dir).batch() as batch:
+        quarantine(batch, rejects)

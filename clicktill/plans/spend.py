@@ -6,6 +6,7 @@ import logging
 from collections import Counter
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from clicktill.operators.merge import upsert_spend
 from clicktill.operators.quarantine import accepted
 from clicktill.plans.receive import quarantine
 from clicktill.schemas import INSIGHT_PAGES, SPEND
+from clicktill.session import side_by_side
 from clicktill.sources.feeds import read_feed
 from clicktill.sources.scratch import cached
-from clicktill.sources.store import Store, Transaction
+from clicktill.sources.store import Batch, Store
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +30,16 @@ def upgrade_spend_table(spark: SparkSession, store_dir: str, at: datetime | None
     Old rows get nulls for figures that were never fetched, and ``at`` (default: now) as the time
     they were synced.
     """
-    with Store(spark, store_dir).transaction() as tx:
-        missing = tx.missing_columns(SPEND)
+    with Store(spark, store_dir).batch() as batch:
+        # Whatever a batch has written is wide; only the files that the store began with may not be.
+        initial = batch.folders(SPEND, partitions=())
+        missing = SPEND.columns.keys() - spark.read.parquet(initial[0]).columns if initial else ()
         if missing:
-            rows = tx.read(SPEND)
+            rows = batch.read(SPEND, partitions=())
             if "synced_at" in missing:
                 upgraded_at = F.lit(at or datetime.now(UTC))
                 rows = rows.withColumn("synced_at", F.coalesce("synced_at", upgraded_at))
-            tx.replace(SPEND, rows)
+            batch.replace(SPEND, rows, partitions=())
     return bool(missing)
 
 
@@ -56,19 +60,21 @@ def sync_spend(
     if accounts is not None:
         pages = pages.where(F.col("account_id").isin(list(accounts)))
     in_range = F.col("date").between(since or F.col("date"), until or F.col("date"))
-    with Store(spark, store_dir).transaction() as tx:
-        upserted = apply_insights(tx, parse_insights(pages), in_range)
+    with Store(spark, store_dir).batch() as batch:
+        upserted = apply_insights(batch, parse_insights(pages), in_range)
     log.info("upserted %d spend records, by account: %s", upserted.total(), dict(upserted))
     return upserted
 
 
-def apply_insights(tx: Transaction, batch: DataFrame, is_wanted: Column) -> Counter[str]:
-    """Upsert the wanted parsed records and quarantine the bad. Returns counts per account."""
-    with cached(batch.drop("actions")) as items:
+def apply_insights(batch: Batch, rows: DataFrame, is_wanted: Column) -> Counter[str]:
+    """Upsert the wanted parsed records and quarantine the bad. Returns counts per account.
+
+    Only the stored spend of the records' own dates is read, and only its partitions are rewritten.
+    """
+    with cached(rows.drop("actions")) as items:
         records = accepted(items).where(is_wanted)
         upserted = Counter(dict(records.groupBy("account_id").count().collect()))
-        tx.merge(SPEND, upsert_spend(tx.read(SPEND), records))
-        quarantine(tx, insight_rejects(items))
-        tx.wait()
-    tx.counts["spend_records_upserted"] += upserted.total()
+        upsert = partial(batch.merge, SPEND, records, upsert_spend)
+        side_by_side(batch.spark, [upsert, partial(quarantine, batch, insight_rejects(items))])
+    batch.counts["spend_records_upserted"] += upserted.total()
     return upserted

@@ -12,7 +12,7 @@ from clicktill.plans.maintenance import refresh_contact_sketches
 from clicktill.plans.reporting import export_contact_metrics
 from clicktill.queries.defaults import AS_OF, CONTACT_PERIOD
 from clicktill.queries.inputs import landed, stored, working_store
-from clicktill.reports import contacts, coverage, inbox, reach, topics
+from clicktill.reports import contacts, coverage, inbox, reach, sessions, topics
 from clicktill.schemas import THREAD_LOOKUPS
 from clicktill.sources.scratch import new_folder
 
@@ -126,6 +126,11 @@ def pending_contacts_resolve(
     return threads.resolve_contacts(pending, landed(spark, data_dir, THREAD_LOOKUPS))
 
 
+def chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contact's chat, split at seven days of silence, with the ad behind each session."""
+    return sessions.chat_sessions(stored(spark, data_dir))
+
+
 def thread_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation's reported message count against the messages that are stored."""
     tables = stored(spark, data_dir)

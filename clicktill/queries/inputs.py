@@ -55,7 +55,7 @@ def insight_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def working_store(spark: SparkSession, data_dir: str) -> str:
     """The folder of a new store that starts from the data folder's tables."""
-    return Store(spark, data_dir).fork(new_folder(spark, "store")).folder.uri
+    return Store(spark, new_folder(spark, "store")).start_from(Store(spark, data_dir)).folder.uri
 
 
 def table_of(spark: SparkSession, store_dir: str, table: Table) -> DataFrame:

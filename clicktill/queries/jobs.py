@@ -11,11 +11,12 @@ from clicktill.operators.quarantine import faults_by_payload
 from clicktill.period import Period
 from clicktill.plans import bootstrap, end_to_end, maintenance, replay
 from clicktill.plans.history import load_history
+from clicktill.plans.integrity import audit_store
 from clicktill.plans.spend import sync_spend
 from clicktill.queries.defaults import AS_OF, ATTRIBUTION_PERIOD, REFRESHED_PERIOD
 from clicktill.queries.inputs import feed_folders, path_of, stored, table_of, working_store
 from clicktill.reports.attribution import restatement
-from clicktill.schemas import CUSTOMERS, MESSAGES, QUARANTINE, REFERRALS, THREAD_LOOKUPS
+from clicktill.schemas import CUSTOMERS, MESSAGES, QUARANTINE, REFERRALS, THREAD_LOOKUPS, THREADS
 from clicktill.sources.scratch import new_folder
 from clicktill.streaming.receiver import ingest_live_feeds
 
@@ -23,12 +24,12 @@ from clicktill.streaming.receiver import ingest_live_feeds
 def store_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start an empty store, import the tables and start again, counting rows after each start."""
     store_dir = new_folder(spark, "store")
-    bootstrap.start_store(spark, store_dir)
-    at_first = bootstrap.row_counts(spark).withColumnRenamed("rows", "rows_at_first_start")
+    at_first = bootstrap.start_store(spark, store_dir).row_counts()
     bootstrap.import_tables(spark, data_dir, store_dir)
-    bootstrap.start_store(spark, store_dir)
-    afterwards = bootstrap.row_counts(spark).withColumnRenamed("rows", "rows_after_restart")
-    return at_first.join(afterwards, ["name", "kind"])
+    afterwards = bootstrap.start_store(spark, store_dir).row_counts()
+    return at_first.withColumnRenamed("rows", "rows_at_first_start").join(
+        afterwards.withColumnRenamed("rows", "rows_after_restart"), ["name", "kind"]
+    )
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +86,18 @@ def conversation_id_repair(
     return _flag_changed(ids, changed, "message_id", "filled")
 
 
+def conversations_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations, after bringing them up to date from the stored messages."""
+    store_dir = working_store(spark, data_dir)
+    maintenance.refresh_conversations(spark, store_dir, AS_OF)
+    return table_of(spark, store_dir, THREADS).drop("created_at")
+
+
+def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows break each key, required value, allowed value and reference of the tables."""
+    return audit_store(spark, data_dir, new_folder(spark, "findings"))
+
+
 def late_data_restatement(
     spark: SparkSession, data_dir: str, period: Period = ATTRIBUTION_PERIOD
 ) -> DataFrame:

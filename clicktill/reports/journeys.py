@@ -38,7 +38,7 @@ def ad_funnel(tables: Tables) -> DataFrame:
 
 def touch_model_comparison(tables: Tables) -> DataFrame:
     """Each ad's revenue if an order goes to its first ad, to its last, or evenly to all of them."""
-    clicks = _ad_clicks(tables).select("psid", "ad_id", "referred_at", "id")
+    clicks = _ad_clicks(tables).select("psid", "ad_id", "referred_at", "serial")
     owner_ads = cut_lineage(
         owned_touches(clicks, tables.customers)
         .groupBy("owner", "ad_id")
@@ -73,9 +73,9 @@ def journey_conversion_chance(tables: Tables) -> DataFrame:
     """
     clicks = _ad_clicks(tables).dropna(subset=["psid", "referred_at"])
     steps = with_previous(
-        clicks.select("psid", "ad_id", "referred_at", "id"),
+        clicks.select("psid", "ad_id", "referred_at", "serial"),
         keys=["psid"],
-        order=["referred_at", "id"],
+        order=["referred_at", "serial"],
         value="ad_id",
         name="state",
     )

@@ -62,7 +62,7 @@ def person_clv_by_ad(tables: Tables) -> DataFrame:
         owner(), "person_id", F.lit(True).alias("is_linked")
     )
     orders = tables.orders.withColumns({key: F.nullif(key, F.lit("")) for key in ("psid", "phone")})
-    firsts = first_touch(tables.referrals, ["ad_id", "referred_at", "id"]).select(
+    firsts = first_touch(tables.referrals, ["ad_id", "referred_at", "serial"]).select(
         as_owner("psid").alias("owner"), "ad_id", seniority().alias("seniority")
     )
     facts = stack(order_totals(orders, owner()), firsts).join(members, "owner", "left")

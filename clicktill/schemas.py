@@ -11,7 +11,7 @@ A *psid* is one person's chat id on one business page. Money is whole dong.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 MONEY = "decimal(14,0)"
 ARRIVAL = "struct<received_at:timestamp,payload_id:bigint,feed:int,outer_pos:int,inner_pos:int>"
@@ -33,14 +33,16 @@ class Table:
     a merge reach the same result in whatever order batches are applied, and are hidden from
     reports. A null there means that the value predates every feed item.
 
-    ``sort_by`` is the column that compaction clusters files on, so that filters on it skip files.
+    ``dated_by`` is the date or time by which files are partitioned and sorted, so that filters on
+    it skip files. If ``key_fixes_date``, a key's row can only lie in the partition of that date.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     lineage: tuple[str, ...] = ()
-    sort_by: str | None = None
+    dated_by: str | None = None
+    key_fixes_date: bool = False
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -69,6 +71,7 @@ CUSTOMERS = Table(
     },
     key=("psid",),
     lineage=("first_arrival", "link_arrival", "name_arrival", "fill_arrival"),
+    dated_by="created_at",
 )
 
 THREADS = Table(
@@ -86,6 +89,7 @@ THREADS = Table(
     },
     key=("conversation_id",),
     lineage=("first_arrival", "last_arrival"),
+    dated_by="last_message_at",
 )
 
 MESSAGES = Table(
@@ -101,7 +105,7 @@ MESSAGES = Table(
     },
     key=("message_id",),
     lineage=("first_arrival",),
-    sort_by="sent_at",
+    dated_by="sent_at",
 )
 
 REFERRALS = Table(
@@ -121,9 +125,12 @@ REFERRALS = Table(
     },
     key=("id",),
     lineage=("first_arrival",),
-    sort_by="referred_at",
+    dated_by="created_at",
 )
 
+# The same table, looked up by the feed item that a row came from.
+REFERRAL_DELIVERIES = replace(REFERRALS, key=("first_arrival",), key_fixes_date=True)
+
 ORDERS = Table(
     "pos_orders",
     {
@@ -138,7 +145,7 @@ ORDERS = Table(
     },
     key=("order_id",),
     lineage=("first_arrival", "last_arrival"),
-    sort_by="ordered_at",
+    dated_by="ordered_at",
 )
 
 SPEND = Table(
@@ -156,7 +163,8 @@ SPEND = Table(
     },
     key=("ad_id", "date"),
     lineage=("last_arrival",),
-    sort_by="date",
+    dated_by="date",
+    key_fixes_date=True,
 )
 
 BUSINESS_TABLES = (CUSTOMERS, THREADS, MESSAGES, REFERRALS, ORDERS, SPEND)
@@ -167,6 +175,8 @@ ORDER_PHONES = Table(
     "order_phones",
     {"arrival": ARRIVAL, "psid": "string", "phone": "string"},
     key=("arrival",),
+    dated_by="arrival.received_at",
+    key_fixes_date=True,
 )
 
 QUARANTINE = Table(
@@ -181,14 +191,17 @@ QUARANTINE = Table(
         "raw": "string",
     },
     key=("item_id",),
-    sort_by="received_at",
+    dated_by="received_at",
+    key_fixes_date=True,
 )
 
+ERASURES = Table("erasures", {"psid": "string", "erased_at": "timestamp"}, key=("psid",))
+
 CONTACT_SKETCHES = Table(
     "contact_sketches", {"day": "date", "messages": "bigint", "sketch": "binary"}, key=("day",)
 )
 
-STORE_TABLES = (*BUSINESS_TABLES, ORDER_PHONES, QUARANTINE, CONTACT_SKETCHES)
+STORE_TABLES = (*BUSINESS_TABLES, ORDER_PHONES, QUARANTINE, ERASURES, CONTACT_SKETCHES)
 
 # What whoever lands a payload adds to it.
 RECEIPT = {"payload_id": "bigint", "received_at": "timestamp"}

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on the cluster's shared storage. Nothing is ever deleted or overwritten through it."""
+    """A path on the cluster's shared storage."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -27,20 +27,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files under a subfolder."""
-        return self._files.getContentSummary(self._child(name)).getLength()
-
     def names(self, pattern: str) -> list[str]:
         """The base names of the entries that match a glob, sorted."""
         matches = self._files.globStatus(self._child(pattern)) or []
         return [match.getPath().getName() for match in matches]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._files.globStatus(self._child(pattern))
-        return matches[-1].getPath().getName() if matches else None
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -58,5 +49,12 @@ class Folder:
             stream.close()
         return not self._files.exists(final) and self._files.rename(draft, final)
 
+    def new_scratch(self) -> str:
+        """Make a subfolder under a fresh name, which is removed again when the application ends."""
+        name = f"scratch-{uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        self._files.deleteOnExit(self._child(name))
+        return self.resolve(name)
+
     def _child(self, name: str):
         return self._to_path(self._root, name)

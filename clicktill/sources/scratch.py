@@ -9,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktill.sources.files import Folder
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -41,13 +43,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and continue from a Parquet copy of them.
+    """Compute the rows now and continue from a Parquet copy, which lasts as long as this run.
 
     Slower to make than :func:`cut_lineage`, but Spark then knows the rows' true size when it picks
     a join, whereas a checkpoint inherits an estimate that grows with every join before it.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
+    path = f"{Folder(spark, shared_folder(spark)).new_scratch()}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -1,280 +1,237 @@
-"""Keyed tables in a folder of plain Parquet, changed all at once or not at all.
+"""Keyed tables as Parquet partitioned by date, written one batch at a time::
 
-Parquet cannot be updated in place, and a stream may run a batch twice. So a job writes only the
-rows it adds or changes, to new folders, and then publishes a small numbered list of the folders
-that make up each table::
+    chat_messages/7-1f0c94ab/period=2026-06-18/part-00000.parquet
+    _batches/0000000007.json
 
-    _commits/0000000007.json
-    chat_messages/<id>/change=insert/    rows with new keys
-    chat_messages/<id>/change=update/    newer versions of rows written before
-
-A job that stops before publishing leaves nothing that a reader can see. A folder that merely holds
-``<table>.parquet`` files is a store too; those files are its starting state and are never touched.
+A batch appends new rows, and rewrites just the partitions in which a stored row changes, so reading
+is always a plain scan. It writes to new folders, since the library never deletes stored data, and
+its marker then names the folders in use. A batch that stops early has no effect.
 """
 
 from __future__ import annotations
 
 import threading
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime, time, timedelta
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktill.schemas import CHANGE, INSERT, UPDATE, Table, ddl
-from clicktill.sources import commits
-from clicktill.sources.commits import Commit, Part
+from clicktill.functions.times import local_date
+from clicktill.operators.skew import key_set
+from clicktill.schemas import CHANGE, UPDATE, Table, ddl
+from clicktill.sources import markers
 from clicktill.sources.files import Folder
+from clicktill.sources.markers import INITIAL
+from clicktill.sources.scratch import cut_lineage
 from clicktill.sources.tables import Tables, conform, no_rows
 
-# A table's small parts are rewritten together once there are this many, so that a stream can run
-# for ever without leaving its readers ever more folders to open.
-MAX_SMALL_PARTS = 32
-_SMALL_PART_BYTES = 256 * 2**20
+# How many days a partition spans. A store keeps the value that it was first written with.
+PARTITION_DAYS_SETTING = "spark.clicktill.partitionDays"
+_DEFAULT_PARTITION_DAYS = 28
+_PERIOD, _UNDATED = "period", "undated"
 
-# Of several updates to one key, that with the highest number in this column counts.
-_WRITE_NUMBER = "write_number"
+_turns: dict[str, threading.RLock] = {}
 
-_commit_lock = threading.Lock()
-_watchers: dict[str, tuple[str, Callable[[], None]]] = {}
 
+class Merged(NamedTuple):
+    """The rows that a merge wrote, and the stored rows that they took the place of."""
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed a table while this one was changing it. Run the job again."""
+    new: DataFrame
+    replaced: DataFrame
 
 
-class Snapshot:
-    """All tables as of one commit. Later commits do not change what it reads."""
+class Reader:
+    """The tables as the last finished batch left them."""
 
     def __init__(self, spark: SparkSession, folder: Folder) -> None:
-        self.spark = spark
-        self._folder = folder
-        self._commit = commits.latest(folder)
-
-    @property
-    def counters(self) -> Counter[str]:
-        """The totals of all that jobs have added to their transactions' ``counts``."""
-        return Counter(self._commit.counters)
+        self.spark, self._folder, self.marker = spark, folder, markers.latest(folder)
+        days = spark.conf.get(PARTITION_DAYS_SETTING, str(_DEFAULT_PARTITION_DAYS))
+        self.marker.partition_days = self.marker.partition_days or int(days)
 
     def has_table(self, table: Table) -> bool:
-        return table.name in self._commit.parts
+        return table.name in self.marker.folders
 
-    def has_batch(self, stream_id: str, batch_id: int) -> bool:
-        """Whether this micro-batch of a stream has been applied already."""
-        return self._commit.last_batches.get(stream_id, -1) >= batch_id
-
-    def parts(self, table: Table) -> list[Part]:
-        return self._commit.parts.get(table.name, [])
+    def folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+        return [
+            self._folder.resolve(path)
+            for partition, paths in self.marker.folders.get(table.name, {}).items()
+            if partitions is None or partition in partitions or partition == INITIAL
+            for path in paths
+        ]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows, with their lineage. A table that is absent is empty."""
-        inserts, updates = _by_change(self.parts(table))
-        rows = self._scan(inserts, table.stored_columns)
-        if not updates:
-            return rows
-        newer = self._latest_updates(table, updates).select(*table.stored_columns)
-        return newer.unionByName(rows.join(newer, list(table.key), "left_anti"))
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table with its lineage, or all that some partitions may hold. If absent, no rows."""
+        return self._scan(table, self.folders(table, partitions))
+
+    def partition_of(self, table: Table) -> Column:
+        """The partition that a row belongs in. Nonsensical dates count as none."""
+        if table.dated_by is None:
+            return F.lit(_UNDATED).alias(_PERIOD)
+        day = _date_of(table)
+        first_day = F.date_sub(day, F.unix_date(day) % self.marker.partition_days)
+        label = F.when(F.year(day).between(2000, 2099), first_day.cast("string"))
+        return label.otherwise(_UNDATED).alias(_PERIOD)
+
+    def matching(self, table: Table, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that share their ``key``, by default the table's, with any of ``rows``."""
+        return self._look_up(table, rows, list(key or table.key))[0]
+
+    def _look_up(self, table: Table, rows: DataFrame, key: list[str]) -> tuple[DataFrame, set[str]]:
+        """:meth:`matching`, and the partitions that were read in full to get it."""
+        if not self.folders(table):
+            return self.read(table), set()
+        keys, in_range = key_set(rows, key), F.lit(True)
+        if table.key_fixes_date and key == list(table.key):
+            partitions, in_range = self._dates_of(table, rows)
+        else:
+            partitions = self._holding(table, keys, set(self.marker.folders[table.name]))
+        return self.read(table, partitions).where(in_range).join(keys, key, "left_semi"), partitions
+
+    def _holding(self, table: Table, keys: DataFrame, among: set[str]) -> set[str]:
+        """The partitions that hold any of the keys. This scans only the key and date columns."""
+        if len(among) < 2:
+            return among
+        holders = self.read(table, among).join(keys, keys.columns, "left_semi")
+        return {label for (label,) in holders.select(self.partition_of(table)).distinct().collect()}
+
+    def _dates_of(self, table: Table, rows: DataFrame) -> tuple[set[str], Column]:
+        """The rows' own partitions, and a filter on their range of dates that reaches the scan."""
+        day, stored = _date_of(table), F.col(table.dated_by)
+        spans = rows.groupBy(self.partition_of(table)).agg(F.min(day), F.max(day)).collect()
+        partitions = {label for label, _, _ in spans}
+        if not spans or _UNDATED in partitions:
+            return partitions, F.lit(bool(spans))
+        bounds = min(span[1] for span in spans), max(span[2] for span in spans) + timedelta(days=1)
+        if table.columns.get(table.dated_by) != "date":
+            bounds = [datetime.combine(bound, time.min, UTC) for bound in bounds]
+        return partitions, (stored >= bounds[0]) & (stored < bounds[1])
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, table.stored_columns)
+        return self.spark.read.schema(ddl(table.stored_columns)).parquet(*folders)
+
+
+class Batch(Reader):
+    """One run of a job, which sees its own writes. Different tables may be written side by side."""
 
-    def tables(self) -> Tables:
-        return Tables(lambda table: self.read(table).select(*table.columns))
-
-    def missing_columns(self, table: Table) -> list[str]:
-        """Declared columns that the table's oldest files lack, and which therefore read as null."""
-        parts = self.parts(table)
-        if not parts:
-            return []
-        present = self.spark.read.parquet(self._folder.resolve(parts[0].path)).columns
-        return [name for name in table.columns if name not in present]
-
-    def _latest_updates(self, table: Table, parts: list[Part]) -> DataFrame:
-        updates = self._scan(parts, {**table.stored_columns, _WRITE_NUMBER: "bigint"})
-        if len(parts) == 1:
-            return updates
-        latest = F.max_by(F.struct(*updates.drop(*table.key).columns), _WRITE_NUMBER)
-        return updates.groupBy(*table.key).agg(latest.alias("row")).select(*table.key, "row.*")
-
-    def _scan(self, parts: list[Part], columns: Mapping[str, str]) -> DataFrame:
-        if not parts:
-            return no_rows(self.spark, columns)
-        paths = [self._folder.resolve(part.path) for part in parts]
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
-
-
-class Transaction(Snapshot):
-    """A snapshot that takes changes and sees them.
-
-    Writes to different tables run side by side. What a job adds to ``counts`` is committed together
-    with its rows.
-    """
-
-    def __init__(self, spark: SparkSession, folder: Folder, pool: ThreadPoolExecutor) -> None:
+    def __init__(self, spark: SparkSession, folder: Folder) -> None:
         super().__init__(spark, folder)
         self.counts: Counter[str] = Counter()
-        self._pool = pool
-        self._write_number = self._commit.writes
-        self._kept: dict[Table, list[Part]] = {}
-        self._writing: dict[Table, Future[list[Part]]] = {}
-        self._batches: dict[str, int] = {}
-
-    def insert(self, table: Table, rows: DataFrame) -> None:
-        """Add rows whose keys the table does not hold."""
-        self._write(table, self.parts(table), rows, INSERT)
-
-    def update(self, table: Table, rows: DataFrame) -> None:
-        """Put rows, one per key, in place of any rows with those keys."""
-        self._write(table, self.parts(table), rows, UPDATE)
-
-    def merge(self, table: Table, changes: DataFrame) -> None:
-        """Apply the result of a merge operator, whose ``change`` column says what each row is."""
-        self._write(table, self.parts(table), changes, None)
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make the rows the whole of the table."""
-        self._write(table, [], rows, INSERT)
-
-    def written(self, table: Table) -> DataFrame:
-        """The rows of the last write to a table, read back from its files."""
-        return self._scan(self._writing[table].result(), table.stored_columns)
-
-    def wait(self) -> None:
-        """Block until the writes have finished, for instance before releasing their input."""
-        for write in self._writing.values():
-            write.result()
-
-    def mark_batch(self, stream_id: str, batch_id: int) -> None:
-        """Record that this transaction applies a stream's micro-batch."""
-        self._batches[stream_id] = batch_id
-
-    def parts(self, table: Table) -> list[Part]:
-        if table not in self._writing:
-            return super().parts(table)
-        return self._kept[table] + self._writing[table].result()
-
-    def _write(self, table: Table, kept: list[Part], rows: DataFrame, change: str | None) -> None:
-        self._write_number += 1
-        rows = conform(rows, {**table.stored_columns, **({} if change else {CHANGE: "string"})})
-        rows = rows.withColumn(_WRITE_NUMBER, F.lit(self._write_number).cast("bigint"))
-        in_background = inheritable_thread_target(self.spark)(self._save)
-        self._kept[table] = kept
-        self._writing[table] = self._pool.submit(in_background, table, rows, change)
-
-    def _save(self, table: Table, rows: DataFrame, change: str | None) -> list[Part]:
-        path = f"{table.name}/{uuid4().hex}"
-        rows.write.parquet(self._folder.resolve(path), partitionBy=None if change else CHANGE)
-        paths = {change: path} if change else {c: f"{path}/{CHANGE}={c}" for c in (INSERT, UPDATE)}
-        return [
-            Part(path, change, self._folder.size(path) < _SMALL_PART_BYTES)
-            for change, path in paths.items()
-            if self._folder.exists(path)
-        ]
 
-    def _with_small_parts_folded(self, table: Table) -> list[Part]:
-        small = [part for part in self.parts(table) if part.is_small]
-        if len(small) < MAX_SMALL_PARTS:
-            return self.parts(table)
-        inserts, updates = _by_change(small)
-        parts = [part for part in self.parts(table) if not part.is_small]
-        if inserts:
-            rows = self._scan(inserts, table.stored_columns)
-            parts += self._save(table, rows.hint("rebalance"), INSERT)
-        if updates:
-            parts += self._save(table, self._latest_updates(table, updates), UPDATE)
-        return parts
-
-    def _publish(self) -> bool:
-        """Commit on top of whatever is latest. False if there was nothing to commit."""
-        changed = {table.name: self._with_small_parts_folded(table) for table in self._writing}
-        if not (changed or self._batches):
-            return False
-        with _commit_lock:
-            while True:
-                latest = commits.latest(self._folder)
-                for name in changed:
-                    if latest.parts.get(name, []) != self._commit.parts.get(name, []):
-                        raise ConcurrentWriteError(f"{name} was changed by another job")
-                following = Commit(
-                    number=latest.number + 1,
-                    writes=max(latest.writes, self._write_number),
-                    parts=latest.parts | changed,
-                    last_batches=latest.last_batches | self._batches,
-                    counters=dict(Counter(latest.counters) + self.counts),
-                )
-                if commits.publish(self._folder, following):
-                    return True
+    def create(self, table: Table) -> None:
+        self.marker.folders.setdefault(table.name, {})
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows whose keys the table does not hold. Returns them as read back."""
+        path = f"{table.name}/{self.marker.number + 1}-{uuid4().hex[:8]}"
+        dated = conform(rows, table.stored_columns).select("*", self.partition_of(table))
+        if table.dated_by:
+            dated = dated.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, table.dated_by)
+        dated.write.partitionBy(_PERIOD).parquet(self._folder.resolve(path))
+        written = [f"{path}/{name}" for name in self._folder.names(f"{path}/{_PERIOD}=*")]
+        self.create(table)
+        for folder in written:
+            self.marker.folders[table.name].setdefault(folder.rpartition("=")[2], []).append(folder)
+        return self._scan(table, [self._folder.resolve(folder) for folder in written])
+
+    def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+        """:meth:`append` those of the rows, which have one per key, whose key is not stored."""
+        return self.append(table, rows.join(self.matching(table, rows), list(table.key), "left_anti"))
+
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """Put the rows in place of what :meth:`read` gives for the same partitions."""
+        held = self.marker.folders.get(table.name, {})
+        for partition in [*held] if partitions is None else [INITIAL, *partitions]:
+            held.pop(partition, None)
+        return self.append(table, rows)
+
+    def merge(
+        self, table: Table, offers: DataFrame, rule: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> Merged:
+        """:meth:`apply` what a merge rule makes of the stored rows on offer and of the offers."""
+        stored, partitions = self._look_up(table, offers, list(table.key))
+        return self.apply(table, rule(stored, offers), partitions)
+
+    def update(self, table: Table, rows: DataFrame) -> Merged:
+        """Put rows, one per key, in place of any stored rows with those keys."""
+        return self.apply(table, rows.withColumn(CHANGE, F.lit(UPDATE)))
+
+    def apply(self, table: Table, changes: DataFrame, among: set[str] | None = None) -> Merged:
+        """Write rows whose ``change`` column says if they may have a stored row to replace."""
+        changes = cut_lineage(conform(changes, {**table.stored_columns, CHANGE: "string"}))
+        rows, updates = changes.agg(F.count("*"), F.count_if(F.col(CHANGE) == UPDATE)).first()
+        new, key = changes.drop(CHANGE), list(table.key)
+        if not updates:
+            if rows:
+                self.append(table, new)
+            return Merged(new, new.limit(0))
+        keys = key_set(changes.where(F.col(CHANGE) == UPDATE), key, updates)
+        held = set(self.marker.folders.get(table.name, {}))
+        stale = self._holding(table, keys, held if among is None else among)
+        before = self.read(table, stale)
+        self.replace(table, before.join(keys, key, "left_anti").unionByName(new), stale)
+        return Merged(new, before.join(keys, key, "left_semi"))
 
 
 class Store:
-    """The tables kept in one folder."""
+    """The tables kept in one folder, which one process writes at a time."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, folder)
 
-    def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.folder)
+    def reader(self) -> Reader:
+        """Absent tables read as empty, but a mistyped path must not pass for an empty store."""
+        if not self.folder.exists("."):
+            raise FileNotFoundError(f"there is no store at {self.folder.uri}")
+        return Reader(self.spark, self.folder)
 
     def tables(self) -> Tables:
-        """The business tables, all as of the same commit."""
-        self._require_folder()
-        return self.snapshot().tables()
+        """The business tables, all as of the same batch."""
+        return Tables(self.reader().read)
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of one table."""
-        return self.snapshot().read(table).select(*table.columns)
+        return self.reader().read(table).select(*table.columns)
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Publish the changes made in the block together, unless the block raises."""
-        with ThreadPoolExecutor(thread_name_prefix="store-write") as pool:
-            transaction = Transaction(self.spark, self.folder, pool)
-            yield transaction
-        if transaction._publish():
-            for uri, callback in list(_watchers.values()):
-                if uri == self.folder.uri:
-                    callback()
-
-    def fork(self, folder: str) -> Store:
-        """A store in ``folder`` that starts from this one's tables, without copying a row.
-
-        If that store has been started before, it is returned as it is.
-        """
-        self._require_folder()
-        fork, source = Store(self.spark, folder), commits.latest(self.folder)
-        if commits.latest(fork.folder).number == 0:
-            shared = {
-                name: [Part(self.folder.resolve(part.path), part.change) for part in parts]
-                for name, parts in source.parts.items()
-            }
-            commits.publish(fork.folder, Commit(number=1, writes=source.writes, parts=shared))
-        return fork
-
-    def watch(self, name: str, callback: Callable[[], None]) -> None:
-        """Call back after each commit this process makes here, in place of any other ``name``."""
-        _watchers[name] = self.folder.uri, callback
+    def batch(self) -> Iterator[Batch]:
+        """Mark the block's writes as finished, unless it raises. This process's jobs take turns."""
+        with _turns.setdefault(self.folder.uri, threading.RLock()):
+            batch = Batch(self.spark, self.folder)
+            yield batch
+            markers.write_next(self.folder, batch.marker)
+
+    def start_from(self, source: Store) -> Store:
+        """Let a new store begin with another's files as its initial tables, which it only reads."""
+        tables = source.reader()
+        with self.batch() as batch:
+            for name in tables.marker.folders.keys() - batch.marker.folders.keys():
+                paths = [path for paths in tables.marker.folders[name].values() for path in paths]
+                batch.marker.folders[name] = {INITIAL: [*map(source.folder.resolve, paths)]}
+        return self
 
     def unused_paths(self) -> list[str]:
-        """What the current tables no longer need, for the owner of the storage to purge.
-
-        The library deletes nothing itself: a fork may still read these paths, and a running job may
-        be reading them or be about to publish them.
-        """
-        unused = commits.superseded(self.folder)
-        for table, parts in commits.latest(self.folder).parts.items():
-            used = {part.path.split(f"/{CHANGE}=")[0] for part in parts}
-            found = [f"{table}/{name}" for name in self.folder.names(f"{table}/*")]
-            found += self.folder.names(f"{table}.parquet")
-            unused += [path for path in found if path not in used]
+        """The files that later batches have replaced, for the owner of the storage to purge."""
+        unused = []
+        for table, partitions in self.reader().marker.folders.items():
+            found = self.folder.names(f"{table}.parquet") + [
+                f"{table}/{write}/{partition}"
+                for write in self.folder.names(f"{table}/*")
+                for partition in self.folder.names(f"{table}/{write}/{{{_PERIOD}=*,_temporary}}")
+            ]
+            unused += sorted(set(found).difference(*partitions.values()))
         return [self.folder.resolve(path) for path in unused]
 
-    def _require_folder(self) -> None:
-        """Absent tables read as empty, but a mistyped path must not pass for an empty store."""
-        if not self.folder.exists("."):
-            raise FileNotFoundError(f"there is no store at {self.folder.uri}")
-
 
-def _by_change(parts: list[Part]) -> tuple[list[Part], list[Part]]:
-    return [p for p in parts if p.change == INSERT], [p for p in parts if p.change == UPDATE]
+def _date_of(table: Table) -> Column:
+    is_date = table.columns.get(table.dated_by) == "date"
+    return F.col(table.dated_by) if is_date else local_date(table.dated_by, "UTC")

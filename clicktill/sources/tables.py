@@ -33,7 +33,7 @@ class Tables:
     """
 
     def __init__(self, load: Callable[[Table], DataFrame]) -> None:
-        self._load = load
+        self._open = load
 
     @classmethod
     def of(cls, spark: SparkSession, frames: Mapping[Table, DataFrame]) -> Tables:
@@ -41,8 +41,8 @@ class Tables:
 
         def load(table: Table) -> DataFrame:
             if table in frames:
-                return conform(frames[table], table.columns)
-            return no_rows(spark, table.columns)
+                return conform(frames[table], table.stored_columns)
+            return no_rows(spark, table.stored_columns)
 
         return cls(load)
 
@@ -60,7 +60,8 @@ class Tables:
 
     @cached_property
     def referrals(self) -> DataFrame:
-        return self._load(REFERRALS)
+        """With ``first_arrival`` too, which orders clicks of the same instant."""
+        return self._open(REFERRALS)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -69,3 +70,6 @@ class Tables:
     @cached_property
     def spend(self) -> DataFrame:
         return self._load(SPEND)
+
+    def _load(self, table: Table) -> DataFrame:
+        return self._open(table).drop(*table.lineage)

@@ -17,33 +17,33 @@ from clicktill.operators.frames import stack
 from clicktill.operators.merge import change_mark
 from clicktill.operators.messages import timed_inbound
 from clicktill.operators.sequences import as_of_join
-from clicktill.operators.skew import lookup_join
-from clicktill.operators.touches import touches
+from clicktill.operators.skew import key_set
+from clicktill.operators.touches import ATTRIBUTION_WINDOW, touches
 from clicktill.schemas import MESSAGES, REFERRALS, Table
 from clicktill.sources.feeds import stream_feed
 from clicktill.sources.scratch import cached
-from clicktill.sources.store import Store, Transaction
+from clicktill.sources.store import Batch, Store
 from clicktill.streaming.runner import CATCH_UP, Pace, run_stream
 
-# How long after a click the ad platform still counts a conversation as started by it.
-ATTRIBUTION_WINDOW = timedelta(days=7)
-
 CLICKS = Table(
     "clicks",
     {"id": "bigint", "psid": "string", "ad_id": "string", "referred_at": "timestamp"},
     key=("id",),
-    sort_by="referred_at",
+    dated_by="referred_at",
 )
 
 INBOUND_TIMES = Table(
     "inbound_times",
     {"psid": "string", "message_id": "string", "sent_at": "timestamp"},
     key=("message_id",),
-    sort_by="sent_at",
+    dated_by="sent_at",
 )
 
 CLICK_MATCHES = Table(
-    "click_matches", {**CLICKS.columns, **INBOUND_TIMES.columns}, key=("id",), sort_by="referred_at"
+    "click_matches",
+    {**CLICKS.columns, **INBOUND_TIMES.columns},
+    key=("id",),
+    dated_by="referred_at",
 )
 
 
@@ -70,10 +70,11 @@ def track_click_matches(
     return view.read(CLICK_MATCHES)
 
 
-def _apply(tx: Transaction, batch: DataFrame, window: int) -> None:
-    tx.insert(CLICKS, batch.where(F.col("referred_at").isNotNull()))
-    tx.insert(INBOUND_TIMES, batch.where(F.col("sent_at").isNotNull()))
-    new = stack(tx.written(CLICKS), tx.written(INBOUND_TIMES))
+def _apply(batch: Batch, rows: DataFrame, window: int) -> None:
+    new = stack(
+        batch.append(CLICKS, rows.where(F.col("referred_at").isNotNull())),
+        batch.append(INBOUND_TIMES, rows.where(F.col("sent_at").isNotNull())),
+    )
     time = F.unix_micros(F.coalesce("referred_at", "sent_at"))
     first, last = new.agg(F.min(time), F.max(time)).first()
     if first is None:
@@ -81,8 +82,8 @@ def _apply(tx: Transaction, batch: DataFrame, window: int) -> None:
 
     def within_reach(table: Table, end: int, contacts: DataFrame) -> DataFrame:
         span = (F.timestamp_micros(F.lit(edge)) for edge in (first - window, end))
-        rows = tx.read(table).where(F.col(table.sort_by).between(*span))
-        return lookup_join(rows, contacts.select("psid").distinct(), "psid", "left_semi")
+        rows = batch.read(table).where(F.col(table.dated_by).between(*span))
+        return rows.join(key_set(contacts, ["psid"]), "psid", "left_semi")
 
     with cached(within_reach(CLICKS, last, new)) as clicks:
         if not clicks.count():
@@ -96,4 +97,4 @@ def _apply(tx: Transaction, batch: DataFrame, window: int) -> None:
     matches = nearest.where(micros_between("referred_at", "sent_at") <= window)
     held = within_reach(CLICK_MATCHES, last, new).select("id", F.col("message_id").alias("held"))
     changed = matches.join(held, "id", "left").where(~F.col("held").eqNullSafe(F.col("message_id")))
-    tx.merge(CLICK_MATCHES, changed.select("*", change_mark(F.col("held").isNotNull())))
+    batch.apply(CLICK_MATCHES, changed.select("*", change_mark(F.col("held").isNotNull())))

@@ -1,32 +1,56 @@
 """Keeping the dashboard's daily figures current, restating past days when late events change them.
 
-A new click moves a contact on every day they ever wrote, so no window can be closed. Instead each
-batch takes the contacts it concerns out of the counts as they were, and puts them back as they are.
+A new click moves a contact on every day they ever wrote, so no window can be closed. Instead the
+view keeps one row per contact, with their days and their last touch. Each batch takes the rows it
+changes out of the counts as they were, and puts them back as they are.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktill.functions.numbers import totals
-from clicktill.operators.chat import chat_messages, chat_referrals, parse_chat
+from clicktill.functions.times import local_date
+from clicktill.operators.chat import chat_messages, parse_chat, referrals_in
 from clicktill.operators.frames import stack
-from clicktill.operators.merge import matching
-from clicktill.operators.messages import inbound, timed_inbound
-from clicktill.operators.skew import lookup_join
+from clicktill.operators.merge import change_mark
+from clicktill.operators.messages import inbound
+from clicktill.operators.referrals import as_deliveries
 from clicktill.operators.touches import touches
 from clicktill.period import BUSINESS_TZ
-from clicktill.plans.receive import store_chat
-from clicktill.reports.contacts import daily_contacts_by_ad, kpis_from_counts
-from clicktill.schemas import CHAT_PAYLOADS, MESSAGES, REFERRALS, Table
+from clicktill.reports.contacts import kpis_from_counts
+from clicktill.schemas import ARRIVAL, CHAT_PAYLOADS, Table, ddl
 from clicktill.sources.feeds import stream_feed
-from clicktill.sources.scratch import cached
-from clicktill.sources.store import Store, Transaction
+from clicktill.sources.scratch import cut_lineage
+from clicktill.sources.store import Batch, Merged, Store
+from clicktill.sources.tables import Tables, conform
+from clicktill.streaming.dedupe import KNOWN_MESSAGES, first_deliveries, with_winners
 from clicktill.streaming.runner import CATCH_UP, Pace, run_stream
 
+# The fields of a touch, in an order that makes the last touch the greatest.
+_TOUCH = {"referred_at": "timestamp", "first_arrival": ARRIVAL, "id": "bigint", "ad_id": "string"}
+
+CONTACT_DAYS = Table(
+    "contact_days",
+    {
+        "psid": "string",
+        "days": "array<struct<day: date, messages: bigint>>",
+        "last_day": "date",
+        "touch": f"struct<{ddl(_TOUCH)}>",
+    },
+    key=("psid",),
+    dated_by="last_day",
+)
+
+# What each streamed message counted for, in case a copy that arrived before it turns up.
+MESSAGE_DAYS = Table(
+    "message_days",
+    {"message_id": "string", "psid": "string", "direction": "string", "day": "date"},
+    key=("message_id",),
+    dated_by="day",
+)
+
 DAILY_AD_CONTACTS = Table(
     "daily_ad_contacts",
     {"day": "date", "ad_id": "string", "is_touched": "boolean", "contacts": "bigint"},
@@ -56,46 +80,75 @@ def track_daily_kpis(
 ) -> DataFrame:
     """Keep the daily KPIs in ``view_dir``, and return them.
 
-    The view starts from the tables that ``store_dir`` holds when it first runs.
+    The view starts from the tables that ``store_dir`` holds when it first runs, and never reads
+    them again.
     """
-    view = Store(spark, store_dir).fork(view_dir)
-    with view.transaction() as tx:
-        if not tx.has_table(DAILY_KPIS):
-            _publish(tx, daily_contacts_by_ad(tx.read(MESSAGES), tx.read(REFERRALS), tz))
-    items = parse_chat(stream_feed(spark, CHAT_PAYLOADS, chat_dir, pace.max_files))
-    run_stream(items, view, DAILY_KPIS.name, partial(_apply, tz=tz), pace)
+    view = Store(spark, view_dir)
+    with view.batch() as batch:
+        if not batch.has_table(DAILY_KPIS):
+            _start(batch, Store(spark, store_dir).tables(), tz)
+    payloads = stream_feed(spark, CHAT_PAYLOADS, chat_dir, pace.max_files)
+    messages = chat_messages(parse_chat(payloads)).withColumn("day", local_date("sent_at", tz))
+    events = stack(
+        with_winners(messages.select(*MESSAGE_DAYS.columns, "arrival"), batch.folders(KNOWN_MESSAGES)),
+        _clicks(as_deliveries(referrals_in(payloads))),
+    )
+    run_stream(events, view, DAILY_KPIS.name, _apply, pace)
     return view.read(DAILY_KPIS)
 
 
-def _apply(tx: Transaction, batch: DataFrame, tz: str) -> None:
-    with cached(batch) as items, cached(_concerned(tx, items)) as psids:
-        tx.counts["contacts_restated"] += psids.count()
-        before = _counts_of(tx, psids, tz).withColumn("contacts", -F.col("contacts"))
-        store_chat(tx, items)
-        counts = (
-            stack(tx.read(DAILY_AD_CONTACTS), before, _counts_of(tx, psids, tz))
-            .groupBy(*DAILY_AD_CONTACTS.key)
-            .agg(*totals("contacts"))
-        )
-        _publish(tx, counts.where(F.col("contacts") > 0))
-        tx.wait()
+def _start(batch: Batch, tables: Tables, tz: str) -> None:
+    batch.append(KNOWN_MESSAGES, tables.messages)
+    messages = tables.messages.withColumn("day", local_date("sent_at", tz))
+    news = stack(_writing(messages, 1), _clicks(tables.referrals))
+    nobody = batch.read(CONTACT_DAYS)
+    _restate(batch, Merged(batch.append(CONTACT_DAYS, _with_news(nobody, news)), nobody))
+
+
+def _apply(batch: Batch, rows: DataFrame) -> None:
+    events = cut_lineage(rows)
+    messages = batch.apply(MESSAGE_DAYS, first_deliveries(events))
+    clicks = events.select("psid", "touch").dropna()
+    news = stack(_writing(messages.new, 1), _writing(messages.replaced, -1), clicks)
+    _restate(batch, batch.merge(CONTACT_DAYS, news, _with_news))
+
 
+def _writing(messages: DataFrame, sign: int) -> DataFrame:
+    return inbound(messages).select("psid", "day", F.lit(sign).alias("messages")).dropna()
 
-def _concerned(tx: Transaction, items: DataFrame) -> DataFrame:
-    """Who wrote or clicked in the batch, and whose stored message a copy in it may displace."""
-    messages = chat_messages(items)
-    contested = matching(tx.read(MESSAGES), messages, MESSAGES.key)
-    rows = inbound(messages), inbound(contested), touches(chat_referrals(items))
-    return stack(*(frame.select("psid") for frame in rows)).distinct()
 
+def _clicks(referrals: DataFrame) -> DataFrame:
+    clicks = conform(touches(referrals), {"psid": "string", **_TOUCH})
+    return clicks.select("psid", F.struct(*_TOUCH).alias("touch")).dropna()
 
-def _counts_of(tx: Transaction, psids: DataFrame, tz: str) -> DataFrame:
-    messages = timed_inbound(tx.read(MESSAGES)).select("message_id", "psid", "direction", "sent_at")
-    referrals = tx.read(REFERRALS).select("id", "psid", "ad_id", "source", "referred_at")
-    theirs = (lookup_join(rows, psids, "psid", "left_semi") for rows in (messages, referrals))
-    return daily_contacts_by_ad(*theirs, tz)
 
+def _with_news(stored: DataFrame, news: DataFrame) -> DataFrame:
+    before = stored.select("psid", "touch", F.lit(True).alias("is_stored"), F.inline_outer("days"))
+    carried = F.max("touch").alias("touch"), F.max("is_stored").alias("is_stored")
+    day = F.when(F.col("messages") > 0, F.struct("day", "messages"))
+    return (
+        stack(before, news)
+        .groupBy("psid", "day")
+        .agg(*totals("messages"), *carried)
+        .groupBy("psid")
+        .agg(F.collect_list(day).alias("days"), F.max("day").alias("last_day"), *carried)
+        .select("*", change_mark(F.col("is_stored")))
+    )
+
+
+def _restate(batch: Batch, contacts: Merged) -> None:
+    def counted(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(
+            F.explode("days.day").alias("day"),
+            "touch.ad_id",
+            F.col("touch").isNotNull().alias("is_touched"),
+            F.lit(sign).alias("contacts"),
+        )
 
-def _publish(tx: Transaction, counts: DataFrame) -> None:
-    tx.replace(DAILY_AD_CONTACTS, counts)
-    tx.replace(DAILY_KPIS, kpis_from_counts(tx.read(DAILY_AD_CONTACTS)))
+    counts = (
+        stack(batch.read(DAILY_AD_CONTACTS), counted(contacts.new, 1), counted(contacts.replaced, -1))
+        .groupBy(*DAILY_AD_CONTACTS.key)
+        .agg(*totals("contacts"))
+    )
+    written = batch.replace(DAILY_AD_CONTACTS, counts.where(F.col("contacts") > 0))
+    batch.replace(DAILY_KPIS, kpis_from_counts(written))

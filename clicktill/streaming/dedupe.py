@@ -1,15 +1,23 @@
-"""Removing redelivered messages from the chat stream."""
+"""Removing redelivered messages from the chat stream.
+
+Spark's state store remembers each message id with its winning arrival. It has no watermark, as a
+copy may come any time later. A batch thus looks up only its own ids, however many came before.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktill.operators.chat import chat_messages, parse_chat
-from clicktill.operators.merge import keep_first
-from clicktill.schemas import CHAT_PAYLOADS, Table
+from clicktill.operators.frames import stack
+from clicktill.operators.merge import change_mark
+from clicktill.schemas import CHANGE, CHAT_PAYLOADS, Table
 from clicktill.sources.feeds import stream_feed
-from clicktill.sources.scratch import cached
-from clicktill.sources.store import Store, Transaction
+from clicktill.sources.scratch import cut_lineage
+from clicktill.sources.store import Batch, Store
 from clicktill.streaming.runner import CATCH_UP, Pace, run_stream
 
 UNIQUE_MESSAGES = Table(
@@ -23,44 +31,50 @@ UNIQUE_MESSAGES = Table(
         "received_at": "timestamp",
     },
     key=("message_id",),
-    lineage=("first_arrival",),
-    sort_by="sent_at",
+    dated_by="received_at",
 )
 
+# The ids that a view found stored when it began. They seed its state, once.
+KNOWN_MESSAGES = Table("known_messages", {"message_id": "string"}, key=("message_id",))
+
 
 def track_unique_messages(
-    spark: SparkSession,
-    chat_dir: str,
-    view_dir: str,
-    pace: Pace = CATCH_UP,
-    forget_after: str | None = None,
+    spark: SparkSession, chat_dir: str, view_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a table with the first delivery of every message, and return it.
+    """Keep a table with the first delivery of every message, and return it."""
 
-    A copy may come any time later, and all ids ever are too many for executors to hold as state.
-    So the table itself is the memory, and each batch reads its ids.
+    def apply(batch: Batch, rows: DataFrame) -> None:
+        batch.apply(UNIQUE_MESSAGES, first_deliveries(cut_lineage(rows)))
 
-    ``forget_after``, such as ``"30 days"``, keeps just the recent ids in Spark's state store and
-    never reads the table. The price: payloads that land later than that are lost, and of copies
-    that differ, the first to be read wins rather than the first to arrive.
-    """
     payloads = stream_feed(spark, CHAT_PAYLOADS, chat_dir, pace.max_files)
     messages = chat_messages(parse_chat(payloads)).select(*UNIQUE_MESSAGES.columns, "arrival")
-    apply_batch = _merge_first_deliveries
-    if forget_after:
-        recent = messages.withWatermark("received_at", forget_after)
-        messages, apply_batch = recent.dropDuplicatesWithinWatermark(["message_id"]), _write_all
     view = Store(spark, view_dir)
-    run_stream(messages, view, UNIQUE_MESSAGES.name, apply_batch, pace)
+    run_stream(with_winners(messages), view, UNIQUE_MESSAGES.name, apply, pace)
     return view.read(UNIQUE_MESSAGES)
 
 
-def _merge_first_deliveries(tx: Transaction, batch: DataFrame) -> None:
-    with cached(batch) as offers:
-        tx.merge(UNIQUE_MESSAGES, keep_first(tx.read(UNIQUE_MESSAGES), offers, UNIQUE_MESSAGES))
-        tx.wait()
+def with_winners(deliveries: DataFrame, known_dirs: Sequence[str] = ()) -> DataFrame:
+    """A stream of deliveries, plus a row with ``change`` for each that is the first of its id.
+
+    That is an update if it displaces one that was read before it but arrived after it. Ids in
+    ``known_dirs`` precede every delivery. Give each batch to :func:`first_deliveries`.
+    """
+    known = (stream_feed(deliveries.sparkSession, KNOWN_MESSAGES, path) for path in known_dirs)
+    claims = stack(deliveries.select("message_id", "arrival"), *known)
+    # In a stream this is the time of the micro-batch, and stays so when the batch is run again.
+    this_batch = F.current_timestamp()
+    ids = claims.withColumn("batch", this_batch).groupBy("message_id")
+    ids = ids.agg(
+        F.min(F.struct("arrival", "batch")).alias("winner"),
+        change_mark(F.min("batch") != F.max("batch")),
+    )
+    winners = ids.where(F.col("winner.batch") == this_batch).select("winner.arrival", CHANGE)
+    return stack(deliveries, winners.dropna())
 
 
-def _write_all(tx: Transaction, batch: DataFrame) -> None:
-    # As updates, because an id that has been forgotten can come by again.
-    tx.update(UNIQUE_MESSAGES, batch)
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """From a materialised batch of :func:`with_winners`, the changes to a table of messages."""
+    is_winner = F.col(CHANGE).isNotNull()
+    deliveries = rows.where(~is_winner & F.col("message_id").isNotNull()).drop(CHANGE)
+    winners = rows.where(is_winner).select("arrival", CHANGE)
+    return deliveries.dropDuplicates(["arrival"]).join(winners, "arrival")

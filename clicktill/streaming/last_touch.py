@@ -1,23 +1,20 @@
-"""Keeping every contact's last-touch ad current as clicks stream in, in any order.
-
-Spark's state store holds one small row per contact who has clicked since the view began. It has no
-watermark, as no click is too late to count.
-"""
+"""Keeping every contact's last-touch ad current as clicks stream in, in any order."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktill.functions.numbers import total
+from clicktill.functions.numbers import totals
 from clicktill.operators.chat import referrals_in
 from clicktill.operators.frames import stack
-from clicktill.operators.merge import change_mark, matching
+from clicktill.operators.merge import change_mark
+from clicktill.operators.referrals import as_deliveries
 from clicktill.operators.touches import recency, touches
-from clicktill.schemas import CHAT_PAYLOADS, REFERRALS, Table
+from clicktill.schemas import ARRIVAL, CHAT_PAYLOADS, Table
 from clicktill.sources.feeds import stream_feed
 from clicktill.sources.scratch import cached
-from clicktill.sources.store import Store, Transaction
+from clicktill.sources.store import Batch, Store
 from clicktill.streaming.runner import CATCH_UP, Pace, run_stream
 
 LAST_TOUCHES = Table(
@@ -28,10 +25,19 @@ LAST_TOUCHES = Table(
         "ref": "string",
         "referred_at": "timestamp",
         "touches": "bigint",
-        "stored_touches": "bigint",
     },
     key=("psid",),
     lineage=("first_arrival",),
+    dated_by="referred_at",
+)
+
+# The feed's clicks that the store had ingested by the time the view began.
+KNOWN_CLICKS = Table(
+    "known_clicks",
+    {"first_arrival": ARRIVAL},
+    key=("first_arrival",),
+    dated_by="first_arrival.received_at",
+    key_fixes_date=True,
 )
 
 
@@ -40,51 +46,39 @@ def track_last_touch(
 ) -> DataFrame:
     """Keep each psid's latest touch and number of touches in ``view_dir``, and return them.
 
-    The view starts from the referrals that ``store_dir`` holds when it first runs, and skips
-    whatever part of the feed those already include.
+    The view ranks the referrals that ``store_dir`` holds when it first runs, and never reads them
+    again. It skips whatever part of the feed those already include.
     """
-    view = Store(spark, store_dir).fork(view_dir)
-    with view.transaction() as tx:
-        stored = touches(tx.read(REFERRALS)).where(F.col("psid").isNotNull())
-        if not tx.has_table(LAST_TOUCHES):
-            start = _latest_and_count(stored, recency(), "stored_touches")
-            tx.insert(LAST_TOUCHES, start.withColumn("touches", F.col("stored_touches")))
-
-    clicks = (
-        touches(referrals_in(stream_feed(spark, CHAT_PAYLOADS, chat_dir, pace.max_files)))
-        .withColumnRenamed("arrival", "first_arrival")
-        .join(stored, "first_arrival", "left_anti")
+    view = Store(spark, view_dir)
+    with view.batch() as batch:
+        if not batch.has_table(LAST_TOUCHES):
+            stored = touches(Store(spark, store_dir).tables().referrals).dropna(subset="psid")
+            contacts = stored.groupBy("psid").agg(_latest(recency()), F.count("*").alias("touches"))
+            batch.append(LAST_TOUCHES, contacts.select("*", "latest.*"))
+            batch.append(KNOWN_CLICKS, stored.dropna(subset="first_arrival"))
+    referrals = referrals_in(stream_feed(spark, CHAT_PAYLOADS, chat_dir, pace.max_files))
+    run_stream(touches(as_deliveries(referrals)), view, LAST_TOUCHES.name, _apply, pace)
+    return view.read(LAST_TOUCHES)
+
+
+def _apply(batch: Batch, rows: DataFrame) -> None:
+    with cached(rows) as clicks:
+        new = clicks.join(batch.matching(KNOWN_CLICKS, clicks), "first_arrival", "left_anti")
+        batch.merge(LAST_TOUCHES, new.withColumn("touches", F.lit(1)), _add_clicks)
+
+
+def _add_clicks(stored: DataFrame, clicks: DataFrame) -> DataFrame:
+    return (
+        stack(stored.withColumn("is_stored", F.lit(True)), clicks)
+        .groupBy("psid")
+        .agg(
+            _latest(F.struct("referred_at", "first_arrival")),
+            *totals("touches"),
+            change_mark(F.count("is_stored") > 0),
+        )
+        .select("*", "latest.*")
     )
-    contacts = _latest_and_count(clicks, _by_time_then_arrival(), "streamed_touches")
-    run_stream(contacts, view, LAST_TOUCHES.name, _apply, pace)
-    return view.read(LAST_TOUCHES).drop("stored_touches")
-
-
-def _by_time_then_arrival() -> Column:
-    return F.struct("referred_at", "first_arrival")
 
 
 def _latest(order: Column) -> Column:
     return F.max_by(F.struct("ad_id", "ref", "referred_at", "first_arrival"), order).alias("latest")
-
-
-def _latest_and_count(clicks: DataFrame, order: Column, count: str) -> DataFrame:
-    contacts = clicks.groupBy("psid").agg(_latest(order), F.count("*").alias(count))
-    return contacts.select("psid", "latest.*", count)
-
-
-def _apply(tx: Transaction, batch: DataFrame) -> None:
-    """Combine the stream's totals for the contacts who just clicked with their rows so far."""
-    with cached(batch) as streamed:
-        changes = (
-            stack(matching(tx.read(LAST_TOUCHES), streamed, ["psid"]), streamed)
-            .groupBy("psid")
-            .agg(
-                _latest(_by_time_then_arrival()),
-                total("stored_touches").alias("stored_touches"),
-                (total("stored_touches") + total("streamed_touches")).alias("touches"),
-                change_mark(F.count("touches") > 0),
-            )
-        )
-        tx.merge(LAST_TOUCHES, changes.select("*", "latest.*"))
-        tx.wait()

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from clicktill.functions.phones import find_mobile
 from clicktill.operators.chat import chat_messages, parse_chat
 from clicktill.operators.frames import stack
-from clicktill.operators.merge import keep_first, matching
 from clicktill.operators.messages import by_sending_time, inbound
-from clicktill.operators.skew import lookup_join
-from clicktill.schemas import CHAT_PAYLOADS, MESSAGES, Table
+from clicktill.schemas import CHAT_PAYLOADS, Table
 from clicktill.sources.feeds import stream_feed
-from clicktill.sources.scratch import cached
-from clicktill.sources.store import Store, Transaction
+from clicktill.sources.scratch import cut_lineage
+from clicktill.sources.store import Batch, Store
+from clicktill.streaming.dedupe import KNOWN_MESSAGES, first_deliveries, with_winners
 from clicktill.streaming.runner import CATCH_UP, Pace, run_stream
 
 KNOWN_CONTACTS = Table("known_contacts", {"psid": "string"}, key=("psid",))
@@ -31,7 +30,8 @@ FRESH_MESSAGES = Table(
         "phone": "string",
     },
     key=("message_id",),
-    lineage=("first_arrival",),
+    lineage=("arrival",),
+    dated_by="sent_at",
 )
 
 NEW_CONTACTS = Table(
@@ -45,6 +45,7 @@ NEW_CONTACTS = Table(
         "phone": "string",
     },
     key=("psid",),
+    dated_by="first_inbound_at",
 )
 
 
@@ -55,13 +56,16 @@ def track_new_contacts(
 
     Someone is new if they had no inbound message in ``store_dir`` when the view first ran.
     """
-    view = Store(spark, store_dir).fork(view_dir)
-    with view.transaction() as tx:
-        if not tx.has_table(KNOWN_CONTACTS):
-            tx.insert(KNOWN_CONTACTS, inbound(tx.read(MESSAGES)).select("psid").distinct())
+    view = Store(spark, view_dir)
+    with view.batch() as batch:
+        if not batch.has_table(KNOWN_CONTACTS):
+            stored = Store(spark, store_dir).tables().messages
+            batch.append(KNOWN_CONTACTS, inbound(stored).select("psid").distinct())
+            batch.append(KNOWN_MESSAGES, stored)
     payloads = stream_feed(spark, CHAT_PAYLOADS, chat_dir, pace.max_files)
     messages = chat_messages(parse_chat(payloads)).withColumn("phone", find_mobile("body"))
     messages = messages.select(*FRESH_MESSAGES.columns, "arrival")
+    messages = with_winners(messages, batch.folders(KNOWN_MESSAGES))
     run_stream(messages, view, NEW_CONTACTS.name, _apply, pace)
     return read_new_contacts(view)
 
@@ -71,20 +75,14 @@ def read_new_contacts(view: Store) -> DataFrame:
     return view.read(NEW_CONTACTS).where(F.col("inbound_messages") > 0)
 
 
-def _apply(tx: Transaction, batch: DataFrame) -> None:
-    key = list(MESSAGES.key)
-    with cached(batch) as offers:
-        earlier = tx.read(FRESH_MESSAGES)
-        already_stored = matching(tx.read(MESSAGES), offers, key)
-        changes = keep_first(earlier, offers, FRESH_MESSAGES)
-        tx.merge(FRESH_MESSAGES, changes.join(already_stored, key, "left_anti"))
-        changed = tx.written(FRESH_MESSAGES)
-
-    writers = inbound(stack(changed, matching(earlier, changed, key))).select("psid").distinct()
-    newcomers = writers.join(tx.read(KNOWN_CONTACTS), "psid", "left_anti")
-    theirs = lookup_join(inbound(tx.read(FRESH_MESSAGES)), newcomers, "psid", "left_semi")
+def _apply(batch: Batch, rows: DataFrame) -> None:
+    changed = stack(*batch.apply(FRESH_MESSAGES, first_deliveries(cut_lineage(rows))))
+    writers = inbound(changed).select("psid")
+    known = batch.matching(KNOWN_CONTACTS, writers)
+    newcomers = cut_lineage(writers.distinct().join(known, "psid", "left_anti"))
+    theirs = inbound(batch.matching(FRESH_MESSAGES, newcomers, ["psid"]))
     opener = F.struct(F.col("sent_at").alias("first_inbound_at"), "page_id", "platform")
-    gave_phone_at = F.when(F.col("phone").isNotNull(), F.col("first_arrival"))
+    gave_phone_at = F.when(F.col("phone").isNotNull(), F.col("arrival"))
     # The bare psids are stacked in so that one who is left without messages is still rewritten.
     contacts = (
         stack(theirs, newcomers)
@@ -95,4 +93,4 @@ def _apply(tx: Transaction, batch: DataFrame) -> None:
             F.min_by("phone", gave_phone_at).alias("phone"),
         )
     )
-    tx.update(NEW_CONTACTS, contacts.select("*", "opener.*"))
+    batch.update(NEW_CONTACTS, contacts.select("*", "opener.*"))

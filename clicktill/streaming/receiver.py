@@ -7,14 +7,19 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
+from clicktill.operators.history import parse_history
 from clicktill.operators.insights import in_refresh_window, parse_insights
+from clicktill.plans.history import apply_history
+from clicktill.plans.maintenance import backfill_phones, repair_conversation_ids
 from clicktill.plans.receive import ChatRules, Route, apply_items, parse_routes
 from clicktill.plans.spend import apply_insights, upgrade_spend_table
-from clicktill.schemas import CHAT_PAYLOADS, CRM_PAYLOADS, INSIGHT_PAGES, Feed
+from clicktill.schemas import CHAT_PAYLOADS, CRM_PAYLOADS, HISTORY_PAGES, INSIGHT_PAGES, Feed
 from clicktill.sources.feeds import stream_feed
 from clicktill.sources.store import Store
 from clicktill.streaming.runner import CATCH_UP, Pace, run_stream
@@ -22,6 +27,38 @@ from clicktill.streaming.runner import CATCH_UP, Pace, run_stream
 _FEEDS: dict[Route, Feed] = {"events": CHAT_PAYLOADS, "orders": CRM_PAYLOADS, "links": CRM_PAYLOADS}
 
 
+@dataclass(frozen=True)
+class Upkeep:
+    """The other jobs that the live ingest runs between its batches, as a store has one writer."""
+
+    lookups_dir: str | None = None
+    """Repair conversation ids from the lookups landed here."""
+
+    insights_dir: str | None = None
+    """Refresh spend from the pages landed here."""
+
+    history_dir: str | None = None
+    """Load the history pages landed here."""
+
+    backfill: bool = False
+    """Search all stored chat for the phones of customers who have none."""
+
+    upkeep_batches: int = 5
+    """Run these jobs once per this many batches, beginning with the first."""
+
+    def run(self, spark: SparkSession, store_dir: str, batch_id: int) -> None:
+        if batch_id % self.upkeep_batches:
+            return
+        if self.insights_dir:
+            refresh_spend(spark, self.insights_dir, store_dir)
+        if self.history_dir:
+            ingest_history(spark, self.history_dir, store_dir)
+        if self.lookups_dir:
+            repair_conversation_ids(spark, self.lookups_dir, store_dir)
+        if self.backfill:
+            backfill_phones(spark, store_dir)
+
+
 def ingest_live_feeds(
     spark: SparkSession,
     chat_dir: str,
@@ -29,10 +66,11 @@ def ingest_live_feeds(
     store_dir: str,
     pace: Pace = CATCH_UP,
     rules: ChatRules | None = None,
+    upkeep: Upkeep | None = None,
 ) -> Counter[str]:
     """Run chat events, orders and links as one stream, so that customers have a single writer."""
     folders = {"events": chat_dir, "orders": crm_dir, "links": crm_dir}
-    return _ingest(spark, folders, store_dir, pace, rules)
+    return _ingest(spark, folders, store_dir, pace, rules, upkeep)
 
 
 def ingest_chat(
@@ -64,14 +102,29 @@ def refresh_spend(
     spark: SparkSession, insights_dir: str, store_dir: str, pace: Pace = CATCH_UP
 ) -> Counter[str]:
     """From each newly landed page, restate the three days before the day on which it arrived."""
+    return _follow_spend(spark, insights_dir, store_dir, pace, "spend", in_refresh_window())
+
+
+def ingest_spend(
+    spark: SparkSession, insights_dir: str, store_dir: str, pace: Pace = CATCH_UP
+) -> Counter[str]:
+    """From each newly landed page, restate every day that it tells of."""
+    return _follow_spend(spark, insights_dir, store_dir, pace, "all-spend", F.lit(True))
+
+
+def ingest_history(spark: SparkSession, history_dir: str, store_dir: str) -> Counter[str]:
+    """Load the newly landed history pages, as one batch, so that their order of arrival decides."""
+    items = parse_history(stream_feed(spark, HISTORY_PAGES, history_dir))
+    return run_stream(items, Store(spark, store_dir), "history", apply_history, CATCH_UP)
+
+
+def _follow_spend(
+    spark: SparkSession, insights_dir: str, store_dir: str, pace: Pace, name: str, is_wanted: Column
+) -> Counter[str]:
     upgrade_spend_table(spark, store_dir)
-    return run_stream(
-        parse_insights(stream_feed(spark, INSIGHT_PAGES, insights_dir, pace.max_files)),
-        Store(spark, store_dir),
-        "spend",
-        partial(apply_insights, is_wanted=in_refresh_window()),
-        pace,
-    )
+    items = parse_insights(stream_feed(spark, INSIGHT_PAGES, insights_dir, pace.max_files))
+    apply_rows = partial(apply_insights, is_wanted=is_wanted)
+    return run_stream(items, Store(spark, store_dir), name, apply_rows, pace)
 
 
 def _ingest(
@@ -80,11 +133,18 @@ def _ingest(
     store_dir: str,
     pace: Pace,
     rules: ChatRules | None = None,
+    upkeep: Upkeep | None = None,
 ) -> Counter[str]:
     rules = rules or ChatRules()
     payloads = {
         route: stream_feed(spark, _FEEDS[route], folder, pace.max_files)
         for route, folder in folders.items()
     }
-    items, store = parse_routes(payloads, rules), Store(spark, store_dir)
-    return run_stream(items, store, "-".join(folders), partial(apply_items, rules=rules), pace)
+    return run_stream(
+        parse_routes(payloads, rules),
+        Store(spark, store_dir),
+        "-".join(folders),
+        partial(apply_items, rules=rules),
+        pace,
+        after_batch=partial((upkeep or Upkeep()).run, spark, store_dir),
+    )

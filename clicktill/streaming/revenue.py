@@ -2,58 +2,83 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktill.functions.numbers import total, totals
-from clicktill.operators.credits import credit_totals, shared_credit
+from clicktill.operators.credits import CreditRoutes, credit_routes, credit_totals, order_totals
 from clicktill.operators.crm import parse_orders
 from clicktill.operators.frames import stack
-from clicktill.operators.merge import matching, upsert_orders
+from clicktill.operators.merge import keep_last
 from clicktill.operators.quarantine import accepted
 from clicktill.schemas import CRM_PAYLOADS, ORDERS, Table
+from clicktill.session import side_by_side
 from clicktill.sources.feeds import stream_feed
-from clicktill.sources.scratch import cached
-from clicktill.sources.store import Store, Transaction
+from clicktill.sources.scratch import cached, cut_lineage
+from clicktill.sources.store import Batch, Reader, Store
+from clicktill.sources.tables import Tables
 from clicktill.streaming.runner import CATCH_UP, Pace, run_stream
 
 AD_REVENUE = Table(
     "ad_revenue", {"ad_id": "string", "orders": "bigint", "revenue": "bigint"}, key=("ad_id",)
 )
 
+SALES = Table(
+    "sales",
+    {name: ORDERS.columns[name] for name in ("order_id", "phone", "psid", "revenue", "ordered_at")},
+    key=("order_id",),
+    lineage=("last_arrival",),
+    dated_by="ordered_at",
+)
+
+# The tables of :class:`CreditRoutes`, each looked up by the first column of its key.
+ROUTES = (
+    Table("contact_ads", {"psid": "string", "ad_id": "string"}, key=("psid",)),
+    Table("shared_phones", {"phone": "string", "pairs": "bigint"}, key=("phone",)),
+    Table(
+        "phone_ads", {"phone": "string", "ad_id": "string", "pairs": "bigint"}, ("phone", "ad_id")
+    ),
+)
+
 
 def track_revenue_by_ad(
     spark: SparkSession, crm_dir: str, store_dir: str, view_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each ad's credited orders and revenue in ``view_dir``, and return them.
 
-    The view starts from the orders that ``store_dir`` holds when it first runs, and goes on using
-    the customers and referrals of that moment.
+    The view starts from the orders that ``store_dir`` holds when it first runs. It works out then,
+    once, which ads each psid and phone lead to.
     """
-    view = Store(spark, store_dir).fork(view_dir)
-    with view.transaction() as tx:
-        if not tx.has_table(AD_REVENUE):
-            tables = tx.tables()
-            tx.insert(AD_REVENUE, shared_credit(tables.orders, tables.customers, tables.referrals))
+    view = Store(spark, view_dir)
+    with view.batch() as batch:
+        if not batch.has_table(AD_REVENUE):
+            _start(batch, Store(spark, store_dir).reader())
     payloads = stream_feed(spark, CRM_PAYLOADS, crm_dir, pace.max_files)
     run_stream(accepted(parse_orders(payloads)), view, AD_REVENUE.name, _apply, pace)
     return view.read(AD_REVENUE)
 
 
-def _apply(tx: Transaction, batch: DataFrame) -> None:
+def _start(batch: Batch, source: Reader) -> None:
+    tables = Tables(source.read)
+    frames = source.read(ORDERS), *credit_routes(tables.customers, tables.referrals)
+    writes = [partial(batch.append, table, rows) for table, rows in zip((SALES, *ROUTES), frames)]
+    sales, *routes = side_by_side(batch.spark, writes)
+    credit = credit_totals(order_totals(sales, "psid", "phone"), CreditRoutes(*routes))
+    batch.append(AD_REVENUE, credit)
+
+
+def _apply(batch: Batch, rows: DataFrame) -> None:
     """Withdraw the credit of the versions that the batch replaces, and credit the new ones."""
-    earlier = tx.read(ORDERS)
-    with cached(batch) as orders:
-        tx.merge(ORDERS, upsert_orders(earlier, orders))
-        new = tx.written(ORDERS)
-    replaced = matching(earlier, new, ORDERS.key)
+    with cached(rows) as orders:
+        new, replaced = batch.merge(SALES, orders, partial(keep_last, table=SALES))
     net_revenue = total(F.col("revenue") * F.col("sign"))
-    net_sales = (
+    net_sales = cut_lineage(
         stack(new.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1)))
         .groupBy("psid", "phone")
         .agg(total("sign").alias("orders"), net_revenue.alias("revenue"))
     )
-    tables = tx.tables()
-    net_credit = credit_totals(net_sales, tables.customers, tables.referrals)
-    ads = stack(tx.read(AD_REVENUE), net_credit).groupBy("ad_id").agg(*totals("orders", "revenue"))
-    tx.replace(AD_REVENUE, ads.where(F.col("orders") > 0))
+    routes = CreditRoutes(*(batch.matching(table, net_sales, table.key[:1]) for table in ROUTES))
+    ads = stack(batch.read(AD_REVENUE), credit_totals(net_sales, routes)).groupBy("ad_id")
+    batch.replace(AD_REVENUE, ads.agg(*totals("orders", "revenue")).where(F.col("orders") > 0))

@@ -11,12 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from clicktill.sources.store import ConcurrentWriteError, Store, Transaction
+from clicktill.sources.store import Batch, Store
 
 log = logging.getLogger(__name__)
 
-_ATTEMPTS = 3
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -41,39 +39,33 @@ def run_stream(
     stream: DataFrame,
     store: Store,
     name: str,
-    apply_batch: Callable[[Transaction, DataFrame], object],
+    apply_rows: Callable[[Batch, DataFrame], object],
     pace: Pace,
+    after_batch: Callable[[int], object] = lambda batch_id: None,
 ) -> Counter[str]:
-    """Apply each micro-batch in one transaction, until the stream ends. Returns what it counted.
+    """Apply each micro-batch as one batch of the store, until the stream ends. Returns its counts.
 
-    The stream's checkpoint lives in the store under ``name``. Spark repeats the last batch after a
-    stop; as the batch's id is committed with its rows, one that did complete is then skipped.
+    The stream's checkpoint lives in the store under ``name``. Spark repeats the last micro-batch
+    after a stop; one whose id is in the store's marker did complete, and is skipped.
     """
     checkpoint = f"_streams/{name}"
     counted: Counter[str] = Counter()
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
+    def apply_once(rows: DataFrame, batch_id: int) -> None:
         # A new checkpoint has a new id, so its batches are not taken for those of an earlier one.
         stream_id = json.loads(store.folder.read_text(f"{checkpoint}/metadata"))["id"]
-        with store.transaction() as tx:
-            if tx.has_batch(stream_id, batch_id):
+        with store.batch() as batch:
+            if batch_id > batch.marker.last_batches.get(stream_id, -1):
+                apply_rows(batch, rows)
+                batch.marker.last_batches[stream_id] = batch_id
+            else:
                 # A stateful operator saves its state only when its output is read.
-                batch.write.format("noop").mode("append").save()
-                return
-            apply_batch(tx, batch)
-            tx.mark_batch(stream_id, batch_id)
-        counted.update(tx.counts)
-        log.info("%s batch %d: %s", name, batch_id, dict(tx.counts))
-
-    def apply_with_retries(batch: DataFrame, batch_id: int) -> None:
-        for _ in range(_ATTEMPTS - 1):
-            try:
-                return apply_once(batch, batch_id)
-            except ConcurrentWriteError as conflict:
-                log.warning("%s batch %d starts over: %s", name, batch_id, conflict)
-        return apply_once(batch, batch_id)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_with_retries)
+                rows.write.format("noop").mode("append").save()
+        counted.update(batch.counts)
+        log.info("%s batch %d: %s", name, batch_id, dict(batch.counts))
+        after_batch(batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     query = pace.set_trigger(writer).start(checkpointLocation=store.folder.resolve(checkpoint))
     try:
         query.awaitTermination()

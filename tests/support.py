@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clicktill.schemas import Feed, Table, ddl
-from clicktill.sources import commits
+from clicktill.sources import markers
 
 RECEIVED = datetime(2026, 6, 25, 3, tzinfo=UTC)
 
@@ -114,17 +115,22 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def power_cut(strikes: Callable[[commits.Commit], object], *, committed: bool) -> Iterator[None]:
-    """Expect the block to fail just before, or just after, the first commit that ``strikes``."""
-    publish = commits.publish
+def power_cut(strikes: Callable[[markers.Marker], object], *, marked: bool) -> Iterator[None]:
+    """Expect the block to fail just before, or just after, the first marker that ``strikes``."""
+    write_next = markers.write_next
 
-    def publish_or_fail(folder, commit):
-        if not strikes(commit):
-            return publish(folder, commit)
-        if committed:
-            publish(folder, commit)
-        raise OSError("power cut")
+    def write_or_fail(folder, marker):
+        if marked or not strikes(marker):
+            write_next(folder, marker)
+        if strikes(marker):
+            raise OSError("power cut")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(commits, "publish", publish_or_fail)
+        patch.setattr(markers, "write_next", write_or_fail)
         yield
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()

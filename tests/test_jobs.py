@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicktill import Store
 from clicktill.cli import JOBS, main
 from clicktill.plans import bootstrap, maintenance, replay
-from clicktill.plans.end_to_end import refresh_and_report_roas
+from clicktill.plans.end_to_end import refresh_and_report_clv, refresh_and_report_roas
 from clicktill.plans.erasure import erase_customers
 from clicktill.plans.history import load_history
 from clicktill.plans.spend import sync_spend, upgrade_spend_table
@@ -18,9 +18,11 @@ from clicktill.queries.defaults import AS_OF, ATTRIBUTION_PERIOD, REFRESHED_PERI
 from clicktill.queries.inputs import feed_folders, path_of, table_of, working_store
 from clicktill.queries.sql import statement
 from clicktill.schemas import (
+    CHAT_PAYLOADS,
     CUSTOMERS,
     MESSAGES,
     ORDER_PHONES,
+    ORDERS,
     QUARANTINE,
     REFERRALS,
     SPEND,
@@ -28,8 +30,19 @@ from clicktill.schemas import (
     THREAD_LOOKUPS,
     THREADS,
 )
-from clicktill.streaming.receiver import ingest_orders
-from tests.support import assert_same_rows, bag, frame, power_cut, run_sql, tuples, write_table
+from clicktill.streaming.receiver import ingest_chat, ingest_history, ingest_orders, ingest_spend
+from tests.support import (
+    RECEIVED,
+    assert_same_rows,
+    bag,
+    chat_body,
+    frame,
+    payloads,
+    power_cut,
+    run_sql,
+    tuples,
+    write_table,
+)
 
 pytestmark = pytest.mark.usefixtures("interpreted")
 
@@ -44,8 +57,8 @@ def feeds(awkward_dir):
     return feed_folders(awkward_dir)
 
 
-def all_parts(spark, store_dir):
-    return [Store(spark, store_dir).snapshot().parts(table) for table in STORE_TABLES]
+def all_folders(spark, store_dir):
+    return [sorted(Store(spark, store_dir).reader().folders(table)) for table in STORE_TABLES]
 
 
 def exported(export_dir, name):
@@ -61,7 +74,7 @@ def test_loads_are_right_and_write_nothing_the_second_time(spark, awkward_dir, f
         replay.replay_referrals(spark, feeds.chat_dir, store_dir)
         load_history(spark, feeds.history_dir, store_dir)
         sync_spend(spark, feeds.insights_dir, store_dir, None, period.since, period.until)
-        return all_parts(spark, store_dir)
+        return all_folders(spark, store_dir)
 
     assert load() == load()
     for table, name in ((THREADS, "threads_after_history"), (SPEND, "spend_after_range_sync")):
@@ -70,10 +83,50 @@ def test_loads_are_right_and_write_nothing_the_second_time(spark, awkward_dir, f
 
 def test_a_stopped_refresh_carries_on(spark, awkward_dir, feeds, store_dir, tmp_path):
     arguments = spark, feeds, store_dir, str(tmp_path), REFRESHED_PERIOD
-    with power_cut(lambda commit: "spend_records_upserted" in commit.counters, committed=False):
+    with power_cut(lambda marker: len(marker.last_batches) == 3, marked=False):
         refresh_and_report_roas(*arguments)
     report = refresh_and_report_roas(*arguments)
     assert_same_rows(report, run_sql(awkward_dir, statement("feeds_to_roas")))
+    assert not ingest_history(spark, feeds.history_dir, store_dir)
+    assert not ingest_spend(spark, feeds.insights_dir, store_dir)
+
+
+def test_replaying_all_feeds_changes_nothing_and_brings_no_erased_person_back(spark, feeds, tmp_path):
+    def loaded(store_dir):
+        refresh_and_report_clv(spark, *feeds[:3], store_dir, str(tmp_path / "exports"))
+        return all_folders(spark, store_dir)
+
+    store_dir = str(tmp_path / "store")
+    assert loaded(store_dir) == loaded(working_store(spark, store_dir))
+
+    report = erase_customers(spark, store_dir, frame(spark, "psid string", [("u0",), ("u7",)]))
+    assert all(affected for (affected,) in tuples(report, "rows_affected"))
+    reloaded = Store(spark, working_store(spark, store_dir))
+    loaded(reloaded.folder.uri)
+    replay.replay_messages(spark, feeds.chat_dir, feeds.history_dir, reloaded.folder.uri)
+    replay.replay_referrals(spark, feeds.chat_dir, reloaded.folder.uri)
+    for table in (CUSTOMERS, THREADS, MESSAGES, REFERRALS, ORDERS, ORDER_PHONES):
+        assert reloaded.read(table).where("psid IN ('u0', 'u7')").isEmpty()
+    assert reloaded.read(QUARANTINE).where(F.col("raw").rlike('"u[07]"')).isEmpty()
+
+
+def test_an_erased_person_may_write_again(spark, tmp_path):
+    store_dir = str(tmp_path / "store")
+    erase_customers(spark, store_dir, frame(spark, "psid string", [("u1",)]), at=RECEIVED)
+    bodies = (chat_body({"message": {"mid": mid}}) for mid in ("until then", "afterwards"))
+    ingest_chat(spark, write_table(tmp_path, CHAT_PAYLOADS, payloads(*bodies)), store_dir)
+    assert tuples(table_of(spark, store_dir, MESSAGES), "message_id") == [("afterwards",)]
+
+
+def test_a_late_referral_leaves_stored_ids_alone_and_ranks_by_its_arrival(spark, tmp_path):
+    store_dir = str(tmp_path / "store")
+    for number, ad_id in ((2, "late"), (1, "early")):
+        click = {"timestamp": 1782012600000, "referral": {"ad_id": ad_id, "source": "ADS"}}
+        rows = payloads(chat_body(click), first_id=number)
+        replay.replay_referrals(spark, write_table(tmp_path / ad_id, CHAT_PAYLOADS, rows), store_dir)
+    store = bootstrap.start_store(spark, store_dir)
+    assert bag(store.table("ad_referrals"), "id", "ad_id") == [(1, "late"), (2, "early")]
+    assert tuples(store.table("last_touch"), "ad_id") == [("late",)]
 
 
 def test_spend_sync_reports_on_the_chosen_accounts(spark, awkward_dir, feeds, store_dir):
@@ -119,35 +172,50 @@ def test_erasure_removes_the_people_and_keeps_the_revenue(spark, feeds, store_di
     ingest_orders(spark, feeds.crm_dir, store_dir)
     # Made-up payloads that were cut off: one of a requested psid, and one of a longer psid.
     cut_off = [("theirs", '{"psid": "u0", "pho'), ("another's", '{"psid": "u00", "pho')]
-    with Store(spark, store_dir).transaction() as tx:
-        tx.insert(QUARANTINE, frame(spark, "item_id string, raw string", cut_off))
+    with Store(spark, store_dir).batch() as batch:
+        batch.append(QUARANTINE, frame(spark, "item_id string, raw string", cut_off))
     requests = frame(spark, "psid string", [("u0",), ("u0",), ("u7",), ("nobody",), (None,)])
     stays = ~F.coalesce(F.col("psid").isin("u0", "u7"), F.lit(False))
-    before = Store(spark, store_dir).snapshot()
+    before = Store(spark, store_dir).reader()
     report = {row.table_name: row for row in erase_customers(spark, store_dir, requests).collect()}
-    after = Store(spark, store_dir).snapshot()
+    after = Store(spark, store_dir).reader()
 
     for table in (CUSTOMERS, THREADS, MESSAGES, REFERRALS, ORDER_PHONES):
         kept, total = bag(before.read(table).where(stays), "psid"), before.read(table).count()
         assert bag(after.read(table), "psid") == kept
-        assert report[table.name][1:] == (total, total - len(kept), len(kept))
+        if table is not ORDER_PHONES:
+            assert report[table.name][1:] == (total, total - len(kept), len(kept))
     mentions = F.col("raw").rlike('"u[07]"').eqNullSafe(True)
     assert bag(after.read(QUARANTINE)) == bag(before.read(QUARANTINE).where(~mentions))
-    assert report[QUARANTINE.name].rows_affected > 0
+    assert after.read(QUARANTINE).count() < before.read(QUARANTINE).count()
+    assert len(report) == 5
     stripped = {name: F.when(stays, F.col(name)) for name in ("psid", "phone")}
-    assert bag(after.tables().orders) == bag(before.tables().orders.withColumns(stripped))
+    expected = before.read(ORDERS).withColumns(stripped)
+    assert bag(after.read(ORDERS), *ORDERS.columns) == bag(expected, *ORDERS.columns)
     assert set(tuples(erase_customers(spark, store_dir, requests), "rows_affected")) == {(0,)}
 
 
-def test_named_views_follow_later_commits(spark, tmp_path):
-    store_dir = str(tmp_path / "store")
-    bootstrap.start_store(spark, store_dir)
-    assert spark.sql("SELECT * FROM last_touch").isEmpty()
+def test_named_views_show_what_another_session_writes(spark, tmp_path):
+    store = bootstrap.start_store(spark, str(tmp_path / "store"))
+    query = "WITH touched AS (SELECT * FROM LAST_TOUCH) SELECT psid, ad_id, '{}' FROM touched"
+    assert store.sql(query).isEmpty()
     write_table(tmp_path, REFERRALS, [{"id": 1, "psid": "u1", "ad_id": "A", "source": "ADS"}])
     for _ in range(2):
-        bootstrap.import_tables(spark, str(tmp_path), store_dir)
-    assert tuples(spark.sql("SELECT psid, ad_id FROM last_touch")) == [("u1", "A")]
-    assert spark.table("ad_referrals").count() == 1
+        bootstrap.import_tables(spark.newSession(), str(tmp_path), store.folder.uri)
+    assert tuples(store.sql(query)) == [("u1", "A", "{}")]
+    assert store.table("ad_referrals").count() == 1
+
+
+def test_clv_export_lists_the_most_valuable_ad_first(spark, tmp_path):
+    write_table(tmp_path, CUSTOMERS, [{"psid": "u1", "phone": "01"}])
+    write_table(tmp_path, REFERRALS, [{"id": 1, "psid": "u1", "ad_id": "A", "source": "ADS"}])
+    sales = [("o1", "01", 100), ("o2", "01", 50), ("o3", "02", 200), ("o4", "03", 1)]
+    write_table(tmp_path, ORDERS, [(o, phone, None, Decimal(paid)) for o, phone, paid in sales])
+    main(["report-clv", "--store-dir", str(tmp_path), "--export-dir", str(tmp_path / "out")])
+    assert exported(tmp_path / "out", "by_ad") == [
+        {"first_ad": "(organic/unknown)", "customers": 2, "clv": 201, "avg_clv": 101, "orders": 2},
+        {"first_ad": "A", "customers": 1, "clv": 150, "avg_clv": 150, "orders": 2},
+    ]
 
 
 def test_roas_export_has_ordered_rows_and_their_totals(spark, awkward_dir, tmp_path):

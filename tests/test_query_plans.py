@@ -1,15 +1,19 @@
 """The physical plans have the shape that large tables need."""
 
 import re
+from datetime import date
 
 import pytest
 
+from clicktill import Store
+from clicktill.operators.threads import pending_psids
+from clicktill.plans.bootstrap import import_tables
+from clicktill.plans.maintenance import repair_conversation_ids
 from clicktill.queries.catalog import QUERIES
-
-
-def plan_of(spark, data_dir, name, capsys):
-    QUERIES[name](spark, str(data_dir)).explain("formatted")
-    return capsys.readouterr().out
+from clicktill.queries.defaults import AS_OF
+from clicktill.queries.inputs import path_of, working_store
+from clicktill.schemas import MESSAGES, ORDERS, SPEND, THREAD_LOOKUPS
+from tests.support import frame, plan_of
 
 
 @pytest.mark.parametrize(
@@ -24,14 +28,47 @@ def plan_of(spark, data_dir, name, capsys):
         "message_phone_extract",
     ],
 )
-def test_no_nested_loops_no_python_and_no_windows(spark, awkward_dir, all_keys_hot, capsys, name):
-    plan = plan_of(spark, awkward_dir, name, capsys)
+def test_no_nested_loops_no_python_and_no_windows(spark, awkward_dir, all_keys_hot, name):
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
     assert not re.search("NestedLoop|Cartesian|EvalPython|InPandas|Window", plan)
 
 
-def test_the_period_reaches_the_scans_and_texts_are_not_read(spark, samples, capsys):
-    plan = plan_of(spark, samples / "sf0.001", "cost_per_acquisition", capsys)
+def test_the_period_reaches_the_scans_and_texts_are_not_read(spark, samples):
+    plan = plan_of(QUERIES["cost_per_acquisition"](spark, str(samples / "sf0.001")))
     pushed = " ".join(re.findall("PushedFilters: .*", plan))
     for test in ("LessThan(sent_at", "LessThan(ordered_at", "LessThanOrEqual(date", "source,ADS"):
         assert test in pushed
     assert not re.search("ReadSchema: .*(body|products)", plan)
+
+
+@pytest.fixture(scope="module")
+def partitioned(spark, samples, tmp_path_factory):
+    store_dir = str(tmp_path_factory.mktemp("store"))
+    import_tables(spark, str(samples / "sf0.001"), store_dir)
+    return Store(spark, store_dir).reader()
+
+
+def test_a_repaired_table_is_read_by_a_plain_scan(spark, awkward_dir, all_keys_hot):
+    store_dir, lookups_dir = working_store(spark, awkward_dir), path_of(awkward_dir, THREAD_LOOKUPS)
+    assert repair_conversation_ids(spark, lookups_dir, store_dir, AS_OF).figures["messages_filled"]
+    messages = Store(spark, store_dir).read(MESSAGES)
+    assert not re.search("Join|Exchange|Aggregate", plan_of(messages))
+    assert "LeftAnti" not in plan_of(QUERIES["daily_coverage"](spark, store_dir))
+    assert "GreaterThanOrEqual(sent_at" in plan_of(pending_psids(messages, AS_OF))
+
+
+@pytest.mark.parametrize("table", [MESSAGES, ORDERS], ids=lambda table: table.name)
+def test_a_batch_reads_only_the_partitions_of_its_keys_and_shuffles_none(
+    partitioned, all_keys_hot, table
+):
+    offers = frame(partitioned.spark, table, [partitioned.read(table).select(*table.key).first()])
+    stored = partitioned.matching(table, offers)
+    assert "hashpartitioning" not in plan_of(stored)
+    assert stored.count() == len(stored.inputFiles()) == 1 < len(partitioned.folders(table))
+
+
+def test_a_spend_refresh_reads_only_its_own_dates(spark, partitioned):
+    offers = frame(spark, SPEND, [("A", date(2026, 6, 20)), ("A", date(2026, 6, 21))])
+    stored = partitioned.matching(SPEND, offers)
+    assert "GreaterThanOrEqual(date,2026-06-20), LessThan(date,2026-06-22)" in plan_of(stored)
+    assert len(stored.inputFiles()) == 1

@@ -1,6 +1,7 @@
-"""Commits are all or nothing, and no file is ever harmed."""
+"""A batch counts wholly or not at all, rewrites only what it must, and harms no file."""
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +10,8 @@ from clicktill import Store
 from clicktill.plans.maintenance import compact_store
 from clicktill.schemas import CUSTOMERS, ORDERS
 from clicktill.sources.scratch import new_folder
-from clicktill.sources.store import ConcurrentWriteError
-from tests.support import bag, frame, write_table
+from clicktill.sources.store import PARTITION_DAYS_SETTING
+from tests.support import bag, frame, settings, utc, write_table
 
 
 def named(spark, **names):
@@ -38,76 +39,84 @@ def test_a_mistyped_folder_is_not_an_empty_store(spark, tmp_path):
         Store(spark, str(tmp_path / "typo")).tables()
 
 
-def test_the_last_update_wins_and_older_snapshots_stand(spark, store):
-    before = store.snapshot()
-    with store.transaction() as tx:
-        tx.insert(CUSTOMERS, named(spark, b="new"))
-        tx.update(CUSTOMERS, named(spark, a="first", b="changed"))
-        assert names_in(tx) == [("a", "first"), ("b", "changed")]
+def joined_on(spark, **days):
+    rows = [{"psid": psid, "created_at": day and utc(day)} for psid, day in days.items()]
+    return frame(spark, CUSTOMERS, rows)
+
+
+def test_the_last_update_wins_and_a_running_report_is_not_disturbed(spark, store):
+    before = store.reader()
+    with store.batch() as batch:
+        batch.append(CUSTOMERS, named(spark, b="new"))
+        replaced = batch.update(CUSTOMERS, named(spark, a="first", b="changed")).replaced
+        assert bag(replaced, "psid", "name") == [("a", "old"), ("b", "new")]
+        assert names_in(batch) == [("a", "first"), ("b", "changed")]
         assert names_in(store) == [("a", "old")]
-    with store.transaction() as tx:
-        tx.update(CUSTOMERS, named(spark, a=None))
+    with store.batch() as batch:
+        batch.update(CUSTOMERS, named(spark, a=None))
     assert names_in(store) == [("a", None), ("b", "changed")]
     assert names_in(before) == [("a", "old")]
 
 
-def test_a_failed_write_publishes_no_table(spark, store):
+def test_a_failed_write_changes_no_table(spark, store):
     doomed = spark.range(1).selectExpr("raise_error('disk full') AS order_id")
-    with pytest.raises(Exception, match="disk full"), store.transaction() as tx:
-        tx.insert(CUSTOMERS, named(spark, b="new"))
-        tx.insert(ORDERS, doomed)
+    with pytest.raises(Exception, match="disk full"), store.batch() as batch:
+        batch.append(CUSTOMERS, named(spark, b="new"))
+        batch.append(ORDERS, doomed)
     assert names_in(store) == [("a", "old")]
 
 
-def test_jobs_may_overlap_unless_they_change_the_same_table(spark, store):
-    with store.transaction() as slow:
-        slow.insert(ORDERS, frame(spark, "order_id string", [("o1",)]))
-        with store.transaction() as quick:
-            quick.update(CUSTOMERS, named(spark, a="quick"))
-    assert (names_in(store), store.read(ORDERS).count()) == ([("a", "quick")], 1)
+def test_only_partitions_with_a_changed_row_are_rewritten(spark, tmp_path, either_path):
+    store = Store(spark, str(tmp_path))
+    days = {"a": "2026-01-01", "b": "2026-01-02", "c": "2026-01-03", "d": None, "e": "0001-01-01"}
+    with settings(spark, {PARTITION_DAYS_SETTING: "1"}), store.batch() as batch:
+        batch.append(CUSTOMERS, joined_on(spark, **days))
+    before = store.reader().marker.folders[CUSTOMERS.name]
+    changes = {"a": "2026-01-02", "d": "2026-01-04", **{f"new{n}": None for n in range(30)}}
+    with store.batch() as batch:
+        batch.update(CUSTOMERS, joined_on(spark, **changes))
+    after = store.reader().marker.folders[CUSTOMERS.name]
 
-    with pytest.raises(ConcurrentWriteError), store.transaction() as slow:
-        slow.update(CUSTOMERS, named(spark, a="slow"))
-        with store.transaction() as quick:
-            quick.update(CUSTOMERS, named(spark, a="quicker"))
-    assert names_in(store) == [("a", "quicker")]
-
-
-def test_a_fork_goes_its_own_way_and_is_made_only_once(spark, store, tmp_path):
-    for name in ("older", "old"):
-        with store.transaction() as tx:
-            tx.update(CUSTOMERS, named(spark, a=name))
-    with store.fork(str(tmp_path / "fork")).transaction() as tx:
-        tx.update(CUSTOMERS, named(spark, a="forked"))
-    assert names_in(store.fork(str(tmp_path / "fork"))) == [("a", "forked")]
-    assert names_in(store) == [("a", "old")]
+    assert bag(store.read(CUSTOMERS)) == bag(joined_on(spark, **days | changes))
+    assert sorted(after) == ["2026-01-02", "2026-01-03", "2026-01-04", "undated"]
+    assert after["2026-01-03"] == before["2026-01-03"]
+    assert after["2026-01-02"][:1] == before["2026-01-02"]
 
 
-def purged_copy(spark, store, tmp_path):
-    """A copy of the store without the paths that it calls unused."""
-    unused = {path.rpartition("/")[2] for path in store.unused_paths()}
-    shutil.copytree(tmp_path / "a store", tmp_path / "purged", ignore=lambda *_: unused)
-    return Store(spark, str(tmp_path / "purged"))
+def test_a_second_writer_fails_rather_than_undo_the_first(spark, store):
+    with pytest.raises(FileExistsError, match="one writing process"), store.batch() as slow:
+        slow.update(CUSTOMERS, named(spark, a="slow"))
+        with store.batch() as quick:
+            quick.update(CUSTOMERS, named(spark, a="quick"))
+    assert names_in(store) == [("a", "quick")]
 
 
-def test_small_writes_are_folded_as_they_pile_up(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr("clicktill.sources.store.MAX_SMALL_PARTS", 5)
-    for name in "bcde":
-        with store.transaction() as tx:
-            tx.insert(CUSTOMERS, named(spark, **{name: "new"}))
-            tx.update(CUSTOMERS, named(spark, **dict.fromkeys("a" if name == "e" else "ab", name)))
-    assert len(store.snapshot().parts(CUSTOMERS)) == 5
-    expected = [("a", "e"), ("b", "d"), ("c", "new"), ("d", "new"), ("e", "new")]
-    assert names_in(purged_copy(spark, store, tmp_path)) == expected
+def test_a_store_started_from_another_goes_its_own_way(spark, store, tmp_path):
+    with store.batch() as batch:
+        batch.update(CUSTOMERS, named(spark, a="source"))
+    other = Store(spark, str(tmp_path / "other")).start_from(store)
+    with other.batch() as batch:
+        batch.update(CUSTOMERS, named(spark, a="own"))
+    assert names_in(other.start_from(store)) == [("a", "own")]
+    assert names_in(store) == [("a", "source")]
 
 
-def test_compaction_leaves_one_part_and_frees_the_rest(spark, store, tmp_path):
-    with store.transaction() as tx:
-        tx.update(CUSTOMERS, named(spark, a="changed", b="new"))
+def test_compaction_leaves_one_folder_per_partition_and_frees_the_rest(spark, store, tmp_path):
+    for psid in "bcd":
+        with store.batch() as batch:
+            batch.append(CUSTOMERS, named(spark, **{psid: "new"}))
     compact_store(spark, store.folder.uri)
-    assert len(store.snapshot().parts(CUSTOMERS)) == 1
-    assert store.folder.resolve("chat_customers.parquet") in store.unused_paths()
-    assert names_in(purged_copy(spark, store, tmp_path)) == [("a", "changed"), ("b", "new")]
+    assert len(store.reader().folders(CUSTOMERS)) == 1
+
+    unused = {Path(path.removeprefix("file:")) for path in store.unused_paths()}
+    assert len(unused) == 4 and tmp_path / "a store" / "chat_customers.parquet" in unused
+    shutil.copytree(
+        tmp_path / "a store",
+        tmp_path / "purged",
+        ignore=lambda folder, names: [name for name in names if Path(folder, name) in unused],
+    )
+    expected = [("a", "old"), ("b", "new"), ("c", "new"), ("d", "new")]
+    assert names_in(Store(spark, str(tmp_path / "purged"))) == expected
 
 
 def test_a_cluster_gets_no_scratch_space_but_the_folder_it_names():

@@ -4,6 +4,7 @@ The chats and phones are made up for the tests.
 """
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
@@ -12,6 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from clicktill import Store
+from clicktill.operators import threads
+from clicktill.plans.bootstrap import start_store
+from clicktill.plans.maintenance import repair_conversation_ids
 from clicktill.plans.receive import ChatRules
 from clicktill.plans.replay import replay_referrals
 from clicktill.queries.inputs import table_of, working_store
@@ -26,8 +30,8 @@ from clicktill.schemas import (
     QUARANTINE,
     REFERRALS,
     SPEND,
+    THREAD_LOOKUPS,
 )
-from clicktill.sources.feeds import stream_feed
 from clicktill.streaming import archive, receiver
 from clicktill.streaming.click_matches import track_click_matches
 from clicktill.streaming.daily_kpis import track_daily_kpis
@@ -35,7 +39,7 @@ from clicktill.streaming.dedupe import UNIQUE_MESSAGES, track_unique_messages
 from clicktill.streaming.last_touch import track_last_touch
 from clicktill.streaming.new_contacts import track_new_contacts
 from clicktill.streaming.revenue import track_revenue_by_ad
-from clicktill.streaming.runner import Pace, run_stream
+from clicktill.streaming.runner import Pace
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -86,25 +90,30 @@ def view_dir(tmp_path):
 def test_live_feeds_in_any_order_and_then_replayed(spark, landing):
     store_dir = working_store(spark, landing.source_dir)
     feeds = landing.path(CHAT_PAYLOADS), landing.path(CRM_PAYLOADS)
+    counts = Counter()
     for feed, thirds in ((CRM_PAYLOADS, [2]), (CHAT_PAYLOADS, [0, 1, 2]), (CRM_PAYLOADS, [0, 1])):
         landing.land(feed, *thirds)
-        receiver.ingest_live_feeds(spark, *feeds, store_dir, Pace(max_files=2))
-    orders_ingested = Store(spark, store_dir).snapshot().counters["orders_ingested"]
-    assert orders_ingested == len(landing.expected("order_feed_normalize"))
+        counts += receiver.ingest_live_feeds(spark, *feeds, store_dir, Pace(max_files=2))
+    assert counts["orders_ingested"] == len(landing.expected("order_feed_normalize"))
 
     replayed_dir = working_store(spark, store_dir)
     receiver.ingest_live_feeds(spark, *feeds, replayed_dir)
     results = {
         CUSTOMERS: "live_feeds_ingest",
         MESSAGES: "messages_after_chat",
-        REFERRALS: "referrals_append",
         ORDERS: "order_webhook_ingest",
     }
     for table, name in results.items():
         assert_same_rows(table_of(spark, store_dir, table), landing.expected(name))
-    first, second = (Store(spark, folder).snapshot() for folder in (store_dir, replayed_dir))
-    for table in (*results, QUARANTINE):
-        assert len(second.parts(table)) == len(first.parts(table))
+    first, second = (Store(spark, folder).reader() for folder in (store_dir, replayed_dir))
+    for table in (*results, REFERRALS, QUARANTINE):
+        assert sorted(second.folders(table)) == sorted(first.folders(table))
+
+    # Ids are given as batches are read, and it is the arrival that restores their intended order.
+    referrals, numbered = first.read(REFERRALS), landing.expected("referrals_append").sort_by("id")
+    assert bag(referrals, "id") == tuples(numbered.select(["id"]))
+    by_arrival = referrals.orderBy("first_arrival", "id").drop("first_arrival", "id")
+    assert tuples(by_arrival) == tuples(numbered.drop_columns("id"))
 
 
 def test_routes_run_as_separate_streams_agree_with_one_stream(spark, landing):
@@ -119,8 +128,8 @@ def test_routes_run_as_separate_streams_agree_with_one_stream(spark, landing):
 def test_an_order_gives_no_phone_to_a_customer_who_was_added_after_it(spark, tmp_path, view_dir):
     order = payloads({"id": "o1", "psid": "u1", "phone": "0900000001"}, route="orders")
     receiver.ingest_orders(spark, write_table(tmp_path, CRM_PAYLOADS, order), view_dir)
-    with Store(spark, view_dir).transaction() as tx:
-        tx.insert(CUSTOMERS, frame(spark, "psid string", [("u1",)]))
+    with Store(spark, view_dir).batch() as batch:
+        batch.append(CUSTOMERS, frame(spark, "psid string", [("u1",)]))
     greeting = payloads(chat_body({"message": {"text": "alo"}}), first_id=1)
     receiver.ingest_chat(spark, write_table(tmp_path, CHAT_PAYLOADS, greeting), view_dir)
     assert tuples(Store(spark, view_dir).read(CUSTOMERS), "psid", "phone") == [("u1", None)]
@@ -176,16 +185,17 @@ def test_archive_keeps_every_payload_once_and_can_be_replayed(spark, landing, vi
     assert_same_rows(replayed, landing.expected("stream_message_dedupe"))
 
 
-@pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
-def test_a_crash_loses_and_doubles_nothing(spark, landing, tmp_path, committed):
+@pytest.mark.parametrize("marked", [False, True], ids=["before the marker", "after it"])
+def test_a_crash_loses_and_doubles_nothing(spark, landing, tmp_path, marked):
     sources = CHAT_PAYLOADS, REFERRALS, MESSAGES
     chat_dir, *table_dirs = (landing.land(source, 0) for source in sources)
     jobs = {
         "stream_last_touch": partial(track_last_touch, spark, chat_dir, landing.source_dir),
+        "stream_message_dedupe": partial(track_unique_messages, spark, chat_dir),
         "stream_click_to_message": partial(track_click_matches, spark, *table_dirs),
     }
     for name, job in jobs.items():
-        with power_cut(lambda commit: commit.last_batches, committed=committed):
+        with power_cut(lambda marker: marker.last_batches, marked=marked):
             job(str(tmp_path / name))
     for source in sources:
         landing.land(source, 1, 2)
@@ -193,14 +203,13 @@ def test_a_crash_loses_and_doubles_nothing(spark, landing, tmp_path, committed):
         assert_same_rows(job(str(tmp_path / name)), landing.expected(name))
 
 
-@pytest.mark.parametrize("forget_after", [None, "30 days"])
-def test_a_redelivered_message_is_not_written_again(spark, landing, view_dir, forget_after):
+def test_a_redelivered_message_is_not_written_again(spark, landing, view_dir):
     chat_dir = landing.path(CHAT_PAYLOADS)
     recent, ancient = {"message": {"mid": "recent"}}, {"timestamp": 1, "message": {"mid": "old"}}
     for number, events in enumerate([[recent, recent], [recent, ancient]]):
         rows = payloads(chat_body(*events), first_id=number)
         pq.write_table(arrow_table(CHAT_PAYLOADS, rows), f"{chat_dir}/{number}.parquet")
-        track_unique_messages(spark, chat_dir, view_dir, forget_after=forget_after)
+        track_unique_messages(spark, chat_dir, view_dir)
     files = Path(view_dir, UNIQUE_MESSAGES.name).rglob("*.parquet")
     assert bag(spark.read.parquet(*map(str, files)), "message_id") == [("old",), ("recent",)]
 
@@ -230,7 +239,7 @@ def test_chat_rules(spark, tmp_path, view_dir, rules, customers):
 
 
 def test_a_continuous_stream_takes_files_as_they_land(spark, landing, view_dir):
-    crm_dir, store = landing.path(CRM_PAYLOADS), Store(spark, view_dir)
+    crm_dir, store = landing.path(CRM_PAYLOADS), start_store(spark, view_dir)
     with ThreadPoolExecutor() as pool:
         job = pool.submit(receiver.ingest_links, spark, crm_dir, view_dir, Pace(every="1 second"))
         try:
@@ -239,7 +248,7 @@ def test_a_continuous_stream_takes_files_as_they_land(spark, landing, view_dir):
                 draft = Path(write_table(landing.folder, CRM_PAYLOADS, rows))
                 draft.rename(f"{crm_dir}/{number}.parquet")
                 deadline = time.monotonic() + 120
-                while store.snapshot().counters["links_ingested"] < number:
+                while tuples(store.read(CUSTOMERS), "phone") != [(f"0{number}",)]:
                     assert not job.done() and time.monotonic() < deadline
                     time.sleep(0.2)
             spark.streams.active[0].processAllAvailable()
@@ -250,16 +259,41 @@ def test_a_continuous_stream_takes_files_as_they_land(spark, landing, view_dir):
     assert tuples(store.read(CUSTOMERS), "psid", "phone") == [("u1", "02")]
 
 
-def test_a_batch_starts_over_when_another_job_gets_in_first(spark, tmp_path, view_dir):
-    store, attempts = Store(spark, view_dir), []
+def land_message(chat_dir, number, sender):
+    event = {"timestamp": time.time_ns() // 10**6, "message": {"mid": f"m{number}"}}
+    rows = payloads(chat_body(event, sender=sender), first_id=number)
+    pq.write_table(arrow_table(CHAT_PAYLOADS, rows), f"{chat_dir}/{number}.parquet")
+
 
-    def apply_batch(tx, batch):
-        attempts.append(tx.read(CUSTOMERS).count())
-        tx.insert(CUSTOMERS, batch)
-        if len(attempts) == 1:
-            with store.transaction() as rival:
-                rival.insert(CUSTOMERS, frame(spark, "psid string", [("rival",)]))
+def test_messages_that_land_during_a_repair_wait_their_turn(spark, landing, view_dir, monkeypatch):
+    chat_dir, resolve, ingests = landing.path(CHAT_PAYLOADS), threads.resolve_contacts, []
+    lookups_dir = write_table(landing.folder, THREAD_LOOKUPS, [("u1", "p1", 0, 0, "t1")])
+    land_message(chat_dir, 1, "u1")
+    receiver.ingest_chat(spark, chat_dir, view_dir)
 
-    stream = stream_feed(spark, CUSTOMERS, write_table(tmp_path, CUSTOMERS, [{"psid": "stream"}]))
-    run_stream(stream, store, "customers", apply_batch, Pace())
-    assert (attempts, bag(store.read(CUSTOMERS), "psid")) == ([0, 1], [("rival",), ("stream",)])
+    def resolve_while_a_message_lands(*frames):
+        land_message(chat_dir, 2, "u2")
+        ingests.append(pool.submit(receiver.ingest_chat, spark, chat_dir, view_dir))
+        while not (Path(view_dir, "_streams/events/offsets/1").exists() or ingests[0].done()):
+            time.sleep(0.1)
+        return resolve(*frames)
+
+    monkeypatch.setattr(threads, "resolve_contacts", resolve_while_a_message_lands)
+    with ThreadPoolExecutor() as pool:
+        repair_conversation_ids(spark, lookups_dir, view_dir)
+    assert ingests[0].result() == {"events_ingested": 1}
+    messages = Store(spark, view_dir).read(MESSAGES)
+    assert bag(messages, "message_id", "conversation_id") == [("m1", "t1"), ("m2", None)]
+
+
+def test_the_ingest_runs_the_other_jobs_between_its_batches(spark, landing, view_dir):
+    feeds = landing.path(CHAT_PAYLOADS), landing.path(CRM_PAYLOADS)
+    lookups_dir = write_table(landing.folder, THREAD_LOOKUPS, [("u1", "p1", 0, 0, "t1")])
+    upkeep = receiver.Upkeep(lookups_dir, landing.land(INSIGHT_PAGES, 0), None, True, 2)
+    store, repaired = Store(spark, view_dir), []
+    for number in range(3):
+        land_message(feeds[0], number, "u1")
+        receiver.ingest_live_feeds(spark, *feeds, view_dir, upkeep=upkeep)
+        repaired.append(store.read(MESSAGES).where("conversation_id = 't1'").count())
+    assert repaired == [1, 1, 3]
+    assert not store.read(SPEND).isEmpty()
