@@ -178,7 +178,7 @@ def _referral(click: Column) -> Column:
 
 
 def _message_field(name: str) -> Column:
-    """A field of the event's message. A map keeps a repeated key, and would give its first value."""
+    """The last value of a field of the event's message. A plain lookup would give the first."""
     from_last = F.array_position(F.reverse(F.map_keys("event.message")), name)
     return F.get(F.map_values("event.message"), (F.size("event.message") - from_last).cast("int"))
 

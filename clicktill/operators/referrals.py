@@ -12,8 +12,8 @@ from clicktill.sources.tables import conform
 
 def as_deliveries(referrals: DataFrame) -> DataFrame:
     """The feed's referrals as rows of the table, all but their ids."""
-    renamed = referrals.withColumnsRenamed({"arrival": "first_arrival", "received_at": "created_at"})
-    return conform(renamed, REFERRALS.stored_columns).drop("id")
+    rows = referrals.withColumnsRenamed({"arrival": "first_arrival", "received_at": "created_at"})
+    return conform(rows, REFERRALS.stored_columns).drop("id")
 
 
 def number_referrals(stored: DataFrame, deliveries: DataFrame, highest_id: int) -> DataFrame:

@@ -34,7 +34,8 @@ def scrub_chat(payloads: DataFrame, requested: DataFrame) -> DataFrame:
     entries = _list(F.col("body"), "$.entry")
     cleaned = F.to_variant_object(F.transform(entries, clean_entry))
     items = F.flatten(F.transform(entries, events_of))
-    return _scrub_bodies(payloads, requested, items, _with_fields(F.col("body"), ["entry"], cleaned))
+    body = _with_fields(F.col("body"), ["entry"], cleaned)
+    return _scrub_bodies(payloads, requested, items, body)
 
 
 def scrub_crm(payloads: DataFrame, requested: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts``, where a key may be hot, with ``lookup``, which has about one row per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Without a hot key this is a plain
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With no hot key this is a plain
     join. Otherwise the facts of a hot key are dealt over several tasks, and only that key's lookup
     row is copied to each of them. Facts are dealt by content, so they should not all be identical.
 
@@ -78,7 +78,7 @@ def lookup_join(
 
 
 def counted_lookup(lookup: DataFrame, key: str, count: int) -> Callable[[DataFrame], DataFrame]:
-    """A left :func:`lookup_join` with a lookup of ``count`` rows, which if few is just broadcast."""
+    """A left :func:`lookup_join` with a lookup of ``count`` rows, broadcast if they are few."""
     if _may_broadcast(lookup, count):
         return lambda facts: facts.join(F.broadcast(lookup), key, "left")
     return lambda facts: lookup_join(facts, lookup, key, "left")

@@ -48,7 +48,7 @@ def erase_customers(
         recorded = stack(batch.read(ERASURES), requested).groupBy("psid")
         batch.replace(ERASURES, recorded.agg(F.max("erased_at").alias("erased_at")))
         tables = *_PERSONAL_TABLES, *filter(batch.has_table, _SIDE_TABLES)
-        reports = side_by_side(spark, [partial(_erase, batch, table, requested) for table in tables])
+        reports = side_by_side(spark, [partial(_erase, batch, t, requested) for t in tables])
     return stack(*reports[: len(_PERSONAL_TABLES)])
 
 
@@ -64,7 +64,8 @@ def _erase(batch: Batch, table: Table, requested: DataFrame) -> DataFrame:
     if stale := {partition for partition, _, theirs in census if theirs}:
         rows, stays = flagged(batch.read(table, stale)), F.col("erased_at").isNull()
         if table is ORDERS:
-            rows = rows.withColumns({name: F.when(stays, F.col(name)) for name in ("psid", "phone")})
+            identity = {name: F.when(stays, F.col(name)) for name in ("psid", "phone")}
+            rows = rows.withColumns(identity)
         written = batch.replace(table, rows if table is ORDERS else rows.where(stays), stale)
         if not flagged(written).where(~stays).isEmpty():
             raise RuntimeError(f"requested psids remain in {table.name}; nothing was changed")

@@ -29,7 +29,7 @@ _LABELS = ("table_name", "column_name", "rule")
 
 
 class Check(NamedTuple):
-    """A rule for a column, or for a key's columns joined by commas. References have a ``target``."""
+    """A rule for a column, or for a key's columns joined by commas. A reference has a target."""
 
     table: Table
     column: str
@@ -93,5 +93,5 @@ def _failures(reader: Reader, check: Check) -> DataFrame:
 
 def _spelled(columns: str) -> Column:
     """The values of some columns as one text, like their names joined by commas; null if any is."""
-    parts = [part for name in columns.split(",") for part in (F.lit(","), F.col(name).cast("string"))]
-    return F.concat(*parts[1:])
+    first, *others = (F.col(name).cast("string") for name in columns.split(","))
+    return F.concat(first, *(F.concat(F.lit(","), text) for text in others))

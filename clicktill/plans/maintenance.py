@@ -86,7 +86,9 @@ def repair_conversation_ids(
     return Repair(repaired.where("filled").drop("filled"), figures)
 
 
-def refresh_conversations(spark: SparkSession, store_dir: str, at: datetime | None = None) -> Repair:
+def refresh_conversations(
+    spark: SparkSession, store_dir: str, at: datetime | None = None
+) -> Repair:
     """Bring the conversations, which only history loads write, up to date from stored messages."""
     with Store(spark, store_dir).batch() as batch:
         stored = map(batch.read, (THREADS, MESSAGES, CUSTOMERS))

@@ -34,11 +34,13 @@ def scrub_feeds(
     The originals are left for their owner to retire. Each written feed is searched once more, and
     the job fails if a requested psid is still there. After a stop, run it again with a new folder.
 
-    Returns, per chat, CRM and history row, its items ``erased`` and ``kept`` and its new ``payload``.
+    Returns, per chat, CRM and history row, its items ``erased`` and ``kept`` and its ``payload``.
     """
     requested = scratch_table(requests.select("psid").dropna().distinct())
-    lookups = lookup_join(read_feed(spark, THREAD_LOOKUPS, lookups_dir), requested, "psid", "left_anti")
-    _require_none(_write(lookups, THREAD_LOOKUPS, output_dir).join(requested, "psid"), THREAD_LOOKUPS)
+    lookups = read_feed(spark, THREAD_LOOKUPS, lookups_dir)
+    others = lookup_join(lookups, requested, "psid", "left_anti")
+    written = _write(others, THREAD_LOOKUPS, output_dir)
+    _require_none(written.join(requested, "psid"), THREAD_LOOKUPS)
     steps = [
         partial(_scrub, read_feed(spark, feed, folder), feed, requested, output_dir)
         for feed, folder in zip(_SCRUBBERS, (chat_dir, crm_dir, history_dir))

@@ -19,7 +19,7 @@ from clicktill.sources.tables import Tables
 def chat_sessions(tables: Tables, silence: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
     """One row per run of a contact's inbound messages with no pause as long as ``silence``.
 
-    A session's touch is the last one up to its end that came less than ``silence`` before its start.
+    Its touch is the last one up to its end that came less than ``silence`` before its start.
     """
     gap, timeline = micros(silence), Window.partitionBy("psid").orderBy("started_at")
     span = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")

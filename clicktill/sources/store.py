@@ -78,7 +78,7 @@ class Reader:
         return label.otherwise(_UNDATED).alias(_PERIOD)
 
     def matching(self, table: Table, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """The stored rows that share their ``key``, by default the table's, with any of ``rows``."""
+        """The stored rows whose ``key``, by default the table's, occurs among ``rows``."""
         return self._look_up(table, rows, list(key or table.key))[0]
 
     def _look_up(self, table: Table, rows: DataFrame, key: list[str]) -> tuple[DataFrame, set[str]]:
@@ -142,7 +142,8 @@ class Batch(Reader):
 
     def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """:meth:`append` those of the rows, which have one per key, whose key is not stored."""
-        return self.append(table, rows.join(self.matching(table, rows), list(table.key), "left_anti"))
+        unseen = rows.join(self.matching(table, rows), list(table.key), "left_anti")
+        return self.append(table, unseen)
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None

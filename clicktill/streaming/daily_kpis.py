@@ -89,10 +89,9 @@ def track_daily_kpis(
             _start(batch, Store(spark, store_dir).tables(), tz)
     payloads = stream_feed(spark, CHAT_PAYLOADS, chat_dir, pace.max_files)
     messages = chat_messages(parse_chat(payloads)).withColumn("day", local_date("sent_at", tz))
-    events = stack(
-        with_winners(messages.select(*MESSAGE_DAYS.columns, "arrival"), batch.folders(KNOWN_MESSAGES)),
-        _clicks(as_deliveries(referrals_in(payloads))),
-    )
+    messages = messages.select(*MESSAGE_DAYS.columns, "arrival")
+    clicks = _clicks(as_deliveries(referrals_in(payloads)))
+    events = stack(with_winners(messages, batch.folders(KNOWN_MESSAGES)), clicks)
     run_stream(events, view, DAILY_KPIS.name, _apply, pace)
     return view.read(DAILY_KPIS)
 
@@ -145,8 +144,9 @@ def _restate(batch: Batch, contacts: Merged) -> None:
             F.lit(sign).alias("contacts"),
         )
 
+    changes = counted(contacts.new, 1), counted(contacts.replaced, -1)
     counts = (
-        stack(batch.read(DAILY_AD_CONTACTS), counted(contacts.new, 1), counted(contacts.replaced, -1))
+        stack(batch.read(DAILY_AD_CONTACTS), *changes)
         .groupBy(*DAILY_AD_CONTACTS.key)
         .agg(*totals("contacts"))
     )

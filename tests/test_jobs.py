@@ -91,7 +91,7 @@ def test_a_stopped_refresh_carries_on(spark, awkward_dir, feeds, store_dir, tmp_
     assert not ingest_spend(spark, feeds.insights_dir, store_dir)
 
 
-def test_replaying_all_feeds_changes_nothing_and_brings_no_erased_person_back(spark, feeds, tmp_path):
+def test_a_replay_changes_nothing_and_brings_no_erased_person_back(spark, feeds, tmp_path):
     def loaded(store_dir):
         refresh_and_report_clv(spark, *feeds[:3], store_dir, str(tmp_path / "exports"))
         return all_folders(spark, store_dir)
@@ -123,7 +123,8 @@ def test_a_late_referral_leaves_stored_ids_alone_and_ranks_by_its_arrival(spark,
     for number, ad_id in ((2, "late"), (1, "early")):
         click = {"timestamp": 1782012600000, "referral": {"ad_id": ad_id, "source": "ADS"}}
         rows = payloads(chat_body(click), first_id=number)
-        replay.replay_referrals(spark, write_table(tmp_path / ad_id, CHAT_PAYLOADS, rows), store_dir)
+        chat_dir = write_table(tmp_path / ad_id, CHAT_PAYLOADS, rows)
+        replay.replay_referrals(spark, chat_dir, store_dir)
     store = bootstrap.start_store(spark, store_dir)
     assert bag(store.table("ad_referrals"), "id", "ad_id") == [(1, "late"), (2, "early")]
     assert tuples(store.table("last_touch"), "ad_id") == [("late",)]

@@ -30,7 +30,8 @@ def clean_chat(body):
     for entry in listed(dig(body, "entry")):
         events = listed(dig(entry, "messaging"))
         for event in [event for event in events if isinstance(event, dict)]:
-            verdicts.append(any(dig(event, who, "id") in REQUESTED for who in ("sender", "recipient")))
+            people = dig(event, "sender", "id"), dig(event, "recipient", "id")
+            verdicts.append(any(person in REQUESTED for person in people))
             if verdicts[-1]:
                 events.remove(event)
     return verdicts
@@ -63,7 +64,7 @@ def scrubbed(spark, awkward_dir, tmp_path_factory):
     return output_dir, {(feed, number): rest for feed, number, *rest in report.collect()}
 
 
-@pytest.mark.parametrize(("feed", "clean"), [(CHAT_PAYLOADS, clean_chat), (CRM_PAYLOADS, clean_crm)])
+@pytest.mark.parametrize(("feed", "clean"), [*zip(FEEDS, (clean_chat, clean_crm))])
 def test_bodies_lose_the_requested_and_nothing_else(awkward_dir, scrubbed, feed, clean):
     output_dir, report = scrubbed
     written = {row["payload_id"]: row for row in rows_of(output_dir, feed)}
@@ -95,7 +96,8 @@ def test_history_and_lookups(awkward_dir, scrubbed):
 
 def test_only_a_body_that_is_not_json_is_searched_as_text(spark, all_keys_hot):
     texts = ['{"a":"u0"', '{"a":"u00"', '{"a":"u0', '["u0"]', " null ", None]
-    rows, requested = frame(spark, CHAT_PAYLOADS, payloads(*texts)), frame(spark, "psid string", [("u0",)])
+    rows = frame(spark, CHAT_PAYLOADS, payloads(*texts))
+    requested = frame(spark, "psid string", [("u0",)])
     assert bag(scrub_chat(rows, requested), "payload_id", "erased", "kept", "payload") == [
         (0, 1, 0, None),
         *((number, 0, int(number < 3), texts[number]) for number in range(1, 6)),

@@ -62,7 +62,7 @@ SALON = {
         ],
     ),
     SPEND: (
-        "ad_id string, date string, spend bigint, impressions bigint, clicks bigint, ad_name string",
+        "ad_id string, date string, spend int, impressions int, clicks int, ad_name string",
         [
             ("A", "2026-01-01", 0, 0, None, "first name"),
             ("A", "2026-01-02", 700, 1000, None, "renamed"),
