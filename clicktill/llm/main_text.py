@@ -7,7 +7,7 @@ again and again, so the container that wins on most of its pages is right for th
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,11 @@ from clicktill.sources.scratch import scratch_table
 _ARTICLE = pa.struct({"text": pa.string(), "content_path": pa.string()})
 _MENU_LINK_SHARE = 0.9
 _MENU_BLOCKS = 3
+_HEADLINE_WEIGHT, _CONTENT_WEIGHT = 3, 2
+# How much of the chosen container's score a nameless sibling needs, to be read as its continuation.
+_CONTINUATION_SHARE = 0.2
+# A headed container that scores this many times the winner shows its page to be of another kind.
+_OVERRULING_FACTOR = 6
 
 
 def host_of(url: Column | str) -> Column:
@@ -81,7 +86,8 @@ def _consensus(voters: DataFrame, min_votes: int, min_share: float) -> DataFrame
         F.sort_array(ranked, asc=False)["path"].alias("winners"),
         F.collect_list(F.when(~wins, F.col("path"))).alias("boilerplate"),
     )
-    return scratch_table(tallies.join(turnout, "host").where(wins | loses).groupBy("host").agg(lists))
+    telling = tallies.join(turnout, "host").where(wins | loses)
+    return scratch_table(telling.groupBy("host").agg(lists))
 
 
 def _cast_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,42 +112,72 @@ def _extract(htmls: pa.Array, winners: pa.Array, boilerplate: pa.Array) -> pa.Ar
 
 
 class ScoredPage:
-    """A page whose containers score their own unlinked characters, and half of their children's."""
+    """A page whose containers score their own unlinked characters, and half of their children's.
+
+    Characters weigh more beside the headline, and in a container that is named as content.
+    """
 
     def __init__(self, html: str) -> None:
-        self._outline = outline = Outline(html)
-        self._furniture = _furniture(outline)
+        outline = Outline(html)
+        furniture = _furniture(outline)
+        self._blocks = outline.blocks
+        self._usable = [container for container in outline.containers if container not in furniture]
+        self._headed = {block.container for block in outline.blocks if block.is_headline}
         self.scores: Counter[Container] = Counter()
-        for block in outline.blocks:
-            if block.container not in self._furniture:
-                self.scores[block.container] += len(block.text) - block.link_chars
-        for container in reversed(outline.containers[1:]):
+        for container, text, link_chars, _ in outline.blocks:
+            if container not in furniture:
+                weight = _HEADLINE_WEIGHT if container in self._headed else 1
+                weight *= _CONTENT_WEIGHT if container.label.is_content else 1
+                self.scores[container] += weight * (len(text) - link_chars)
+        for container in reversed(self._usable[1:]):
             self.scores[container.parent] += self.scores[container] / 2
 
     def best(self, boilerplate: Collection[int] = ()) -> Container | None:
         """The top-scoring container, or the ``article`` element around it. The first wins a tie."""
-        eligible = [c for c in self._outline.containers if c.path not in boilerplate]
-        best = max(eligible, key=self.scores.__getitem__, default=None)
-        if not self.scores[best]:
-            return None
-        return next((outer for outer in _lineage(best) if outer.tag == "article"), best)
-
-    def article(self, winners: Sequence[int], boilerplate: Collection[int]) -> tuple[str, str | None]:
-        """The text and the spelled-out path of the first winner that the page has, or of its best."""
-        usable = [c for c in self._outline.containers if c not in self._furniture]
-        path = next((path for path in winners if any(c.path == path for c in usable)), None)
-        at_path = [c for c in usable if c.path == path]
-        root = max(at_path, key=self.scores.__getitem__, default=None) or self.best(set(boilerplate))
+        best = self._top(c for c in self._usable if c.path not in boilerplate or c in self._headed)
+        return best and next((outer for outer in _lineage(best) if outer.tag == "article"), best)
+
+    def article(self, winners: Sequence[int], boilerplate: Sequence[int]) -> tuple[str, str | None]:
+        """The text and the spelled-out path of the first winner that has text, or of the best."""
+        own = self.best(set(boilerplate))
+        agreed = (self._top(c for c in self._usable if c.path == path) for path in winners)
+        root = next(filter(None, agreed), own)
         if root is None:
             return "", None
+        if own in self._headed and self._overrules(own, root):
+            root = own
         inside = set()
-        for container in usable:
-            is_twin = container.path == root.path and container.label == root.label
-            if is_twin or container.parent in inside:
+        for container in self._usable:
+            if container.parent in inside or self._continues(container, root):
                 inside.add(container)
-        blocks = [b for b in self._outline.blocks if b.container in inside or _heads(b, root)]
+        blocks = [b for b in self._blocks if b.container in inside or self._introduces(b, root)]
         steps = " > ".join(container.label.step for container in reversed(_lineage(root)))
-        return "\n".join(block.text for block in blocks), steps if blocks else None
+        return "\n".join(block.text for block in blocks), steps
+
+    def _top(self, containers: Iterable[Container]) -> Container | None:
+        return max(filter(self.scores.get, containers), key=self.scores.get, default=None)
+
+    def _overrules(self, own: Container, winner: Container) -> bool:
+        """Whether the host's path leads, on this page, to a mere wrapper or to a minor box."""
+        if winner in _lineage(own):
+            has_own_text = any(block.container is winner for block in self._blocks)
+            return not (has_own_text or winner.label.is_content)
+        return self.scores[own] > _OVERRULING_FACTOR * self.scores[winner]
+
+    def _continues(self, container: Container, root: Container) -> bool:
+        """Whether a container is the chosen one, or another part of the same article."""
+        if container.path != root.path or container.label != root.label:
+            return False
+        is_named = root.tag == "section" or bool(root.label.classes)
+        return is_named or self.scores[container] >= _CONTINUATION_SHARE * self.scores[root]
+
+    def _introduces(self, block: Block, root: Container) -> bool:
+        """Whether a block is the headline in the article's header, or with it above the body."""
+        holder = block.container
+        if holder is root.parent:
+            return holder in self._headed and holder.tag != "body" and root not in self._headed
+        is_near = holder.parent is not None and holder.parent in (root, root.parent)
+        return block.is_headline and is_near and holder.parent.label.is_content
 
 
 def _furniture(outline: Outline) -> set[Container]:
@@ -175,13 +211,6 @@ def _furniture(outline: Outline) -> set[Container]:
     return furniture
 
 
-def _heads(block: Block, root: Container) -> bool:
-    """Whether a block is the article's headline, set just outside its body or in its own header."""
-    in_header = root.tag == "article" and block.container.parent is root
-    beside = root.tag != "article" and block.container is root.parent and root.parent.tag != "body"
-    return block.is_headline and (in_header or beside)
-
-
 def _lineage(container: Container) -> list[Container]:
     lineage = [container]
     while lineage[-1].parent:

@@ -21,16 +21,19 @@ _BLOCK_TAGS = _CONTAINER_TAGS | _HEADING_TAGS | set(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 # Words that mark a class or id as no part of the article.
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
-    breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer gdpr
-    header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply share sharing side sidebar signup social sponsor
+    breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer
+    gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination
+    popup promo recommended related replies reply share sharing side sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
+# Words that mark a tag, class or id as the article or its body.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Classes that tell of one page's state or subject rather than of the site's layout.
 _PASSING_CLASS = re.compile(r"(?:author|category|has|is|no|tag|with)-.*|active|even|first|last|odd")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d{2,}|\d{3,}")
@@ -50,6 +53,7 @@ class Label(NamedTuple):
 
     step: str
     classes: str = ""
+    is_content: bool = False
     is_furniture: bool = False
     is_suspect: bool = False
     is_hidden: bool = False
@@ -83,7 +87,7 @@ class _Open(NamedTuple):
 
 def read_label(tag: str, attributes: str) -> Label:
     values = {name.lower(): "".join(rest) for name, *rest in _ATTRIBUTE.findall(attributes)}
-    classes = [name for name in values.get("class", "").split() if not _PASSING_CLASS.fullmatch(name)]
+    classes = [c for c in values.get("class", "").split() if not _PASSING_CLASS.fullmatch(c)]
     # The id of a heading is made of its words, and says nothing about layout.
     ids = [] if tag in _HEADING_TAGS else values.get("id", "").split()
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(classes + ids))}
@@ -91,6 +95,7 @@ def read_label(tag: str, attributes: str) -> Label:
     return Label(
         step=".".join([tag, *general]),
         classes=" ".join(classes),
+        is_content=not _CONTENT_WORDS.isdisjoint([tag, *words]),
         is_furniture=tag in _FURNITURE_TAGS or values.get("role") in _FURNITURE_ROLES,
         is_suspect=tag == "form" or tag != "main" and not words.isdisjoint(_FURNITURE_WORDS),
         is_hidden=tag in _UNREAD_TAGS
@@ -111,7 +116,7 @@ class Outline:
         self._link_chars = 0
         parts = _MARKUP.split(html)
         self._add_text(parts[0].lstrip("\N{ZERO WIDTH NO-BREAK SPACE}"))
-        for closes, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for closes, tag, attributes, text in zip(*(parts[group::5] for group in (2, 3, 4, 5))):
             if closes:
                 self._end(tag.lower())
             elif tag:

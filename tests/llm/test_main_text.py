@@ -22,7 +22,8 @@ LAYOUTS = {
         </article></main><footer>{noise}</footer>""",
     "named": """<div class="wrap sidebar-left"><div class="cookie-notice">{noise}</div>
         <div class="post post-{serial} category-{noise_word}">{article}<p class=ad>{noise}
-        <form><label>{noise}</label></form></div><div class=userComments><p>{comment}</div></div>""",
+        <form><label>{noise}</label></form></div>
+        <div class=userComments><p>{comment}</div></div>""",
     "opaque": """<div class=c1>{links}</div><div class=c2><div class=c3>{article}</div>
         <div class=c4><p>{comment}</p></div></div><div class=c5>{noise}</div>""",
     "table": """<form><table><tr><td class=l>{links}<td class=m>{article}<td class=r>{comment}
@@ -38,7 +39,8 @@ def test_a_host_outvotes_the_pages_whose_comments_outweigh_their_article(spark,
     chance, pages, articles = random.Random(13), [], []
     for serial, (host, layout) in enumerate([*LAYOUTS.items()] * 12, 100):
         misleading = serial >= 140
-        blocks = [prose(chance, 4), *(f"{prose(chance, 20)} & <é>" for _ in range(4 - 3 * misleading))]
+        paragraphs = (f"{prose(chance, 20)} & <é>" for _ in range(1 if misleading else 4))
+        blocks = [prose(chance, 4), *paragraphs]
         body = "".join(f"<p>\n {html.escape(block)}</p>" for block in blocks[1:])
         page = layout.format(
             article=f"<h1>{blocks[0]}</h1>{body}",
@@ -54,17 +56,37 @@ def test_a_host_outvotes_the_pages_whose_comments_outweigh_their_article(spark,
     assert bag(extract_main_text(frame(spark, PAGES, pages)), "page_id", "text") == articles
 
 
+def test_a_host_may_mix_its_layouts(spark):
+    nameless = [
+        "<div>{links}</div><div>{article}</div><div><div>{comment}</div></div><div>{noise}</div>",
+        "<div><div>{links}</div><div>{article}</div><div>{noise}</div></div>",
+        "<div>{noise}</div><div class=k>{article}</div>",
+    ]
+    chance, pages, articles = random.Random(15), [], []
+    for serial, layout in enumerate([*nameless[:1] * 6, *nameless, *LAYOUTS.values()] * 3):
+        blocks = [prose(chance, words) for words in (4, 30, 5, 40)]
+        fillers = {name: prose(chance, 12) for name in ("noise", "noise_word", "comment", "serial")}
+        article = "<h1>{}</h1><p>{}<p>{}<p>{}</p>".format(*blocks)
+        pages.append((serial, "//mixed/", layout.format(article=article, links=LINKS, **fillers)))
+        articles.append((serial, "\n".join(blocks)))
+    assert bag(extract_main_text(frame(spark, PAGES, pages)), "page_id", "text") == articles
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
         ("just  text, 1 < 2", "just text, 1 < 2"),
-        ("<P>a<B>b</b> <a href='x>y'>c</a><br>d<p>&amp;lt; &#233;&#x41;&nbsp;e", "ab c\nd\n&lt; éA e"),
+        ("<P>a<B>b</b> <a href='x>y'>c</a><br>d", "ab c\nd"),
+        ("<p>&amp;lt; &#233;&#x41;&nbsp;e", "&lt; éA e"),
         ("<title>t</title><script>'</p><p>'</script><style>p{}</style><!-- <p>x --><p>a", "a"),
         ("<p>a<span hidden>b<span>c</span>d</span><i style='display: none'>e</i>f", "af"),
-        ("<pre><span class=comment># kept</span></pre><p>a<ins class=adsbygoogle>b</ins>", "# kept\na"),
-        ("<article><header><h1>T</h1>By us</header><section>long text</section><section>b", "T\nlong text\nb"),
-        ("<div><h1>T</h1><div class=body><p>some text<p>more text</div></div>", "T\nsome text\nmore text"),
-        ("<article><h2 id=social-life>H</h2><ul><li>a<li>b</ul><table><tr><td>c<td>d", "H\na\nb\nc\nd"),
+        ("<pre><span class=comment># kept</span></pre>", "# kept"),
+        ("<p>a<ins class=adsbygoogle>b</ins>", "a"),
+        ("<article><header><h1>T</h1>By us</header><section>long</section><p>b", "T\nlong\nb"),
+        ("<div><h1>T</h1><div class=body><p>some text<p>more</div></div>", "T\nsome text\nmore"),
+        ("<article><h2 id=social-life>H</h2><ul><li>a<li>b</ul>", "H\na\nb"),
+        ("<article><p>a<table><tr><td>c<td>d", "a\nc\nd"),
+        ("<div class=part>long text</div><div class=ad>x</div><div class=part>b", "long text\nb"),
         ("<nav>menu</nav><footer>small print</footer>", ""),
         ("<p>cut off <a href=", "cut off"),
         ("</div></b><p>a<script>never closed", "a"),
@@ -75,7 +97,7 @@ def test_single_pages(page, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > / = \" ' ! - & p a td tr li div nav svg script class=ad".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>/=\"'!-& pa", *"td tr li div svg script class=ad".split()])))
 def test_any_tag_soup_gives_tidy_text(pieces):
     text = alone("".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
