@@ -44,7 +44,8 @@ def exact_duplicates(
         .withColumn("remainder", F.xxhash64("bytes"))
         .repartitionByRange("opening", "remainder", DOC_KEY)
         .sortWithinPartitions("opening", "remainder", "bytes", DOC_KEY)
-        .withColumns({"text_sha256": F.sha2("bytes", 256), "place": F.monotonically_increasing_id()})
+        .withColumn("text_sha256", F.sha2("bytes", 256))
+        .withColumn("place", F.monotonically_increasing_id())
     )
     key_type = texts.schema[DOC_KEY].dataType.simpleString()
     columns = f"""{DOC_KEY} {key_type}, text_sha256 string, place bigint, group_size bigint,

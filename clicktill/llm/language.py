@@ -86,7 +86,9 @@ def fit_language_model(
     return LanguageModel(groups, between, within)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
+) -> DataFrame:
     """Add ``lang_pred`` and ``score``, from the whole text and nothing else.
 
     The score multiplies a logistic of the narrowest margin at each step: it is near 1 when both are
@@ -95,13 +97,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str =
     Exact ties go to the first label in order. Repeats get equal results; no rows give no rows.
     """
     predict = text_function(partial(_predict, model), "lang_pred string, score double")
-    return with_results(
-        docs, predict(text_col), lambda found: {name: found[name] for name in ("lang_pred", "score")}
-    )
+    names = "lang_pred", "score"
+    return with_results(docs, predict(text_col), lambda found: {n: found[n] for n in names})
 
 
 def _sample(rows: DataFrame, sample_rows: int) -> DataFrame:
-    """The rows with the lowest draws of each language. Most texts are dropped before any shuffle."""
+    """The rows with the lowest draws of each language. Few other texts reach a shuffle."""
     counts = scratch_table(rows.groupBy("lang").agg(F.count_distinct("draw").alias("rows")))
     quota = sample_rows // max(counts.count(), 1)
     if quota < 1:
@@ -150,7 +151,8 @@ def _fit_machines(
         offsets = offsets_of(features.value_lengths().to_numpy())
         rows = svm.SparseRows(offsets, features.flatten().to_numpy(), values.flatten().to_numpy())
         weights = svm.fit(rows, table["sign"].to_pylist(), 2**_FEATURE_BITS, cost)
-        return pa.table({"machine": table["machine"][:1], "weights": [weights.astype("f4").tobytes()]})
+        packed = weights.astype("f4").tobytes()
+        return pa.table({"machine": table["machine"][:1], "weights": [packed]})
 
     fitted = (
         examples.join(examples.sparkSession.createDataFrame(pa.Table.from_pylist(roles)), "lang")

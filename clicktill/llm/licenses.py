@@ -21,7 +21,9 @@ from clicktill.sources.scratch import scratch_table
 # SPDX's word for a licence that is there but has not been identified.
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying|copyright)([-_][^.]*(\.\d+)*)?(\.(md|rst|txt|lesser|lib))?$"
+_LICENSE_FILE = (
+    r"(?i)^((un)?licen[sc]e|copying|copyright)([-_][^.]*(\.\d+)*)?(\.(md|rst|txt|lesser|lib))?$"
+)
 _WORDING_SHARE = 0.6
 
 
@@ -44,16 +46,16 @@ def scan_licenses(
     """Plan each file's licence, by TF-IDF cosine to ``templates`` and inheritance along its path.
 
     Every sentence, paragraph and run of licence-like sentences is compared, and so is the whole
-    text, so a notice counts wherever it stands. Of those that reach ``min_similarity``, the one that
-    matches the most wording decides. A file with none inherits from the nearest directory at or
-    above it that has a LICENSE or COPYING file. Such a file that matches nothing passes on
+    text, so a notice counts wherever it stands. Of those that reach ``min_similarity``, the one
+    that matches the most wording decides. A file with none inherits from the nearest directory at
+    or above it that has a LICENSE or COPYING file. Such a file that matches nothing passes on
     ``NOASSERTION``, rather than let a licence from further up show through.
 
     Returns per input row its id and path, ``license``, ``similarity``, ``origin`` (``own``,
-    ``inherited`` or ``none``), the ``license_path`` it was read from, and ``doc_key``. Null and empty
-    texts match nothing, and a null path neither inherits nor passes on. Of licence files in one
-    directory, the most similar counts, then the first by path; tied templates go by their order.
-    Repeated rows get equal results, and no rows give no rows.
+    ``inherited`` or ``none``), the ``license_path`` it was read from, and ``doc_key``. Null and
+    empty texts match nothing, long ones are scanned whole, and a null path neither inherits nor
+    passes on. Of licence files in one directory, the most similar counts, then the first by path;
+    tied templates go by their order. Repeated rows get equal results, and no rows give no rows.
     """
     index = _TemplateIndex(standard_templates() if templates is None else templates)
     match = text_function(
@@ -129,14 +131,15 @@ class _TemplateIndex:
     def nearest(
         self, passages: np.ndarray, terms: np.ndarray, frequencies: np.ndarray, least: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The passages with a cosine of ``least`` or more, their nearest template, and that cosine."""
+        """The passages with a cosine of ``least`` or more, their best template, and that cosine."""
         weights = frequencies * self._idf[terms]
         squares = np.bincount(passages, weights**2)
         # No cosine exceeds the share of a vector's length that lies on the templates' terms.
         on_terms = np.bincount(passages, weights**2 * (terms < len(self.vocabulary)))
         entries = np.flatnonzero((on_terms >= least**2 * squares)[passages])
         hopeful, slots = np.unique(passages[entries], return_inverse=True)
-        of_entry, postings = spread_ranges(self._firsts[terms[entries]], self._counts[terms[entries]])
+        wanted = terms[entries]
+        of_entry, postings = spread_ranges(self._firsts[wanted], self._counts[wanted])
         products = weights[entries][of_entry] * self._weights[postings]
         width = len(self.names)
         cells = slots[of_entry] * width + self._owners[postings]

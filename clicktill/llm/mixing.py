@@ -99,7 +99,8 @@ def _serve(queued: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     turns = (
         queued.where("weight > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("finish", F.expr("(epoch * source_size + ahead - source_start + size) / weight"))
+        .withColumn("served", F.expr("epoch * source_size + ahead - source_start + size"))
+        .withColumn("finish", F.col("served") / F.col("weight"))
         .select("finish", "row", "epoch", "size")
     )
     served = with_totals_before(

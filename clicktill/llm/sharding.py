@@ -71,9 +71,11 @@ def plan_shards(
         shard = np.searchsorted(first_rows, numbers, "right") - 1
         return struct_of(shard=shard.astype(np.int32), slot=numbers.to_numpy() - first_rows[shard])
 
-    key = F.col("place")[DOC_KEY]
-    seated = laid_out.withColumn("seat", F.arrow_udf(seat, "shard int, slot bigint")("row"))
-    return seated.select(key["id"].alias(id_col), "size", "text_crc32", "seat.*", key.alias(DOC_KEY))
+    return (
+        laid_out.withColumn(DOC_KEY, F.col("place")[DOC_KEY])
+        .withColumn("seat", F.arrow_udf(seat, "shard int, slot bigint")("row"))
+        .select(F.col(DOC_KEY)["id"].alias(id_col), "size", "text_crc32", "seat.*", DOC_KEY)
+    )
 
 
 def write_shards(
@@ -134,12 +136,12 @@ def _first_rows(groups: DataFrame, shards: int, page_bytes: int) -> list[int]:
         presumed = [cut for cut in cuts if cut not in layout.row_at]
         if not presumed:
             return [layout.row_at[cut] for cut in cuts]
-        wanted = {(cut + page_bytes // 2) // page_bytes - back for cut in presumed for back in (0, 1)}
+        wanted = {round(cut / page_bytes) - back for cut in presumed for back in (0, 1)}
         layout.learn(paged.where(f"page IN {tuple(wanted)}").drop("page").collect())
 
 
 def _oversize(largest: Sequence[Row], total: int, shards: int) -> list[Row]:
-    """The groups, in corpus order, that fill at least an even share of what the larger ones leave."""
+    """The groups, in corpus order, that fill an even share of what the larger ones leave."""
     found = []
     for group in largest:
         if group.size * (shards - len(found)) < total:
@@ -152,7 +154,7 @@ def _oversize(largest: Sequence[Row], total: int, shards: int) -> list[Row]:
 def _even_cuts(layout: _Layout, capacity: int, shards: int, oversize: Sequence[Row]) -> list[int]:
     """Where each shard starts: as near an even share of the rest as the capacity allows.
 
-    Filling greedily instead would leave most shards empty whenever one huge group sets the capacity.
+    Filling greedily would leave most shards empty whenever one huge group sets the capacity.
     """
     earliest = [layout.total]
     for _ in range(shards - 1):

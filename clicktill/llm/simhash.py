@@ -149,7 +149,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 def _grow_trees(nodes: pa.Table) -> pa.Table:
     forest = bk_trees.grow(nodes["bucket"].to_numpy(), nodes["fingerprint"].to_numpy())
-    lists = {name: pa.array([part], pa.list_(pa.int64())) for name, part in forest._asdict().items()}
+    lists = {n: pa.array([part], pa.list_(pa.int64())) for n, part in forest._asdict().items()}
     return nodes.select(["shard", "slice"])[:1].append_column("forest", struct_of(**lists))
 
 
@@ -165,7 +165,8 @@ def _search_trees(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa
             distinct, numbers = np.unique(both, return_inverse=True)
             of_node, of_probe = np.split(numbers, [len(forest.fingerprints)])
             roots = np.arange(len(distinct))
-            for found, nodes in bk_trees.search(forest, probes.buckets, probes.fingerprints, radius):
+            matches = bk_trees.search(forest, probes.buckets, probes.fingerprints, radius)
+            for found, nodes in matches:
                 _unite(roots, of_probe[found], of_node[nodes])
             linked = distinct != distinct[roots]
             yield pa.record_batch({"one": distinct[linked], "other": distinct[roots[linked]]})

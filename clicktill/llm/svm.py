@@ -15,7 +15,7 @@ _TOLERANCE = 0.05
 
 
 class SparseRows(NamedTuple):
-    """Row r has ``values`` at ``features``, from ``offsets[r]`` to ``offsets[r + 1]``; never none."""
+    """Row r has ``values`` at ``features``, from ``offsets[r]`` to the next. None is empty."""
 
     offsets: np.ndarray
     features: np.ndarray

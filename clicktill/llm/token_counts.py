@@ -60,7 +60,8 @@ def read_vocabulary(path: str, *, scores_are_ranks: bool = False) -> UnigramVoca
 
     score = zipf if scores_are_ranks else model.get_score
     scores = {model.id_to_piece(i): score(i) for i in ids if not any(test(i) for test in special)}
-    return UnigramVocabulary(scores, any(map(model.is_byte, ids)), lambda text: model.normalize(text))
+    has_bytes = any(map(model.is_byte, ids))
+    return UnigramVocabulary(scores, has_bytes, lambda text: model.normalize(text))
 
 
 def count_tokens(

@@ -20,7 +20,8 @@ def with_totals_before(rows: DataFrame, order: Sequence[str], **values: Column)
     after the other. Sampling the ranges reads the input twice, so it should be cheap to read.
     """
     # Range boundaries differ from one evaluation to the next; writing the slices pins them down.
-    sliced = scratch_table(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    sliced = scratch_table(ranged.withColumn(_SLICE, F.spark_partition_id()))
     earlier_slices = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = (
         Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

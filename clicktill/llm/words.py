@@ -26,7 +26,7 @@ _BYTES_PER_ROW = 256
 
 
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> list[slice]:
-    """Cut a batch into runs of whole texts, each of about ``piece_bytes``, or of one longer text."""
+    """Cut a batch into runs of whole texts, each of about ``piece_bytes`` plus its last text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
     firsts = np.flatnonzero(run_openers(offsets_of(sizes)[:-1] // piece_bytes))
     return [slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(texts)])]

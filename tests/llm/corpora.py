@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "Two  WORDS", "ÉCOLE école x \U0001f600 \x00 a\x0bb", "42 !"]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\r\n",
+    "one",
+    "Two  WORDS",
+    "ÉCOLE école\N{NO-BREAK SPACE}x \U0001f600 \x00 a\x0bb",
+    "42 !",
+]
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

@@ -34,7 +34,9 @@ def search_plainly(text, items):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 4), max_size=150), st.lists(st.integers(0, 4), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 4), max_size=150), st.lists(st.integers(0, 4), min_size=1, max_size=4)
+)
 def test_the_index_locates_every_occurrence(symbols, phrase):
     index = FmIndex(np.array([4, *symbols]))
     (low,), (high,) = index.search(np.array(phrase), np.array([0]), np.array([len(phrase)]))
@@ -46,12 +48,14 @@ def test_the_index_locates_every_occurrence(symbols, phrase):
 def test_against_trying_every_position(spark, block_bytes):
     chance = random.Random(5)
     passages = [prose(chance, words, 30) for words in (2, 9, 10, 11, 25, 40, 40)]
-    items = [*enumerate([*passages, *ODD_TEXTS], 5), (5, passages[0]), (3, passages[4]), (None, "w7")]
+    items = list(enumerate([*passages, *ODD_TEXTS], 5))
+    items += [(5, passages[0]), (3, passages[4]), (None, "w7")]
     texts = [*ODD_TEXTS, passages[2][:15], passages[2][15:], prose(chance, 50_000, 30)]
     for _ in range(80):
         words = chance.choice(passages).split()[chance.randrange(3) :][: chance.randrange(8, 30)]
         quote = chance.choice([" ", ",\n", "_"]).join(words).upper()
-        texts.append(" ".join([prose(chance, chance.randrange(9), 30), quote] * chance.randint(1, 2)))
+        lead = prose(chance, chance.randrange(9), 30)
+        texts.append(" ".join([lead, quote] * chance.randint(1, 2)))
     found = find_contamination(
         documents(spark, enumerate(texts)),
         frame(spark, ITEMS, items),
@@ -66,7 +70,7 @@ def test_against_trying_every_position(spark, block_bytes):
 
 
 def test_removal_with_repeated_rows_null_ids_and_clashing_columns(spark):
-    rows = [(1, "Né. The secret, ANSWER! Fin"), (1, "Né. The secret, ANSWER! Fin"), (None, "ok"), (2, None)]
+    rows = [(1, "Né. The secret, ANSWER! Fin")] * 2 + [(None, "ok"), (2, None)]
     docs = with_clutter(documents(spark, rows), "n_words", "more_findings", "searched_key")
     clean = remove_contamination(docs, frame(spark, ITEMS, [(1, "the secret answer")]))
     assert bag(clean, "doc_id", "text", "n_words", "more_findings") == [

@@ -41,7 +41,8 @@ def test_close_relatives_are_told_apart_whatever_the_partitioning(spark):
     chance = random.Random(10)
     langs = [*SYLLABLES] * 40 + ["da"] * 400
     rows = [(n, speak(chance, lang, 30), lang) for n, lang in enumerate(langs)]
-    rows += [rows[0], (None, rows[1][1], "sv"), (-1, None, "zz"), (-2, "123", "zz"), (-3, "hi", None)]
+    rows += [rows[0], (None, rows[1][1], "sv")]
+    rows += [(-1, None, "zz"), (-2, "123", "zz"), (-3, "hi", None)]
     labelled = with_clutter(frame(spark, LABELLED, rows), "draw", "rank", "rows")
     model = fit_language_model(labelled, sample_rows=180)
     assert model.families == [["da", "nb", "sv"], ["es", "pt"], ["xx"]]
@@ -53,7 +54,8 @@ def test_close_relatives_are_told_apart_whatever_the_partitioning(spark):
     docs = documents(spark, enumerate(text for _, text in unseen))
     found = bag(identify_language(docs, model), "doc_id", "lang_pred", "score")
     assert [lang for _, lang, _ in found] == [lang for lang, _ in unseen]
-    assert found == bag(identify_language(docs.repartition(7), model), "doc_id", "lang_pred", "score")
+    dealt_again = identify_language(docs.repartition(7), model)
+    assert found == bag(dealt_again, "doc_id", "lang_pred", "score")
 
 
 def test_one_language_and_texts_without_letters(spark):

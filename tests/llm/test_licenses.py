@@ -25,15 +25,17 @@ def scan(spark, files, *columns, **options):
 def test_every_wording_is_found_as_a_header(spark):
     code = "\n".join(prose(random.Random(line), 8) for line in range(80))
     wordings = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
-    comments = [textwrap.indent(textwrap.fill(" ".join(text.split())), "# ") for _, text in wordings]
+    filled = (textwrap.fill(" ".join(text.split())) for _, text in wordings)
+    comments = [textwrap.indent(text, "# ") for text in filled]
     files = [("a.py", f"# Copyright 2020 Nobody Ltd\n#\n{comment}\n{code}") for comment in comments]
     assert scan(spark, files, "license") == [(name,) for name, _ in wordings]
 
 
 def test_notices_anywhere_and_lookalikes(spark):
     filler = prose(random.Random(11), 200_000)
+    notice = "This work is licensed under the GNU General Public License, version 3."
     cases = {
-        f"{filler}\nThis work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        f"{filler}\n{notice}": "GPL-3.0",
         f"Copyright Nobody. All rights reserved.\n\n{TEMPLATES['BSD-3-Clause'][1]}": "BSD-3-Clause",
         "w1 w2. Licensed under CC BY-NC 4.0. w3 w4": "CC-BY-NC-4.0",
         "She lost her driving license under the bridge, and all of the rights to it.": None,
@@ -84,7 +86,7 @@ def test_the_nearest_licence_file_is_inherited(spark, scattered):
 
 
 def test_repeated_rows_nulls_clashing_columns_and_no_rows(spark):
-    rows = [(1, "LICENSE", MIT), (1, "LICENSE", MIT), (2, None, "x"), (3, "", "x"), (None, "a/b", "")]
+    rows = [(1, "LICENSE", MIT)] * 2 + [(2, None, "x"), (3, "", "x"), (None, "a/b", "")]
     files = with_clutter(frame(spark, FILES, rows), "license", "directory", "own")
     assert bag(scan_licenses(files), "doc_id", "license") == [
         (1, "MIT"),

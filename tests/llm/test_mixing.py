@@ -18,14 +18,16 @@ def shared_out(sizes, weights, budget, epochs):
     while open_sources:
         level = (budget - sum(targets.values())) / sum(weights[s] for s in open_sources)
         full = {s for s in open_sources if level * weights[s] > epochs * sizes[s]}
-        targets |= {s: epochs * sizes[s] for s in full} or {s: level * weights[s] for s in open_sources}
+        shares = {s: level * weights[s] for s in open_sources}
+        targets |= {s: epochs * sizes[s] for s in full} or shares
         open_sources -= set(targets)
     return targets
 
 
 def test_weights_go_round_by_code_point_with_null_last(spark):
     docs = frame(spark, DOCS, [(1, "", s) for s in ("é", None, "b", "B", "", "b")])
-    assert bag(cycled_weights(docs, (3, 1, 2))) == [("", 3), ("B", 1), ("b", 2), ("é", 3), (None, 1)]
+    weights = cycled_weights(docs, (3, 1, 2))
+    assert bag(weights) == [("", 3), ("B", 1), ("b", 2), ("é", 3), (None, 1)]
 
 
 def test_the_mix_is_a_fair_queue_cut_at_the_budget(spark, scattered):
@@ -33,7 +35,8 @@ def test_the_mix_is_a_fair_queue_cut_at_the_budget(spark, scattered):
     weights = {"hot": 1.0, "tiny": 3.0, "plain": 2.0, "other": 1.0, None: 0.5, "wordless": 2.0}
     sources = ["hot"] * 300 + ["tiny"] * 5 + ["plain", "other", None] * 150
     rows = [(n, prose(chance, chance.randrange(30)), source) for n, source in enumerate(sources)]
-    rows += [(-1 - n, text, "plain") for n, text in enumerate(ODD_TEXTS)] + [(-99, None, "wordless")]
+    rows += [(-1 - n, text, "plain") for n, text in enumerate(ODD_TEXTS)]
+    rows.append((-99, None, "wordless"))
     source_of, sizes = {n: source for n, _, source in rows}, Counter()
     for _, text, source in rows:
         sizes[source] += len(spaced_words(text))

@@ -51,7 +51,7 @@ def test_passages_on_either_side_of_the_threshold(spark):
 
 @pytest.mark.parametrize(("min_words", "seed_words"), [(9, 3), (6, 6)])
 @pytest.mark.parametrize("spread", [False, True], ids=["one batch", "many batches"])
-def test_frequent_seeds_with_many_different_extensions(spark, request, spread, min_words, seed_words):
+def test_frequent_seeds_with_many_extensions(spark, request, spread, min_words, seed_words):
     if spread:
         request.getfixturevalue("scattered")
     chance = random.Random(7)

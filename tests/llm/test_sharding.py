@@ -17,7 +17,7 @@ def least_capacity(sizes, shards):
     ends = list(accumulate(sizes, initial=0))
     best = ends
     for _ in range(shards - 1):
-        best = [min(max(best[i], end - ends[i]) for i in range(n + 1)) for n, end in enumerate(ends)]
+        best = [min(max(best[i], e - ends[i]) for i in range(n + 1)) for n, e in enumerate(ends)]
     return best[-1]
 
 

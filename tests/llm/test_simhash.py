@@ -23,7 +23,8 @@ def fingerprint(text):
     words = spaced_words(lower(text))
     shingles = [words[i : i + 3] for i in range(max(len(words) - 2, 1)) if words]
     hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    majority = (bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    return signed(sum(1 << bit for bit in majority))
 
 
 def within(one, other, radius=3):

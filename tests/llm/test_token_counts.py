@@ -17,9 +17,10 @@ from tests.support import bag
 def decoded_counts(vocabulary, texts):
     pieces = [("<unk>", 0.0), *vocabulary.scores.items()]
     pieces += [(f"<0x{byte:02X}>", 0.0) for byte in range(256) if vocabulary.byte_fallback]
-    model = {"type": "Unigram", "unk_id": 0, "vocab": pieces, "byte_fallback": vocabulary.byte_fallback}
+    model = dict(type="Unigram", unk_id=0, vocab=pieces, byte_fallback=vocabulary.byte_fallback)
     tokenizer = Tokenizer.from_str(json.dumps({"version": "1.0", "model": model}))
-    return [len(ids) for ids in tokenizer.encode_batch([vocabulary.normalise(t or "") for t in texts])]
+    normalised = [vocabulary.normalise(text or "") for text in texts]
+    return [len(ids) for ids in tokenizer.encode_batch(normalised)]
 
 
 @pytest.mark.parametrize("byte_fallback", [False, True])
