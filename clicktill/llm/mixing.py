@@ -42,6 +42,8 @@ def mix_sources(
     ``max_epochs`` times. A turn finishes at the virtual time (tokens of the source so far) /
     weight. All turns are range-sorted by that time and cut where the budget is nearest, so every
     stretch of the mix is in proportion, and a source that runs dry leaves its share to the others.
+    No source starts a turn beyond its target, so each ends within one of its own documents of it.
+
     ``size`` gives a document's tokens, by default its words. ``weights`` has the source column and
     ``weight``; repeated sources add up, and one without a positive weight is left out of the mix.
 
@@ -66,14 +68,15 @@ def mix_sources(
     sources = _weighted_sources(queued, weights.select(_source(source_col), "weight"))
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     level = _fair_level(sources, budget, max_epochs)
-    queued = queued.join(sources, "source")
+    target = F.least(F.col("weight") * level, F.col("source_size") * max_epochs)
+    queued = queued.join(sources.withColumn("target", target), "source")
 
     positions = F.coalesce("positions", F.array())
     return queued.join(_serve(queued, budget, max_epochs), "row", "left").select(
         F.col(DOC_KEY)["id"].alias(id_col),
         "size",
         "source_size",
-        F.least(F.col("weight") * level, F.col("source_size") * max_epochs).alias("target"),
+        "target",
         (F.col("size") * F.size(positions)).alias("taken"),
         positions.alias("positions"),
         DOC_KEY,
@@ -100,6 +103,7 @@ def _serve(queued: DataFrame, budget: float, max_epochs: int) -> DataFrame:
         queued.where("weight > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("served", F.expr("epoch * source_size + ahead - source_start + size"))
+        .where("served - size < target OR served <= target")
         .withColumn("finish", F.col("served") / F.col("weight"))
         .select("finish", "row", "epoch", "size")
     )

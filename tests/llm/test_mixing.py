@@ -68,6 +68,13 @@ def test_the_mix_is_a_fair_queue_cut_at_the_budget(spark, scattered):
     assert plan(5) == mix
 
 
+def test_one_sources_long_document_does_not_push_another_past_its_target(spark):
+    rows = [(n, "w", "short") for n in range(1000)] + [(-1, "w " * 1000, "long")]
+    weights = frame(spark, WEIGHTS, [("short", 1.0), ("long", 1.0)])
+    mix = mix_sources(frame(spark, DOCS, rows), weights, budget_share=0.4)
+    assert bag(mix.groupBy("size", "target").sum("taken")) == [(1, 400, 400), (1000, 400, 0)]
+
+
 def test_repeated_rows_null_ids_missing_weights_and_clashing_columns(spark):
     long_text = "w " * 300_000
     rows = [(1, "a b", "s"), (1, "a b", "s"), (None, long_text, "s"), (3, "c", "unweighted")]
