@@ -32,6 +32,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return over_all_cores(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
     docs = read_table(spark, data_dir, "documents")
@@ -50,7 +54,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in benchmark passages, and a digest of whose."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_benchmark(spark, data_dir)
     return find_contamination(docs, benchmark, window_words=WINDOW_WORDS).select(
         "doc_id",
         "n_words",

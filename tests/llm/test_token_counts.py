@@ -3,6 +3,7 @@
 import json
 import os
 import random
+from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -47,6 +48,20 @@ def test_sample_documents_with_a_public_vocabulary(spark, samples):
     assert sum(expected) == pytest.approx(by_merges, rel=0.05)
 
 
+def test_stored_scores_against_the_unigram_decoder_of_sentencepiece(spark, tmp_path):
+    # These bytes are a protobuf field that overrides the model's type with "unigram".
+    model = Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE).read_bytes() + b"\x12\x02\x18\x01"
+    (tmp_path / "unigram.model").write_bytes(model)
+    chance = random.Random(16)
+    syllables = "th er in g s tion é ü ß ж 語 𝔘 . 7".split()
+    words = ["a" + "".join(chance.choices(syllables, k=4)) for _ in range(3000)]
+    texts = [" ".join(words[n : n + 3]) for n in range(len(words))]
+    expected = map(len, SentencePieceProcessor(model_proto=model).encode(texts))
+    vocabulary = read_vocabulary(str(tmp_path / "unigram.model"))
+    counted = count_tokens(documents(spark, enumerate(texts)), vocabulary)
+    assert bag(counted, "doc_id", "n_tokens") == list(enumerate(expected))
+
+
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     vocabulary = UnigramVocabulary({SPACE_MARK: -1.0, "a": -1.0})
     docs = with_clutter(documents(spark, [(1, "aa"), (1, "aa"), (None, None)]), "n_tokens")
