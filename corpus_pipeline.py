@@ -48,7 +48,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts quote nothing and stay.
     """
-    benchmark = queries.read_table(spark, sf_dir, "benchmark")
+    benchmark = queries.read_benchmark(spark, sf_dir)
     searched = find_contamination(docs, benchmark, window_words=queries.WINDOW_WORDS)
     return searched.where(F.size("hit_spans") == 0).select(COLUMNS)
 
