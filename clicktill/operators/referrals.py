@@ -16,11 +16,9 @@ def as_deliveries(referrals: DataFrame) -> DataFrame:
     return conform(rows, REFERRALS.stored_columns).drop("id")
 
 
-def number_referrals(stored: DataFrame, deliveries: DataFrame, highest_id: int) -> DataFrame:
-    """The deliveries that are not stored yet, with ids above ``highest_id`` that rise with arrival.
+def number_referrals(new: DataFrame, highest_id: int) -> DataFrame:
+    """Give new deliveries the ids above ``highest_id``, rising with arrival.
 
-    A redelivered click is a new row, but reading the same delivery again adds nothing. A stored id
-    never changes, so a delivery that is read late gets a higher id than some that arrived after it.
+    A stored id never changes, so one that is read late gets a higher id than later arrivals.
     """
-    new = deliveries.join(stored, "first_arrival", "left_anti")
     return with_row_number(new, ["first_arrival"], "id").withColumn("id", F.col("id") + highest_id)

@@ -12,7 +12,7 @@ from clicktill.operators.frames import stack
 from clicktill.operators.touches import last_touch
 from clicktill.reports.attribution import lifetime_attribution
 from clicktill.reports.coverage import daily_coverage
-from clicktill.schemas import BUSINESS_TABLES
+from clicktill.schemas import BUSINESS_TABLES, Table
 from clicktill.session import side_by_side
 from clicktill.sources.store import Reader, Store
 from clicktill.sources.tables import Tables
@@ -75,9 +75,12 @@ def query_store(spark: SparkSession, store_dir: str, sql: str) -> DataFrame:
 def import_tables(spark: SparkSession, source_dir: str, store_dir: str) -> None:
     """Copy a dump of the business tables into the store. Keys that are stored already are kept."""
     source = Store(spark, source_dir).reader()
+
+    def copy(table: Table) -> None:
+        batch.append(table, batch.unseen(table, source.read(table)))
+
     with Store(spark, store_dir).batch() as batch:
-        copies = [partial(batch.append_unseen, t, source.read(t)) for t in BUSINESS_TABLES]
-        side_by_side(spark, copies)
+        side_by_side(spark, [partial(copy, table) for table in BUSINESS_TABLES])
         batch.marker.highest_referral_id = None
 
 

@@ -66,7 +66,7 @@ def _erase(batch: Batch, table: Table, requested: DataFrame) -> DataFrame:
         if table is ORDERS:
             identity = {name: F.when(stays, F.col(name)) for name in ("psid", "phone")}
             rows = rows.withColumns(identity)
-        written = batch.replace(table, rows if table is ORDERS else rows.where(stays), stale)
+        written = batch.rewrite(table, rows if table is ORDERS else rows.where(stays), stale)
         if not flagged(written).where(~stays).isEmpty():
             raise RuntimeError(f"requested psids remain in {table.name}; nothing was changed")
     return batch.spark.range(1).select(

@@ -47,6 +47,5 @@ def apply_history(batch: Batch, items: DataFrame, tables: Sequence[Table] = _TAB
 
 def _insert_missing(batch: Batch, table: Table, offers: DataFrame) -> None:
     """Insert the first offer of each unknown key, for good; stored rows are never displaced."""
-    unknown = offers.join(batch.matching(table, offers), list(table.key), "left_anti")
-    first = first_per_key(unknown, table.key, "arrival")
+    first = first_per_key(batch.unseen(table, offers), table.key, "arrival")
     batch.append(table, first.withColumnRenamed("received_at", "created_at"))

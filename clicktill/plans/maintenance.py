@@ -75,7 +75,7 @@ def repair_conversation_ids(
         stale = {partition for partition, _, gains in census if gains}
         repaired = threads.fill_conversation_ids(with_found(batch.read(MESSAGES, stale)))
         if stale:
-            batch.replace(MESSAGES, repaired, stale)
+            batch.rewrite(MESSAGES, repaired, stale)
     figures = {
         "pending_psids": waiting,
         "resolved_psids": resolved,

@@ -96,20 +96,18 @@ def unless_erased(batch: Batch, items: DataFrame) -> DataFrame:
 
 
 def append_referrals(batch: Batch, referrals: DataFrame) -> None:
-    """Append the deliveries that are new. The highest id is carried from batch to batch."""
+    """A redelivered click is a new row, but reading the same delivery again adds nothing."""
     highest = batch.marker.highest_referral_id
     if highest is None:
         highest = batch.read(REFERRALS).agg(F.max("id")).first()[0] or 0
-    deliveries = as_deliveries(referrals)
-    stored = batch.matching(REFERRAL_DELIVERIES, deliveries)
-    added = batch.append(REFERRALS, number_referrals(stored, deliveries, highest))
+    new = batch.unseen(REFERRAL_DELIVERIES, as_deliveries(referrals))
+    added = batch.append(REFERRALS, number_referrals(new, highest))
     batch.marker.highest_referral_id = highest + added.count()
 
 
 def quarantine(batch: Batch, rejects: DataFrame) -> None:
     """Add rejected items to the quarantine table, each once however often it is read."""
-    new = rejects.join(batch.matching(QUARANTINE, rejects), "item_id", "left_anti")
-    new = new.dropDuplicates(["item_id"])
+    new = batch.unseen(QUARANTINE, rejects).dropDuplicates(["item_id"])
     if batch.has_table(ERASURES):
         new = with_mentions(new, "item_id", "raw", batch.read(ERASURES))
         new = new.where(F.col("erased_at").isNull() | (F.col("received_at") > F.col("erased_at")))
@@ -124,13 +122,17 @@ def _merge_customers(batch: Batch, items: Mapping[Route, DataFrame], rules: Chat
     if "links" in items:
         claims = stack(claims, link_claims(accepted(items["links"])))
 
-    mentioned, phones = claims.select("psid"), []
+    mentioned, phones, steps = claims.select("psid"), [], []
     if batch.has_table(ORDER_PHONES):
         earlier = batch.matching(ORDER_PHONES, claims, ["psid"])
         phones.append(earlier.withColumn("is_new", F.lit(False)))
     if "orders" in items:
-        new = batch.append_unseen(ORDER_PHONES, order_phones(accepted(items["orders"])))
+        new = batch.unseen(ORDER_PHONES, order_phones(accepted(items["orders"])))
+        steps.append(partial(batch.append, ORDER_PHONES, new))
         mentioned = stack(mentioned, new.select("psid"))
         phones.append(new.withColumn("is_new", F.lit(True)))
-    evidence = claims, stack(*phones) if phones else None
-    batch.merge(CUSTOMERS, mentioned, lambda stored, _: merge_customers(stored, *evidence))
+
+    def rule(stored: DataFrame, _: DataFrame) -> DataFrame:
+        return merge_customers(stored, claims, stack(*phones) if phones else None)
+
+    side_by_side(batch.spark, [partial(batch.merge, CUSTOMERS, mentioned, rule), *steps])

@@ -14,7 +14,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -69,27 +69,32 @@ class Reader:
         return self._scan(table, self.folders(table, partitions))
 
     def partition_of(self, table: Table) -> Column:
-        """The partition that a row belongs in. Nonsensical dates count as none."""
+        """The partition that a row belongs in, named by its first day."""
         if table.dated_by is None:
             return F.lit(_UNDATED).alias(_PERIOD)
         day = _date_of(table)
         first_day = F.date_sub(day, F.unix_date(day) % self.marker.partition_days)
-        label = F.when(F.year(day).between(2000, 2099), first_day.cast("string"))
-        return label.otherwise(_UNDATED).alias(_PERIOD)
+        return F.coalesce(first_day.cast("string"), F.lit(_UNDATED)).alias(_PERIOD)
 
     def matching(self, table: Table, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """The stored rows whose ``key``, by default the table's, occurs among ``rows``."""
         return self._look_up(table, rows, list(key or table.key))[0]
 
+    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Those of the rows whose key is not stored."""
+        return rows.join(self.matching(table, rows), list(table.key), "left_anti")
+
     def _look_up(self, table: Table, rows: DataFrame, key: list[str]) -> tuple[DataFrame, set[str]]:
         """:meth:`matching`, and the partitions that were read in full to get it."""
+        held = set(self.marker.folders.get(table.name, {}))
         if not self.folders(table):
-            return self.read(table), set()
-        keys, in_range = key_set(rows, key), F.lit(True)
+            return self.read(table), held
         if table.key_fixes_date and key == list(table.key):
-            partitions, in_range = self._dates_of(table, rows)
+            count, own, in_range = self._dates_of(table, rows)
+            keys, partitions = key_set(rows, key, count), held & own
         else:
-            partitions = self._holding(table, keys, set(self.marker.folders[table.name]))
+            keys, in_range = key_set(rows, key), F.lit(True)
+            partitions = self._holding(table, keys, held)
         return self.read(table, partitions).where(in_range).join(keys, key, "left_semi"), partitions
 
     def _holding(self, table: Table, keys: DataFrame, among: set[str]) -> set[str]:
@@ -99,17 +104,20 @@ class Reader:
         holders = self.read(table, among).join(keys, keys.columns, "left_semi")
         return {label for (label,) in holders.select(self.partition_of(table)).distinct().collect()}
 
-    def _dates_of(self, table: Table, rows: DataFrame) -> tuple[set[str], Column]:
-        """The rows' own partitions, and a filter on their range of dates that reaches the scan."""
+    def _dates_of(self, table: Table, rows: DataFrame) -> tuple[int, set[str], Column]:
+        """The rows' number, their partitions, and a filter on their dates that reaches the scan."""
         day, stored = _date_of(table), F.col(table.dated_by)
-        spans = rows.groupBy(self.partition_of(table)).agg(F.min(day), F.max(day)).collect()
-        partitions = {label for label, _, _ in spans}
-        if not spans or _UNDATED in partitions:
-            return partitions, F.lit(bool(spans))
-        bounds = min(span[1] for span in spans), max(span[2] for span in spans) + timedelta(days=1)
+        by_partition = rows.groupBy(self.partition_of(table))
+        spans = by_partition.agg(F.count("*"), F.min(day), F.max(day)).collect()
+        if not spans:
+            return 0, set(), F.lit(False)
+        partitions, counts, firsts, lasts = zip(*spans)
+        if _UNDATED in partitions:
+            return sum(counts), set(partitions), F.lit(True)
+        bounds = min(firsts), max(lasts) + timedelta(days=1)
         if table.columns.get(table.dated_by) != "date":
             bounds = [datetime.combine(bound, time.min, UTC) for bound in bounds]
-        return partitions, (stored >= bounds[0]) & (stored < bounds[1])
+        return sum(counts), set(partitions), (stored >= bounds[0]) & (stored < bounds[1])
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -129,31 +137,22 @@ class Batch(Reader):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the table does not hold. Returns them as read back."""
-        path = f"{table.name}/{self.marker.number + 1}-{uuid4().hex[:8]}"
-        dated = conform(rows, table.stored_columns).select("*", self.partition_of(table))
-        if table.dated_by:
-            dated = dated.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, table.dated_by)
-        dated.write.partitionBy(_PERIOD).parquet(self._folder.resolve(path))
-        written = [f"{path}/{name}" for name in self._folder.names(f"{path}/{_PERIOD}=*")]
-        self.create(table)
-        for folder in written:
-            self.marker.folders[table.name].setdefault(folder.rpartition("=")[2], []).append(folder)
-        return self._scan(table, [self._folder.resolve(folder) for folder in written])
-
-    def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
-        """:meth:`append` those of the rows, which have one per key, whose key is not stored."""
-        unseen = rows.join(self.matching(table, rows), list(table.key), "left_anti")
-        return self.append(table, unseen)
+        return self._write(table, self._gathered(table, rows))
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """Put the rows in place of what :meth:`read` gives for the same partitions."""
-        held = self.marker.folders.get(table.name, {})
-        for partition in [*held] if partitions is None else [INITIAL, *partitions]:
-            held.pop(partition, None)
+        self._forget(table, partitions)
         return self.append(table, rows)
 
+    def rewrite(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """:meth:`replace` with rows that come from those partitions, and so need no shuffle."""
+        if INITIAL in self.marker.folders.get(table.name, {}):
+            return self.replace(table, rows, partitions)
+        self._forget(table, partitions)
+        return self._write(table, rows)
+
     def merge(
         self, table: Table, offers: DataFrame, rule: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> Merged:
@@ -178,9 +177,32 @@ class Batch(Reader):
         held = set(self.marker.folders.get(table.name, {}))
         stale = self._holding(table, keys, held if among is None else among)
         before = self.read(table, stale)
-        self.replace(table, before.join(keys, key, "left_anti").unionByName(new), stale)
+        kept = before.join(keys, key, "left_anti")
+        self.rewrite(table, kept.unionByName(self._gathered(table, new)), stale)
         return Merged(new, before.join(keys, key, "left_semi"))
 
+    def _forget(self, table: Table, partitions: Collection[str] | None) -> None:
+        held = self.marker.folders.get(table.name, {})
+        for partition in [*held] if partitions is None else [INITIAL, *partitions]:
+            held.pop(partition, None)
+
+    def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows of each partition brought together, or split evenly if they are many."""
+        dated = conform(rows, table.stored_columns).select("*", self.partition_of(table))
+        return (dated.hint("rebalance", _PERIOD) if table.dated_by else dated).drop(_PERIOD)
+
+    def _write(self, table: Table, rows: DataFrame) -> DataFrame:
+        path = f"{table.name}/{self.marker.number + 1}-{uuid4().hex[:8]}"
+        dated = conform(rows, table.stored_columns).select("*", self.partition_of(table))
+        if table.dated_by:
+            dated = dated.sortWithinPartitions(_PERIOD, table.dated_by)
+        dated.write.partitionBy(_PERIOD).parquet(self._folder.resolve(path))
+        written = [f"{path}/{name}" for name in self._folder.names(f"{path}/{_PERIOD}=*")]
+        self.create(table)
+        for folder in written:
+            self.marker.folders[table.name].setdefault(folder.rpartition("=")[2], []).append(folder)
+        return self._scan(table, [self._folder.resolve(folder) for folder in written])
+
 
 class Store:
     """The tables kept in one folder, which one process writes at a time."""
@@ -234,5 +256,7 @@ class Store:
 
 
 def _date_of(table: Table) -> Column:
+    """A row's UTC date. A nonsensical one counts as none, so that it makes no new partition."""
     is_date = table.columns.get(table.dated_by) == "date"
-    return F.col(table.dated_by) if is_date else local_date(table.dated_by, "UTC")
+    day = F.col(table.dated_by) if is_date else local_date(table.dated_by, "UTC")
+    return F.when(day.between(date(2000, 1, 1), date(2099, 12, 31)), day)

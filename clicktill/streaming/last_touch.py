@@ -63,7 +63,7 @@ def track_last_touch(
 
 def _apply(batch: Batch, rows: DataFrame) -> None:
     with cached(rows) as clicks:
-        new = clicks.join(batch.matching(KNOWN_CLICKS, clicks), "first_arrival", "left_anti")
+        new = batch.unseen(KNOWN_CLICKS, clicks)
         batch.merge(LAST_TOUCHES, new.withColumn("touches", F.lit(1)), _add_clicks)
 
 

@@ -67,6 +67,18 @@ def test_a_batch_reads_only_the_partitions_of_its_keys_and_shuffles_none(
     assert stored.count() == len(stored.inputFiles()) == 1 < len(partitioned.folders(table))
 
 
+def test_a_rewrite_shuffles_the_changed_rows_and_not_their_partition(
+    spark, awkward_dir, all_keys_hot, tmp_path, monkeypatch
+):
+    store, orders, plans = Store(spark, str(tmp_path)), Store(spark, awkward_dir).read(ORDERS), []
+    with store.batch() as batch:
+        batch.append(ORDERS, orders)
+        monkeypatch.setattr(batch, "_write", lambda _, rows: plans.append(plan_of(rows, "simple")))
+        batch.update(ORDERS, orders.orderBy("order_id").limit(1))
+    kept, changed = plans[0].split("Exchange hashpartitioning")
+    assert "FileScan" in kept and "FileScan" not in changed
+
+
 def test_a_spend_refresh_reads_only_its_own_dates(spark, partitioned):
     offers = frame(spark, SPEND, [("A", date(2026, 6, 20)), ("A", date(2026, 6, 21))])
     stored = partitioned.matching(SPEND, offers)
