@@ -48,13 +48,15 @@ def remove_repeats(
     if not 1 <= seed_words <= min_words:
         raise ValueError("seed_words must be from 1 to min_words")
     key, found = unused_name(docs, "repeats_key"), unused_name(docs, "repeats")
-    keyed = docs.withColumn(key, doc_key(id_col, text_col))
+    keyed = docs.select(doc_key(id_col, text_col).alias(key), "*")
     texts = keyed.select(F.col(key).alias(DOC_KEY), F.col(text_col).alias("text"))
     spans = _repeated_spans(texts, min_words, seed_words).toDF(key, found)
     repeated, removed = (
         F.coalesce(F.col(found)[name], F.array().cast(SPANS)) for name in ("repeated", "removed")
     )
     results = {
+        # With the id taken from the key, both joins need the same columns and share one shuffle.
+        id_col: F.col(key)["id"],
         text_col: without_spans(F.col(text_col), removed, SPACED),
         "repeated_spans": repeated,
         "removed_spans": removed,
