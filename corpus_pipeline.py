@@ -1,7 +1,8 @@
 """From raw documents to training shards: identify, deduplicate, decontaminate, mix and shard.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns of ``documents`` and drop any others. No rows give no rows.
+last return the columns of ``documents``; any others are dropped, whatever their names. Texts are
+read whole and never altered, a null id counts as the highest, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop texts that are null, have no letter or are in no clear language; fill in null labels.
 
     The model learns from the documents' own labels, so without any label nothing is identified.
+    Repeated rows stay or go together.
     """
     identified = identify_language(docs, fit_language_model(docs))
     is_clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -36,7 +38,10 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group, once even if its row is repeated."""
+    """Keep the document with the smallest id of each group, once even if its row is repeated.
+
+    Null and empty texts form one group.
+    """
     groups = near_duplicates(
         docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE
     )
@@ -46,7 +51,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote the benchmark, whole: the answer tends to stand near the question.
 
-    Null and empty texts quote nothing and stay.
+    Null and empty texts quote nothing and stay. Repeated rows stay or go together.
     """
     benchmark = queries.read_benchmark(spark, sf_dir)
     searched = find_contamination(docs, benchmark, window_words=queries.WINDOW_WORDS)
@@ -54,7 +59,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document a row for every time the mix takes it. Null is a source of its own."""
+    """Give each document a row for every time the mix takes it. Null is a source of its own.
+
+    Null and empty texts take their turns for free, and repeated rows queue separately.
+    """
     weights = cycled_weights(docs, queries.WEIGHT_CYCLE)
     mix = mix_sources(
         docs, weights, budget_share=queries.BUDGET_SHARE, max_epochs=queries.MAX_EPOCHS
@@ -64,7 +72,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``size``, ``text_crc32``, ``shard`` and ``slot``. Repeats share a shard."""
+    """Add each row's ``size``, ``text_crc32``, ``shard`` and ``slot``.
+
+    Equal texts, and so repeated rows, share a shard and take a slot each. Null counts as empty.
+    """
     return documents_of(plan_shards(docs, queries.SHARDS), docs.select(COLUMNS))
 
 
