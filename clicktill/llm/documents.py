@@ -46,5 +46,7 @@ def documents_of(
     """One row per row of a plan: the columns of its document, then those of the plan."""
     key = unused_name(docs, "planned_key")
     planned = plan.drop(id_col).withColumnRenamed(DOC_KEY, key)
-    distinct = docs.withColumn(key, doc_key(id_col, text_col)).dropDuplicates([key])
+    # With exactly the plan's type of key, the join reuses the shuffle that removes repeated rows.
+    keyed = docs.withColumn(key, doc_key(id_col, text_col).cast(plan.schema[DOC_KEY].dataType))
+    distinct = keyed.dropDuplicates([key])
     return distinct.drop(*planned.drop(key).columns).join(planned, key).drop(key)
