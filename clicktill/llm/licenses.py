@@ -24,7 +24,9 @@ UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = (
     r"(?i)^((un)?licen[sc]e|copying|copyright)([-_][^.]*(\.\d+)*)?(\.(md|rst|txt|lesser|lib))?$"
 )
+# A sentence reads like a licence if this share of its words occurs in the templates.
 _WORDING_SHARE = 0.6
+_PASSAGES_AT_ONCE = 2048
 
 
 def standard_templates() -> dict[str, list[str]]:
@@ -130,23 +132,24 @@ class _TemplateIndex:
 
     def nearest(
         self, passages: np.ndarray, terms: np.ndarray, frequencies: np.ndarray, least: float
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The passages with a cosine of ``least`` or more, their best template, and that cosine."""
-        weights = frequencies * self._idf[terms]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Blocks of the passages with a cosine of ``least`` or more, their template and cosine."""
+        weights, lengths = frequencies * self._idf[terms], np.bincount(passages)
         squares = np.bincount(passages, weights**2)
+        firsts, width = offsets_of(lengths), len(self.names)
         # No cosine exceeds the share of a vector's length that lies on the templates' terms.
         on_terms = np.bincount(passages, weights**2 * (terms < len(self.vocabulary)))
-        entries = np.flatnonzero((on_terms >= least**2 * squares)[passages])
-        hopeful, slots = np.unique(passages[entries], return_inverse=True)
-        wanted = terms[entries]
-        of_entry, postings = spread_ranges(self._firsts[wanted], self._counts[wanted])
-        products = weights[entries][of_entry] * self._weights[postings]
-        width = len(self.names)
-        cells = slots[of_entry] * width + self._owners[postings]
-        dots = np.bincount(cells, products, len(hopeful) * width).reshape(-1, width)
-        cosines = (dots / np.sqrt(squares[hopeful])[:, None]).round(9)
-        close = cosines.max(axis=1) >= least
-        return hopeful[close], cosines[close].argmax(axis=1), cosines[close].max(axis=1)
+        hopeful = np.flatnonzero(on_terms >= least**2 * squares)
+        for block in np.array_split(hopeful, len(hopeful) // _PASSAGES_AT_ONCE + 1):
+            slots, entries = spread_ranges(firsts[block], lengths[block])
+            wanted = terms[entries]
+            of_entry, postings = spread_ranges(self._firsts[wanted], self._counts[wanted])
+            products = weights[entries][of_entry] * self._weights[postings]
+            cells = slots[of_entry] * width + self._owners[postings]
+            dots = np.bincount(cells, products, len(block) * width).reshape(-1, width)
+            cosines = (dots / np.sqrt(squares[block])[:, None]).round(9)
+            close = cosines.max(axis=1) >= least
+            yield block[close], cosines[close].argmax(axis=1), cosines[close].max(axis=1)
 
 
 def _term_frequencies(passages: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -181,7 +184,8 @@ def _best_matches(index: _TemplateIndex, least: float, texts: pa.Array) -> pa.Ar
     row_of, found = words.rows(), []
     for opens in _passage_openers(words, (term_of < len(index.vocabulary))[codes]):
         passages, distinct, frequencies = _term_frequencies(np.cumsum(opens) - 1, codes)
-        close, templates, cosines = index.nearest(passages, term_of[distinct], frequencies, least)
+        blocks = index.nearest(passages, term_of[distinct], frequencies, least)
+        close, templates, cosines = map(np.concatenate, zip(*blocks))
         found.append((row_of[opens][close], templates, cosines))
     rows, templates, cosines = map(np.concatenate, zip(*found))
 

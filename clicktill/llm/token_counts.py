@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections.abc import Callable, Mapping
@@ -121,8 +122,8 @@ class _PieceCounter(dict):
         """
         matches, unknown = self._pieces.iter(word), self._unknown_score
         if not self._alphabet.issuperset(word):
-            gaps = [(i, (1, unknown)) for i, char in enumerate(word) if char not in self._alphabet]
-            matches = sorted([*matches, *gaps], key=itemgetter(0))
+            gaps = ((i, (1, unknown)) for i, char in enumerate(word) if char not in self._alphabet)
+            matches = heapq.merge(matches, gaps, key=itemgetter(0))
         best, counts = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1)
         last_unknown = None
         for last, (length, score) in matches:

@@ -40,6 +40,7 @@ def test_notices_anywhere_and_lookalikes(spark):
         "w1 w2. Licensed under CC BY-NC 4.0. w3 w4": "CC-BY-NC-4.0",
         "She lost her driving license under the bridge, and all of the rights to it.": None,
         "The of and. To the. This is. Of the, in the, for the": None,
+        "the.\n" * 10_000 + "Released under the MIT License.": "MIT",
         **dict.fromkeys(ODD_TEXTS),
     }
     assert scan(spark, [("a", text) for text in cases], "license") == [(n,) for n in cases.values()]

@@ -1,9 +1,11 @@
-"""The ready-made corpus queries that SQL can state, compared with DuckDB."""
+"""The ready-made corpus queries: against DuckDB where SQL can state them, and on extreme texts."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from clicktill.llm import queries
-from tests.support import assert_same_rows, run_sql
+from tests.llm.corpora import ODD_TEXTS
+from tests.support import arrow_table, assert_same_rows, bag, run_sql
 
 
 @pytest.mark.parametrize(
@@ -17,3 +19,33 @@ from tests.support import assert_same_rows, run_sql
 def test_against_sql(spark, samples, query, sql):
     folder = str(samples / "sf0.01")
     assert_same_rows(query(spark, folder), run_sql(folder, sql))
+
+
+@pytest.fixture(scope="module")
+def extreme_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("extreme")
+    texts = [*ODD_TEXTS, "word " * 100_000, "é\n" * 100_000, "x" * 500_000, " " * 500_000]
+    rows = [(2**62 - n, text, text and "en", None, "clutter") for n, text in enumerate(texts * 2)]
+    shape = "doc_id bigint, text string, lang string, source string, size string"
+    pq.write_table(arrow_table(shape, rows), folder / "documents.parquet")
+    items = arrow_table("item_id bigint, text string", [(1, "word " * 12), (None, None)])
+    pq.write_table(items, folder / "benchmark.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.simhash_groups,
+        queries.document_languages,
+        queries.benchmark_overlap,
+        queries.source_mix,
+        queries.repeated_passages,
+        queries.exact_copies,
+        queries.shard_manifest,
+        queries.document_tokens,
+    ],
+)
+def test_each_document_gets_one_row_however_extreme(spark, extreme_dir, query):
+    found = query(spark, extreme_dir).toArrow().select(["doc_id"])
+    assert bag(found) == bag(run_sql(extreme_dir, "SELECT doc_id FROM documents"))
