@@ -26,24 +26,24 @@ def listed(value):
 
 
 def clean_chat(body):
-    verdicts = []
+    hits = []
     for entry in listed(dig(body, "entry")):
         events = listed(dig(entry, "messaging"))
         for event in [event for event in events if isinstance(event, dict)]:
             people = dig(event, "sender", "id"), dig(event, "recipient", "id")
-            verdicts.append(any(person in REQUESTED for person in people))
-            if verdicts[-1]:
+            hits.append(any(person in REQUESTED for person in people))
+            if hits[-1]:
                 events.remove(event)
-    return verdicts
+    return hits
 
 
 def clean_crm(body):
-    verdicts = []
+    hits = []
     for item in [item for item in listed(body) or [body] if isinstance(item, dict)]:
-        verdicts.append(item.get("psid") in REQUESTED)
-        if verdicts[-1]:
+        hits.append(item.get("psid") in REQUESTED)
+        if hits[-1]:
             item.update(dict.fromkeys(item.keys() & {"psid", "phone", "name"}))
-    return verdicts
+    return hits
 
 
 def involves_requested(conversation):
@@ -73,10 +73,10 @@ def test_bodies_lose_the_requested_and_nothing_else(awkward_dir, scrubbed, feed,
         assert written.pop(row["payload_id"]) == {**row, "payload": payload}
         try:
             body = json.loads("null" if text is None else text)
-            verdicts = clean(body)
+            hits = clean(body)
         except ValueError:
-            body, verdicts = None, [any(f'"{psid}"' in text for psid in REQUESTED)]
-        assert (erased, kept) == (verdicts.count(True), verdicts.count(False))
+            body, hits = None, [any(f'"{psid}"' in text for psid in REQUESTED)]
+        assert (erased, kept) == (hits.count(True), hits.count(False))
         assert json.loads(payload or "null") == body if erased else payload == text
     assert not written
     assert any(counts[0] for (name, _), counts in report.items() if name == feed.name)
