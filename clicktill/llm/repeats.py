@@ -41,9 +41,9 @@ def remove_repeats(
     A smaller ``seed_words`` keeps fewer suffixes but extends more in vain, with the same result.
 
     Returns the rows with the text shortened, ``repeated_spans`` (all occurrences, the first too)
-    and ``removed_spans``, both in words of the original text. Repeats within one text count, however
-    long it is. Null, empty and short texts stay as they are. Null ids come last. Repeated rows are
-    one document and get equal results, and no rows give no rows.
+    and ``removed_spans``, both in words of the original text. Repeats within one text count,
+    however long it is. Null, empty and short texts stay as they are. Null ids come last. Repeated
+    rows are one document and get equal results, and no rows give no rows.
     """
     if not 1 <= seed_words <= min_words:
         raise ValueError("seed_words must be from 1 to min_words")
@@ -76,19 +76,19 @@ def _repeated_spans(texts: DataFrame, min_words: int, seed_words: int) -> DataFr
         .groupBy(DOC_KEY)
         .agg(F.collect_set(F.struct("seed", "anchor", "before", "after")).alias("suffixes"))
     )
-    holders = texts.join(matched, DOC_KEY).dropDuplicates([DOC_KEY])
+    holders = matched.join(texts, DOC_KEY).dropDuplicates([DOC_KEY])
     contexts = holders.mapInArrow(_with_contexts, f"{suffix}, context binary")
     matches = _in_suffix_order(contexts).mapInArrow(
         partial(_extend_matches, min_words),
         f"{key}, start int, end int, is_repeated boolean, is_later boolean, passage binary",
     )
 
-    # A frequent seed spans many sorted batches. Each sends one copy of a passage to meet the others.
+    # A frequent seed spans many sorted batches. Each sends on one copy of a passage.
     passage, settled = F.col("passage"), F.col("passage").isNull()
     apart = F.when(settled, F.xxhash64(DOC_KEY, "start"))
     copies = Window.partitionBy(passage, apart).orderBy(DOC_KEY, "start")
     follows, precedes = (step(passage).over(copies).isNotNull() for step in (F.lag, F.lead))
-    verdicts = {
+    flags = {
         "is_later": F.col("is_later") | follows,
         "is_repeated": F.col("is_repeated") | follows | precedes,
     }
@@ -97,11 +97,11 @@ def _repeated_spans(texts: DataFrame, min_words: int, seed_words: int) -> DataFr
         merged_spans(F.collect_list(span)).alias("repeated"),
         merged_spans(F.collect_list(F.when(F.col("is_later"), span))).alias("removed"),
     )
-    return matches.withColumns(verdicts).where("is_repeated").groupBy(DOC_KEY).agg(spans)
+    return matches.withColumns(flags).where("is_repeated").groupBy(DOC_KEY).agg(spans)
 
 
 def _in_suffix_order(suffixes: DataFrame) -> DataFrame:
-    """Equal seeds adjacent, earliest first. Ranges may end within a seed, which spreads a hot one."""
+    """Equal seeds adjacent, earliest first. A hot seed is spread over many ranges."""
     order = "seed", DOC_KEY, "anchor"
     return suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
 
@@ -123,7 +123,7 @@ def _anchored_suffixes(min_words: int, seed_words: int, batches: Batches) -> Bat
             yield pa.record_batch(
                 {
                     DOC_KEY: batch[DOC_KEY][part].take(rows),
-                    "seed": seeds[anchors].byteswap().view(np.int64),
+                    "seed": seeds[anchors].view(np.int64),
                     "anchor": (anchors - words.firsts[rows]).astype(np.int32),
                     "before": (anchors - windows[first]).astype(np.int32),
                     "after": (windows[last] + min_words - anchors).astype(np.int32),
