@@ -45,6 +45,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -86,6 +87,9 @@ class _Open(NamedTuple):
 
 
 def read_label(tag: str, attributes: str) -> Label:
+    if not _TELLING_ATTRIBUTE.search(attributes):
+        kinds = tag in _CONTENT_WORDS, tag in _FURNITURE_TAGS, tag == "form", tag in _UNREAD_TAGS
+        return Label(tag, "", *kinds)
     values = {name.lower(): "".join(rest) for name, *rest in _ATTRIBUTE.findall(attributes)}
     classes = [c for c in values.get("class", "").split() if not _PASSING_CLASS.fullmatch(c)]
     # The id of a heading is made of its words, and says nothing about layout.
