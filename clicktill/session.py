@@ -25,6 +25,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down planning each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch runs the same few hundred generated classes. Keep them, and share them among the
+    # copies of the session that streams make.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
