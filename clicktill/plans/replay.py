@@ -45,7 +45,8 @@ def replay_order_phones(spark: SparkSession, crm_dir: str, store_dir: str) -> Da
     """Fill blank phones from orders that carry a psid too. Returns the customers it updated."""
     orders = accepted(crm.parse_orders(read_feed(spark, CRM_PAYLOADS, crm_dir)))
     with Store(spark, store_dir).batch() as batch:
-        updated = batch.update(CUSTOMERS, phones_from_orders(batch.read(CUSTOMERS), orders))
+        completed = phones_from_orders(batch.read(CUSTOMERS), unless_erased(batch, orders))
+        updated = batch.update(CUSTOMERS, completed)
     return updated.new
 
 

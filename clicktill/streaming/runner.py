@@ -5,16 +5,19 @@ from __future__ import annotations
 import json
 import logging
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from clicktill.sources.store import Batch, Store
 
 log = logging.getLogger(__name__)
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -54,7 +57,7 @@ def run_stream(
     def apply_once(rows: DataFrame, batch_id: int) -> None:
         # A new checkpoint has a new id, so its batches are not taken for those of an earlier one.
         stream_id = json.loads(store.folder.read_text(f"{checkpoint}/metadata"))["id"]
-        with store.batch() as batch:
+        with store.batch() as batch, _adaptive_like(store.spark, rows.sparkSession):
             if batch_id > batch.marker.last_batches.get(stream_id, -1):
                 apply_rows(batch, rows)
                 batch.marker.last_batches[stream_id] = batch_id
@@ -72,3 +75,14 @@ def run_stream(
     finally:
         query.stop()
     return counted
+
+
+@contextmanager
+def _adaptive_like(spark: SparkSession, stream_session: SparkSession) -> Iterator[None]:
+    """A stateful stream turns adaptive execution off, but the work on its output can use it."""
+    before = stream_session.conf.get(_ADAPTIVE)
+    stream_session.conf.set(_ADAPTIVE, spark.conf.get(_ADAPTIVE))
+    try:
+        yield
+    finally:
+        stream_session.conf.set(_ADAPTIVE, before)

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from clicktill import Tables
 from clicktill.models.propensity import purchase_propensity
-from clicktill.models.topic_classifier import FALLBACK_TOPIC, classify_messages
+from clicktill.models.topic_classifier import (
+    FALLBACK_TOPIC,
+    TopicModel,
+    classify_messages,
+    train_topic_model,
+)
 from clicktill.models.value_forecast import customer_value_forecast
 from clicktill.operators.messages import first_inbound
 from clicktill.queries.defaults import (
@@ -42,6 +47,13 @@ def test_topics_on_held_out_messages(spark, samples, tmp_path):
     assert quality["test_accuracy"] == pytest.approx(accuracy)
 
 
+def test_there_may_be_any_number_of_topics(spark, tmp_path):
+    examples = [("x", f"t{n}") for n in range(1001)] + [("y", "z")] * 9
+    train_topic_model(frame(spark, "body string, topic string", examples), str(tmp_path))
+    predicted = TopicModel(spark, str(tmp_path)).predict(frame(spark, "body string", [("y",)]))
+    assert predicted.first().predicted_topic == "z"
+
+
 @pytest.mark.parametrize(
     ("taught", "predicted"),
     [
