@@ -2,7 +2,8 @@
 
 Asking every tree about every fingerprint would be quadratic. So the fingerprints are bucketed by
 blocks of their bits such that any two within the radius share a bucket (Manku et al., 2007), and
-a shard's trees go only to the fingerprints of that shard.
+a shard's trees go only to the fingerprints of that shard. Where a large group of near copies crowds
+a bucket, the same argument is applied again to the bits in which its members still differ.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from clicktill.llm.arrays import spread_ranges, struct_of
 from clicktill.llm.documents import DOC_KEY, doc_key
 from clicktill.llm.words import SPACED_LOWER, Words, text_function
 from clicktill.operators.components import connected_components
+from clicktill.operators.frames import stack
 from clicktill.sources.scratch import scratch_table
 
 _SEED = 42
@@ -88,13 +90,14 @@ def spanning_links(
     """Links (``one``, ``other``) that connect just what all pairs within the radius would."""
     count = prints.count()
     masks = block_masks(radius, count)
-    node_count = count * len(masks)
     buckets = (
         F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(mask))
         for table, mask in enumerate(masks)
     )
     nodes = prints.distinct().withColumn("bucket", F.explode(F.array(*buckets)))
-    # Shards are planned half full, so only one with a crowded bucket has to be cut into slices.
+    nodes, copies = split_crowded_buckets(nodes, radius, tree_nodes // 2)
+    node_count = count * len(masks) + copies
+    # Shards are planned half full, so only one that draws large buckets has to be cut into slices.
     nodes = nodes.withColumn("shard", F.pmod("bucket", F.lit(2 * node_count // tree_nodes + 1)))
     slices = nodes.groupBy("shard").agg(F.ceil(F.count("*") / tree_nodes).alias("slices"))
     arrays = ", ".join(f"{name} array<bigint>" for name in bk_trees.Forest._fields)
@@ -127,6 +130,42 @@ def block_masks(radius: int, fingerprints: int) -> list[int]:
     return [int(np.concatenate(chosen).sum()) for chosen in combinations(blocks, agreeing)]
 
 
+def split_crowded_buckets(nodes: DataFrame, radius: int, most: int) -> tuple[DataFrame, int]:
+    """Split each ``bucket`` of over ``most`` fingerprints, keeping every near pair in some part.
+
+    The bits that vary in it are dealt into radius + 1 blocks, and a near pair agrees on one of
+    them. Parts vary in fewer bits, so repeating this ends. A bucket is left whole if it is too
+    small to repay a copy of itself per block. Also returns how many such copies of nodes were made.
+    """
+    blocks = radius + 1
+    is_crowded = F.col("members") > float(max(most, blocks**blocks))
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    part = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    settled, copies = [], 0
+    while True:
+        buckets = nodes.groupBy("bucket").agg(F.count("*").alias("members"), varying)
+        masks = _dealt_bits(F.col("varying"), blocks).alias("masks")
+        crowded = scratch_table(buckets.where(is_crowded).select("bucket", masks))
+        if crowded.isEmpty():
+            return stack(nodes, *settled), copies
+        settled.append(nodes.join(crowded, "bucket", "left_anti"))
+        copied = nodes.join(crowded, "bucket").withColumn("mask", F.explode("masks"))
+        nodes = scratch_table(copied.select("fingerprint", part.alias("bucket")))
+        copies += nodes.count()
+
+
+def _dealt_bits(mask: Column, blocks: int) -> Column:
+    """An array of masks to which the set bits of one have been dealt in turn."""
+    every_bit = F.expr("transform(sequence(0, 63), place -> shiftleft(1L, place))")
+    bits = F.filter(every_bit, lambda bit: mask.bitwiseAND(bit) != 0)
+
+    def block(number: Column) -> Column:
+        own = F.filter(bits, lambda _, turn: turn % blocks == number)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda held, bit: held.bitwiseOR(bit))
+
+    return F.transform(F.lit(list(range(blocks))), block)
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     words = Words(texts, SPACED_LOWER)
     data, offsets = words.packed()

@@ -1,6 +1,7 @@
 """SimHash groups and BK-trees against comparing all pairs."""
 
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,12 @@ import pytest
 import xxhash
 
 from clicktill.llm import bk_trees
-from clicktill.llm.simhash import block_masks, near_duplicates, spanning_links
+from clicktill.llm.simhash import (
+    block_masks,
+    near_duplicates,
+    spanning_links,
+    split_crowded_buckets,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, lower, prose, spaced_words, with_clutter
 from tests.support import bag, frame, tuples
 
@@ -72,6 +78,37 @@ def test_crowded_buckets_are_sliced_and_shuffled_without_losing_a_link(spark, sc
     assert lowest_reachable(values, links) == lowest_reachable(values, pairs)
 
 
+def near_copy_fingerprints(chance, count):
+    """Like those of many variants of one text: they differ only in a few unsteady bits."""
+    centre, unsteady = chance.getrandbits(64), [63, *chance.sample(range(16, 63), 23)]
+    flips = (chance.sample(unsteady, chance.randint(2, 10)) for _ in range(count))
+    return sorted({signed(centre ^ sum(1 << bit for bit in bits)) for bits in flips})
+
+
+@pytest.mark.parametrize(("radius", "most"), [(1, 4), (2, 30), (3, 256)])
+def test_a_bucket_that_holds_everything_is_split_without_parting_a_near_pair(spark, radius, most):
+    values = near_copy_fingerprints(random.Random(17), 1500)
+    nodes = frame(spark, "fingerprint bigint, bucket bigint", [(value, 0) for value in values])
+    parts, copies = split_crowded_buckets(nodes, radius, most)
+    rows, buckets_of = bag(parts, "fingerprint", "bucket"), defaultdict(set)
+    for value, bucket in rows:
+        buckets_of[value].add(bucket)
+    assert max(Counter(bucket for _, bucket in rows).values()) <= most
+    assert len(rows) <= len(values) + copies
+    pairs = [pair for pair in combinations(values, 2) if within(*pair, radius)]
+    assert pairs and all(buckets_of[one] & buckets_of[other] for one, other in pairs)
+
+
+def test_a_large_group_of_near_copies_against_all_pairs(spark, scattered):
+    values = near_copy_fingerprints(random.Random(18), 1500)
+    pairs = [pair for pair in combinations(values, 2) if within(*pair)]
+    prints = frame(spark, "fingerprint bigint", [(value,) for value in values])
+    links = tuples(spanning_links(prints, radius=3, tree_nodes=128, broadcast_bytes=0))
+    expected = lowest_reachable(values, pairs)
+    assert len(set(expected.values())) > 100
+    assert lowest_reachable(values, links) == expected
+
+
 @pytest.mark.parametrize("radius", [0, 3, 9, 64])
 def test_a_forest_finds_exactly_the_nodes_within_the_radius(radius):
     values = [*wandering_fingerprints(random.Random(4), 300), 0, -1]
