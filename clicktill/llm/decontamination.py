@@ -15,7 +15,7 @@ from clicktill.llm.arrays import lists_by_row, run_openers, spread_ranges, struc
 from clicktill.llm.documents import doc_key, unused_name, with_results
 from clicktill.llm.fm_index import FmIndex
 from clicktill.llm.spans import SPANS, merged_spans, without_spans
-from clicktill.llm.words import ALPHANUMERIC, Words, text_function
+from clicktill.llm.words import ALPHANUMERIC, Words, stretches, text_function
 from clicktill.operators.frames import stack, with_computed
 from clicktill.sources.scratch import scratch_table
 
@@ -41,14 +41,15 @@ def find_contamination(
     They hold ``block_bytes`` of the benchmark at most, plus one item: the first block needs no
     shuffle, and each further one takes a pass of its own, whose hits are joined on.
 
-    Null and empty texts have no words, on either side, and a long text is indexed whole. Item ids
-    come as sorted distinct strings; an item with a null id marks words but is not listed. Repeated
-    rows get equal results. An empty benchmark hits nothing, and no documents give no rows.
+    Null and empty texts have no words, on either side. A very long text is indexed as several
+    overlapping shards, which miss no window. Item ids come as sorted distinct strings; an item with
+    a null id marks words but is not listed. Repeated rows get equal results. An empty benchmark
+    hits nothing, and no documents give no rows.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
     searches = (
-        text_function(partial(_search_shard, _Windows(block, window_words)), _FINDINGS, shard_bytes)
+        text_function(partial(_search_texts, _Windows(block, window_words)), _FINDINGS, shard_bytes)
         for block in _blocks(benchmark, block_bytes)
     )
     findings = F.array(next(searches)(text_col))
@@ -109,9 +110,25 @@ def _combine(findings: Column) -> dict[str, Column]:
     }
 
 
-def _search_shard(windows: _Windows, texts: pa.Array) -> pa.Array:
-    """Index some documents as one sequence of words, and look up every window in it."""
-    words = Words(texts, ALPHANUMERIC)
+def _search_texts(windows: _Windows, texts: pa.Array) -> pa.Array:
+    spans, quoted = [], []
+    for skipped, words in stretches(texts, ALPHANUMERIC, windows.lengths.max(initial=1)):
+        (rows, starts, ends), items = _search_shard(windows, words)
+        spans.append([rows, skipped + starts, skipped + ends])
+        quoted.append(items)
+    (rows, starts, ends), (item_rows, items) = np.hstack(spans).astype(np.int32), np.hstack(quoted)
+    return struct_of(
+        n_words=skipped + words.counts,
+        spans=lists_by_row(rows, struct_of(start=starts, end=ends), len(texts)),
+        items=lists_by_row(item_rows, windows.item_ids.take(items), len(texts)),
+    )
+
+
+def _search_shard(windows: _Windows, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Index some documents as one sequence of words, and look up every window in it.
+
+    Returns the merged spans as (rows, starts, ends), and the quoted items as (rows, items).
+    """
     codes, dictionary = words.encoded()
     index = FmIndex(np.insert(codes + _FIRST_WORD, words.firsts[1:], _SEPARATOR))
     in_shard = pc.add(pc.index_in(windows.vocabulary, dictionary), _FIRST_WORD).fill_null(0)
@@ -130,19 +147,14 @@ def _search_shard(windows: _Windows, texts: pa.Array) -> pa.Array:
     hit_rows, hit_phrases = np.unique([rows, phrases], axis=1)
     copies = np.diff(firsts, append=len(found))
     hits, members = spread_ranges(firsts[hit_phrases], copies[hit_phrases])
-    item_rows, items = np.unique([hit_rows[hits], windows.items[found[members]]], axis=1)
-    return struct_of(
-        n_words=words.counts,
-        spans=_spans_by_row(starts, starts + windows.lengths[distinct][phrases], origins),
-        items=lists_by_row(item_rows, windows.item_ids.take(items), len(texts)),
-    )
+    quoted = np.unique([hit_rows[hits], windows.items[found[members]]], axis=1)
+    return _spans_by_row(starts, starts + windows.lengths[distinct][phrases], origins), quoted
 
 
-def _spans_by_row(starts: np.ndarray, ends: np.ndarray, origins: np.ndarray) -> pa.Array:
+def _spans_by_row(starts: np.ndarray, ends: np.ndarray, origins: np.ndarray) -> np.ndarray:
     """Merge occurrences in the shard's sequence, and count their words from each document's own."""
     starts, ends = np.sort(starts), np.sort(ends)
     opens = starts > np.append(-1, ends)[:-1]
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
     rows = np.searchsorted(origins, starts, "right") - 1
-    starts, ends = ((edges - origins[rows]).astype(np.int32) for edges in (starts, ends))
-    return lists_by_row(rows, struct_of(start=starts, end=ends), len(origins) - 1)
+    return np.array([rows, starts - origins[rows], ends - origins[rows]])

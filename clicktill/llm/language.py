@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import combinations, islice
+from functools import partial, reduce
+from itertools import combinations, islice, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from clicktill.llm import svm
 from clicktill.llm.arrays import offsets_of, run_openers, struct_of
 from clicktill.llm.documents import with_results
-from clicktill.llm.words import text_function
+from clicktill.llm.words import PIECE_BYTES, text_function
 from clicktill.sources.scratch import scratch_table
 
+# Sorted keys, each a text's number followed by the hash of an n-gram, and how often they occur.
+Tally = tuple[np.ndarray, np.ndarray]
+
 UNDETERMINED = "und"
 
 # ISO 639-1 codes of closely related languages. Any other label is a family of its own.
@@ -119,7 +122,7 @@ def _sample(rows: DataFrame, sample_rows: int) -> DataFrame:
 
 def _examples(sample: DataFrame) -> DataFrame:
     def as_lists(texts: pa.Array) -> pa.Array:
-        offsets, features, values = _features(texts)[0]
+        offsets, features, values = ngram_vectors(texts)[0]
         as_list = partial(pa.ListArray.from_arrays, offsets.astype(np.int32))
         return struct_of(features=as_list(features.astype(np.int32)), values=as_list(values))
 
@@ -162,35 +165,61 @@ def _fit_machines(
     return [np.frombuffer(weights, "f4") for _, weights in sorted(fitted.collect())]
 
 
-def _features(texts: pa.Array) -> tuple[svm.SparseRows, np.ndarray]:
+def ngram_vectors(
+    texts: pa.Array, chars_at_once: int = 2 * PIECE_BYTES
+) -> tuple[svm.SparseRows, np.ndarray]:
     """The square roots of each text's n-gram frequencies, and whether it has any letter."""
+    tallies = starmap(_count_ngrams, _letters(texts, chars_at_once))
+    keys, counts = reduce(_add_counts, tallies)
+    offsets = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint32) << _FEATURE_BITS)
+    totals = np.add.reduceat(counts, offsets[:-1])
+    values = np.sqrt(counts / np.repeat(totals, np.diff(offsets)))
+    features = (keys & (2**_FEATURE_BITS - 1)).astype(np.intp)
+    return svm.SparseRows(offsets, features, values), totals > len(_MULTIPLIERS)
+
+
+def _letters(texts: pa.Array, chars_at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bounded runs of letters and the numbers of their texts, each with a neighbour at both ends.
+
+    Whatever lies between letters becomes a single 0, and so does either end of a text.
+    """
     encoded = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-    padded = [f" {text.decode(errors='replace').lower()} " for text in encoded]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    origins = offsets_of(np.fromiter(map(len, padded), np.int64))[:-1]
-    is_letter = np.strings.isalpha(points.view("<U1"))
-    # Whatever lies between letters becomes a single 0, and so does either end of a text.
-    keep = is_letter | np.roll(is_letter, 1)
-    keep[origins] = True
-    points, lengths = (points * is_letter)[keep], np.add.reduceat(keep, origins, dtype=np.int64)
-
-    row_keys = np.arange(len(texts) + 1, dtype=np.uint32) << _FEATURE_BITS
-    owners, hashes, keys = np.repeat(row_keys[:-1], lengths), np.uint32(1), []
-    for shift, multiplier in zip((0, -1, 1), _MULTIPLIERS):
-        hashes = (hashes + np.roll(points, shift)) * multiplier
+    padded = [*(f" {text.decode(errors='replace').lower()} " for text in encoded), " "]
+    joined, origins = "".join(padded), offsets_of(np.fromiter(map(len, padded), np.int64))
+    letters = rows = np.zeros(1, np.uint32)
+    for start in range(0, len(joined), chars_at_once):
+        points = np.frombuffer(joined[start : start + chars_at_once].encode("utf-32-le"), "<u4")
+        points = points * np.strings.isalpha(points.view("<U1"))
+        lengths = np.diff(origins.clip(start, start + len(points)))
+        owners = np.repeat(np.arange(len(padded), dtype=np.uint32), lengths)
+        keep = np.logical_or(points, np.append(letters[-1], points[:-1]))
+        keep |= owners != np.append(rows[-1], owners[:-1])
+        keep[0] |= start == 0
+        letters, rows = np.append(letters[-2:], points[keep]), np.append(rows[-2:], owners[keep])
+        yield letters, rows
+
+
+def _count_ngrams(letters: np.ndarray, rows: np.ndarray) -> Tally:
+    owners, hashes, keys = rows[1:-1] << _FEATURE_BITS, np.uint32(1), []
+    for added, multiplier in zip((letters[1:-1], letters[2:], letters[:-2]), _MULTIPLIERS):
+        hashes = (hashes + added) * multiplier
         keys.append(owners | hashes >> (32 - _FEATURE_BITS))
-    keys = np.sort(np.concatenate(keys))
+    keys = np.concatenate(keys)
+    keys.sort()
     firsts = np.flatnonzero(run_openers(keys))
-    counts, keys = np.diff(firsts, append=len(keys)), keys[firsts]
-    values = np.sqrt(counts / (len(_MULTIPLIERS) * lengths[keys >> _FEATURE_BITS]))
-    features = (keys & (2**_FEATURE_BITS - 1)).astype(np.intp)
-    return svm.SparseRows(np.searchsorted(keys, row_keys), features, values), lengths > 1
+    return keys[firsts], np.diff(firsts, append=len(keys))
+
+
+def _add_counts(one: Tally, other: Tally) -> Tally:
+    keys, counts = map(np.concatenate, zip(one, other))
+    distinct, which = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(which, counts)
 
 
 def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
     labels, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     if model.families:
-        rows, has_letter = _features(texts)
+        rows, has_letter = ngram_vectors(texts)
         families, clearance = svm.one_versus_one(rows, model.between, len(model.families))
         for family in np.unique(families[has_letter]):
             members, languages = has_letter & (families == family), model.families[family]

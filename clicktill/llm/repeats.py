@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clicktill.llm.arrays import run_openers, spread_ranges
 from clicktill.llm.documents import DOC_KEY, doc_key, unused_name
 from clicktill.llm.spans import SPANS, merged_spans, without_spans
-from clicktill.llm.words import SPACED, Words, pieces
+from clicktill.llm.words import SPACED, Words, pieces, stretches
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -77,7 +77,7 @@ def _repeated_spans(texts: DataFrame, min_words: int, seed_words: int) -> DataFr
         .agg(F.collect_set(F.struct("seed", "anchor", "before", "after")).alias("suffixes"))
     )
     holders = matched.join(texts, DOC_KEY).dropDuplicates([DOC_KEY])
-    contexts = holders.mapInArrow(_with_contexts, f"{suffix}, context binary")
+    contexts = holders.mapInArrow(partial(_with_contexts, min_words), f"{suffix}, context binary")
     matches = _in_suffix_order(contexts).mapInArrow(
         partial(_extend_matches, min_words),
         f"{key}, start int, end int, is_repeated boolean, is_later boolean, passage binary",
@@ -106,29 +106,35 @@ def _in_suffix_order(suffixes: DataFrame) -> DataFrame:
     return suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def _anchored_suffixes(min_words: int, seed_words: int, batches: Batches) -> Batches:
-    """Each anchor, and how many words its windows reach ``before`` it and ``after`` its start."""
+def _in_stretches(min_words: int, batches: Batches) -> Iterator[tuple[pa.RecordBatch, int, Words]]:
+    """Some rows at a time with their :func:`stretches`, of which one holds any given window."""
     for batch in batches:
         for part in pieces(batch["text"]):
-            words = Words(batch["text"][part], SPACED)
-            counts = np.maximum(words.counts - min_words + 1, 0)
-            rows, windows = spread_ranges(words.firsts[:-1], counts)
-            if not len(windows):
-                continue
-            seeds = _seed_hashes(words, seed_words)
-            anchors = _minimisers(seeds, min_words - seed_words + 1)[windows]
-            first = np.flatnonzero(run_openers(anchors))
-            last = np.append(first[1:], len(windows)) - 1
-            anchors, rows = anchors[first], rows[first]
-            yield pa.record_batch(
-                {
-                    DOC_KEY: batch[DOC_KEY][part].take(rows),
-                    "seed": seeds[anchors].view(np.int64),
-                    "anchor": (anchors - words.firsts[rows]).astype(np.int32),
-                    "before": (anchors - windows[first]).astype(np.int32),
-                    "after": (windows[last] + min_words - anchors).astype(np.int32),
-                }
-            )
+            for skipped, words in stretches(batch["text"][part], SPACED, min_words):
+                yield batch[part], skipped, words
+
+
+def _anchored_suffixes(min_words: int, seed_words: int, batches: Batches) -> Batches:
+    """Each anchor, and how many words its windows reach ``before`` it and ``after`` its start."""
+    for batch, skipped, words in _in_stretches(min_words, batches):
+        counts = np.maximum(words.counts - min_words + 1, 0)
+        rows, windows = spread_ranges(words.firsts[:-1], counts)
+        if not len(windows):
+            continue
+        seeds = _seed_hashes(words, seed_words)
+        anchors = _minimisers(seeds, min_words - seed_words + 1)[windows]
+        first = np.flatnonzero(run_openers(anchors))
+        last = np.append(first[1:], len(windows)) - 1
+        anchors, rows = anchors[first], rows[first]
+        yield pa.record_batch(
+            {
+                DOC_KEY: batch[DOC_KEY].take(rows),
+                "seed": seeds[anchors].view(np.int64),
+                "anchor": (skipped + anchors - words.firsts[rows]).astype(np.int32),
+                "before": (anchors - windows[first]).astype(np.int32),
+                "after": (windows[last] + min_words - anchors).astype(np.int32),
+            }
+        )
 
 
 def _seed_hashes(words: Words, seed_words: int) -> np.ndarray:
@@ -159,21 +165,21 @@ def _with_equal_neighbour(batches: Batches) -> Batches:
         yield batch.filter(pa.array(may_match[:-1] | may_match[1:]))
 
 
-def _with_contexts(batches: Batches) -> Batches:
+def _with_contexts(min_words: int, batches: Batches) -> Batches:
     """One row per listed suffix, with the words that its windows cover."""
-    for batch in batches:
-        for part in pieces(batch["text"]):
-            words, lists = Words(batch["text"][part], SPACED), batch["suffixes"][part]
-            data, offsets = words.packed()
-            rows = np.repeat(np.arange(len(lists)), lists.value_lengths())
-            suffixes = pa.RecordBatch.from_struct_array(lists.flatten())
-            suffixes = suffixes.add_column(0, DOC_KEY, batch[DOC_KEY][part].take(rows))
-            anchors = words.firsts[rows] + suffixes["anchor"].to_numpy()
-            starts = offsets[anchors - suffixes["before"].to_numpy()]
-            ends = offsets[anchors + suffixes["after"].to_numpy()]
-            for first in range(0, len(rows), _ROWS_AT_ONCE):
-                some = slice(first, first + _ROWS_AT_ONCE)
-                yield suffixes[some].append_column("context", _cut(data, starts[some], ends[some]))
+    for batch, skipped, words in _in_stretches(min_words, batches):
+        lists, (data, offsets) = batch["suffixes"], words.packed()
+        rows = np.repeat(np.arange(len(lists)), lists.value_lengths())
+        suffixes = pa.RecordBatch.from_struct_array(lists.flatten())
+        anchors = words.firsts[rows] + suffixes["anchor"].to_numpy() - skipped
+        starts = anchors - suffixes["before"].to_numpy()
+        ends = anchors + suffixes["after"].to_numpy()
+        inside = np.flatnonzero((starts >= 0) & (ends <= len(words)))
+        for first in range(0, len(inside), _ROWS_AT_ONCE):
+            some = inside[first : first + _ROWS_AT_ONCE]
+            contexts = _cut(data, offsets[starts[some]], offsets[ends[some]])
+            keyed = suffixes.take(some).add_column(0, DOC_KEY, batch[DOC_KEY].take(rows[some]))
+            yield keyed.append_column("context", contexts)
 
 
 def _extend_matches(min_words: int, batches: Batches) -> Batches:

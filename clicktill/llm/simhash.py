@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clicktill.llm import bk_trees
 from clicktill.llm.arrays import spread_ranges, struct_of
 from clicktill.llm.documents import DOC_KEY, doc_key
-from clicktill.llm.words import SPACED_LOWER, Words, text_function
+from clicktill.llm.words import SPACED_LOWER, Words, stretches, text_function
 from clicktill.operators.components import connected_components
 from clicktill.operators.frames import stack
 from clicktill.sources.scratch import scratch_table
@@ -167,7 +167,13 @@ def _dealt_bits(mask: Column, blocks: int) -> Column:
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    words = Words(texts, SPACED_LOWER)
+    parts = stretches(texts, SPACED_LOWER, shingle_words)
+    margins = sum(_bit_margins(words, shingle_words) for _, words in parts)
+    return pa.array(np.packbits(margins > 0).view("<i8"))
+
+
+def _bit_margins(words: Words, shingle_words: int) -> np.ndarray:
+    """By text, byte and bit: how many more of the shingles' hashes have it set than clear."""
     data, offsets = words.packed()
     widths = np.minimum(words.counts, shingle_words)
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
@@ -178,12 +184,11 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 
     # Counting each byte's 256 values per text is much cheaper than counting 64 bits one by one.
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
-    majority, cells = np.empty((len(texts), 8), np.uint8), rows * 256
+    votes, cells = np.empty((len(counts), 8, 8), np.int64), rows * 256
     for byte in range(8):
-        seen = np.bincount(cells + hash_bytes[:, byte], minlength=256 * len(texts))
-        votes = seen.reshape(-1, 256) @ bits_of_byte
-        majority[:, byte] = np.packbits(2 * votes > counts[:, None])
-    return pa.array(majority.view("<i8").ravel())
+        seen = np.bincount(cells + hash_bytes[:, byte], minlength=256 * len(counts))
+        votes[:, byte] = seen.reshape(-1, 256) @ bits_of_byte
+    return 2 * votes - counts[:, None, None]
 
 
 def _grow_trees(nodes: pa.Table) -> pa.Table:

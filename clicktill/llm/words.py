@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -26,10 +26,10 @@ _BYTES_PER_ROW = 256
 
 
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> list[slice]:
-    """Cut a batch into runs of whole texts, each of about ``piece_bytes`` plus its last text."""
+    """Cut a batch into runs of whole texts of about ``piece_bytes``. A longer text is one alone."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    firsts = np.flatnonzero(run_openers(offsets_of(sizes)[:-1] // piece_bytes))
-    return [slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(texts)])]
+    opens = run_openers(offsets_of(sizes)[:-1] // piece_bytes) | (sizes > piece_bytes)
+    return [slice(*bounds) for bounds in pairwise([*np.flatnonzero(opens).tolist(), len(texts)])]
 
 
 def text_function(
@@ -83,6 +83,36 @@ class Words:
         return words.indices.to_numpy(), words.dictionary
 
 
+def stretches(
+    texts: pa.Array, rule: bytes, width: int = 1, stretch_bytes: int = PIECE_BYTES
+) -> Iterator[tuple[int, Words]]:
+    """The words of one of the :func:`pieces`, and how many words of their text come before them.
+
+    A lone long text comes about ``stretch_bytes`` at a time, so that working arrays do not grow
+    with it. Stretches overlap such that every run of ``width`` words lies in exactly one.
+    """
+    if len(texts) > 1:
+        yield 0, Words(texts, rule)
+        return
+    data = (texts.cast(pa.large_binary())[0].as_py() or b" ").translate(rule)
+    skipped, start, overlap = 0, 0, []
+    while start < len(data):
+        space = data.find(b" ", start + stretch_bytes)
+        end = len(data) if space < 0 else space
+        words = Words(pa.array([b" ".join([*overlap, data[start:end]])]), rule)
+        runs = max(len(words) - width + 1, 0)
+        if runs:
+            yield skipped, words
+        overlap = [words.raw[a:b] for a, b in zip(words.starts[runs:], words.ends[runs:])]
+        skipped, start = skipped + runs, end
+    if not skipped:
+        yield 0, words
+
+
 def word_count(text: Column | str) -> Column:
     """How many runs of anything but ASCII white space a text has; 0 for null."""
-    return text_function(lambda texts: pa.array(Words(texts, SPACED).counts), "bigint")(text)
+
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(sum(words.counts for _, words in stretches(texts, SPACED)))
+
+    return text_function(count, "bigint")(text)
