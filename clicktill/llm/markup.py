@@ -39,14 +39,17 @@ _PASSING_CLASS = re.compile(r"(?:author|category|has|is|no|tag|with)-.*|active|e
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d{2,}|\d{3,}")
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
-    | <(iframe|noscript|script|style|textarea|title)(?=[\s>]).*?(?:</\1\s*>|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*>?
+    | <(iframe|noembed|noframes|noscript|script|style|textarea|title)(?=[\s/>])(?![^<>]*/>)
+      .*?(?:</\1(?=[\s/>])[^>]*>?|\Z)
     | <(/?)([a-z][^\s/>]*)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Label(NamedTuple):
@@ -84,6 +87,7 @@ class _Open(NamedTuple):
     container: Container
     block_depth: int
     is_muted: bool
+    is_link: bool
 
 
 def read_label(tag: str, attributes: str) -> Label:
@@ -100,7 +104,7 @@ def read_label(tag: str, attributes: str) -> Label:
         step=".".join([tag, *general]),
         classes=" ".join(classes),
         is_content=not _CONTENT_WORDS.isdisjoint([tag, *words]),
-        is_furniture=tag in _FURNITURE_TAGS or values.get("role") in _FURNITURE_ROLES,
+        is_furniture=tag in _FURNITURE_TAGS or values.get("role", "").lower() in _FURNITURE_ROLES,
         is_suspect=tag == "form" or tag != "main" and not words.isdisjoint(_FURNITURE_WORDS),
         is_hidden=tag in _UNREAD_TAGS
         or "hidden" in values
@@ -114,7 +118,7 @@ class Outline:
     def __init__(self, html: str) -> None:
         self.containers = [Container("body", Label("body"), None, 0)]
         self.blocks: list[Block] = []
-        self._open = [_Open("", self.containers[0], 0, False)]
+        self._open = [_Open("", self.containers[0], 0, False, False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._texts: list[str] = []
         self._link_chars = 0
@@ -139,7 +143,7 @@ class Outline:
         if not is_block and tag != "a" and attributes.endswith("/"):
             return
         label = read_label(tag, attributes)
-        _, container, block_depth, is_muted = self._open[-1]
+        _, container, block_depth, is_muted, is_link = self._open[-1]
         stands_apart = label.is_furniture or label.is_suspect
         if tag in _CONTAINER_TAGS or is_block and stands_apart and tag not in _HEADING_TAGS:
             path = xxhash.xxh64_intdigest(label.step.encode(), container.path) >> 1
@@ -149,9 +153,9 @@ class Outline:
             is_muted = True
         depth = len(self._open)
         self._depths[tag].append(depth)
-        self._open.append(
-            _Open(tag, container, depth if is_block else block_depth, is_muted or label.is_hidden)
-        )
+        block_depth = depth if is_block else block_depth
+        is_link = is_link or tag == "a" and "href" in attributes.lower()
+        self._open.append(_Open(tag, container, block_depth, is_muted or label.is_hidden, is_link))
 
     def _end(self, tag: str) -> None:
         """Stray end tags close nothing, and an inline one never closes a block."""
@@ -182,9 +186,11 @@ class Outline:
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].is_muted:
-            self._texts.append(unescape(text))
-            if self._depths["a"]:
-                self._link_chars += len(self._texts[-1].strip())
+            if "&" in text:
+                text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
+            self._texts.append(text)
+            if self._open[-1].is_link:
+                self._link_chars += len(text.strip())
 
     def _finish_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):

@@ -90,6 +90,11 @@ def test_a_host_may_mix_its_layouts(spark):
         ("<nav>menu</nav><footer>small print</footer>", ""),
         ("<p>cut off <a href=", "cut off"),
         ("</div></b><p>a<script>never closed", "a"),
+        ("<script src=x /><p>a<script/src=y>b</script c><noframes>d</noframes>e", "ae"),
+        ("<!--><p>a<!-- b --!><p>c", "a\nc"),
+        ("<div role=Navigation>a long menu</div><div>a</div>", "a"),
+        ("<div><a name=top><p>one<p>two<p>three</div><div>x</div>", "one\ntwo\nthree"),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA", id="overlong references"),
     ],
 )
 def test_single_pages(page, text):
