@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -183,7 +184,8 @@ class ScoredPage:
 def _furniture(outline: Outline) -> set[Container]:
     """The containers that are no part of an article, with all that they hold.
 
-    A suspect name is forgiven a wrapper that holds the headline and most of the page's text.
+    A suspect name is forgiven a wrapper that holds the headline and most of the page's text, and
+    also the :func:`_frames`.
     """
     chars, links, blocks = Counter(), Counter(), Counter()
     central = {container for container in outline.containers if container.tag == "main"}
@@ -200,10 +202,10 @@ def _furniture(outline: Outline) -> set[Container]:
         if container in central:
             central.add(container.parent)
 
-    furniture = set()
+    furniture, frames = set(), _frames(outline, chars)
     for container in inner:
         label, size = container.label, chars[container]
-        is_wrapper = container in central and 2 * size > chars[body]
+        is_wrapper = container in frames or container in central and 2 * size > chars[body]
         is_menu = blocks[container] >= _MENU_BLOCKS and links[container] > _MENU_LINK_SHARE * size
         is_doubtful = label.is_suspect and not is_wrapper or is_menu and container not in central
         if label.is_furniture or is_doubtful or container.parent in furniture:
@@ -211,6 +213,29 @@ def _furniture(outline: Outline) -> set[Container]:
     return furniture
 
 
+def _frames(outline: Outline, chars: Counter[Container]) -> set[Container]:
+    """Where to look behind suspect names, on a page with no headline or article outside them.
+
+    One is the first ``article`` element with a headline, with all around it. Another is a form, or
+    a container named as content, that holds both furniture and most of the page's text besides.
+    """
+    body, *inner = outline.containers
+    doubted, doubted_chars = set(), Counter()
+    for container in inner:
+        if container.label.stands_apart or container.parent in doubted:
+            doubted.add(container)
+    headed = [block.container for block in outline.blocks if block.is_headline]
+    if not doubted.issuperset([*headed, *(c for c in inner if c.tag == "article")]):
+        return set()
+    if holder := next((container for container in headed if container.in_article), None):
+        return set(dropwhile(lambda container: container.tag != "article", _lineage(holder)))
+    for container in reversed(inner):
+        tally = chars if container.label.stands_apart else doubted_chars
+        doubted_chars[container.parent] += tally[container]
+    mixed = (c for c in inner if doubted_chars[c] and (c.tag == "form" or c.label.is_content))
+    return {c for c in mixed if 2 * (chars[c] - doubted_chars[c]) > chars[body]}
+
+
 def _lineage(container: Container) -> list[Container]:
     lineage = [container]
     while lineage[-1].parent:

@@ -61,16 +61,34 @@ class Label(NamedTuple):
     is_furniture: bool = False
     is_suspect: bool = False
     is_hidden: bool = False
+    is_header: bool = False
+
+    @property
+    def stands_apart(self) -> bool:
+        return self.is_furniture or self.is_suspect
 
 
 @dataclass(eq=False)
 class Container:
-    """An element that may hold the article. ``path`` is a hash of all steps down to it."""
+    """An element that may hold the article. ``path`` is a hash of all steps down to it.
+
+    Within an ``article`` element, the headings of a header belong to the container it ``heads``.
+    """
 
     tag: str
     label: Label
     parent: Container | None
     path: int
+    in_article: bool = False
+    heads: Container | None = None
+
+    def child(self, tag: str, label: Label) -> Container:
+        path, heads = xxhash.xxh64_intdigest(label.step.encode(), self.path) >> 1, self.heads
+        if label.is_header and self.in_article:
+            heads = heads or self
+        elif label.stands_apart:
+            heads = None
+        return Container(tag, label, self, path, self.in_article or tag == "article", heads)
 
 
 class Block(NamedTuple):
@@ -93,7 +111,7 @@ class _Open(NamedTuple):
 def read_label(tag: str, attributes: str) -> Label:
     if not _TELLING_ATTRIBUTE.search(attributes):
         kinds = tag in _CONTENT_WORDS, tag in _FURNITURE_TAGS, tag == "form", tag in _UNREAD_TAGS
-        return Label(tag, "", *kinds)
+        return Label(tag, "", *kinds, is_header=tag == "header")
     values = {name.lower(): "".join(rest) for name, *rest in _ATTRIBUTE.findall(attributes)}
     classes = [c for c in values.get("class", "").split() if not _PASSING_CLASS.fullmatch(c)]
     # The id of a heading is made of its words, and says nothing about layout.
@@ -109,6 +127,7 @@ def read_label(tag: str, attributes: str) -> Label:
         is_hidden=tag in _UNREAD_TAGS
         or "hidden" in values
         or bool(_INVISIBLE.search(values.get("style", "").lower())),
+        is_header=_FURNITURE_WORDS.intersection([tag, *words]) == {"header"},
     )
 
 
@@ -144,12 +163,10 @@ class Outline:
             return
         label = read_label(tag, attributes)
         _, container, block_depth, is_muted, is_link = self._open[-1]
-        stands_apart = label.is_furniture or label.is_suspect
-        if tag in _CONTAINER_TAGS or is_block and stands_apart and tag not in _HEADING_TAGS:
-            path = xxhash.xxh64_intdigest(label.step.encode(), container.path) >> 1
-            container = Container(tag, label, container, path)
+        if tag in _CONTAINER_TAGS or is_block and label.stands_apart and tag not in _HEADING_TAGS:
+            container = container.child(tag, label)
             self.containers.append(container)
-        elif stands_apart and not (is_block or self._depths["pre"] or self._depths["code"]):
+        elif label.stands_apart and not (is_block or self._depths["pre"] or self._depths["code"]):
             is_muted = True
         depth = len(self._open)
         self._depths[tag].append(depth)
@@ -194,6 +211,8 @@ class Outline:
 
     def _finish_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            links, is_headline = min(self._link_chars, len(text)), self._block_tag() == "h1"
-            self.blocks.append(Block(self._open[-1].container, text, links, is_headline))
+            tag, holder = self._block_tag(), self._open[-1].container
+            if holder.heads and (tag in _HEADING_TAGS or tag == "th"):
+                holder = holder.heads
+            self.blocks.append(Block(holder, text, min(self._link_chars, len(text)), tag == "h1"))
         self._texts, self._link_chars = [], 0

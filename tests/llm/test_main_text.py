@@ -94,6 +94,16 @@ def test_a_host_may_mix_its_layouts(spark):
         ("<!--><p>a<!-- b --!><p>c", "a\nc"),
         ("<div role=Navigation>a long menu</div><div>a</div>", "a"),
         ("<div><a name=top><p>one<p>two<p>three</div><div>x</div>", "one\ntwo\nthree"),
+        ("<article><header><div><h2>T</h2>By us</div></header><p>text", "T\ntext"),
+        ("<article><h1>T</h1><section><header><h2>S</h2></header><p>a", "T\nS\na"),
+        ("<article><p>a<div class=comments-header><h3>Two comments</h3></div>", "a"),
+        ("<article><p>a<table><tr class=header><th>H<tr><td>c", "a\nH\nc"),
+        ("<article class=comments-open><h1>T</h1>a</article><div id=comments>long text", "T\na"),
+        ("<div class=sidebar-left><article><h1>T</h1>a</div><footer>long text", "T\na"),
+        ("<article>a</article><div class=related><article><h1>T</h1></div><footer>long", "a"),
+        ("<form><div class=menu>m</div><div><h2>T</h2><p>some text</div></form>", "T\nsome text"),
+        ("<div class=content-sidebar-wrap><div>some text</div><div id=sidebar>s", "some text"),
+        ("<div class=header><h1>Site</h1></div><form>Sign up for our letter</form>", ""),
         pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA", id="overlong references"),
     ],
 )
