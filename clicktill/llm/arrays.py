@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -26,6 +28,12 @@ def run_openers(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def runs_of_about(sizes: np.ndarray, total: int) -> list[slice]:
+    """Consecutive runs whose sizes add up to about ``total``. A larger size is a run alone."""
+    opens = run_openers(offsets_of(sizes)[:-1] // total) | (sizes > total)
+    return [slice(*bounds) for bounds in pairwise([*np.flatnonzero(opens).tolist(), len(sizes)])]
+
+
 def lists_by_row(rows: np.ndarray, values: pa.Array, row_count: int) -> pa.Array:
     """One list per row, from values and their ascending row numbers."""
     offsets = np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32)

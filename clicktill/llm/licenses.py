@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktill.llm.arrays import offsets_of, run_openers, spread_ranges, struct_of
+from clicktill.llm.arrays import offsets_of, run_openers, runs_of_about, spread_ranges, struct_of
 from clicktill.llm.documents import DOC_KEY, doc_key
-from clicktill.llm.words import ALPHANUMERIC, Words, text_function
+from clicktill.llm.words import ALPHANUMERIC, Words, stretches, text_function
 from clicktill.sources.scratch import scratch_table
 
 # SPDX's word for a licence that is there but has not been identified.
@@ -26,7 +26,8 @@ _LICENSE_FILE = (
 )
 # A sentence reads like a licence if this share of its words occurs in the templates.
 _WORDING_SHARE = 0.6
-_PASSAGES_AT_ONCE = 2048
+_PASSAGES_AT_ONCE, _WORDS_AT_ONCE = 2048, 2**18
+_SENTENCE_BREAK, _PARAGRAPH_BREAK = 1, 2
 
 
 def standard_templates() -> dict[str, list[str]]:
@@ -120,7 +121,7 @@ class _TemplateIndex:
             raise ValueError("there must be at least one template")
         words = Words(pa.array([t for texts in templates.values() for t in texts]), ALPHANUMERIC)
         codes, self.vocabulary = words.encoded()
-        owners, terms, frequencies = _term_frequencies(words.rows(), codes)
+        owners, terms, frequencies = _term_frequencies(codes, words.counts)
         self.names = pa.array(names)
         self._counts = np.bincount(terms, minlength=len(self.vocabulary) + 1)
         self._idf = 1 + np.log((1 + len(names)) / (1 + self._counts))
@@ -152,41 +153,64 @@ class _TemplateIndex:
             yield block[close], cosines[close].argmax(axis=1), cosines[close].max(axis=1)
 
 
-def _term_frequencies(passages: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sparse vectors: each distinct (passage, word), with 1 + the logarithm of its count."""
-    keys = np.sort(passages << 32 | codes)
+def _term_frequencies(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sparse vectors of consecutive passages: each distinct (passage, word), and 1 + log count."""
+    if len(lengths) > 1:
+        codes = np.repeat(np.arange(len(lengths)) << 32, lengths) | codes
+    keys = np.sort(codes)
     firsts = np.flatnonzero(run_openers(keys))
-    counts, keys = np.diff(firsts, append=len(keys)), keys[firsts]
+    counts, keys = np.diff(firsts, append=len(keys)), keys[firsts].astype(np.int64)
     return keys >> 32, keys & 0xFFFFFFFF, 1 + np.log(counts)
 
 
-def _passage_openers(words: Words, is_known: np.ndarray) -> Iterator[np.ndarray]:
-    """Four ways to cut texts into passages, each as a flag on the words that begin one."""
+def _breaks(words: Words) -> np.ndarray:
+    """The kind of break before each word, or 0 within a sentence."""
     raw = np.frombuffer(words.raw, np.uint8)
-
-    def count_before_each_word(marks: np.ndarray) -> np.ndarray:
-        following = np.searchsorted(words.starts, np.flatnonzero(marks))
-        return np.bincount(following, minlength=len(words) + 1)[:-1]
-
-    line_ends = count_before_each_word(raw == ord("\n"))
-    full_stops = count_before_each_word((raw[:-1] == ord(".")) & (raw[1:] == ord(" ")))
-    texts = run_openers(words.rows())
-    sentences = texts | (line_ends > 0) | (full_stops > 0)
-    numbers = np.cumsum(sentences) - 1
-    is_wording = np.bincount(numbers, is_known) >= _WORDING_SHARE * np.bincount(numbers)
-    yield from (texts, texts | (line_ends > 1), texts | run_openers(is_wording[numbers]), sentences)
+    full_stops = np.flatnonzero((raw[:-1] == ord(".")) & (raw[1:] == ord(" ")))
+    lines = np.searchsorted(words.starts, np.flatnonzero(raw == ord("\n")))
+    breaks = np.zeros(len(words) + 1, np.uint8)
+    breaks[np.searchsorted(words.starts, full_stops)] = breaks[lines] = _SENTENCE_BREAK
+    breaks[lines[~run_openers(lines)]] = _PARAGRAPH_BREAK
+    return breaks[:-1]
+
+
+def _read(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """The words, the :func:`_breaks` before them and each text's first word: five bytes a word."""
+    encoded, breaks, counts = [], [], 0
+    for _, words in stretches(texts, ALPHANUMERIC):
+        encoded.append(pa.DictionaryArray.from_arrays(*words.encoded()))
+        breaks.append(_breaks(words))
+        counts += words.counts
+    return pa.concat_arrays(encoded), np.concatenate(breaks), offsets_of(counts)
+
+
+def _passages(
+    breaks: np.ndarray, firsts: np.ndarray, is_known: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The first words and lengths of bounded runs of passages, for four ways to cut the texts."""
+    size = len(breaks)
+    opens_text = np.zeros(size, bool)
+    opens_text[firsts[firsts < size]] = True
+    sentences = np.flatnonzero(opens_text | (breaks >= _SENTENCE_BREAK))
+    known = np.add.reduceat(is_known, sentences, dtype=np.int32)
+    is_wording = known >= _WORDING_SHARE * np.diff(sentences, append=size)
+    for cuts in (False, breaks[sentences] == _PARAGRAPH_BREAK, run_openers(is_wording), True):
+        starts = sentences[opens_text[sentences] | cuts]
+        lengths = np.diff(starts, append=size)
+        for run in runs_of_about(lengths, _WORDS_AT_ONCE):
+            yield starts[run], lengths[run]
 
 
 def _best_matches(index: _TemplateIndex, least: float, texts: pa.Array) -> pa.Array:
-    words = Words(texts, ALPHANUMERIC)
-    codes, dictionary = words.encoded()
-    term_of = pc.index_in(dictionary, index.vocabulary).fill_null(len(index.vocabulary)).to_numpy()
-    row_of, found = words.rows(), []
-    for opens in _passage_openers(words, (term_of < len(index.vocabulary))[codes]):
-        passages, distinct, frequencies = _term_frequencies(np.cumsum(opens) - 1, codes)
-        blocks = index.nearest(passages, term_of[distinct], frequencies, least)
-        close, templates, cosines = map(np.concatenate, zip(*blocks))
-        found.append((row_of[opens][close], templates, cosines))
+    words, breaks, firsts = _read(texts)
+    codes, unknown = words.indices.to_numpy(), len(index.vocabulary)
+    term_of = pc.index_in(words.dictionary, index.vocabulary).fill_null(unknown).to_numpy()
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    for starts, lengths in _passages(breaks, firsts, (term_of < unknown)[codes]):
+        run = codes[starts[0] : starts[-1] + lengths[-1]]
+        passages, distinct, frequencies = _term_frequencies(run, lengths)
+        for close, *match in index.nearest(passages, term_of[distinct], frequencies, least):
+            found.append((np.searchsorted(firsts, starts[close], "right") - 1, *match))
     rows, templates, cosines = map(np.concatenate, zip(*found))
 
     # A long licence outweighs the "all rights reserved" that so often stands above it.

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clicktill.llm.words import Words, text_function
+from clicktill.llm.arrays import offsets_of
+from clicktill.llm.words import stretches, text_function
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -35,17 +39,31 @@ def words_in(spans: Column) -> Column:
 
 def without_spans(text: Column, spans: Column, rule: bytes) -> Column:
     """The text with merged spans cut out, each from its first word to its last. The rest stays."""
-
-    def cut(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-        words, results = Words(texts, rule), []
-        for row, row_spans in enumerate(span_lists.to_pylist()):
-            first, position, kept = words.firsts[row], words.origins[row], []
-            for span in row_spans:
-                kept.append(words.raw[position : words.starts[first + span["start"]]])
-                position = words.ends[first + span["end"] - 1]
-            results.append(b"".join([*kept, words.raw[position : words.origins[row + 1] - 1]]))
-        return pa.array(results, pa.binary()).view(pa.string())
-
     has_spans = F.size(spans) > 0
-    shortened = text_function(cut, "string")(F.when(has_spans, text), spans)
+    shortened = text_function(partial(_cut, rule), "string")(F.when(has_spans, text), spans)
     return F.when(has_spans, shortened).otherwise(text)
+
+
+def _cut(rule: bytes, texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+    counts = span_lists.value_lengths().to_numpy()
+    starts, ends = _in_bytes(rule, texts, np.repeat(np.arange(len(texts)), counts), span_lists)
+    firsts, results = offsets_of(counts).tolist(), []
+    for text, first, last in zip(texts.cast(pa.large_binary()).to_pylist(), firsts, firsts[1:]):
+        gaps = zip([0, *ends[first:last]], [*starts[first:last], None])
+        results.append(text and b"".join(text[start:end] for start, end in gaps))
+    return pa.array(results, pa.binary()).view(pa.string())
+
+
+def _in_bytes(
+    rule: bytes, texts: pa.Array, rows: np.ndarray, span_lists: pa.Array
+) -> tuple[list[int], list[int]]:
+    """Where in the bytes of its text each span starts, and where it ends."""
+    starts, ends = (field.to_numpy() for field in span_lists.flatten().flatten())
+    found, passed = ([], []), 0
+    for skipped, words in stretches(texts, rule):
+        for offsets, numbers, edges in zip(found, (starts, ends - 1), (words.starts, words.ends)):
+            places = words.firsts[rows] + numbers - skipped
+            inside = (places >= 0) & (places < len(words))
+            offsets += (passed + edges[places[inside]] - words.origins[rows[inside]]).tolist()
+        passed += len(words.raw) - 1
+    return found

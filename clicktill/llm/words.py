@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clicktill.llm.arrays import offsets_of, run_openers
+from clicktill.llm.arrays import offsets_of, runs_of_about
 
 _SPACE = ord(" ")
 
@@ -28,8 +28,7 @@ _BYTES_PER_ROW = 256
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> list[slice]:
     """Cut a batch into runs of whole texts of about ``piece_bytes``. A longer text is one alone."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    opens = run_openers(offsets_of(sizes)[:-1] // piece_bytes) | (sizes > piece_bytes)
-    return [slice(*bounds) for bounds in pairwise([*np.flatnonzero(opens).tolist(), len(texts)])]
+    return runs_of_about(sizes, piece_bytes)
 
 
 def text_function(
@@ -65,10 +64,6 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def rows(self) -> np.ndarray:
-        """The number of each word's text."""
-        return np.repeat(np.arange(len(self.counts)), self.counts)
-
     def packed(self) -> tuple[bytes, np.ndarray]:
         """The words as the rule spells them, each followed by one space, and their offsets."""
         keep = self._bytes != _SPACE
@@ -89,16 +84,19 @@ def stretches(
     """The words of one of the :func:`pieces`, and how many words of their text come before them.
 
     A lone long text comes about ``stretch_bytes`` at a time, so that working arrays do not grow
-    with it. Stretches overlap such that every run of ``width`` words lies in exactly one.
+    with it. Stretches overlap such that every run of ``width`` words lies in exactly one. They are
+    cut where a word ends, so at width 1 they add up to the text's bytes as far as its last word.
     """
     if len(texts) > 1:
         yield 0, Words(texts, rule)
         return
-    data = (texts.cast(pa.large_binary())[0].as_py() or b" ").translate(rule)
+    data = texts.cast(pa.large_binary())[0].as_py() or b" "
+    separators = re.escape(bytes(byte for byte in range(256) if rule[byte] == _SPACE))
+    word = re.compile(b"[^%s]+" % separators)
     skipped, start, overlap = 0, 0, []
     while start < len(data):
-        space = data.find(b" ", start + stretch_bytes)
-        end = len(data) if space < 0 else space
+        last = word.search(data, start + stretch_bytes)
+        end = last.end() if last else len(data)
         words = Words(pa.array([b" ".join([*overlap, data[start:end]])]), rule)
         runs = max(len(words) - width + 1, 0)
         if runs:

@@ -12,11 +12,12 @@ from hypothesis import strategies as st
 
 from clicktill.llm.decontamination import find_contamination
 from clicktill.llm.language import ngram_vectors
+from clicktill.llm.licenses import scan_licenses, standard_templates
 from clicktill.llm.repeats import remove_repeats
 from clicktill.llm.simhash import simhash
 from clicktill.llm.words import PIECE_BYTES, SPACED, pieces, stretches, word_count
 from tests.llm.corpora import documents, spaced_words
-from tests.support import frame
+from tests.support import bag, frame
 
 TEXTS = st.none() | st.text("abÉ語1 \n", max_size=40)
 WORDS_PER_STRETCH = PIECE_BYTES // 16
@@ -45,6 +46,13 @@ def test_every_run_of_words_lies_in_exactly_one_stretch(text, width, stretch_byt
     assert found == runs(0, spaced_words(text))
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(TEXTS, st.integers(1, 12))
+def test_stretches_without_overlap_add_up_to_the_text(text, stretch_bytes):
+    parts = stretches(pa.array([text], pa.string()), SPACED, 1, stretch_bytes)
+    assert "".join(words.raw[:-1].decode() for _, words in parts).rstrip() == (text or "").rstrip()
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(TEXTS, min_size=1, max_size=4), st.integers(1, 12))
 def test_letter_ngrams_do_not_depend_on_where_texts_are_cut(texts, chars_at_once):
@@ -92,3 +100,25 @@ def test_repeated_passages_across_the_seams(spark, long_words):
         (1, [(0, 200)], []),
         (2, spans, spans),
     ]
+
+
+def test_cutting_across_the_seams_leaves_all_other_bytes(spark, long_words):
+    seam, end = WORDS_PER_STRETCH, len(long_words)
+    spans = [(0, 50), (seam - 25, seam + 25), (2 * seam + 7, 2 * seam + 70), (end - 50, end)]
+    *passages, text = ("\n".join(long_words[slice(*span)]) for span in (*spans, (0, None)))
+    text = f"\t {text} \r"
+    found = remove_repeats(documents(spark, enumerate([*passages, text])))
+    for passage in passages:
+        text = text.replace(passage, "")
+    assert bag(found, "doc_id", "text") == list(enumerate([*passages, text]))
+
+
+def test_a_licence_across_a_seam_matches_as_it_does_alone(spark, long_words):
+    wording, seam = standard_templates()["MIT"][2], WORDS_PER_STRETCH
+    texts = [
+        "\n\n".join([" ".join(long_words[:place]), wording, " ".join(long_words[place:])])
+        for place in (seam - 20, seam, seam + 1, len(long_words))
+    ]
+    files = [(n, None, text) for n, text in enumerate([wording, *texts])]
+    found = scan_licenses(frame(spark, "doc_id bigint, path string, text string", files))
+    assert bag(found, "license", "similarity") == [("MIT", 1.0)] * len(files)
