@@ -24,6 +24,7 @@ _UNKNOWN_PENALTY = 10.0
 
 _CACHED_WORDS = 2**19
 _LONGEST_CACHED_WORD = 64
+_CHARS_AT_ONCE = 2**16
 
 
 def mark_spaces(text: str) -> str:
@@ -94,6 +95,7 @@ class _PieceCounter(dict):
         self._normalise, self._byte_fallback = vocabulary.normalise, vocabulary.byte_fallback
         self._alphabet = frozenset(piece for piece in scores if len(piece) == 1)
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
+        self._states = max(map(len, scores)) + 1
         self._pieces = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._pieces.add_word(piece, (len(piece), score))
@@ -104,7 +106,12 @@ class _PieceCounter(dict):
         self._word = re.compile("(?s).+" if spans_words else word)
 
     def count(self, text: str) -> int:
-        return sum(map(self.__getitem__, self._word.findall(self._normalise(text))))
+        marked, total, start = self._normalise(text), 0, 0
+        while start < len(marked):
+            end = self._word.match(marked, min(start + _CHARS_AT_ONCE, len(marked) - 1)).end()
+            total += sum(map(self.__getitem__, self._word.findall(marked, start, end)))
+            start = end
+        return total
 
     def __missing__(self, word: str) -> int:
         count = self._viterbi(word)
@@ -118,22 +125,24 @@ class _PieceCounter(dict):
         """Carry the best score and its piece count up to each character; no path is kept.
 
         The automaton lists matches by their last character, longest first, and only a strictly
-        better one replaces an earlier one. The extra last entry stands for the word's beginning.
+        better one replaces an earlier one. No match looks back further than the longest piece, so
+        the states go round in a ring of that size, however long the word is.
         """
         matches, unknown = self._pieces.iter(word), self._unknown_score
         if not self._alphabet.issuperset(word):
             gaps = ((i, (1, unknown)) for i, char in enumerate(word) if char not in self._alphabet)
             matches = heapq.merge(matches, gaps, key=itemgetter(0))
-        best, counts = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1)
-        last_unknown = None
+        states = self._states
+        best, counts = [0.0] * states, [0] * states
+        reached, last_unknown = -1, None
         for last, (length, score) in matches:
-            previous = last - length
-            total = best[previous] + score
-            if total > best[last]:
+            slot = last % states
+            total = best[slot - length] + score
+            if last > reached or total > best[slot]:
                 tokens = 1
                 if score == unknown:
-                    fused = previous == last_unknown
+                    fused = last - 1 == last_unknown
                     tokens = len(word[last].encode()) if self._byte_fallback else int(not fused)
                     last_unknown = last
-                best[last], counts[last] = total, counts[previous] + tokens
-        return counts[-2]
+                best[slot], counts[slot], reached = total, counts[slot - length] + tokens, last
+        return counts[reached % states]

@@ -34,7 +34,7 @@ def test_ties_and_unknown_characters(spark, letters, byte_fallback):
     scores = {piece: -float(len(piece) + (chance.random() < 0.2)) for piece in pieces}
     vocabulary = UnigramVocabulary(scores, byte_fallback)
     texts = ["".join(chance.choices("aaabbcc é", k=chance.randrange(40))) for _ in range(1500)]
-    texts += [*ODD_TEXTS, "ab" * 100_000]
+    texts += [*ODD_TEXTS, "ab" * 100_000, "  ".join(texts) * 5]
     counted = count_tokens(documents(spark, enumerate(texts)), vocabulary)
     assert bag(counted, "doc_id", "n_tokens") == list(enumerate(decoded_counts(vocabulary, texts)))
 
