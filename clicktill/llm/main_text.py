@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Sequence
-from itertools import dropwhile
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from clicktill.sources.scratch import scratch_table
 
 _ARTICLE = pa.struct({"text": pa.string(), "content_path": pa.string()})
 _MENU_LINK_SHARE = 0.9
-_MENU_BLOCKS = 3
+_MENU_ENTRIES = 3
 _HEADLINE_WEIGHT, _CONTENT_WEIGHT = 3, 2
 # How much of the chosen container's score a nameless sibling needs, to be read as its continuation.
 _CONTINUATION_SHARE = 0.2
@@ -125,7 +125,7 @@ class ScoredPage:
         self._usable = [container for container in outline.containers if container not in furniture]
         self._headed = {block.container for block in outline.blocks if block.is_headline}
         self.scores: Counter[Container] = Counter()
-        for container, text, link_chars, _ in outline.blocks:
+        for container, text, link_chars, *_ in outline.blocks:
             if container not in furniture:
                 weight = _HEADLINE_WEIGHT if container in self._headed else 1
                 weight *= _CONTENT_WEIGHT if container.label.is_content else 1
@@ -136,7 +136,10 @@ class ScoredPage:
     def best(self, boilerplate: Collection[int] = ()) -> Container | None:
         """The top-scoring container, or the ``article`` element around it. The first wins a tie."""
         best = self._top(c for c in self._usable if c.path not in boilerplate or c in self._headed)
-        return best and next((outer for outer in _lineage(best) if outer.tag == "article"), best)
+        article = best and best.article
+        if article and article not in self._headed and article.outer_article in self._headed:
+            return article.outer_article
+        return article or best
 
     def article(self, winners: Sequence[int], boilerplate: Sequence[int]) -> tuple[str, str | None]:
         """The text and the spelled-out path of the first winner that has text, or of the best."""
@@ -147,11 +150,13 @@ class ScoredPage:
             return "", None
         if own in self._headed and self._overrules(own, root):
             root = own
-        inside = set()
+        inside = self._parts(root)
         for container in self._usable:
-            if container.parent in inside or self._continues(container, root):
+            if container.parent in inside:
                 inside.add(container)
         blocks = [b for b in self._blocks if b.container in inside or self._introduces(b, root)]
+        if not root.article:
+            blocks = _without_menus(blocks)
         steps = " > ".join(container.label.step for container in reversed(_lineage(root)))
         return "\n".join(block.text for block in blocks), steps
 
@@ -165,6 +170,21 @@ class ScoredPage:
             return not (has_own_text or winner.label.is_content)
         return self.scores[own] > _OVERRULING_FACTOR * self.scores[winner]
 
+    def _parts(self, root: Container) -> set[Container]:
+        """The chosen container, its continuations, and what leads up to them from the headline."""
+        *parts, last = (container for container in self._usable if self._continues(container, root))
+        if self._shares_headline(root):
+            for sibling in self._usable[: self._usable.index(last)]:
+                is_kin = sibling.label == root.label or sibling.tag == root.tag == "section"
+                if sibling.parent is root.parent and (is_kin or sibling.label.is_lead):
+                    parts.append(sibling)
+        return {*parts, last}
+
+    def _shares_headline(self, root: Container) -> bool:
+        """Whether the container's headline stands just outside it, in a wrapper of both."""
+        wrapper = root.parent
+        return wrapper in self._headed and wrapper.tag != "body" and root not in self._headed
+
     def _continues(self, container: Container, root: Container) -> bool:
         """Whether a container is the chosen one, or another part of the same article."""
         if container.path != root.path or container.label != root.label:
@@ -176,11 +196,21 @@ class ScoredPage:
         """Whether a block is the headline in the article's header, or with it above the body."""
         holder = block.container
         if holder is root.parent:
-            return holder in self._headed and holder.tag != "body" and root not in self._headed
+            return self._shares_headline(root)
         is_near = holder.parent is not None and holder.parent in (root, root.parent)
         return block.is_headline and is_near and holder.parent.label.is_content
 
 
+def _without_menus(blocks: list[Block]) -> list[Block]:
+    """The blocks without a run of nothing but links at either end, which is a menu with no name."""
+
+    def menu_length(inwards: Iterable[Block]) -> int:
+        links = list(takewhile(bool, (block.bare_links for block in inwards)))
+        return len(links) if sum(links) >= _MENU_ENTRIES else 0
+
+    return blocks[menu_length(blocks) : len(blocks) - menu_length(reversed(blocks))]
+
+
 def _furniture(outline: Outline) -> set[Container]:
     """The containers that are no part of an article, with all that they hold.
 
@@ -189,7 +219,7 @@ def _furniture(outline: Outline) -> set[Container]:
     """
     chars, links, blocks = Counter(), Counter(), Counter()
     central = {container for container in outline.containers if container.tag == "main"}
-    for container, text, link_chars, is_headline in outline.blocks:
+    for container, text, link_chars, is_headline, _ in outline.blocks:
         chars[container] += len(text)
         links[container] += link_chars
         blocks[container] += 1
@@ -202,17 +232,35 @@ def _furniture(outline: Outline) -> set[Container]:
         if container in central:
             central.add(container.parent)
 
-    furniture, frames = set(), _frames(outline, chars)
+    furniture, frames = _replies(outline, blocks), _frames(outline, chars)
     for container in inner:
         label, size = container.label, chars[container]
         is_wrapper = container in frames or container in central and 2 * size > chars[body]
-        is_menu = blocks[container] >= _MENU_BLOCKS and links[container] > _MENU_LINK_SHARE * size
+        is_menu = blocks[container] >= _MENU_ENTRIES and links[container] > _MENU_LINK_SHARE * size
         is_doubtful = label.is_suspect and not is_wrapper or is_menu and container not in central
         if label.is_furniture or is_doubtful or container.parent in furniture:
             furniture.add(container)
     return furniture
 
 
+def _replies(outline: Outline, blocks: Counter[Container]) -> set[Container]:
+    """Comments as HTML marks them: articles nested in one whose headline and text came before.
+
+    They count only inside a wrapper that has at most a heading besides, which goes with them.
+    """
+    headed, begun, nested = set(), set(), Counter()
+    for block in outline.blocks:
+        if article := block.container.article:
+            if article.outer_article in begun and article.parent is not article.outer_article:
+                nested[article.parent] += 1
+            elif block.is_headline:
+                headed.add(article)
+            elif article in headed and not block.container.heads:
+                begun.add(article)
+    wrappers = (wrapper for wrapper in nested if not wrapper.label.is_content)
+    return {wrapper for wrapper in wrappers if blocks[wrapper] <= nested[wrapper] + 1}
+
+
 def _frames(outline: Outline, chars: Counter[Container]) -> set[Container]:
     """Where to look behind suspect names, on a page with no headline or article outside them.
 
@@ -227,8 +275,8 @@ def _frames(outline: Outline, chars: Counter[Container]) -> set[Container]:
     headed = [block.container for block in outline.blocks if block.is_headline]
     if not doubted.issuperset([*headed, *(c for c in inner if c.tag == "article")]):
         return set()
-    if holder := next((container for container in headed if container.in_article), None):
-        return set(dropwhile(lambda container: container.tag != "article", _lineage(holder)))
+    if article := next((container.article for container in headed if container.article), None):
+        return set(_lineage(article))
     for container in reversed(inner):
         tally = chars if container.label.stands_apart else doubted_chars
         doubted_chars[container.parent] += tally[container]

@@ -29,11 +29,18 @@ _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
     breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer
     gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    popup promo recommended related replies reply respond share sharing side sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+# Words that get glued to the front or the back of those, as in "topnav" and "adslot".
+_GLUED = re.compile(
+    "^(?:bottom|left|main|page|right|site|top|user)"
+    "|(?:area|bar|block|box|container|list|section|slot|unit|wrap|wrapper)$"
 )
 # Words that mark a tag, class or id as the article or its body.
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Words that mark the opening paragraph, which templates often set apart from the body.
+_LEAD_WORDS = frozenset("abstract intro introduction lead lede standfirst subtitle summary".split())
 # Classes that tell of one page's state or subject rather than of the site's layout.
 _PASSING_CLASS = re.compile(r"(?:author|category|has|is|no|tag|with)-.*|active|even|first|last|odd")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d{2,}|\d{3,}")
@@ -46,7 +53,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile("aria-label|class|hidden|id|itemprop|role|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
 _OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -62,6 +69,7 @@ class Label(NamedTuple):
     is_suspect: bool = False
     is_hidden: bool = False
     is_header: bool = False
+    is_lead: bool = False
 
     @property
     def stands_apart(self) -> bool:
@@ -72,32 +80,41 @@ class Label(NamedTuple):
 class Container:
     """An element that may hold the article. ``path`` is a hash of all steps down to it.
 
-    Within an ``article`` element, the headings of a header belong to the container it ``heads``.
+    ``outer_article`` is the nearest ``article`` element around it. Within one, the headings of a
+    header belong to the container it ``heads``.
     """
 
     tag: str
     label: Label
     parent: Container | None
     path: int
-    in_article: bool = False
+    outer_article: Container | None = None
     heads: Container | None = None
 
+    @property
+    def article(self) -> Container | None:
+        return self if self.tag == "article" else self.outer_article
+
     def child(self, tag: str, label: Label) -> Container:
         path, heads = xxhash.xxh64_intdigest(label.step.encode(), self.path) >> 1, self.heads
-        if label.is_header and self.in_article:
+        if label.is_header and self.article:
             heads = heads or self
         elif label.stands_apart:
             heads = None
-        return Container(tag, label, self, path, self.in_article or tag == "article", heads)
+        return Container(tag, label, self, path, self.article, heads)
 
 
 class Block(NamedTuple):
-    """A paragraph, heading or the like, with the innermost container around it."""
+    """A paragraph, heading or the like, with the innermost container around it.
+
+    ``bare_links`` is its number of links, or 0 for a heading or if it has a letter outside them.
+    """
 
     container: Container
     text: str
     link_chars: int
     is_headline: bool
+    bare_links: int
 
 
 class _Open(NamedTuple):
@@ -116,7 +133,11 @@ def read_label(tag: str, attributes: str) -> Label:
     classes = [c for c in values.get("class", "").split() if not _PASSING_CLASS.fullmatch(c)]
     # The id of a heading is made of its words, and says nothing about layout.
     ids = [] if tag in _HEADING_TAGS else values.get("id", "").split()
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(classes + ids))}
+    # A spoken label of one word names the element's purpose; a longer one tells of its subject.
+    spoken = filter(str.isalpha, [values.get("aria-label", "")])
+    names = " ".join([*classes, *ids, *spoken, values.get("itemprop", "")])
+    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
+    words |= {_GLUED.sub("", word) for word in words}
     general = sorted({_SERIAL_NUMBER.sub("*", name.lower()) for name in classes or ids})
     return Label(
         step=".".join([tag, *general]),
@@ -128,6 +149,7 @@ def read_label(tag: str, attributes: str) -> Label:
         or "hidden" in values
         or bool(_INVISIBLE.search(values.get("style", "").lower())),
         is_header=_FURNITURE_WORDS.intersection([tag, *words]) == {"header"},
+        is_lead=not words.isdisjoint(_LEAD_WORDS),
     )
 
 
@@ -140,7 +162,7 @@ class Outline:
         self._open = [_Open("", self.containers[0], 0, False, False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._texts: list[str] = []
-        self._link_chars = 0
+        self._link_chars, self._links, self._has_prose = 0, 0, False
         parts = _MARKUP.split(html)
         self._add_text(parts[0].lstrip("\N{ZERO WIDTH NO-BREAK SPACE}"))
         for closes, tag, attributes, text in zip(*(parts[group::5] for group in (2, 3, 4, 5))):
@@ -166,12 +188,14 @@ class Outline:
         if tag in _CONTAINER_TAGS or is_block and label.stands_apart and tag not in _HEADING_TAGS:
             container = container.child(tag, label)
             self.containers.append(container)
-        elif label.stands_apart and not (is_block or self._depths["pre"] or self._depths["code"]):
-            is_muted = True
+        elif label.stands_apart and not (self._depths["pre"] or self._depths["code"]):
+            is_muted |= not is_block or not (tag == "h1" or label.is_header or label.is_content)
         depth = len(self._open)
         self._depths[tag].append(depth)
         block_depth = depth if is_block else block_depth
-        is_link = is_link or tag == "a" and "href" in attributes.lower()
+        if tag == "a" and "href" in attributes.lower():
+            is_link = True
+            self._links += 1
         self._open.append(_Open(tag, container, block_depth, is_muted or label.is_hidden, is_link))
 
     def _end(self, tag: str) -> None:
@@ -208,11 +232,15 @@ class Outline:
             self._texts.append(text)
             if self._open[-1].is_link:
                 self._link_chars += len(text.strip())
+            elif not self._has_prose:
+                self._has_prose = any(map(str.isalpha, text))
 
     def _finish_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             tag, holder = self._block_tag(), self._open[-1].container
             if holder.heads and (tag in _HEADING_TAGS or tag == "th"):
                 holder = holder.heads
-            self.blocks.append(Block(holder, text, min(self._link_chars, len(text)), tag == "h1"))
-        self._texts, self._link_chars = [], 0
+            link_chars = min(self._link_chars, len(text))
+            bare_links = 0 if self._has_prose or tag in _HEADING_TAGS else self._links
+            self.blocks.append(Block(holder, text, link_chars, tag == "h1", bare_links))
+        self._texts, self._link_chars, self._links, self._has_prose = [], 0, 0, False

@@ -104,6 +104,23 @@ def test_a_host_may_mix_its_layouts(spark):
         ("<form><div class=menu>m</div><div><h2>T</h2><p>some text</div></form>", "T\nsome text"),
         ("<div class=content-sidebar-wrap><div>some text</div><div id=sidebar>s", "some text"),
         ("<div class=header><h1>Site</h1></div><form>Sign up for our letter</form>", ""),
+        ("<div><h1>T</h1><div class=lead>a</div><div class=k>the long body", "T\na\nthe long body"),
+        ("<div><h1>T</h1><div class=k>the long body</div><div class=z>a", "T\nthe long body"),
+        ("<div><h1>T</h1><div>a</div><div>the long body</div><div>b", "T\na\nthe long body"),
+        ("<div><h1>T</h1><section id=a>a</section><section>the long body", "T\na\nthe long body"),
+        (f"{LINKS}<h1><a href=/>T</a></h1><p>a</p>{LINKS}", "T\na"),
+        ("<p><a href=a>A</a> | <a href=b>B</a> | <a href=c>C</a><h1>T</h1>a", "T\na"),
+        ("<p>a<p><a href=a>A</a>, <a href=b>B</a> or <a href=c>C</a>", "a\nA, B or C"),
+        ("<p>a<p><a href=a>Source</a>", "a\nSource"),
+        (f"<p>a</p>{LINKS}<p>b", "a\nHome\nNews\nAbout\nb"),
+        (f"<article><h1>T</h1>{LINKS}", "T\nHome\nNews\nAbout"),
+        ("<article><h1>T</h1>a<section><h2>Said</h2><article>a long reply</article>", "T\na"),
+        ("<article><h1>T</h1><div><article>the body", "T\nthe body"),
+        ("<article><h1>T</h1>a<article>an update</article>", "T\na\nan update"),
+        ("<article>a<div class=adslot>b</div><div id=topnav>c</div><p class=address>d", "a\nd"),
+        ("<article>a<div itemprop=comment>b</div><div aria-label=Advertisement>c", "a"),
+        ("<article aria-label='How to bake cookies'>a", "a"),
+        ("<article><h2 class=section-header>H</h2>a<h3 class=comments-title>Three", "H\na"),
         pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA", id="overlong references"),
     ],
 )
