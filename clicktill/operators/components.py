@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktill.sources.scratch import scratch_table
+from clicktill.sources.scratch import release, scratch_table
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         )
     )
     while True:
-        pointers = scratch_table(_move_down(pointers))
+        pointers = _move_down(pointers)
         if not pointers.agg(F.bool_or("moved")).first()[0]:
             return pointers.select("node", "root")
 
@@ -41,8 +41,10 @@ def _move_down(pointers: DataFrame) -> DataFrame:
             "root != parent OR beyond IS NOT NULL AS moved",
         )
     )
-    return (
+    lowered = scratch_table(
         ends.where("one != other")
         .groupBy(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
         .agg(F.bool_or("moved").alias("moved"))
     )
+    release(pointers, parents)
+    return lowered

@@ -56,5 +56,10 @@ class Folder:
         self._files.deleteOnExit(self._child(name))
         return self.resolve(name)
 
+    def remove_if_scratch(self) -> None:
+        """Remove the folder now, provided that :meth:`new_scratch` made it in this application."""
+        if self._files.cancelDeleteOnExit(self._root):
+            self._files.delete(self._root, True)
+
     def _child(self, name: str):
         return self._to_path(self._root, name)

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from clicktill.sources.files import Folder
 
 _SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -49,9 +52,18 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     a join, whereas a checkpoint inherits an estimate that grows with every join before it.
     """
     spark = rows.sparkSession
-    path = f"{Folder(spark, shared_folder(spark)).new_scratch()}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, shared_folder(spark)).new_scratch()
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free each :func:`scratch_table` that nothing will read again. Other rows are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            Folder(table.sparkSession, folder).remove_if_scratch()
 
 
 @contextmanager
