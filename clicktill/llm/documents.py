@@ -43,10 +43,15 @@ def with_results(
 def documents_of(
     plan: DataFrame, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per row of a plan: the columns of its document, then those of the plan."""
+    """One row per row of a plan: the columns of its document, then those of the plan.
+
+    Where repeats of a document differ in other columns, those that come first as JSON are taken.
+    """
     key = unused_name(docs, "planned_key")
     planned = plan.drop(id_col).withColumnRenamed(DOC_KEY, key)
     # With exactly the plan's type of key, the join reuses the shuffle that removes repeated rows.
-    keyed = docs.withColumn(key, doc_key(id_col, text_col).cast(plan.schema[DOC_KEY].dataType))
-    distinct = keyed.dropDuplicates([key])
+    own_key = doc_key(id_col, text_col).cast(plan.schema[DOC_KEY].dataType)
+    keyed = docs.select(own_key.alias(key), F.struct("*").alias("row"))
+    first = F.min_by("row", F.to_json(F.col("row").dropFields(text_col))).alias("row")
+    distinct = keyed.groupBy(key).agg(first).select(key, "row.*")
     return distinct.drop(*planned.drop(key).columns).join(planned, key).drop(key)

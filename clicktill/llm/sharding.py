@@ -81,8 +81,12 @@ def plan_shards(
 def write_shards(
     plan: DataFrame, docs: DataFrame, path: str, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
-    """Write a new folder with a Parquet subfolder per shard, its files and rows in slot order."""
-    rows = documents_of(plan, docs, id_col=id_col, text_col=text_col)
+    """Fetch the documents of a plan, and :func:`write_by_shard` them."""
+    write_by_shard(documents_of(plan, docs, id_col=id_col, text_col=text_col), path)
+
+
+def write_by_shard(rows: DataFrame, path: str) -> None:
+    """Write a new folder with a Parquet subfolder per ``shard``, its rows in ``slot`` order."""
     ordered = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
