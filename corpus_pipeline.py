@@ -7,6 +7,9 @@ read whole and never altered, a null id counts as the highest, and no rows give
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +18,11 @@ from clicktill.llm.decontamination import find_contamination
 from clicktill.llm.documents import DOC_KEY, documents_of
 from clicktill.llm.language import UNDETERMINED, fit_language_model, identify_language
 from clicktill.llm.mixing import cycled_weights, mix_sources
-from clicktill.llm.sharding import plan_shards
+from clicktill.llm.sharding import plan_shards, write_by_shard
 from clicktill.llm.simhash import near_duplicates
-from clicktill.sources.scratch import scratch_table
+from clicktill.session import build_session
+from clicktill.sources.files import Folder
+from clicktill.sources.scratch import release, scratch_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -92,5 +97,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+        previous, docs = docs, scratch_table(stage(spark, docs, sf_dir))
+        release(previous)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn the documents of a data folder into a new folder of training shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("shards_dir", help="must not exist yet")
+    options = parser.parse_args(argv)
+    spark = build_session()
+    if Folder(spark, options.shards_dir).exists("."):
+        parser.error(f"{options.shards_dir} exists already")
+    write_by_shard(run(spark, options.data_dir), options.shards_dir)
+
+
+if __name__ == "__main__":
+    main()
