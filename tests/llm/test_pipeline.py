@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from clicktill.sources.scratch import scratch_table
 from tests.llm.corpora import prose, with_clutter
-from tests.support import arrow_table, frame
+from tests.support import arrow_table, bag, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 QUESTION = prose(random.Random(0), 14)
@@ -52,5 +53,16 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert docs.select("shard", "slot").distinct().count() == mixed.total()
 
 
+def test_the_command_writes_shards_and_never_overwrites_them(spark, tmp_path):
+    chance = random.Random(20)
+    rows = [(n, prose(chance, 100), "en", "a", None) for n in range(10)]
+    arguments = [data_folder(tmp_path, rows), str(tmp_path / "shards")]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    written = bag(spark.read.parquet(arguments[1]), "shard", "text")
+    assert len(written) == 15 and set(written) == {row[:2] for row in rows}
+
+
 def test_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [])).collect() == []
