@@ -115,7 +115,8 @@ def _extract(htmls: pa.Array, winners: pa.Array, boilerplate: pa.Array) -> pa.Ar
 class ScoredPage:
     """A page whose containers score their own unlinked characters, and half of their children's.
 
-    Characters weigh more beside the headline, and in a container that is named as content.
+    Characters weigh more beside the headline, and in a container that is named as content. Where
+    the page declares which element holds its content, only containers within it can be chosen.
     """
 
     def __init__(self, html: str) -> None:
@@ -132,37 +133,73 @@ class ScoredPage:
                 self.scores[container] += weight * (len(text) - link_chars)
         for container in reversed(self._usable[1:]):
             self.scores[container.parent] += self.scores[container] / 2
+        self._declared = self._declared_content()
+        self._candidates = self._within({self._declared or outline.containers[0]})
 
     def best(self, boilerplate: Collection[int] = ()) -> Container | None:
-        """The top-scoring container, or the ``article`` element around it. The first wins a tie."""
-        best = self._top(c for c in self._usable if c.path not in boilerplate or c in self._headed)
+        """The top-scoring container, or the article that it is a part of. The first wins a tie."""
+        allowed = (c for c in self._candidates if c.path not in boilerplate or c in self._headed)
+        best = self._top(allowed) or self._declared
         article = best and best.article
         if article and article not in self._headed and article.outer_article in self._headed:
             return article.outer_article
-        return article or best
+        return article or (best.parent if best and self._is_inset(best) else best)
 
     def article(self, winners: Sequence[int], boilerplate: Sequence[int]) -> tuple[str, str | None]:
         """The text and the spelled-out path of the first winner that has text, or of the best."""
         own = self.best(set(boilerplate))
-        agreed = (self._top(c for c in self._usable if c.path == path) for path in winners)
+        agreed = (self._top(c for c in self._candidates if c.path == path) for path in winners)
         root = next(filter(None, agreed), own)
         if root is None:
             return "", None
         if own in self._headed and self._overrules(own, root):
             root = own
-        inside = self._parts(root)
-        for container in self._usable:
-            if container.parent in inside:
-                inside.add(container)
+        inside = set(self._within(self._parts(root)))
         blocks = [b for b in self._blocks if b.container in inside or self._introduces(b, root)]
         if not root.article:
-            blocks = _without_menus(blocks)
+            blocks = self._with_headline(_without_menus(blocks), root)
         steps = " > ".join(container.label.step for container in reversed(_lineage(root)))
         return "\n".join(block.text for block in blocks), steps
 
     def _top(self, containers: Iterable[Container]) -> Container | None:
         return max(filter(self.scores.get, containers), key=self.scores.get, default=None)
 
+    def _within(self, outer: Collection[Container]) -> list[Container]:
+        """Some usable containers and all usable ones inside them, in page order."""
+        found = {}
+        for container in self._usable:
+            if container in outer or container.parent in found:
+                found[container] = None
+        return list(found)
+
+    def _declared_content(self) -> Container | None:
+        """The page's only ``article`` element with a headline and more, or else its ``main``."""
+        blocks = [block for block in self._blocks if self.scores[block.container]]
+        headed = {block.container.article for block in blocks if block.is_headline} - {None}
+        articles = headed & {block.container.article for block in blocks if not block.is_headline}
+        if len(articles) == 1:
+            return articles.pop()
+        return self._top(container for container in self._usable if container.tag == "main")
+
+    def _is_inset(self, container: Container) -> bool:
+        """Whether it is a table cell, quotation or the like in the midst of an article's text."""
+        outer = container.parent
+        if outer is None or container in self._headed or container.label.is_content:
+            return False
+        holders = [b.container for b in self._blocks if b.container in (container, outer)]
+        is_article = outer.label.is_content or self._shares_headline(container)
+        return is_article and container in holders and holders[0] is holders[-1] is outer
+
+    def _with_headline(self, blocks: list[Block], root: Container) -> list[Block]:
+        """Give blocks without a headline the one just before them, if a wrapper holds both."""
+        if not blocks or any(block.is_headline for block in blocks):
+            return blocks
+        earlier = takewhile(lambda block: block is not blocks[0], self._blocks)
+        before = [block for block in earlier if self.scores[block.container]][-1:]
+        wrappers = set(_lineage(root)[:-1])
+        shared = (block for block in before if not wrappers.isdisjoint(_lineage(block.container)))
+        return [*(block for block in shared if block.is_headline), *blocks]
+
     def _overrules(self, own: Container, winner: Container) -> bool:
         """Whether the host's path leads, on this page, to a mere wrapper or to a minor box."""
         if winner in _lineage(own):
@@ -187,6 +224,11 @@ class ScoredPage:
 
     def _continues(self, container: Container, root: Container) -> bool:
         """Whether a container is the chosen one, or another part of the same article."""
+        if root.tag == "article" and root in self._headed:
+            return container is root
+        if container.tag == root.tag == "section" and container.parent is root.parent:
+            if self._shares_headline(root) and container.label.classes == root.label.classes:
+                return True
         if container.path != root.path or container.label != root.label:
             return False
         is_named = root.tag == "section" or bool(root.label.classes)

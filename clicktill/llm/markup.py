@@ -136,14 +136,15 @@ def read_label(tag: str, attributes: str) -> Label:
     # A spoken label of one word names the element's purpose; a longer one tells of its subject.
     spoken = filter(str.isalpha, [values.get("aria-label", "")])
     names = " ".join([*classes, *ids, *spoken, values.get("itemprop", "")])
+    role = values.get("role", "").lower()
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
     words |= {_GLUED.sub("", word) for word in words}
     general = sorted({_SERIAL_NUMBER.sub("*", name.lower()) for name in classes or ids})
     return Label(
         step=".".join([tag, *general]),
         classes=" ".join(classes),
-        is_content=not _CONTENT_WORDS.isdisjoint([tag, *words]),
-        is_furniture=tag in _FURNITURE_TAGS or values.get("role", "").lower() in _FURNITURE_ROLES,
+        is_content=not _CONTENT_WORDS.isdisjoint([tag, role, *words]),
+        is_furniture=tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
         is_suspect=tag == "form" or tag != "main" and not words.isdisjoint(_FURNITURE_WORDS),
         is_hidden=tag in _UNREAD_TAGS
         or "hidden" in values

@@ -15,6 +15,7 @@ from tests.support import bag, frame
 
 PAGES = "page_id bigint, url string, html string"
 LINKS = "<ul><li><a href='/a'>Home</a><li><a href='/b'>News</a><li><a href='/c'>About</a></ul>"
+LONG = "a run of text that is far longer than any other on its page"
 
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1></header><nav>{links}</nav><main><article>{article}
@@ -121,6 +122,16 @@ def test_a_host_may_mix_its_layouts(spark):
         ("<article>a<div itemprop=comment>b</div><div aria-label=Advertisement>c", "a"),
         ("<article aria-label='How to bake cookies'>a", "a"),
         ("<article><h2 class=section-header>H</h2>a<h3 class=comments-title>Three", "H\na"),
+        (f"<article><h1>T</h1>a</article><div class=z>{LONG}", "T\na"),
+        (f"<article><h1>T</h1>a</article><section><article>{LONG}", "T\na"),
+        (f"<article><h1>T</h1>a</article><article><h2>Next</h2>{LONG}", "T\na"),
+        (f"<main>a</main><div class=z>{LONG}", "a"),
+        (f"<main></main><div class=z>{LONG}", LONG),
+        ("<div role=main>text</div><div>noise</div>", "text"),
+        (f"<div><div class=t><h1>T</h1></div><div class=k>{LONG}", f"T\n{LONG}"),
+        (f"<div class=t><h1>Site</h1></div><div class=k>{LONG}", LONG),
+        (f"<div class=content>a<table><tr><td>{LONG}<td>b</table>c", f"a\n{LONG}\nb\nc"),
+        (f"<div><h1>T</h1><section id=a>{LONG}</section><section id=b>b", f"T\n{LONG}\nb"),
         pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA", id="overlong references"),
     ],
 )
@@ -135,6 +146,24 @@ def test_any_tag_soup_gives_tidy_text(pieces):
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
+ELEMENTS = "article main section header nav div td h1 p ul li a".split()
+NAMES = ["", " class=lead", " class=content", " class=ad", " href=x"]
+TAGS = [tag for e in ELEMENTS for tag in (f"</{e}>", *(f"<{e}{name}>" for name in NAMES))]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.tuples(st.sampled_from(TAGS), st.integers(0, 3))))
+def test_any_nesting_gives_words_of_the_page_once_and_in_order(steps):
+    page = "".join(f"{tag} {'x' * k}{n} " if k else tag for n, (tag, k) in enumerate(steps))
+    numbers = [int(word.lstrip("x")) for word in alone(page).split()]
+    assert numbers == sorted(set(numbers))
+
+
+def test_declared_content_is_read_even_where_its_path_mostly_loses():
+    page = ScoredPage("<main>a</main>")
+    assert page.article([], [container.path for container in page.scores]) == ("a", "body > main")
+
+
 def test_sample_pages(spark, samples):
     folder = samples / "sf0.01"
     expected = []
