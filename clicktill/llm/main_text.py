@@ -191,14 +191,13 @@ class ScoredPage:
         return is_article and container in holders and holders[0] is holders[-1] is outer
 
     def _with_headline(self, blocks: list[Block], root: Container) -> list[Block]:
-        """Give blocks without a headline the one just before them, if a wrapper holds both."""
-        if not blocks or any(block.is_headline for block in blocks):
+        """Give untitled blocks the headline that stands right before them in the same wrapper."""
+        if not blocks or blocks[0].is_heading or blocks[0] is self._blocks[0]:
             return blocks
-        earlier = takewhile(lambda block: block is not blocks[0], self._blocks)
-        before = [block for block in earlier if self.scores[block.container]][-1:]
-        wrappers = set(_lineage(root)[:-1])
-        shared = (block for block in before if not wrappers.isdisjoint(_lineage(block.container)))
-        return [*(block for block in shared if block.is_headline), *blocks]
+        *_, before = takewhile(lambda block: block is not blocks[0], self._blocks)
+        wrappers = set(_lineage(root)[:-1]).intersection(_lineage(before.container))
+        is_own = before.is_headline and wrappers and self.scores[before.container]
+        return [before, *blocks] if is_own else blocks
 
     def _overrules(self, own: Container, winner: Container) -> bool:
         """Whether the host's path leads, on this page, to a mere wrapper or to a minor box."""
@@ -261,7 +260,7 @@ def _furniture(outline: Outline) -> set[Container]:
     """
     chars, links, blocks = Counter(), Counter(), Counter()
     central = {container for container in outline.containers if container.tag == "main"}
-    for container, text, link_chars, is_headline, _ in outline.blocks:
+    for container, text, link_chars, is_headline, *_ in outline.blocks:
         chars[container] += len(text)
         links[container] += link_chars
         blocks[container] += 1

@@ -114,6 +114,7 @@ class Block(NamedTuple):
     text: str
     link_chars: int
     is_headline: bool
+    is_heading: bool
     bare_links: int
 
 
@@ -239,9 +240,10 @@ class Outline:
     def _finish_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             tag, holder = self._block_tag(), self._open[-1].container
-            if holder.heads and (tag in _HEADING_TAGS or tag == "th"):
+            is_heading = tag in _HEADING_TAGS
+            if holder.heads and (is_heading or tag == "th"):
                 holder = holder.heads
             link_chars = min(self._link_chars, len(text))
-            bare_links = 0 if self._has_prose or tag in _HEADING_TAGS else self._links
-            self.blocks.append(Block(holder, text, link_chars, tag == "h1", bare_links))
+            bare_links = 0 if self._has_prose or is_heading else self._links
+            self.blocks.append(Block(holder, text, link_chars, tag == "h1", is_heading, bare_links))
         self._texts, self._link_chars, self._links, self._has_prose = [], 0, 0, False

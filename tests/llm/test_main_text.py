@@ -132,6 +132,8 @@ def test_a_host_may_mix_its_layouts(spark):
         (f"<div class=t><h1>Site</h1></div><div class=k>{LONG}", LONG),
         (f"<div class=content>a<table><tr><td>{LONG}<td>b</table>c", f"a\n{LONG}\nb\nc"),
         (f"<div><h1>T</h1><section id=a>{LONG}</section><section id=b>b", f"T\n{LONG}\nb"),
+        (f"<div><div class=t><h1>Site</h1></div><nav>m</nav><div class=k>{LONG}", LONG),
+        (f"<div><div class=t><h1>Site</h1></div><div class=k><h2>T</h2>{LONG}", f"T\n{LONG}"),
         pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA", id="overlong references"),
     ],
 )
