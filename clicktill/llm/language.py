@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations, islice, starmap
@@ -42,6 +43,7 @@ _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 # Each sampled text also lends excerpts of these lengths, which teach the model about short texts.
 _EXCERPT_CHARS = (16, 64)
 _MARGIN_SHARPNESS = 3.0
+_MANY_WORDS = re.compile(".{1,65536}[^ ]*", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -184,7 +186,7 @@ def _letters(texts: pa.Array, chars_at_once: int) -> Iterator[tuple[np.ndarray,
     Whatever lies between letters becomes a single 0, and so does either end of a text.
     """
     encoded = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-    padded = [*(f" {text.decode(errors='replace').lower()} " for text in encoded), " "]
+    padded = [*(f" {_lower_case(text)} " for text in encoded), " "]
     joined, origins = "".join(padded), offsets_of(np.fromiter(map(len, padded), np.int64))
     letters = rows = np.zeros(1, np.uint32)
     for start in range(0, len(joined), chars_at_once):
@@ -199,6 +201,11 @@ def _letters(texts: pa.Array, chars_at_once: int) -> Iterator[tuple[np.ndarray,
         yield letters, rows
 
 
+def _lower_case(text: bytes) -> str:
+    """Python lowers in a buffer of twelve bytes a character, so a long text goes part by part."""
+    return _MANY_WORDS.sub(lambda part: part[0].lower(), text.decode(errors="replace"))
+
+
 def _count_ngrams(letters: np.ndarray, rows: np.ndarray) -> Tally:
     owners, hashes, keys = rows[1:-1] << _FEATURE_BITS, np.uint32(1), []
     for added, multiplier in zip((letters[1:-1], letters[2:], letters[:-2]), _MULTIPLIERS):
