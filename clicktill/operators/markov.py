@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clicktill.operators.frames import stack
 from clicktill.operators.skew import lookup_join, repeated_lookup
-from clicktill.sources.scratch import scratch_table
+from clicktill.sources.scratch import release, scratch_table
 
 _STEPS = 8
 _PAIRS = list(combinations_with_replacement(range(_STEPS), 2))
@@ -32,12 +32,13 @@ def absorption_chance(states: DataFrame, moves: DataFrame, tolerance: float = 1e
     matrix = scratch_table(_matrix(states, moves))
     # Partitioned by state, a step needs no shuffle as long as the vector can be broadcast.
     with_matrix = repeated_lookup(matrix.repartition("state"), "next")
-    estimate = matrix.where("is_own").select("state", F.col("direct").alias("x0"))
+    trail = estimate = matrix.where("is_own").select("state", F.col("direct").alias("x0"))
     while True:
-        trail = estimate.select("state", *(F.col("x0").alias(f"x{i}") for i in range(_STEPS + 1)))
+        steps = estimate.select("state", *(F.col("x0").alias(f"x{i}") for i in range(_STEPS + 1)))
         for _ in range(_STEPS):
-            trail = _step(with_matrix(trail.withColumnRenamed("state", "next")))
-        trail = scratch_table(trail)
+            steps = _step(with_matrix(steps.withColumnRenamed("state", "next")))
+        previous, trail = trail, scratch_table(steps)
+        release(previous)
         changes = _measure_changes(trail)
         if (changes["largest"] or 0) <= tolerance:
             chance = F.least(F.greatest("x0", F.lit(0.0)), F.lit(1.0))
