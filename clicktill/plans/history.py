@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clicktill.functions.numbers import total
 from clicktill.operators import history
 from clicktill.operators.merge import upsert_threads
 from clicktill.operators.ranking import first_per_key
@@ -14,7 +16,7 @@ from clicktill.plans.receive import quarantine, unless_erased
 from clicktill.schemas import CUSTOMERS, HISTORY_PAGES, MESSAGES, THREADS, Table
 from clicktill.session import side_by_side
 from clicktill.sources.feeds import read_feed
-from clicktill.sources.scratch import scratch_table
+from clicktill.sources.scratch import cut_lineage, scratch_table
 from clicktill.sources.store import Batch, Store
 
 _TABLES = (THREADS, CUSTOMERS, MESSAGES)
@@ -35,17 +37,25 @@ def load_history(
 def apply_history(batch: Batch, items: DataFrame, tables: Sequence[Table] = _TABLES) -> None:
     """Merge parsed history. It is staged as Parquet, so each step reads only its own columns."""
     items = unless_erased(batch, scratch_table(items))
-    batch.counts["conversations_read"] += items.count()
+    copies, embedded = items.agg(F.count("*"), total(F.array_size("messages.sent_at"))).first()
+    batch.counts["conversations_read"] += copies
+    threads, customers = history.history_threads(items), history.history_customers(items)
+    messages = history.history_messages(items)
     steps = {
-        THREADS: partial(batch.merge, THREADS, history.history_threads(items), upsert_threads),
-        CUSTOMERS: partial(_insert_missing, batch, CUSTOMERS, history.history_customers(items)),
-        MESSAGES: partial(_insert_missing, batch, MESSAGES, history.history_messages(items)),
+        THREADS: partial(batch.merge, THREADS, threads, upsert_threads, at_most=copies),
+        CUSTOMERS: partial(_insert_missing, batch, CUSTOMERS, customers, at_most=copies),
+        MESSAGES: partial(_insert_missing, batch, MESSAGES, messages, at_most=embedded),
     }
-    rejects = partial(quarantine, batch, history.history_rejects(items))
+    rejects = partial(_quarantine_rejects, batch, items)
     side_by_side(batch.spark, [*(step for t, step in steps.items() if t in tables), rejects])
 
 
-def _insert_missing(batch: Batch, table: Table, offers: DataFrame) -> None:
+def _quarantine_rejects(batch: Batch, items: DataFrame) -> None:
+    """Finding the rejects takes a pass over every message, and the quarantine reads them thrice."""
+    quarantine(batch, cut_lineage(history.history_rejects(items)))
+
+
+def _insert_missing(batch: Batch, table: Table, offers: DataFrame, at_most: int) -> None:
     """Insert the first offer of each unknown key, for good; stored rows are never displaced."""
-    first = first_per_key(batch.unseen(table, offers), table.key, "arrival")
+    first = first_per_key(batch.unseen(table, offers, at_most), table.key, "arrival")
     batch.append(table, first.withColumnRenamed("received_at", "created_at"))

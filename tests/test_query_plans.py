@@ -13,7 +13,7 @@ from clicktill.queries.catalog import QUERIES
 from clicktill.queries.defaults import AS_OF
 from clicktill.queries.inputs import path_of, working_store
 from clicktill.schemas import MESSAGES, ORDERS, SPEND, THREAD_LOOKUPS
-from tests.support import frame, plan_of
+from tests.support import bag, frame, jobs_run, plan_of
 
 
 @pytest.mark.parametrize(
@@ -67,6 +67,18 @@ def test_a_batch_reads_only_the_partitions_of_its_keys_and_shuffles_none(
     assert stored.count() == len(stored.inputFiles()) == 1 < len(partitioned.folders(table))
 
 
+@pytest.mark.parametrize("at_most", [5, 1000], ids=["broadcast", "shuffled"])
+def test_unseen_keys_take_one_scan_and_may_be_null_or_repeated(partitioned, all_keys_hot, at_most):
+    spark, stored = partitioned.spark, partitioned.read(MESSAGES).first().message_id
+    offers = frame(spark, "message_id string", zip([stored, stored, "new", "new", None]))
+    with jobs_run(spark) as ahead_of_the_scan:
+        unseen = partitioned.unseen(MESSAGES, offers, at_most)
+    assert not ahead_of_the_scan
+    assert plan_of(unseen, "simple").count("FileScan") == 1
+    assert bag(unseen) == [("new",), ("new",), (None,)]
+    assert partitioned.unseen(MESSAGES, offers.limit(0), 0).isEmpty()
+
+
 def test_a_rewrite_shuffles_the_changed_rows_and_not_their_partition(
     spark, awkward_dir, all_keys_hot, tmp_path, monkeypatch
 ):
