@@ -25,8 +25,9 @@ from clicktill.functions.numbers import or_zero, total, totals
 from clicktill.operators.frames import stack
 from clicktill.operators.ranking import last_per_key
 from clicktill.operators.sequences import as_of_join
-from clicktill.operators.skew import fan_out_join, lookup_join
+from clicktill.operators.skew import fan_out_join, has_hot_key, lookup_join, rows_per_task
 from clicktill.operators.touches import last_ads, last_touch, recency, touches
+from clicktill.sources.scratch import cut_lineage
 
 
 class CreditRoutes(NamedTuple):
@@ -47,7 +48,11 @@ def shared_credit(
 ) -> DataFrame:
     """Distinct ``orders`` and paired ``revenue`` per ``ad_id`` and per the order columns ``by``."""
     sales = order_totals(orders, "psid", "phone", *by)
-    return credit_totals(sales, credit_routes(customers, referrals), by, _holders(customers))
+    routes = credit_routes(customers, referrals)
+    if not by:
+        # The count of holders both multiplies revenue and shows whether any phone is hot.
+        routes = routes._replace(shared_phones=cut_lineage(routes.shared_phones))
+    return credit_totals(sales, routes, by, _holders(customers))
 
 
 def credit_routes(customers: DataFrame, referrals: DataFrame) -> CreditRoutes:
@@ -67,16 +72,28 @@ def credit_totals(
 
     The result is linear in the totals, so negative ones withdraw credit that was given earlier.
     Hot phones are cheaper to find among their ``holders`` than in routes not yet computed.
+    The totals that have a psid are computed once, and one pass looks for hot keys of both joins.
     """
-    own = sales.where(F.col("psid").isNotNull())
-    credited = lookup_join(own, routes.contact_ads, "psid")
-    own = lookup_join(credited, routes.shared_phones, "phone", "left", counted_in=own)
+    own = cut_lineage(sales.where(F.col("psid").isNotNull()))
+    keys = own.unpivot([], ["psid", "phone"], "kind", "key")
+    is_hot = has_hot_key(keys, keys.columns)
+    credited = lookup_join(own, routes.contact_ads, "psid", may_skew=is_hot)
+    own = lookup_join(
+        credited, routes.shared_phones, "phone", "left", counted_in=own, may_skew=is_hot
+    )
 
     phone_sales = sales.where(F.col("psid").isNull())
     if by:
         through_phone = fan_out_join(routes.phone_ads, phone_sales, "phone")
     else:
-        through_phone = lookup_join(routes.phone_ads, phone_sales, "phone", counted_in=holders)
+        crowded = routes.shared_phones.where(F.col("pairs") > rows_per_task(sales))
+        through_phone = lookup_join(
+            routes.phone_ads,
+            phone_sales,
+            "phone",
+            counted_in=holders,
+            may_skew=not crowded.isEmpty(),
+        )
 
     paired_revenue = total(F.col("revenue") * F.coalesce("pairs", F.lit(1)))
     return (

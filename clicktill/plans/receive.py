@@ -32,7 +32,7 @@ from clicktill.schemas import (
     REFERRALS,
 )
 from clicktill.session import side_by_side
-from clicktill.sources.scratch import cached
+from clicktill.sources.scratch import cached, cut_lineage
 from clicktill.sources.store import Batch
 from clicktill.sources.tables import no_rows
 
@@ -77,7 +77,8 @@ def apply_items(batch: Batch, rows: DataFrame, rules: ChatRules) -> None:
         if good:
             steps.append(partial(_merge_customers, batch, good, rules))
         if "orders" in good:
-            steps.append(partial(batch.merge, ORDERS, accepted(good["orders"]), upsert_orders))
+            orders, count = accepted(good["orders"]), batch.counts["orders_ingested"]
+            steps.append(partial(batch.merge, ORDERS, orders, upsert_orders, at_most=count))
         if "events" in good:
             messages = chat.chat_messages(good["events"])
             steps.append(partial(batch.merge, MESSAGES, messages, merge_messages))
@@ -133,6 +134,10 @@ def _merge_customers(batch: Batch, items: Mapping[Route, DataFrame], rules: Chat
         phones.append(new.withColumn("is_new", F.lit(True)))
 
     def rule(stored: DataFrame, _: DataFrame) -> DataFrame:
-        return merge_customers(stored, claims, stack(*phones) if phones else None)
+        if not phones:
+            return merge_customers(stored, claims, None)
+        # The stored rows are needed twice: to see who existed when an order came, and to merge.
+        return merge_customers(cut_lineage(stored), claims, stack(*phones))
 
-    side_by_side(batch.spark, [partial(batch.merge, CUSTOMERS, mentioned, rule), *steps])
+    merge = partial(batch.merge, CUSTOMERS, mentioned.distinct(), rule, at_most=mentioned.count())
+    side_by_side(batch.spark, [merge, *steps])

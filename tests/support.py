@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -144,6 +145,16 @@ def jobs_run(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def metered(rows: DataFrame, meter: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to the meter whenever it is read."""
+
+    def count(row):
+        meter.add(1)
+        return row
+
+    return rows.sparkSession.createDataFrame(rows.rdd.map(count), rows.schema)
+
+
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
