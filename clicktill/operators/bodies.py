raw_feed_scrub: read and parse each raw feed once

Symptom: raw_feed_scrub read and parsed every feed three times to clean it and three more times to verify the copy, and shuffled whole parsed bodies to mark the few that change.
Evidence: On 0.07 GB, the steps that made the six passes over chat payloads took 50 of 81 JVM CPU seconds, and marking rows shuffled 105 of 155 MB.
Fix: Each feed is parsed once into a scratch table with its items' ids, which replaces the cleaned scratch copy; only bodies that lose something are parsed again, and the written copy is verified in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1522 -> 899 s, shuffle 1.72 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.10 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6092 -> 3031 s, shuffle 11.02 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 23.79 -> 12.62 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1185 -> 927 s, shuffle 1.72 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.09 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -18,7 +18,7 @@ _STANDARD_JSON = {
 _LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 
 
-def with_body(payloads: DataFrame, fields: str | None = None) -> DataFrame:
+def with_body(payloads: DataFrame, fields: str | None = None, *, spread: bool = True) -> DataFrame:
     """Add ``body``: the ``payload`` parsed, or null unless it is exactly one JSON value.
 
     The body is a struct of ``fields``, or without them a variant. A key that is given twice has its
@@ -28,10 +28,13 @@ def with_body(payloads: DataFrame, fields: str | None = None) -> DataFrame:
     two seals, which hold its hash and so cannot be forged by it. ``from_json`` is the quick parser,
     but gives up on a whole list when one element has the wrong type; just those texts are parsed
     again, nulling only what does not fit.
+
+    Turn ``spread`` off for rows that do not come straight from a scan; see :func:`over_all_cores`.
     """
     payloads.sparkSession.conf.set(_LAST_KEY_WINS, "true")
     line = unreadable_line(payloads)
-    rows = with_computed(over_all_cores(payloads), seal=F.when(line.isNull(), F.md5("payload")))
+    rows = over_all_cores(payloads) if spread else payloads
+    rows = with_computed(rows, seal=F.when(line.isNull(), F.md5("payload")))
     seal = F.concat(F.lit('{"seal":"'), "seal", F.lit('"}'))
     values = F.concat(seal, F.lit(","), "payload", F.lit(","), seal)
     framed = F.concat(F.lit('{"values":['), values, F.lit("]}"))

@@ -1,7 +1,11 @@
 """Taking people out of the raw feeds, and leaving everything else in them as it was.
 
-Each function takes a feed and the distinct requested ``psid``s. It returns the feed's rows cleaned,
-with how many of each row's items were ``erased`` and how many ``kept``.
+Each ``scrub_`` function takes a feed, the distinct requested ``psid``s and, if known, their
+``count``. It returns the feed's rows cleaned, with how many of each row's items were ``erased`` and
+how many ``kept``.
+
+A feed is read and parsed once, into a scratch table that holds the ids of each row's items beside
+the row. Only the bodies that lose something are parsed again.
 """
 
 from __future__ import annotations
@@ -14,18 +18,15 @@ from pyspark.sql import functions as F
 from clicktill.operators.bodies import with_body
 from clicktill.operators.erasure import quoted_texts
 from clicktill.operators.frames import with_computed
-from clicktill.operators.skew import lookup_join
+from clicktill.operators.skew import counted_lookup
+from clicktill.sources.scratch import scratch_table
 
 _IDENTITY = ("psid", "phone", "name")
 
 
-def scrub_chat(payloads: DataFrame, requested: DataFrame) -> DataFrame:
+def scrub_chat(payloads: DataFrame, requested: DataFrame, count: int | None = None) -> DataFrame:
     """Remove the events that a requested psid sent or received. Emptied lists stay."""
 
-    def events_of(entry: Column, outer: Column) -> Column:
-        events = _objects(_list(entry, "$.messaging"), outer, "$.sender.id", "$.recipient.id")
-        return F.coalesce(events, F.array())
-
     def clean_entry(entry: Column, outer: Column) -> Column:
         kept = F.filter(_list(entry, "$.messaging"), lambda _, inner: ~_is_doomed(outer, inner))
         cleaned = _with_fields(entry, ["messaging"], F.to_variant_object(kept))
@@ -33,12 +34,11 @@ def scrub_chat(payloads: DataFrame, requested: DataFrame) -> DataFrame:
 
     entries = _list(F.col("body"), "$.entry")
     cleaned = F.to_variant_object(F.transform(entries, clean_entry))
-    items = F.flatten(F.transform(entries, events_of))
     body = _with_fields(F.col("body"), ["entry"], cleaned)
-    return _scrub_bodies(payloads, requested, items, body)
+    return _scrub_bodies(_mark_doomed(with_chat_items(payloads), requested, count), body)
 
 
-def scrub_crm(payloads: DataFrame, requested: DataFrame) -> DataFrame:
+def scrub_crm(payloads: DataFrame, requested: DataFrame, count: int | None = None) -> DataFrame:
     """Null the psid, phone and name of each object, of any route, that has a requested psid."""
     body, first = F.col("body"), F.lit(0)
 
@@ -46,13 +46,36 @@ def scrub_crm(payloads: DataFrame, requested: DataFrame) -> DataFrame:
         stripped = _with_fields(value, _IDENTITY, F.lit(None))
         return F.when(_is_doomed(first, inner), stripped).otherwise(value)
 
-    items = _objects(F.coalesce(_list(body, "$"), F.array(body)), first, "$.psid")
+    marked = _mark_doomed(with_crm_items(payloads), requested, count)
     as_list = F.to_variant_object(F.transform(_list(body, "$"), clean_object))
-    return _scrub_bodies(payloads, requested, items, F.coalesce(as_list, clean_object(body, first)))
+    return _scrub_bodies(marked, F.coalesce(as_list, clean_object(body, first)))
 
 
-def scrub_history(pages: DataFrame, requested: DataFrame) -> DataFrame:
+def scrub_history(pages: DataFrame, requested: DataFrame, count: int | None = None) -> DataFrame:
     """Remove the conversations in which a requested psid took part or wrote."""
+    marked, first = _mark_doomed(with_history_items(pages), requested, count), F.lit(0)
+    return marked.withColumn("data", F.filter("data", lambda _, inner: ~_is_doomed(first, inner)))
+
+
+def with_chat_items(payloads: DataFrame) -> DataFrame:
+    """Add ``items``: the place of each event, and the ids of its sender and recipient."""
+
+    def events_of(entry: Column, outer: Column) -> Column:
+        events = _objects(_list(entry, "$.messaging"), outer, "$.sender.id", "$.recipient.id")
+        return F.coalesce(events, F.array())
+
+    entries = _list(F.col("body"), "$.entry")
+    return _with_body_items(payloads, F.flatten(F.transform(entries, events_of)))
+
+
+def with_crm_items(payloads: DataFrame) -> DataFrame:
+    """Add ``items``: the place of each object, alone or directly in an array, and its psid."""
+    values = F.coalesce(_list(F.col("body"), "$"), F.array("body"))
+    return _with_body_items(payloads, _objects(values, F.lit(0), "$.psid"))
+
+
+def with_history_items(pages: DataFrame) -> DataFrame:
+    """Add ``items``: the place of each conversation, and the ids of all who took part or wrote."""
     first = F.lit(0)
 
     def item(conversation: Column, inner: Column) -> Column:
@@ -60,33 +83,47 @@ def scrub_history(pages: DataFrame, requested: DataFrame) -> DataFrame:
         ids = F.concat(*(F.coalesce(some["id"], F.array()) for some in people))
         return F.when(conversation.isNotNull(), _item(first, inner, ids))
 
-    marked = _mark_doomed(pages, F.array_compact(F.transform("data", item)), requested)
-    return marked.withColumn("data", F.filter("data", lambda _, inner: ~_is_doomed(first, inner)))
+    return _with_items(pages, F.array_compact(F.transform("data", item)))
+
+
+def requested_items(rows: DataFrame, requested: DataFrame, count: int | None = None) -> DataFrame:
+    """The ``payload_id`` and ``place`` of the rows' ``items``, once per requested psid in them."""
+    named = rows.select("payload_id", F.inline("items")).select(
+        "payload_id", "place", F.explode(F.array_distinct("ids")).alias("psid")
+    )
+    count = requested.count() if count is None else count
+    return counted_lookup(requested, "psid", count, "left_semi")(named)
 
 
-def _scrub_bodies(
-    payloads: DataFrame, requested: DataFrame, items: Column, cleaned: Column
-) -> DataFrame:
-    """Respell only bodies that lose something. One that is not JSON is one item, and goes whole."""
+def _with_body_items(payloads: DataFrame, items: Column) -> DataFrame:
+    """A body that is not JSON is one item, and any text that it quotes may be an id."""
     is_broken = F.col("body").isNull() & ~F.col("payload").rlike(r"^[ \t\r\n]*null[ \t\r\n]*\z")
     whole = F.array(_item(F.lit(0), F.lit(0), quoted_texts("payload")))
-    marked = _mark_doomed(with_body(payloads), F.when(is_broken, whole).otherwise(items), requested)
-    payload = F.when(F.col("erased") == 0, F.col("payload")).otherwise(F.to_json(cleaned))
-    return marked.withColumn("payload", payload)
+    return _with_items(with_body(payloads), F.when(is_broken, whole).otherwise(items)).drop("body")
 
 
-def _mark_doomed(rows: DataFrame, items: Column, requested: DataFrame) -> DataFrame:
+def _with_items(rows: DataFrame, items: Column) -> DataFrame:
+    return with_computed(rows, items=F.coalesce(items, F.array()))
+
+
+def _scrub_bodies(marked: DataFrame, cleaned: Column) -> DataFrame:
+    """Parse and respell only bodies that lose something. One that is not JSON goes whole."""
+    loses, text = F.col("erased") > 0, F.col("payload")
+    to_parse = marked.withColumns({"original": text, "payload": F.when(loses, text)})
+    payload = F.when(loses, F.to_json(cleaned)).otherwise(F.col("original"))
+    return with_body(to_parse, spread=False).withColumn("payload", payload).drop("original", "body")
+
+
+def _mark_doomed(rows: DataFrame, requested: DataFrame, count: int | None) -> DataFrame:
     """Add the places of the ``doomed`` items, which name a requested psid, and the two counts."""
-    rows = with_computed(rows, items=F.coalesce(items, F.array()))
-    named = rows.select("payload_id", F.inline("items")).select(
-        "payload_id", "place", F.explode(F.array_distinct("ids")).alias("psid")
-    )
-    found = lookup_join(named, requested, "psid", "left_semi").groupBy("payload_id")
-    doomed = found.agg(F.collect_set("place")).toDF("doomed_id", "doomed")
+    rows = scratch_table(rows.withColumn("item_count", F.size("items")))
+    found = requested_items(rows, requested, count).groupBy("payload_id")
+    doomed = scratch_table(found.agg(F.collect_set("place")).toDF("doomed_id", "doomed"))
     return (
         rows.join(doomed, F.col("payload_id").eqNullSafe(F.col("doomed_id")), "left")
         .withColumn("doomed", F.coalesce("doomed", F.array()))
-        .withColumns({"erased": F.size("doomed"), "kept": F.size("items") - F.size("doomed")})
+        .withColumns({"erased": F.size("doomed"), "kept": F.col("item_count") - F.size("doomed")})
+        .drop("items", "item_count")
     )
 
 

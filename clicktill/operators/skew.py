@@ -79,11 +79,13 @@ def lookup_join(
     return _salted_join(facts, lookup, _hot_keys(counted, key, rows_per_task(facts)), key, how)
 
 
-def counted_lookup(lookup: DataFrame, key: str, count: int) -> Callable[[DataFrame], DataFrame]:
-    """A left :func:`lookup_join` with a lookup of ``count`` rows, broadcast if they are few."""
+def counted_lookup(
+    lookup: DataFrame, key: str, count: int, how: str = "left"
+) -> Callable[[DataFrame], DataFrame]:
+    """A :func:`lookup_join` with a lookup of ``count`` rows, broadcast if they are few."""
     if _may_broadcast(lookup, count):
-        return lambda facts: facts.join(F.broadcast(lookup), key, "left")
-    return lambda facts: lookup_join(facts, lookup, key, "left")
+        return lambda facts: lookup_join(facts, F.broadcast(lookup), key, how, may_skew=False)
+    return lambda facts: lookup_join(facts, lookup, key, how)
 
 
 def repeated_lookup(facts: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

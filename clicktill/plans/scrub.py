@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktill.operators.frames import stack
-from clicktill.operators.scrub import scrub_chat, scrub_crm, scrub_history
+from clicktill.operators.scrub import (
+    requested_items,
+    scrub_chat,
+    scrub_crm,
+    scrub_history,
+    with_chat_items,
+    with_crm_items,
+    with_history_items,
+)
 from clicktill.operators.skew import lookup_join
 from clicktill.schemas import CHAT_PAYLOADS, CRM_PAYLOADS, HISTORY_PAGES, THREAD_LOOKUPS, Feed
 from clicktill.session import side_by_side
@@ -17,6 +25,11 @@ from clicktill.sources.scratch import scratch_table
 from clicktill.sources.tables import conform
 
 _SCRUBBERS = {CHAT_PAYLOADS: scrub_chat, CRM_PAYLOADS: scrub_crm, HISTORY_PAGES: scrub_history}
+_ITEMS = {
+    CHAT_PAYLOADS: with_chat_items,
+    CRM_PAYLOADS: with_crm_items,
+    HISTORY_PAGES: with_history_items,
+}
 _COUNTS = {"erased": "bigint", "kept": "bigint"}
 
 
@@ -41,17 +54,20 @@ def scrub_feeds(
     others = lookup_join(lookups, requested, "psid", "left_anti")
     written = _write(others, THREAD_LOOKUPS, output_dir)
     _require_none(written.join(requested, "psid"), THREAD_LOOKUPS)
+    count = requested.count()
     steps = [
-        partial(_scrub, read_feed(spark, feed, folder), feed, requested, output_dir)
+        partial(_scrub, read_feed(spark, feed, folder), feed, requested, count, output_dir)
         for feed, folder in zip(_SCRUBBERS, (chat_dir, crm_dir, history_dir))
     ]
     return stack(*side_by_side(spark, steps))
 
 
-def _scrub(rows: DataFrame, feed: Feed, requested: DataFrame, output_dir: str) -> DataFrame:
-    cleaned = scratch_table(conform(_SCRUBBERS[feed](rows, requested), {**feed.columns, **_COUNTS}))
+def _scrub(
+    rows: DataFrame, feed: Feed, requested: DataFrame, count: int, output_dir: str
+) -> DataFrame:
+    cleaned = conform(_SCRUBBERS[feed](rows, requested, count), {**feed.columns, **_COUNTS})
     written = _write(cleaned, feed, output_dir)
-    _require_none(_SCRUBBERS[feed](written, requested).where(F.col("erased") > 0), feed)
+    _require_none(requested_items(_ITEMS[feed](written), requested, count), feed)
     bodies = conform(written, {"payload_id": "bigint", "payload": "string"})
     return bodies.join(cleaned.select("payload_id", *_COUNTS), "payload_id").select(
         F.lit(feed.name).alias("feed"), "payload_id", *_COUNTS, "payload"
@@ -65,5 +81,6 @@ def _write(rows: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
 
 
 def _require_none(remaining: DataFrame, feed: Feed) -> None:
-    if not remaining.isEmpty():
+    # A count searches all files at once, where isEmpty would take them a few at a time.
+    if remaining.count():
         raise RuntimeError(f"requested psids remain in the cleaned {feed.name}")

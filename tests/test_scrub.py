@@ -4,12 +4,15 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from clicktill.operators.scrub import scrub_chat
+from clicktill.plans import scrub
 from clicktill.plans.scrub import scrub_feeds
 from clicktill.queries.inputs import path_of
 from clicktill.schemas import CHAT_PAYLOADS, CRM_PAYLOADS, HISTORY_PAGES, THREAD_LOOKUPS
-from tests.support import bag, frame, payloads
+from clicktill.sources.feeds import read_feed
+from tests.support import bag, chat_body, frame, metered, payloads
 
 FEEDS = CHAT_PAYLOADS, CRM_PAYLOADS, HISTORY_PAGES, THREAD_LOOKUPS
 REQUESTED = ("u0", "u3", "u7")
@@ -102,3 +105,56 @@ def test_only_a_body_that_is_not_json_is_searched_as_text(spark, all_keys_hot):
         (0, 1, 0, None),
         *((number, 0, int(number < 3), texts[number]) for number in range(1, 6)),
     ]
+
+
+def test_a_feed_is_read_once_and_its_copy_once_to_verify_it(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    rows_read = {}
+
+    def metered_feed(spark, feed, path):
+        rows_read[path] = spark.sparkContext.accumulator(0)
+        return metered(read_feed(spark, feed, path), rows_read[path])
+
+    monkeypatch.setattr(scrub, "read_feed", metered_feed)
+    requests = frame(spark, "psid string", zip(REQUESTED))
+    scrub_feeds(spark, *(path_of(awkward_dir, f) for f in FEEDS), str(tmp_path), requests)
+    for folder in (awkward_dir, tmp_path):
+        for feed in FEEDS[:3]:
+            assert rows_read[path_of(folder, feed)].value == len(rows_of(folder, feed))
+
+
+def test_the_job_fails_if_a_requested_psid_is_written(spark, awkward_dir, tmp_path, monkeypatch):
+    def untouched(rows, *_):
+        return rows.withColumns({"erased": F.lit(0), "kept": F.lit(0)})
+
+    monkeypatch.setitem(scrub._SCRUBBERS, CHAT_PAYLOADS, untouched)
+    requests = frame(spark, "psid string", zip(REQUESTED))
+    with pytest.raises(RuntimeError, match="remain in the cleaned chat_payloads"):
+        scrub_feeds(spark, *(path_of(awkward_dir, f) for f in FEEDS), str(tmp_path), requests)
+
+
+@pytest.mark.parametrize("others", [0, 30], ids=["broadcast", "too many to broadcast"])
+def test_rows_with_a_repeated_or_null_id_lose_the_same_places(spark, all_keys_hot, others):
+    theirs, two_events = chat_body({}, sender="u0"), chat_body({}, {"timestamp": 2})
+    bodies = [(1, theirs), (1, two_events), (None, theirs), (2, two_events)]
+    rows = frame(spark, CHAT_PAYLOADS, [(n, None, json.dumps(body)) for n, body in bodies])
+    requested = frame(spark, "psid string", zip(["u0", *(f"other{n}" for n in range(others))]))
+    cleaned = bag(scrub_chat(rows, requested), "payload_id", "erased", "kept", "payload")
+    assert [(*counts, json.loads(text)) for *counts, text in cleaned] == [
+        (1, 1, 0, chat_body()),
+        (1, 1, 1, chat_body({"timestamp": 2})),
+        (2, 0, 2, two_events),
+        (None, 1, 0, chat_body()),
+    ]
+    assert scrub_chat(rows.limit(0), requested.limit(0)).isEmpty()
+
+
+def test_an_unreadable_landed_line_goes_only_if_it_quotes_a_requested_psid(spark, tmp_path):
+    # A made-up line, cut short on purpose.
+    landed = tmp_path / "chat.json"
+    landed.write_text('{"payload": "u0"\n')
+    requested = frame(spark, "psid string", [("u0",)])
+    rows = read_feed(spark, CHAT_PAYLOADS, str(landed))
+    assert bag(scrub_chat(rows, requested), "erased", "kept", "payload") == [(1, 0, None)]
+    assert bag(scrub_chat(rows, requested.limit(0)), "kept", "payload") == [(1, '{"payload": "u0"')]
